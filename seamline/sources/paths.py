@@ -1,0 +1,41 @@
+"""Questions about paths, answered by whichever Hadoop file system holds them."""
+
+from pyspark.sql import SparkSession
+
+
+def resolve(spark: SparkSession, path: str):
+    """The JVM file system and path objects for a URI."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()), jvm_path
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its scheme."""
+    file_system, jvm_path = resolve(spark, path)
+    return file_system.makeQualified(jvm_path).toString()
+
+
+def exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether a path or glob names at least one file or folder."""
+    file_system, jvm_path = resolve(spark, pattern)
+    return file_system.exists(jvm_path) or bool(file_system.globStatus(jvm_path))
+
+
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder, sorted; none if it is absent."""
+    file_system, jvm_path = resolve(spark, folder)
+    if not file_system.exists(jvm_path):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(jvm_path))
+
+
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder and its parents if absent."""
+    file_system, jvm_path = resolve(spark, folder)
+    file_system.mkdirs(jvm_path)
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file if absent."""
+    file_system, jvm_path = resolve(spark, path)
+    file_system.createNewFile(jvm_path)

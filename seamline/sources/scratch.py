@@ -1,0 +1,61 @@
+"""Intermediate results that survive the loss of an executor."""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+from seamline.session import runs_locally
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
+
+    Only a local session may leave it unset; it then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if not runs_locally(spark):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="seamline-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that no other run uses."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def checkpointed(frame: DataFrame) -> DataFrame:
+    """Compute the frame now and cut its lineage, keeping its partitions and their row order."""
+    shared_folder(frame.sparkSession)
+    return frame.checkpoint()
+
+
+def written(frame: DataFrame) -> DataFrame:
+    """Compute the frame into a scratch table and read that.
+
+    Unlike a checkpoint, the result can be read by column and has a true size, so Spark broadcasts it
+    to a join only if it is small, and is otherwise free to split the join's hot keys.
+    """
+    spark = frame.sparkSession
+    path = scratch_path(spark, "table")
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep a frame for the actions of one block. Lost partitions are recomputed from its lineage."""
+    if frame.is_cached:
+        yield frame
+        return
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
