@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from seamline.functions.dates import Day, within_last_days
+from seamline.functions.parsing import finite
 from seamline.functions.weather import HEAVY_RAIN_MM
 from seamline.operators.ordering import latest_days
 
@@ -92,7 +93,8 @@ def rain_flags(days: DataFrame) -> DataFrame:
 
 def drop_incomplete(features: DataFrame) -> DataFrame:
     """Drop a series' first rows, which lack full windows, and every row that a missing value touches."""
-    return features.dropna("any")
+    # Separate conditions, because the optimizer's work on dropna's single one doubles with each derived column.
+    return features.where(" AND ".join(f"`{name}` IS NOT NULL" for name in features.columns))
 
 
 def build_features(metrics: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -139,5 +141,5 @@ def _series(keys: Sequence[str]) -> WindowSpec:
 
 
 def _all_features(metrics: DataFrame, keys: Sequence[str]) -> DataFrame:
-    numbers = metrics.select(*keys, "date", TARGET, *SAME_DAY_INPUTS)
+    numbers = metrics.select(*keys, "date", *(finite(name).alias(name) for name in (TARGET, *SAME_DAY_INPUTS)))
     return rain_flags(calendar_features(rolling_features(lag_features(numbers, keys=keys), keys=keys)))

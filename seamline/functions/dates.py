@@ -10,7 +10,7 @@ Day = dt.date | str
 
 def day(value: Day) -> Column:
     """A date literal from a ``date`` or ISO text; malformed text raises before any job starts."""
-    return F.lit(dt.date.fromisoformat(value) if isinstance(value, str) else value)
+    return F.lit(dt.date.fromisoformat(str(value)).isoformat()).cast("date")
 
 
 def calendar_date(timestamp: str = "timestamp") -> Column:

@@ -129,3 +129,19 @@ def site_weather(sites: DataFrame, dates: DataFrame, answers: DataFrame, as_of:
     return label_and_round(filled.withColumns({**vetted, "weather_source": source})).select(
         *SITE_DAY, *MEASURES, "weather_impact", "weather_source"
     )
+
+
+def rain_revisions(first_reports: DataFrame, observations: DataFrame) -> DataFrame:
+    """Per location and date, the earliest rain figure in ``first_reports`` against the final observation.
+
+    Where ``label_changed``, metrics made from the first figure carry a label that a refresh would alter.
+    """
+    reported = first_reports.where(F.col("precipitation_sum").isNotNull())
+    first = reported.groupBy(*SITE_DAY).agg(
+        F.min_by("precipitation_sum", F.struct("fetched_at", "response_id")).alias("first_rain_mm")
+    )
+    final = observations.select(*SITE_DAY, F.col("precipitation_sum").alias("final_rain_mm"))
+    before, after = F.col("first_rain_mm"), F.col("final_rain_mm")
+    return first.join(final, list(SITE_DAY)).withColumns(
+        {"revision_mm": after - before, "label_changed": weather_label(before) != weather_label(after)}
+    )

@@ -3,6 +3,7 @@
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from seamline.functions.dates import Day, calendar_date, day
 from seamline.operators import weather
@@ -10,7 +11,7 @@ from seamline.operators.scans import dates_spanned
 from seamline.plans.weather import land_calls, merge_answers
 from seamline.sources.datasets import Datasets
 from seamline.sources.warehouse import Warehouse
-from seamline.sources.weather_json import response_days
+from seamline.sources.weather_json import response_days, successful_calls, weather_on_date
 from seamline.sources.weather_service import RecordedWeatherService, recorded_requests
 
 
@@ -57,3 +58,10 @@ def site_weather_lookup(spark: SparkSession, data_dir: str, today: Day = "2024-0
     data = Datasets(spark, data_dir)
     dates = data.logs.select("date").distinct()
     return weather.site_weather(data.sites, dates, response_days(data.responses), today)
+
+
+def weather_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the rain reported on the morning after is from the final figure, for each site and day."""
+    responses = Datasets(spark, data_dir).responses
+    first_reports = weather_on_date(successful_calls(responses), F.date_sub(calendar_date("fetched_at"), 1))
+    return weather.rain_revisions(first_reports, weather.newest_observations(response_days(responses)))

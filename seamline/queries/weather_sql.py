@@ -111,3 +111,17 @@ WITH answered AS (
 )
 SELECT location, date, {_ROUNDED_WEATHER} FROM filled
 """
+
+RAIN_REVISIONS = f"""
+WITH days AS MATERIALIZED ({RESPONSE_DAYS}), figures AS (
+    SELECT location, date,
+           first(precipitation_sum ORDER BY fetched_at, response_id) FILTER (date = fetched_at::DATE - 1)
+               AS first_rain_mm,
+           last(precipitation_sum ORDER BY fetched_at, response_id) FILTER (temperature_mean IS NOT NULL)
+               AS final_rain_mm
+    FROM days WHERE precipitation_sum IS NOT NULL GROUP BY location, date
+)
+SELECT *, final_rain_mm - first_rain_mm AS revision_mm,
+       (first_rain_mm > 0, first_rain_mm > 10) <> (final_rain_mm > 0, final_rain_mm > 10) AS label_changed
+FROM figures WHERE revision_mm IS NOT NULL
+"""

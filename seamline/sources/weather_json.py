@@ -41,10 +41,15 @@ def weather_on_date(payloads: DataFrame, date: Column) -> DataFrame:
     return _with_arrays(payloads).select(*kept, date.alias("date"), *_values_at(position))
 
 
-def response_days(responses: DataFrame) -> DataFrame:
-    """The daily rows of all successful calls, each with ``response_id``, ``location`` and ``fetched_at``."""
+def successful_calls(responses: DataFrame) -> DataFrame:
+    """The ``response_id``, ``location``, ``fetched_at`` and ``body`` of the calls that did not fail."""
     answered = responses.where(F.col("http_status") < FIRST_ERROR_STATUS)
-    return read_weather_json(answered.select("response_id", "location", "fetched_at", "body"))
+    return answered.select("response_id", "location", "fetched_at", "body")
+
+
+def response_days(responses: DataFrame) -> DataFrame:
+    """The daily rows of all successful calls."""
+    return read_weather_json(successful_calls(responses))
 
 
 def read_saved_payloads(spark: SparkSession, path: str) -> DataFrame:

@@ -41,7 +41,7 @@ def maintain_latest_state(warehouse: Warehouse, sensors: DataFrame, every: str |
 
     def store(changed: DataFrame, _: int) -> None:
         # Spark 4.1 fails to cache a sorted aggregate's micro-batch until its sort order is shed.
-        table.upsert(changed.hint("rebalance"), ["equipment_id"])
+        table.upsert(changed.repartition("equipment_id"), ["equipment_id"])
 
     return start(warehouse, "latest_state", board, store, every)
 
