@@ -2,11 +2,12 @@
 
 import datetime as dt
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -40,6 +41,19 @@ def frame(rows: Iterable[Sequence], schema: str) -> DataFrame:
     return SparkSession.active().createDataFrame(arrow_table(rows, schema), schema)
 
 
+def write_datasets(folder: Path, datasets: Mapping[str, Iterable[Sequence]]) -> str:
+    """Write rows as the Parquet data sets that ``Datasets`` reads, and return the folder."""
+    for name, rows in datasets.items():
+        pq.write_table(arrow_table(rows, SCHEMAS[name]), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def write_lines(path: Path, lines: Iterable[str], line_end: str = "\n") -> str:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes("".join(line + line_end for line in lines).encode())
+    return str(path)
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL with every data set of a folder as a view."""
     with duckdb.connect() as database:
