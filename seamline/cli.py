@@ -8,16 +8,20 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seamline import schemas
+from seamline.cluster.session import build_session
 from seamline.operators.dashboards import mine_performance, production_trend, rain_vs_production
 from seamline.plans import ingest
 from seamline.plans.backfill import Backfill
+from seamline.plans.corrections import merge_corrections
 from seamline.plans.daily_run import LiveWeather, run_all
 from seamline.plans.forecast import run_forecast
-from seamline.plans.refresh import refresh_full, refresh_range
+from seamline.plans.mine_forecast import run_mine_forecast
+from seamline.plans.refresh import refresh_by_mine, refresh_full, refresh_range
 from seamline.plans.weather import update_company_weather
 from seamline.queries import dashboards, equipment, forecasts, metrics, storage, upkeep, weather
-from seamline.session import build_session
 from seamline.sources import tables
+from seamline.sources.jdbc import JdbcTable
 from seamline.sources.literals import literal_rows
 from seamline.sources.warehouse import Warehouse
 from seamline.sources.weather_service import HttpWeatherService
@@ -25,6 +29,11 @@ from seamline.streaming.readings import ingest_sensor_files, ingested_files
 
 ROWS_SHOWN = 40
 
+# Spark settings with this prefix, such as "spark.seamline.jdbc.user", become JDBC connection properties.
+JDBC_SETTINGS = "spark.seamline.jdbc."
+
+CORE_TABLES = {spec.name: spec for spec in tables.CORE}
+
 Job = Callable[[Warehouse, argparse.Namespace], DataFrame]
 
 
@@ -57,7 +66,8 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 def _run(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     """Seed empty tables from raw files, rebuild the daily metrics and forecast the next day."""
     live = LiveWeather(HttpWeatherService(args.weather_url), dt.datetime.now()) if args.weather_url else None
-    return run_all(warehouse, args.dump, args.sensors, live, horizon=args.horizon).orderBy("date", ascending=False)
+    mines = [(int(mine_id), *texts) for mine_id, *texts in args.default_mine]
+    return run_all(warehouse, args.dump, args.sensors, live, mines, args.horizon).orderBy("date", ascending=False)
 
 
 def _load(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
@@ -67,7 +77,7 @@ def _load(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
         ingest.load_logs(warehouse, args.dump)
     if args.sensors:
         ingest.load_readings(warehouse, args.sensors)
-    return literal_rows(warehouse.spark, ingest.row_counts(warehouse).items(), "table_name string, row_count bigint")
+    return _row_counts(warehouse)
 
 
 def _watch(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
@@ -76,6 +86,27 @@ def _watch(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     return ingested_files(warehouse)
 
 
+def _correct(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    """Merge late and corrected shift reports into the stored logs, and count the stored rows."""
+    corrections = warehouse.spark.read.schema(schemas.LOG_CORRECTIONS).parquet(args.corrections)
+    merge_corrections(warehouse, warehouse.table(tables.PRODUCTION_LOGS), corrections)
+    return _row_counts(warehouse)
+
+
+def _pull(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    """Replace a stored table with the table of that name in an SQL database, and count the stored rows."""
+    spec = CORE_TABLES[args.table]
+    warehouse.table(spec).replace_all(_database_table(warehouse, args).read(warehouse.spark, spec.order_by[0]))
+    return _row_counts(warehouse)
+
+
+def _publish(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    """Copy a stored table to an SQL database, such as the one behind the dashboards."""
+    rows = warehouse.table(CORE_TABLES[args.table]).read()
+    _database_table(warehouse, args).write(rows, args.replace)
+    return rows
+
+
 def _weather(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     """Fetch the weather that recent production days still lack."""
     logs = warehouse.table(tables.PRODUCTION_LOGS).scan()
@@ -84,17 +115,21 @@ def _weather(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
 
 
 def _refresh(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
-    """Rebuild the daily metrics of all history or, by the range definition, of some dates."""
+    """Rebuild the daily metrics: of all history, of some dates by the range definition, or of every mine."""
+    logs, sensors, observed = ingest.stored_inputs(warehouse)
     if args.range:
-        stored = refresh_range(warehouse, *_stored_inputs(warehouse), *args.range, dt.datetime.now())
+        stored = refresh_range(warehouse, logs, sensors, observed, *args.range, dt.datetime.now())
+    elif args.by_mine:
+        units = warehouse.spark.read.schema(schemas.EQUIPMENT_UNITS).parquet(args.by_mine)
+        stored = refresh_by_mine(warehouse, logs, sensors, units, observed)
     else:
-        stored = refresh_full(warehouse, *_stored_inputs(warehouse))
+        stored = refresh_full(warehouse, logs, sensors, observed)
     return stored.read().orderBy("date", ascending=False)
 
 
 def _backfill(warehouse: Warehouse, _: argparse.Namespace) -> DataFrame:
     """Run the range refresh month by month, going on from where the last run stopped."""
-    stored = Backfill(warehouse, *_stored_inputs(warehouse), dt.datetime.now()).run()
+    stored = Backfill(warehouse, *ingest.stored_inputs(warehouse), dt.datetime.now()).run()
     return stored.read().orderBy("date", ascending=False)
 
 
@@ -103,6 +138,11 @@ def _forecast(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     return run_forecast(warehouse, args.as_of, args.horizon)
 
 
+def _forecast_mines(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    """Forecast every mine's next day from its stored metrics with the saved model."""
+    return run_mine_forecast(warehouse, args.train)
+
+
 def _chart(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     """Give the data of a dashboard chart from the stored tables."""
     daily = warehouse.table(tables.DAILY_METRICS).read()
@@ -115,14 +155,21 @@ def _chart(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     return rows.orderBy("row_no")
 
 
-def _stored_inputs(warehouse: Warehouse) -> list[DataFrame]:
-    specs = (tables.PRODUCTION_LOGS, tables.EQUIPMENT_SENSORS, tables.WEATHER_DATA)
-    return [warehouse.table(spec).scan() for spec in specs]
+def _row_counts(warehouse: Warehouse) -> DataFrame:
+    return literal_rows(warehouse.spark, ingest.row_counts(warehouse).items(), "table_name string, row_count bigint")
+
+
+def _database_table(warehouse: Warehouse, args: argparse.Namespace) -> JdbcTable:
+    settings = warehouse.spark.conf.getAll.items()
+    properties = {name.removeprefix(JDBC_SETTINGS): value for name, value in settings if name.startswith(JDBC_SETTINGS)}
+    return JdbcTable(args.url, args.table, properties)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="seamline", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
+    date_range = {"nargs": 2, "type": dt.date.fromisoformat, "metavar": ("START", "END"), "help": "both included"}
+    horizon = {"type": int, "choices": (0, 1), "default": 1, "help": "days from the model's inputs to its label"}
 
     def command(name: str, summary: str) -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=summary, description=summary)
@@ -137,23 +184,48 @@ def _parser() -> argparse.ArgumentParser:
         options.set_defaults(job=run)
         return options
 
-    run, load, forecast = job("run", _run), job("load", _load), job("forecast", _forecast)
-    refresh, chart, watch = job("refresh", _refresh), job("chart", _chart), job("watch", _watch)
-    job("backfill", _backfill)
-    job("weather", _weather).add_argument("url", help="address of the weather service")
+    run, load = job("run", _run), job("load", _load)
     for options in (run, load):
         options.add_argument("--dump", help="SQL dump file, folder or glob")
         options.add_argument("--sensors", help="sensor CSV file, folder or glob")
-    for options in (run, forecast):
-        options.add_argument("--horizon", type=int, choices=(0, 1), default=1, help="days from inputs to label")
-    for options in (refresh, chart):
-        options.add_argument("--range", nargs=2, type=dt.date.fromisoformat, metavar=("START", "END"))
     run.add_argument("--weather-url", help="address of a weather service to ask first")
-    forecast.add_argument("--as-of", type=dt.date.fromisoformat, help="last day of history; by default the latest")
-    chart.add_argument("name", choices=("trend", "mines", "rain"))
+    run.add_argument("--horizon", **horizon)
+    run.add_argument(
+        "--default-mine",
+        action="append",
+        default=[],
+        nargs=5,
+        metavar=("ID", "CODE", "NAME", "LOCATION", "STATUS"),
+        help="a mine to register if there is no dump; may be repeated",
+    )
+
+    watch = job("watch", _watch)
     watch.add_argument("folder")
     watch.add_argument("--every", help='keep running, with a batch this often, such as "5 minutes"')
 
+    job("correct", _correct).add_argument("corrections", help="Parquet file or folder of corrections")
+    job("weather", _weather).add_argument("url", help="address of the weather service")
+
+    pull, publish = job("pull", _pull), job("publish", _publish)
+    for options in (pull, publish):
+        options.add_argument("table", choices=CORE_TABLES)
+        options.add_argument("url", help="JDBC address of the database")
+    publish.add_argument("--replace", action="store_true", help="replace the database's table if it exists")
+
+    scope = job("refresh", _refresh).add_mutually_exclusive_group()
+    scope.add_argument("--range", **date_range)
+    scope.add_argument("--by-mine", metavar="UNITS", help="Parquet register of machines, which links them to mines")
+    job("backfill", _backfill)
+
+    forecast = job("forecast", _forecast)
+    forecast.add_argument("--horizon", **horizon)
+    forecast.add_argument("--as-of", type=dt.date.fromisoformat, help="last day of history; by default the latest")
+    job("forecast-mines", _forecast_mines).add_argument("--train", action="store_true", help="fit and save it first")
+
+    chart = job("chart", _chart)
+    chart.add_argument("name", choices=("trend", "mines", "rain"))
+    chart.add_argument("--range", **date_range)
+
     query = command("query", "Run a ready-made query on a folder of Parquet data sets.")
     query.add_argument("name", choices=sorted(ready_made_queries()), metavar="NAME", help="one of: %(choices)s")
     query.add_argument("--data", required=True, help="folder that holds the data sets")

@@ -1,4 +1,6 @@
-"""Questions about paths, answered by whichever Hadoop file system holds them."""
+"""Files and folders on whichever Hadoop file system holds them."""
+
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -39,3 +41,12 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file if absent."""
     file_system, jvm_path = resolve(spark, path)
     file_system.createNewFile(jvm_path)
+
+
+def new_folder_until_exit(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Create a uniquely named folder, which is removed with its content when the application ends."""
+    folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+    file_system, jvm_path = resolve(spark, folder)
+    file_system.mkdirs(jvm_path)
+    file_system.deleteOnExit(jvm_path)
+    return folder

@@ -7,7 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seamline.session import runs_locally
+from seamline.cluster import paths
+from seamline.cluster.session import runs_locally
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,14 +39,13 @@ def checkpointed(frame: DataFrame) -> DataFrame:
 
 
 def written(frame: DataFrame) -> DataFrame:
-    """Compute the frame into a scratch table and read that.
+    """Compute the frame into a scratch table, which lasts as long as the application, and read that.
 
-    Unlike a checkpoint, the result can be read by column and has a true size, so Spark broadcasts it
-    to a join only if it is small, and is otherwise free to split the join's hot keys.
+    Unlike a checkpoint, the result is compressed, can be read by column and has a true size.
     """
     spark = frame.sparkSession
-    path = scratch_path(spark, "table")
-    frame.write.parquet(path)
+    path = paths.new_folder_until_exit(spark, shared_folder(spark), "table")
+    frame.write.parquet(path, mode="append")
     return spark.read.schema(frame.schema).parquet(path)
 
 

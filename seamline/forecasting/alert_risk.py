@@ -9,9 +9,9 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seamline.cluster.scratch import written
 from seamline.functions.dates import Day, calendar_date, day
 from seamline.functions.measures import has_alert, is_active, is_positive
-from seamline.sources.scratch import written
 
 # How many of a machine's reporting days make up its norm.
 NORM_DAYS = 60

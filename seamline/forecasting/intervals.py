@@ -13,11 +13,11 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seamline.cluster.scratch import cached
 from seamline.forecasting.features import INPUTS, LABEL, MINE, holdout_rows, time_split, train_rows
 from seamline.forecasting.forest import score_rows
 from seamline.forecasting.scores import PREDICTION
 from seamline.sources.models import NoModelError
-from seamline.sources.scratch import cached
 
 RIDGE_PENALTY = 1.0
 

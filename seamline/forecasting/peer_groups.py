@@ -7,10 +7,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seamline.cluster.scratch import checkpointed
+from seamline.cluster.session import concurrently
 from seamline.functions.measures import GRADE_RANGE
 from seamline.operators.production import filter_positive_tons, log_totals, mean_grade_of_totals
-from seamline.session import concurrently
-from seamline.sources.scratch import checkpointed
 
 TRAITS = ("mean_production", "variation", "mean_grade")
 

@@ -38,12 +38,17 @@ def within_last_days(date: Column, as_of: Day, days: int) -> Column:
     return date.between(F.date_sub(day(as_of), days), day(as_of))
 
 
+def in_seconds(interval: Column) -> Column:
+    """An interval as a number of seconds, fractions included."""
+    return interval.cast("decimal(18, 6)").cast("double")
+
+
 def seconds_between(start: Column, end: Column) -> Column:
-    """Exact decimal seconds between wall-clock times.
+    """The seconds between wall-clock times.
 
     ``timestamp_diff`` would go through the session's zone and lose an hour where its clocks change.
     """
-    return (end - start).cast("decimal(18, 6)")
+    return in_seconds(end - start)
 
 
 def wall_clock(moment: dt.datetime) -> Column:

@@ -26,33 +26,27 @@ def rain_label(rain: Column) -> Column:
     return _rain_class(rain, "High Rain", "Low Rain", "No Rain")
 
 
-def season_profile(date: Column) -> Column:
-    """The date's season as a struct of ``base_temperature``, ``rain_chance`` and ``most_rain``."""
-
-    def profile(season: tuple[float, float, float]) -> Column:
-        fields = ("base_temperature", "rain_chance", "most_rain")
-        return F.struct(*(F.lit(value).alias(field) for field, value in zip(fields, season)))
-
-    month = F.month(date)
-    return (
-        F.when(month.isin(*WET_MONTHS), profile(WET_SEASON))
-        .when(month.isin(*DRY_MONTHS), profile(DRY_SEASON))
-        .otherwise(profile(BETWEEN_SEASONS))
+def season_profile(date: str = "date") -> Column:
+    """The season of a date column as a struct of ``base_temperature``, ``rain_chance`` and ``most_rain``."""
+    profile = "struct({}D AS base_temperature, {}D AS rain_chance, {}D AS most_rain)".format
+    return F.expr(
+        f"CASE WHEN month({date}) IN {WET_MONTHS} THEN {profile(*WET_SEASON)} "
+        f"WHEN month({date}) IN {DRY_MONTHS} THEN {profile(*DRY_SEASON)} "
+        f"ELSE {profile(*BETWEEN_SEASONS)} END"
     )
 
 
-def _draw(date: Column, number: int) -> Column:
+def _draw(date: str, number: int) -> Column:
     """A value in [0, 1) that looks random but depends only on the date, so reruns and retries agree."""
-    digest = F.md5(F.concat(date.cast("string"), F.lit(f":{number}")))
-    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("double") / 2**32
+    return F.expr(f"double(conv(left(md5(string({date}) || ':{number}'), 8), 16, 10)) / pow(2, 32)")
 
 
-def seasonal_temperature(date: Column) -> Column:
+def seasonal_temperature(date: str = "date") -> Column:
     """A repeatable temperature from 2 °C below to 3 °C above the season's base."""
     return season_profile(date)["base_temperature"] - 2 + 5 * _draw(date, 1)
 
 
-def seasonal_rain(date: Column) -> Column:
+def seasonal_rain(date: str = "date") -> Column:
     """Repeatable rain with the season's chance and ceiling."""
     season = season_profile(date)
     rains = _draw(date, 2) < season["rain_chance"]

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from seamline.cluster.scratch import checkpointed
 from seamline.functions.dates import Day, day, month_start
 from seamline.functions.measures import is_positive, mine_label
 from seamline.functions.parsing import finite, parse_shift
@@ -10,7 +11,6 @@ from seamline.operators.equipment import assign_machines
 from seamline.operators.mines import join_mines, mine_locations
 from seamline.operators.ordering import sort_days, sort_rows
 from seamline.operators.production import filter_positive_tons, log_totals, mean_grade_of_totals
-from seamline.sources.scratch import checkpointed
 
 
 def production_trend(metrics: DataFrame, start: Day, end: Day) -> DataFrame:

@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seamline.cluster.lookups import lookup
+from seamline.cluster.scratch import written
 from seamline.operators.fleet import working_fuel
-from seamline.sources.scratch import written
 
 SCHEMA = (
     "equipment_id string, readings bigint, kept bigint, rounds int, "
@@ -25,6 +26,8 @@ SCHEMA = (
 
 MOST_VALUES_PER_TASK = 1_000_000
 
+_MACHINE = ["equipment_id"]
+
 
 @dataclass(frozen=True)
 class Clipping:
@@ -48,8 +51,8 @@ def clipped_fuel_baseline(
     large = written(sizes.where(F.col("count") > most_values_per_task).select("equipment_id"))
     if large.isEmpty():
         return _clip_in_tasks(values, clipping)
-    return _clip_in_tasks(values.join(large, "equipment_id", "left_anti"), clipping).unionByName(
-        _clip_in_passes(written(values.join(large, "equipment_id", "left_semi")), clipping)
+    return _clip_in_tasks(lookup(values, large, _MACHINE, "left_anti"), clipping).unionByName(
+        _clip_in_passes(written(lookup(values, large, _MACHINE, "left_semi")), clipping)
     )
 
 
@@ -110,11 +113,11 @@ def _clip_in_passes(values: DataFrame, clipping: Clipping) -> DataFrame:
         F.lit(0).alias("rounds"),
         (F.sum(copies * fuel) / F.sum(copies)).alias("baseline_fuel"),
     )
-    state = summarize(values.join(written(start), "equipment_id"))
+    state = summarize(lookup(values, written(start), _MACHINE))
     near = F.abs(fuel - F.col("baseline_fuel")) <= clipping.deviations * F.col("stddev") + clipping.slack
     still_kept = fuel.between(F.col("lowest_kept"), F.col("highest_kept"))
     for _ in range(clipping.max_passes):
-        state = summarize(values.join(state, "equipment_id").where(still_kept & near))
+        state = summarize(lookup(values, state, _MACHINE).where(still_kept & near))
         if state.where("discarded").isEmpty():
             break
     return state.drop("stddev", "discarded")

@@ -37,13 +37,7 @@ from seamline.operators.production import (
     log_totals,
     mean_grade_of_totals,
 )
-from seamline.operators.weather import (
-    fill_weather_gaps,
-    finite_weather,
-    join_weather,
-    label_and_round,
-    round_weather,
-)
+from seamline.operators.weather import fill_weather_gaps, finite_weather, join_weather, label_and_round, round_weather
 from seamline.schemas import METRIC_COLUMNS
 
 # What the full refresh assumes for a day without readings.

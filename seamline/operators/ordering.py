@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seamline.sources.scratch import written
+from seamline.cluster.scratch import written
 
 # monotonically_increasing_id counts each partition's rows in this many low bits.
 _ROW_BITS = 33

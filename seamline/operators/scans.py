@@ -1,6 +1,6 @@
 """Date-range reads. Both ends are included, and every filter reaches the Parquet scan.
 
-Given a warehouse table's ``scan()``, which has the ``month_start`` column, they open only their months.
+Given a warehouse table's ``scan()``, they open only their months and skip the other days within those.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from seamline.functions.dates import Day, calendar_date, day
 from seamline.functions.parsing import finite
-from seamline.schemas import LOG_COLUMNS, SENSOR_COLUMNS
+from seamline.schemas import LOG_COLUMNS, SENSOR_COLUMNS, STORED_DATE
 
 
 def finite_logs(logs: DataFrame) -> DataFrame:
@@ -28,7 +28,8 @@ def scan_production(logs: DataFrame, start: Day, end: Day) -> DataFrame:
 
 def scan_sensors(sensors: DataFrame, start: Day, end: Day) -> DataFrame:
     """The readings from the beginning of ``start`` through the whole of ``end``."""
-    return finite_readings(_in_range(sensors, calendar_date(), start, end).select(*SENSOR_COLUMNS))
+    date = F.col(STORED_DATE) if STORED_DATE in sensors.columns else calendar_date()
+    return finite_readings(_in_range(sensors, date, start, end).select(*SENSOR_COLUMNS))
 
 
 def date_spine(spark: SparkSession, start: Day, end: Day) -> DataFrame:

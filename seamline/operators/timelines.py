@@ -10,7 +10,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from seamline.functions.dates import calendar_date, midnight, seconds_between
+from seamline.functions.dates import calendar_date, in_seconds, midnight, seconds_between
 from seamline.functions.measures import has_alert, is_active
 
 ONE_DAY = dt.timedelta(days=1)
@@ -21,11 +21,12 @@ _MACHINE_DAY = ("equipment_id", "date")
 def downtime_episodes(sensors: DataFrame) -> DataFrame:
     """Each maximal run of a machine's instants without an active reading, and when it resumed work."""
     up, time = F.col("is_up"), F.col("timestamp")
-    earlier_today = _earlier(Window.partitionBy(*_MACHINE_DAY).orderBy(time))
+    today = Window.partitionBy(*_MACHINE_DAY).orderBy(time)
     # A piece is a day's run of down instants, possibly empty, with the up instant that ends it, if any.
     pieces = (
         _instants(sensors, is_up=is_active(), had_alert=has_alert())
-        .withColumn("piece_no", F.count_if(up).over(earlier_today))
+        .withColumns({"piece_no": F.count_if(up).over(_earlier(today)), "was_up": F.lag(up, 1, False).over(today)})
+        .where(~(up & F.col("was_up")))
         .groupBy(*_MACHINE_DAY, "piece_no")
         .agg(
             F.min(F.when(~up, time)).alias("started_at"),
@@ -34,12 +35,10 @@ def downtime_episodes(sensors: DataFrame) -> DataFrame:
             F.count_if(~up).alias("instants"),
             F.bool_or(~up & F.col("had_alert")).alias("had_alert"),
         )
-        .where((F.col("instants") > 0) | (F.col("piece_no") == 0))
     )
     # Only a day's first piece and an unended one can join other days; all others stay with their own day.
     is_whole = (F.col("piece_no") > 0) & F.col("resumed_at").isNotNull()
     earlier_pieces = _earlier(Window.partitionBy("equipment_id", "whole_on").orderBy("date", "piece_no"))
-    down_seconds = seconds_between(F.min("started_at"), F.max("resumed_at"))
     return (
         pieces.withColumn("whole_on", F.when(is_whole, F.col("date")))
         .withColumn("episode_no", F.count("resumed_at").over(earlier_pieces))
@@ -49,7 +48,7 @@ def downtime_episodes(sensors: DataFrame) -> DataFrame:
             F.max("last_down_at").alias("last_down_at"),
             F.max("resumed_at").alias("resumed_at"),
             F.sum("instants").alias("instants"),
-            down_seconds.cast("double").alias("down_seconds"),
+            seconds_between(F.min("started_at"), F.max("resumed_at")).alias("down_seconds"),
             F.bool_or("had_alert").alias("had_alert"),
         )
         .where(F.col("instants") > 0)
@@ -65,47 +64,43 @@ def utilization_by_time(sensors: DataFrame, longest_hold: dt.timedelta = dt.time
     """
     if longest_hold > ONE_DAY:
         raise ValueError("A state cannot be held for more than a day")
-    time, limit = F.col("timestamp"), F.lit(longest_hold.total_seconds()).cast("decimal(18, 6)")
+    time, following, no_time = F.col("timestamp"), F.col("following"), F.lit(dt.timedelta(0))
 
-    def held(start: Column, following: Column) -> Column:
-        return F.when(following.isNotNull(), F.least(seconds_between(start, following), limit)).otherwise(0)
+    def held_from(start: Column) -> Column:
+        return F.least(F.coalesce(following - start, no_time), F.lit(longest_hold))
 
-    following = F.col("following")
     days = (
         _instants(sensors, is_up=is_active())
         .withColumn("following", F.lead(time).over(Window.partitionBy(*_MACHINE_DAY).orderBy(time)))
-        .withColumn("seconds", held(time, following))
+        .withColumn("held", held_from(time))
         .groupBy(*_MACHINE_DAY)
         .agg(
-            F.sum("seconds").alias("covered"),
-            F.sum(F.when(F.col("is_up"), F.col("seconds")).otherwise(0)).alias("active"),
+            F.sum("held").alias("covered"),
+            F.sum(F.when(F.col("is_up"), F.col("held")).otherwise(no_time)).alias("active"),
             F.min(time).alias("first_at"),
             F.max(time).alias("last_at"),
             F.bool_or(following.isNull() & F.col("is_up")).alias("ends_up"),
         )
     )
-    tomorrow = F.date_add("date", 1)
-    next_instant = F.lead("first_at").over(Window.partitionBy("equipment_id").orderBy("date"))
-    tail_today = F.least("tail", seconds_between(F.col("last_at"), midnight(tomorrow)))
 
     def share(date: Column, tail: Column, covered: Column, active: Column) -> Column:
-        active_tail = F.when(F.col("ends_up"), tail).otherwise(0)
+        active_tail = F.when(F.col("ends_up"), tail).otherwise(no_time)
         return F.struct(date.alias("date"), (covered + tail).alias("covered"), (active + active_tail).alias("active"))
 
+    # The tail is the time that a day's last instant covers; midnight divides it between two dates.
+    tomorrow = F.date_add("date", 1)
+    tail_today = F.least("tail", midnight(tomorrow) - F.col("last_at"))
     shares = F.array(
         share(F.col("date"), tail_today, F.col("covered"), F.col("active")),
-        share(tomorrow, F.col("tail") - tail_today, F.lit(0), F.lit(0)),
+        share(tomorrow, F.col("tail") - tail_today, no_time, no_time),
     )
     return (
-        days.withColumn("following", next_instant)
-        .withColumn("tail", held(F.col("last_at"), following))
+        days.withColumn("following", F.lead("first_at").over(Window.partitionBy("equipment_id").orderBy("date")))
+        .withColumn("tail", held_from(F.col("last_at")))
         .select("equipment_id", F.inline(shares))
-        .where(F.col("covered") > 0)
+        .where(F.col("covered") > no_time)
         .groupBy(*_MACHINE_DAY)
-        .agg(
-            F.sum("covered").cast("double").alias("covered_seconds"),
-            F.sum("active").cast("double").alias("active_seconds"),
-        )
+        .agg(in_seconds(F.sum("covered")).alias("covered_seconds"), in_seconds(F.sum("active")).alias("active_seconds"))
         .withColumn("utilization", 100 * F.col("active_seconds") / F.col("covered_seconds"))
     )
 
@@ -123,10 +118,9 @@ def silence_gaps(sensors: DataFrame, longest_silence: dt.timedelta = ONE_DAY) ->
     )
     resumes = F.lead("first_at").over(Window.partitionBy("equipment_id").orderBy("date"))
     newest = sensors.agg(F.max("timestamp")).scalar()
-    seconds = seconds_between(F.col("silent_from"), F.coalesce("silent_until", newest))
     return (
         days.select("equipment_id", "silent_from", resumes.alias("silent_until"))
-        .withColumn("silent_seconds", seconds.cast("double"))
+        .withColumn("silent_seconds", seconds_between(F.col("silent_from"), F.coalesce("silent_until", newest)))
         .where(F.col("silent_seconds") > longest_silence.total_seconds())
     )
 
@@ -149,7 +143,7 @@ def maintenance_delays(sensors: DataFrame, within: dt.timedelta = dt.timedelta(d
         .where("any_alert")
     )
     upcoming = F.coalesce("same_day", "later_day")
-    delay = seconds_between(F.col("timestamp"), upcoming).cast("double")
+    delay = seconds_between(F.col("timestamp"), upcoming)
     in_time = delay <= within.total_seconds()
     return alerts.join(outlook, list(_MACHINE_DAY)).select(
         "equipment_id",

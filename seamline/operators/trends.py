@@ -6,9 +6,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from seamline.cluster.scratch import cached, checkpointed
 from seamline.functions.dates import month_start
 from seamline.operators.production import daily_production_clamped, mine_output
-from seamline.sources.scratch import cached, checkpointed
 
 _OUTPUT = "total_production_daily"
 

@@ -53,8 +53,8 @@ def fill_weather_gaps(days: DataFrame, observed: DataFrame, keys: Sequence[str]
     Only absent days are imputed. An observed day keeps its values, nulls too.
     """
     marked = finite_weather(observed, keys).withColumn("weather_source", F.lit("observed"))
-    absent, date = F.col("weather_source").isNull(), F.col("date")
-    seasonal = {"temperature_mean": seasonal_temperature(date), "precipitation_sum": seasonal_rain(date)}
+    absent = F.col("weather_source").isNull()
+    seasonal = {"temperature_mean": seasonal_temperature(), "precipitation_sum": seasonal_rain()}
     filled = {name: F.when(absent, value).otherwise(F.col(name)) for name, value in seasonal.items()}
     source = F.coalesce("weather_source", F.lit("imputed"))
     return join_weather(days, marked, keys).withColumns({**filled, "weather_source": source})

@@ -1,35 +1,44 @@
-"""Absorbing late and corrected shift reports without rewriting what they do not touch."""
+"""Absorbing late and corrected shift reports without rewriting what they do not touch.
+
+Corrections first go into a ledger of each shift's newest version, and the jobs apply what the ledger
+holds. They may therefore arrive over many runs, in any order and more than once.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seamline.cluster.lookups import lookup
+from seamline.cluster.scratch import checkpointed
 from seamline.operators.production import daily_production_clamped
 from seamline.operators.repairs import apply_corrections, distinct_logs, latest_corrections
 from seamline.operators.scans import finite_logs, scan_production
 from seamline.sources import tables
-from seamline.sources.scratch import written
 from seamline.sources.warehouse import Table, Warehouse
 
 MINE_DAY = ["mine_id", "date"]
 
 
+def record_corrections(warehouse: Warehouse, corrections: DataFrame) -> Table:
+    """Add corrections to the ledger; older and repeated versions of a shift change nothing."""
+    ledger = warehouse.table(tables.LATEST_CORRECTIONS)
+    ledger.merge(corrections, lambda stored, new: latest_corrections(stored.unionByName(new)))
+    return ledger
+
+
 def store_logs(warehouse: Warehouse, logs: DataFrame) -> Table:
-    """Append logs to the table that corrections are merged into."""
+    """Append logs to a table that shows in ``origin`` what corrections do to each of them."""
     table = warehouse.table(tables.CORRECTED_LOGS)
     table.append_rows(finite_logs(logs).withColumn("origin", F.lit("kept")))
     return table
 
 
-def merge_corrections(warehouse: Warehouse, corrections: DataFrame) -> Table:
-    """Upsert each shift's latest correction into the stored logs, rewriting only the months concerned.
+def merge_corrections(warehouse: Warehouse, logs: Table, corrections: DataFrame) -> Table:
+    """Upsert each shift's latest correction into a table of logs, rewriting only the months concerned.
 
-    Pass all known versions of a shift together. Merging them again changes nothing, and a merge that
-    fails leaves the table as it was.
+    A merge that fails leaves the table as it was.
     """
-    table = warehouse.table(tables.CORRECTED_LOGS)
-    winners = written(latest_corrections(corrections))
-    table.replace_partitions(apply_corrections(table.read_alongside(winners), winners))
-    return table
+    logs.merge(record_corrections(warehouse, corrections).read_alongside(corrections), apply_corrections)
+    return logs
 
 
 def store_mine_days(warehouse: Warehouse, logs: DataFrame) -> Table:
@@ -42,12 +51,15 @@ def store_mine_days(warehouse: Warehouse, logs: DataFrame) -> Table:
 def refresh_corrected_days(warehouse: Warehouse, logs: DataFrame, corrections: DataFrame) -> Table:
     """Recompute just the mine days that corrections name, and mark them ``refreshed``."""
     table = warehouse.table(tables.MINE_DAYS)
-    winners = written(latest_corrections(corrections))
-    first, last = winners.agg(F.min("date"), F.max("date")).first()
-    if first is not None:
-        touched = scan_production(logs, first, last).join(winners, MINE_DAY, "left_semi")
-        days = daily_production_clamped(apply_corrections(touched, winners), ["mine_id"])
-        table.upsert(days.withColumn("refreshed", F.lit(True)), MINE_DAY)
+    named = checkpointed(corrections.select(*MINE_DAY).distinct())
+    first, last = named.agg(F.min("date"), F.max("date")).first()
+    if first is None:
+        return table
+    ledger = scan_production(record_corrections(warehouse, corrections).scan(), first, last)
+    winners = checkpointed(ledger.join(named, MINE_DAY, "left_semi"))
+    touched = lookup(scan_production(logs, first, last), named, MINE_DAY, "left_semi")
+    days = daily_production_clamped(apply_corrections(touched, winners), ["mine_id"])
+    table.upsert(days.withColumn("refreshed", F.lit(True)), MINE_DAY)
     return table
 
 

@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seamline.plans.forecast import RESULT_SCHEMA, run_forecast
-from seamline.plans.ingest import MineRows, seed_if_empty
+from seamline.plans.ingest import MineRows, seed_if_empty, stored_inputs
 from seamline.plans.refresh import refresh_full
 from seamline.plans.weather import update_company_weather
-from seamline.sources import tables
 from seamline.sources.literals import no_rows
 from seamline.sources.warehouse import Warehouse
 from seamline.sources.weather_service import WeatherService
@@ -43,12 +42,10 @@ def run_all(
     Returns the stored metrics with ``row_kind`` ``actual``, and a ``forecast`` row if one was made.
     """
     seed_if_empty(warehouse, dump_path, csv_path, default_mines)
-    logs = warehouse.table(tables.PRODUCTION_LOGS).scan()
+    logs, sensors, stored_weather = stored_inputs(warehouse)
     if isinstance(weather, LiveWeather):
         weather = update_company_weather(warehouse, logs, weather.service, weather.now).read()
-    elif weather is None:
-        weather = warehouse.table(tables.WEATHER_DATA).read()
-    metrics = refresh_full(warehouse, logs, warehouse.table(tables.EQUIPMENT_SENSORS).read(), weather)
+    metrics = refresh_full(warehouse, logs, sensors, stored_weather if weather is None else weather)
 
     try:
         forecast = run_forecast(warehouse, horizon=horizon)

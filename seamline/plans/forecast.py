@@ -3,8 +3,9 @@
 import logging
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from seamline.cluster.scratch import checkpointed
+from seamline.cluster.session import concurrently
 from seamline.forecasting.features import holdout_rows, scan_history, time_split, train_rows, training_frame
 from seamline.forecasting.forest import (
     ForestSettings,
@@ -16,11 +17,9 @@ from seamline.forecasting.forest import (
 )
 from seamline.forecasting.scores import regression_metrics
 from seamline.functions.dates import Day
-from seamline.session import concurrently
 from seamline.sources import tables
 from seamline.sources.literals import literal_rows, no_rows
 from seamline.sources.models import save_model
-from seamline.sources.scratch import checkpointed
 from seamline.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)

@@ -8,13 +8,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from seamline import schemas
-from seamline.session import concurrently
-from seamline.sources import dump, paths, tables
+from seamline.cluster import paths
+from seamline.cluster.scratch import cached
+from seamline.cluster.session import concurrently
+from seamline.sources import dump, tables
 from seamline.sources.literals import literal_rows
-from seamline.sources.scratch import cached
 from seamline.sources.sensor_csv import read_sensor_csv
 from seamline.sources.text import ParsedLines
-from seamline.sources.warehouse import Table, TableSpec, Warehouse
+from seamline.sources.warehouse import LOAD_ID, Table, TableSpec, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +34,16 @@ def row_counts(warehouse: Warehouse) -> dict[str, int]:
     return {table.spec.name: count for table, count in zip(core, counts)}
 
 
+def stored_inputs(warehouse: Warehouse) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """What a refresh reads: the stored logs, the readings, whether loaded or streamed in, and the weather."""
+    streamed = warehouse.table(tables.STREAMED_READINGS).scan().drop("file_name", LOAD_ID)
+    return (
+        warehouse.table(tables.PRODUCTION_LOGS).scan(),
+        warehouse.table(tables.EQUIPMENT_SENSORS).scan().unionByName(streamed),
+        warehouse.table(tables.WEATHER_DATA).read(),
+    )
+
+
 def default_mines(spark: SparkSession, rows: MineRows) -> DataFrame:
     """A register of mines from literal rows, for a site that has no dump yet."""
     return literal_rows(spark, rows, schemas.MINES)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seamline.cluster.scratch import written
 from seamline.forecasting import selection
 from seamline.forecasting.alert_risk import alert_risk
 from seamline.forecasting.features import (
@@ -15,13 +16,7 @@ from seamline.forecasting.features import (
     train_rows,
     training_frame,
 )
-from seamline.forecasting.forest import (
-    POOLED_FOREST,
-    feature_importances,
-    predict_days_ahead,
-    score_rows,
-    train_forest,
-)
+from seamline.forecasting.forest import POOLED_FOREST, feature_importances, predict_days_ahead, score_rows, train_forest
 from seamline.forecasting.intervals import fit_intervals
 from seamline.forecasting.local_models import score_with_mine_models
 from seamline.forecasting.peer_groups import assign_peer_groups, mine_traits
@@ -34,7 +29,6 @@ from seamline.plans.mine_forecast import training_split
 from seamline.plans.refresh import refresh_full
 from seamline.queries.metrics import site_daily_metrics
 from seamline.sources.datasets import Datasets
-from seamline.sources.scratch import written
 from seamline.sources.warehouse import Warehouse
 
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seamline.cluster.scratch import checkpointed
 from seamline.functions.dates import Day
 from seamline.operators import equipment, metrics, quality
 from seamline.operators.weather import newest_observations
@@ -12,7 +13,6 @@ from seamline.plans import refresh
 from seamline.plans.backfill import Backfill
 from seamline.sources import tables
 from seamline.sources.datasets import Datasets
-from seamline.sources.scratch import checkpointed
 from seamline.sources.warehouse import Warehouse
 from seamline.sources.weather_json import response_days
 

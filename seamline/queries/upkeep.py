@@ -11,8 +11,8 @@ from seamline.sources.warehouse import Warehouse
 def merge_log_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the logs, upsert all late and corrected reports into them, and return the merged table."""
     data, warehouse = Datasets(spark, data_dir), Warehouse.scratch(spark)
-    corrections.store_logs(warehouse, data.logs)
-    return corrections.merge_corrections(warehouse, data.corrections).read()
+    stored = corrections.store_logs(warehouse, data.logs)
+    return corrections.merge_corrections(warehouse, stored, data.corrections).read()
 
 
 def refresh_after_corrections(spark: SparkSession, data_dir: str) -> DataFrame:

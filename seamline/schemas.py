@@ -44,3 +44,6 @@ SENSOR_COLUMNS = column_names(EQUIPMENT_SENSORS)
 METRIC_COLUMNS = column_names(DAILY_METRICS)
 
 SHIFT_KEY = ("date", "mine_id", "shift")
+
+# The column in which the warehouse repeats the date of a timestamp; see ``TableSpec.date_of``.
+STORED_DATE = "calendar_date"

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from seamline import schemas
-from seamline.sources import paths
+from seamline.cluster import paths
 
 SCHEMAS = {
     "mines": schemas.MINES,

@@ -10,9 +10,10 @@ and ``bad_fuel`` that applies. Empty lines and line 1 are neither accepted nor r
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from seamline.cluster.lookups import lookup
+from seamline.cluster.scratch import checkpointed
 from seamline.functions.parsing import finite, matches, parse_flag, parse_number, parse_timestamp
 from seamline.schemas import SENSOR_COLUMNS
-from seamline.sources.scratch import written
 from seamline.sources.text import REJECT_COLUMNS, ParsedLines, read_lines
 
 FEED = "sensor_csv"
@@ -88,7 +89,7 @@ def _layouts(headers: DataFrame, file_key: str) -> DataFrame:
     positions = [(F.array_position(names, name) - 1).cast("int").alias(name) for name in SENSOR_COLUMNS]
     layout = F.when(usable, F.struct(F.size(names).alias("width"), *positions))
     named = headers.withColumn("names", split_fields(F.col("header")))
-    return written(named.select(file_key, "header", layout.alias("layout")))
+    return checkpointed(named.select(file_key, "header", layout.alias("layout")))
 
 
 def _field(name: str) -> Column:
@@ -98,8 +99,7 @@ def _field(name: str) -> Column:
 def _typed(lines: DataFrame, headers: DataFrame, file_key: str) -> DataFrame:
     # Passing the fields through a generator keeps later filters from repeating the split.
     return (
-        lines.where(F.col("line_text") != "")
-        .join(_layouts(headers, file_key), file_key, "left")
+        lookup(lines.where(F.col("line_text") != ""), _layouts(headers, file_key), [file_key])
         .withColumn("fields", F.explode(F.array(split_fields(F.col("line_text")))))
         .withColumns(
             {

@@ -9,13 +9,12 @@ from seamline.sources.warehouse import ByHash, ByPeriod, TableSpec
 
 _BY_MONTH = ByPeriod("date")
 _BY_YEAR = ByPeriod("date", "year")
-_READING_ORDER = ("timestamp", "equipment_id")
-_READING_MONTH = ByPeriod("timestamp")
+_READING_LAYOUT = {"order_by": ("timestamp", "equipment_id"), "divided": ByPeriod("timestamp"), "date_of": "timestamp"}
 
 # The five core tables.
 MINES = TableSpec("mines", schemas.MINES, ("mine_id",))
 PRODUCTION_LOGS = TableSpec("production_logs", schemas.PRODUCTION_LOGS, schemas.SHIFT_KEY, _BY_MONTH)
-EQUIPMENT_SENSORS = TableSpec("equipment_sensors", schemas.EQUIPMENT_SENSORS, _READING_ORDER, _READING_MONTH)
+EQUIPMENT_SENSORS = TableSpec("equipment_sensors", schemas.EQUIPMENT_SENSORS, **_READING_LAYOUT)
 WEATHER_DATA = TableSpec("weather_data", schemas.WEATHER_DATA, ("date",), _BY_YEAR)
 DAILY_METRICS = TableSpec("daily_production_metrics", schemas.DAILY_METRICS, ("date",), _BY_YEAR)
 CORE = (MINES, PRODUCTION_LOGS, EQUIPMENT_SENSORS, WEATHER_DATA, DAILY_METRICS)
@@ -80,13 +79,9 @@ WEATHER_CACHE = TableSpec(
 
 # Tables that streams keep current.
 STREAMED_READINGS = TableSpec(
-    "streamed_readings",
-    f"{schemas.EQUIPMENT_SENSORS}, file_name string",
-    _READING_ORDER,
-    _READING_MONTH,
-    by_load=True,
+    "streamed_readings", f"{schemas.EQUIPMENT_SENSORS}, file_name string", by_load=True, **_READING_LAYOUT
 )
-DISTINCT_READINGS = TableSpec("distinct_readings", schemas.EQUIPMENT_SENSORS, _READING_ORDER, _READING_MONTH)
+DISTINCT_READINGS = TableSpec("distinct_readings", schemas.EQUIPMENT_SENSORS, **_READING_LAYOUT)
 CLEAN_LOGS = TableSpec("clean_logs", schemas.PRODUCTION_LOGS, schemas.SHIFT_KEY, _BY_MONTH, by_load=True)
 QUARANTINED_LOGS = TableSpec(
     "quarantined_logs", f"{schemas.PRODUCTION_LOGS}, verdict string", schemas.SHIFT_KEY, by_load=True

@@ -15,9 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from seamline.cluster import paths
+from seamline.cluster.scratch import cached, checkpointed, scratch_path
 from seamline.functions.dates import calendar_date
-from seamline.sources import paths
-from seamline.sources.scratch import cached, checkpointed, scratch_path
+from seamline.schemas import STORED_DATE
 
 LOAD_ID = "load_id"
 
@@ -56,7 +57,9 @@ class TableSpec:
     """A table's columns and layout.
 
     ``order_by`` orders the rows of each file, so that its statistics let range reads skip most of it.
-    A table with ``by_load`` keeps each load apart, which lets ``Table.append_once`` repeat one safely.
+    Spark skips by dates but not by zone-less timestamps, so ``date_of`` names a timestamp whose date is
+    stored beside it. A table with ``by_load`` keeps each load apart, which lets ``Table.append_once``
+    repeat one safely.
     """
 
     name: str
@@ -64,6 +67,11 @@ class TableSpec:
     order_by: tuple[str, ...] = ()
     divided: ByPeriod | ByHash | None = None
     by_load: bool = False
+    date_of: str | None = None
+
+    @property
+    def stored_schema(self) -> str:
+        return f"{self.schema}, {STORED_DATE} date" if self.date_of else self.schema
 
     @property
     def partition_types(self) -> dict[str, str]:
@@ -90,7 +98,7 @@ class Table:
         partitions = ", ".join(f"{name} {kind}" for name, kind in self.spec.partition_types.items())
         layout = f"PARTITIONED BY ({partitions})" if partitions else ""
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} ({self.spec.schema}) USING parquet "
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({self.spec.stored_schema}) USING parquet "
             f"OPTIONS (partitionOverwriteMode 'dynamic') {layout} LOCATION :location",
             args={"location": self.location},
         )
@@ -102,7 +110,7 @@ class Table:
         return self.scan().select(*self.schema.names)
 
     def scan(self) -> DataFrame:
-        """``read`` with the partition columns, which let a date-range scan open only its own months."""
+        """``read`` with the layout's own columns, which let a date-range scan skip other months and days."""
         return self.spark.table(self.name)
 
     def read_alongside(self, batch: DataFrame) -> DataFrame:
@@ -110,6 +118,14 @@ class Table:
         touched = F.col(self.spec.divided.name).isin(self._partitions_of(batch))
         return self.scan().where(touched).select(*self.schema.names)
 
+    def read_same_days(self, batch: DataFrame) -> DataFrame:
+        """All rows of the dates on which rows of ``batch`` fall, from a table that has ``date_of``."""
+        divided, date = self.spec.divided, calendar_date(self.spec.date_of)
+        days = batch.select(date.alias(divided.column)).distinct()
+        periods, dates = days.agg(F.collect_set(divided.value()), F.collect_set(divided.column)).first()
+        touched = F.col(divided.name).isin(periods) & F.col(STORED_DATE).isin(dates)
+        return self.scan().where(touched).select(*self.schema.names)
+
     def is_empty(self) -> bool:
         return self.read().isEmpty()
 
@@ -165,7 +181,7 @@ class Table:
         self.upsert(batch, ["date"])
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+        return rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema))
 
     def _partitions_of(self, rows: DataFrame) -> list:
         """One value per month, year or hash part, however many rows there are."""
@@ -183,6 +199,8 @@ class Table:
 
     def _write(self, rows: DataFrame, overwrite: bool, load_id: str | None = None) -> None:
         rows = self._conform(rows)
+        if self.spec.date_of:
+            rows = rows.withColumn(STORED_DATE, calendar_date(self.spec.date_of))
         divided = self.spec.divided
         # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
         if divided:

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from seamline.cluster.scratch import cached
 from seamline.functions.dates import calendar_date, seconds_between
 from seamline.sources import tables
-from seamline.sources.scratch import cached
 from seamline.sources.warehouse import Warehouse
 from seamline.streaming.runner import accumulate, start
 

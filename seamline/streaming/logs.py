@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from seamline.cluster.scratch import cached, written
 from seamline.operators.quality import with_verdict
-from seamline.operators.repairs import latest_corrections
 from seamline.operators.scans import finite_logs
+from seamline.plans.corrections import record_corrections
 from seamline.sources import tables
-from seamline.sources.scratch import cached, written
 from seamline.sources.warehouse import Warehouse
 from seamline.streaming.runner import start
 
@@ -41,10 +41,9 @@ def verdict_counts(warehouse: Warehouse) -> DataFrame:
 def maintain_latest_corrections(
     warehouse: Warehouse, corrections: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the newest version of every corrected shift; older and repeated versions change nothing."""
-    table = warehouse.table(tables.LATEST_CORRECTIONS)
+    """Keep the ledger of every corrected shift's newest version current."""
 
     def store(batch: DataFrame, _: int) -> None:
-        table.merge(batch, lambda stored, new: latest_corrections(stored.unionByName(new)))
+        record_corrections(warehouse, batch)
 
     return start(warehouse, "latest_corrections", corrections, store, every)

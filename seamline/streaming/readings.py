@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from seamline.cluster.scratch import cached
 from seamline.functions.measures import has_alert
 from seamline.operators.scans import finite_readings
 from seamline.schemas import SENSOR_COLUMNS
 from seamline.sources import tables
-from seamline.sources.scratch import cached
 from seamline.sources.sensor_csv import parse_file_lines
 from seamline.sources.text import watch_lines
 from seamline.sources.warehouse import LOAD_ID, Warehouse
@@ -54,14 +54,14 @@ def store_distinct_readings(warehouse: Warehouse, sensors: DataFrame, every: str
     """Append each distinct reading once, however far apart its copies arrive.
 
     Deduplicating in the state store would keep a second copy of every reading for ever. The table itself
-    is consulted instead, in the months that a micro-batch touches, which also makes a replay add nothing.
+    is consulted instead, on the days that a micro-batch touches, which also makes a replay add nothing.
     """
     table = warehouse.table(tables.DISTINCT_READINGS)
 
     def store(batch: DataFrame, _: int) -> None:
         with cached(batch.distinct()) as arrived:
-            stored = table.read_alongside(arrived)
-            # Finding the copies first lets a small batch be broadcast instead of shuffling stored months.
+            stored = table.read_same_days(arrived)
+            # Finding the copies first lets a small batch be broadcast instead of shuffling stored days.
             copies = stored.alias("old").join(arrived.alias("new"), _same_reading("old", "new"), "left_semi")
             table.append_rows(arrived.alias("new").join(copies, _same_reading("old", "new"), "left_anti"))
 

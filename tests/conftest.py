@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 import seamline
-from seamline.session import build_session
+from seamline.cluster.session import build_session
 from seamline.sources.datasets import SCHEMAS
 from seamline.sources.warehouse import Warehouse
 from tests.awkward_data import awkward_datasets

@@ -5,8 +5,10 @@ import uuid
 import pytest
 
 from seamline.cli import main
+from seamline.sources.jdbc import embedded_database_url
 from tests.awkward_data import GOOD_LINE, HEADER
-from tests.support import on, rows_of, write_lines
+from tests.support import at, on, rows_of, write_datasets, write_lines
+from tests.test_ingest import history_dump
 
 # Made-up statements.
 DUMP = [
@@ -28,8 +30,12 @@ def seamline(spark, tmp_path):
     return run
 
 
-def test_warehouse_commands(seamline, warehouse, tmp_path):
-    place = ("--warehouse", warehouse.location, "--database", warehouse.database)
+@pytest.fixture
+def place(warehouse):
+    return "--warehouse", warehouse.location, "--database", warehouse.database
+
+
+def test_warehouse_commands(seamline, place, tmp_path):
     dump = write_lines(tmp_path / "office.sql", DUMP)
     csv = write_lines(tmp_path / "loggers" / "a.csv", [HEADER, GOOD_LINE])
 
@@ -45,6 +51,35 @@ def test_warehouse_commands(seamline, warehouse, tmp_path):
     assert [row[:3] for row in seamline("watch", str(tmp_path / "loggers"), *place)] == [("a.csv", 1, 0)]
 
 
+def test_streamed_readings_and_corrections_reach_the_next_refresh(seamline, place, tmp_path):
+    seamline("load", *place, "--dump", write_lines(tmp_path / "office.sql", DUMP))
+    write_lines(tmp_path / "loggers" / "a.csv", [HEADER, GOOD_LINE])
+    write_datasets(tmp_path, {"log_corrections": [(1, at("2024-05-01"), on("2024-03-10"), 1, "Day", 70.0, 3.0)]})
+
+    seamline("watch", str(tmp_path / "loggers"), *place)
+    seamline("correct", str(tmp_path / "log_corrections.parquet"), *place)
+    assert [row[1:4] for row in seamline("refresh", *place)] == [(70, 3, 100), (50, 5, 85)]
+    assert [row[1:4] for row in seamline("refresh", *place, "--range", "2024-03-10", "2024-03-10")] == [(70, 3, 100)]
+
+
+def test_a_published_table_can_be_pulled_back(spark, seamline, place, tmp_path):
+    url = embedded_database_url(spark)
+    seamline("run", *place, "--default-mine", "7", "M7", "West", "Hills", "Active")
+    assert seamline("publish", "mines", url, *place) == [(7, "M7", "West", "Hills", "Active")]
+    assert ("mines", 2) in seamline("load", *place, "--dump", write_lines(tmp_path / "office.sql", DUMP))
+    assert ("mines", 1) in seamline("pull", "mines", url, *place)
+
+
+def test_mines_are_forecast_by_the_model_of_an_earlier_run(seamline, place, tmp_path):
+    write_datasets(tmp_path, {"equipment_units": [("A", 1, "pump")]})
+    seamline("load", *place, "--dump", history_dump(tmp_path / "office.sql", 30))
+    assert len(seamline("refresh", *place, "--by-mine", str(tmp_path / "equipment_units.parquet"))) == 30
+
+    trained = seamline("forecast-mines", *place, "--train")
+    assert [row[:3] for row in trained] == [(1, on("2024-03-31"), 101)]
+    assert seamline("forecast-mines", *place) == trained
+
+
 def test_ready_made_queries_run_by_name_and_show_their_rows(awkward_data, capsys):
     main(["query", "validation_report", "--data", awkward_data])
     assert "invalid equipment utilization" in capsys.readouterr().out

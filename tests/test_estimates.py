@@ -101,7 +101,8 @@ def test_fuel_quantiles_are_within_half_a_percent_in_rank(spark, any_data):
 
 
 def test_active_machines_of_a_small_fleet_are_exact(spark, any_data):
-    days = lists_by_key(f"SELECT date, if(status = 'active', '#' || equipment_id, '') FROM ({DATED_READINGS})", any_data)
+    names = f"SELECT date, if(status = 'active', '#' || equipment_id, '') FROM ({DATED_READINGS})"
+    days = lists_by_key(names, any_data)
     expected = []
     for (date,) in days:
         for length in (1, 7, 30):
@@ -111,8 +112,9 @@ def test_active_machines_of_a_small_fleet_are_exact(spark, any_data):
 
 
 def test_active_machines_of_a_large_fleet_are_close_and_ignore_repeats(spark):
+    date = F.date_add(F.lit(on("2024-01-01")), (F.col("id") / 100_000).cast("int"))
     sensors = spark.range(200_000).select(
-        F.date_add(F.lit(on("2024-01-01")), (F.col("id") / 100_000).cast("int")).cast("timestamp_ntz").alias("timestamp"),
+        date.cast("timestamp_ntz").alias("timestamp"),
         F.col("id").cast("string").alias("equipment_id"),
         F.lit("active").alias("status"),
     )

@@ -5,6 +5,7 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
 from pyspark.sql import functions as F
 
+from seamline.cluster.scratch import written
 from seamline.forecasting import selection
 from seamline.forecasting.alert_risk import alert_examples, alert_risk
 from seamline.forecasting.features import INPUTS, MINE, build_features, holdout_rows, train_rows, training_frame
@@ -22,7 +23,6 @@ from seamline.queries.metrics_sql import MACHINE_DAYS
 from seamline.sources import tables
 from seamline.sources.datasets import Datasets
 from seamline.sources.models import NoModelError, load_model, save_model
-from seamline.sources.scratch import written
 from tests.support import assert_matches_sql, assert_rows, frame, on, rows_of, run_sql
 from tests.test_features import ramp
 
@@ -54,7 +54,8 @@ def assert_beats_no_change(result):
 
 
 def test_scores_agree_with_mllib_and_have_no_r2_for_equal_labels():
-    scored = frame([(1, 1.0, 2.0), (1, 4.0, 1.5), (1, 9.0, 9.5), (2, 3.0, 1.0)], "mine int, label double, prediction double")
+    rows = [(1, 1.0, 2.0), (1, 4.0, 1.5), (1, 9.0, 9.5), (2, 3.0, 1.0)]
+    scored = frame(rows, "mine int, label double, prediction double")
     varied = [RegressionEvaluator(metricName=name).evaluate(scored.where("mine = 1")) for name in ("mae", "rmse", "r2")]
     assert_rows(regression_metrics(scored, ["mine"]), [(1, 3, *varied), (2, 1, 2.0, 2.0, None)])
 
@@ -121,7 +122,8 @@ def test_the_pooled_forest_beats_no_change(spark, sample_data, train_labels):
 def test_the_pooled_forest_depends_neither_on_held_out_rows_nor_on_row_order(warehouse, awkward_metrics):
     split = written(mine_forecast.training_split(awkward_metrics))
     spoiled = split.withColumn("label", F.when(F.col("split") == "test", -1.0).otherwise(F.col("label")))
-    models = [mine_forecast.train_pooled_model(warehouse, rows, SMALL_FOREST) for rows in (split, spoiled.repartition(3))]
+    shuffled = spoiled.repartition(3)
+    models = [mine_forecast.train_pooled_model(warehouse, rows, SMALL_FOREST) for rows in (split, shuffled)]
     assert_rows(*(score_rows(model, split) for model in models))
 
 
@@ -286,5 +288,6 @@ def test_peer_groups_are_tight(spark, sample_data):
 
 
 def test_mines_that_are_all_alike_form_one_group():
-    traits = frame([(mine, 0.1, 0.0, 4.0) for mine in range(5)], "mine_id bigint, " + " double, ".join(TRAITS) + " double")
+    schema = ", ".join(["mine_id bigint", *(f"{name} double" for name in TRAITS)])
+    traits = frame([(mine, 0.1, 0.0, 4.0) for mine in range(5)], schema)
     assert_rows(assign_peer_groups(traits).select("peer_group"), [(0,)] * 5)

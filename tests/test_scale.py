@@ -6,11 +6,11 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
+from seamline.cluster import scratch
 from seamline.operators.metrics import daily_metrics_full
 from seamline.operators.ordering import sort_rows
 from seamline.operators.scans import scan_production, scan_sensors
-from seamline.queries import dashboards, equipment, forecasts, metrics, upkeep, weather
-from seamline.sources import scratch
+from seamline.queries import dashboards, equipment, forecasts, metrics, storage, upkeep, weather
 from seamline.sources.datasets import Datasets
 from tests.support import assert_matches_sql, plan_of
 from tests.test_queries_against_sql import STATEMENTS
@@ -30,6 +30,13 @@ LAZY_JOINS = [
     forecasts.mine_forecast_features,
 ]
 
+RAW_ROW_JOINS = [
+    storage.ingest_rejects,
+    upkeep.merge_log_corrections,
+    upkeep.refresh_after_corrections,
+    upkeep.remove_replayed_logs,
+]
+
 
 @pytest.fixture
 def data(spark, settings, awkward_data):
@@ -45,6 +52,12 @@ def test_queries_need_no_automatic_broadcast_cross_join_or_python(spark, setting
     assert_matches_sql(result, STATEMENTS[query], awkward_data)
 
 
+@pytest.mark.parametrize("query", RAW_ROW_JOINS, ids=lambda query: query.__name__)
+def test_results_are_the_same_when_registers_are_too_large_to_broadcast(spark, settings, awkward_data, query):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "1"})
+    assert_matches_sql(query(spark, awkward_data), STATEMENTS[query], awkward_data)
+
+
 def test_date_ranges_reach_the_scans(data):
     assert "GreaterThanOrEqual(date,2024-03-01)" in plan_of(scan_production(data.logs, "2024-03-01", "2024-03-31"))
     assert "LessThan(timestamp,2024-04-01" in plan_of(scan_sensors(data.sensors, "2024-03-01", "2024-03-31"))
@@ -55,7 +68,8 @@ def test_the_full_refresh_reads_few_columns_and_shuffles_only_daily_totals(data)
     plan = plan_of(daily_metrics_full(data.logs, data.sensors, data.weather))
     assert "GreaterThan(tons_extracted,0.0)" in plan
     assert not re.search("equipment_id|maintenance_alert|mine_id", plan)
-    assert plan.count("Exchange hashpartitioning") == len(re.findall(r"Exchange hash.*\n.*HashAggregate.*partial_", plan))
+    after_partial_sums = re.findall(r"Exchange hash.*\n.*HashAggregate.*partial_", plan)
+    assert plan.count("Exchange hashpartitioning") == len(after_partial_sums)
 
 
 def test_all_features_of_all_mines_share_one_window(data):

@@ -108,7 +108,12 @@ def test_daily_metrics_end_up_as_a_full_refresh_whichever_stream_is_ahead(wareho
     drive(
         lambda: metrics.maintain_daily_metrics(warehouse, reports.stream, sensors.stream, weather),
         lambda delivery: delivery[0].deliver(delivery[1]),
-        [(sensors, all_readings[:50]), (reports, all_logs[:600]), (reports, all_logs[600:]), (sensors, all_readings[50:])],
+        [
+            (sensors, all_readings[:50]),
+            (reports, all_logs[:600]),
+            (reports, all_logs[600:]),
+            (sensors, all_readings[50:]),
+        ],
     )
     whole = (frame(all_logs, schemas.PRODUCTION_LOGS), frame(all_readings, schemas.EQUIPMENT_SENSORS))
     assert_rows(warehouse.table(tables.DAILY_METRICS).read(), daily_metrics_full(*whole, weather))
@@ -177,7 +182,8 @@ def test_one_incident_can_run_for_months_and_a_late_alert_joins_two(warehouse, i
 
 def test_the_newest_correction_wins_whenever_it_arrives(warehouse, inbox, drive):
     late = inbox("log_corrections")
-    drive(lambda: logs.maintain_latest_corrections(warehouse, late.stream), late.deliver, thirds(DATA["log_corrections"]))
+    deliveries = thirds(DATA["log_corrections"])
+    drive(lambda: logs.maintain_latest_corrections(warehouse, late.stream), late.deliver, deliveries)
     versions = grouped(map(finite, DATA["log_corrections"]), lambda row: row[2:5]).values()
     winners = [max(rows, key=lambda row: (row[1], row[0])) for rows in versions]
     assert_rows(warehouse.table(tables.LATEST_CORRECTIONS).read(), [row[2:] + row[:2] for row in winners])

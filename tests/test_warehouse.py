@@ -109,12 +109,30 @@ def test_readings_are_stored_in_order_and_a_range_opens_only_its_months(spark, w
     assert_rows(scan_sensors(table.scan(), *march), scan_sensors(sensors, *march))
 
 
+def test_reading_one_day_skips_the_rest_of_its_month(spark, warehouse):
+    def rows_scanned(result):
+        result.toArrow()
+        scan = result._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return scan.metrics().apply("numOutputRows").value()
+
+    per_day = 17_280
+    every_five_seconds = F.expr("TIMESTAMP_NTZ '2024-06-01' + id * INTERVAL 5 SECONDS").alias("timestamp")
+    blanks = [F.lit(None).alias(name) for name in schemas.SENSOR_COLUMNS[1:]]
+    table = warehouse.table(tables.EQUIPMENT_SENSORS)
+    table.append_rows(spark.range(30 * per_day).select(every_five_seconds, *blanks))
+
+    late_reading = frame([(at("2024-06-10 23:59:59"),)], "timestamp timestamp_ntz")
+    for one_day in (scan_sensors(table.scan(), "2024-06-10", "2024-06-10"), table.read_same_days(late_reading)):
+        assert one_day.count() == per_day
+        assert rows_scanned(one_day) < 3 * per_day
+
+
 def test_merging_corrections_again_changes_nothing_and_a_failed_merge_loses_nothing(spark, warehouse, awkward_data):
     data = Datasets(spark, awkward_data)
     table = corrections.store_logs(warehouse, data.logs)
-    merged = rows_of(corrections.merge_corrections(warehouse, data.corrections).read())
+    merged = rows_of(corrections.merge_corrections(warehouse, table, data.corrections).read())
     assert {row[-1] for row in merged} == {"kept", "updated", "inserted"}
-    assert_rows(corrections.merge_corrections(warehouse, data.corrections).read(), merged)
+    assert_rows(corrections.merge_corrections(warehouse, table, data.corrections).read(), merged)
 
     with pytest.raises(Exception, match="lost"):
         table.merge(data.corrections, lambda stored, _: failing(stored, "tons_extracted"))
@@ -135,3 +153,21 @@ def test_only_corrected_days_are_recomputed(warehouse):
     expected = [(1, first, 2, 12.0, 5.0, True), (1, second, 1, 0.0, 1.0, True), (2, first, 1, 5.0, None, False)]
     for source in (logs, logs.where("mine_id = 1")):
         assert_rows(corrections.refresh_corrected_days(warehouse, source, late).read(), expected)
+
+
+def test_corrections_of_earlier_runs_stand_against_older_ones_that_come_later(warehouse):
+    date = on("2024-01-01")
+    logs = frame([(date, 1, "Day", 1.0, 1.0), (date, 1, "Night", 2.0, 1.0)], schemas.PRODUCTION_LOGS)
+    table = warehouse.table(tables.PRODUCTION_LOGS)
+    table.append_rows(logs)
+    days = corrections.store_mine_days(warehouse, logs)
+    for correction in (
+        (3, at("2024-02-03"), date, 1, "Day", 30.0, 3.0),
+        (1, at("2024-02-01"), date, 1, "Day", 10.0, 9.0),
+        (2, at("2024-02-02"), date, 1, "Night", 20.0, 2.0),
+    ):
+        late = frame([correction], schemas.LOG_CORRECTIONS)
+        corrections.merge_corrections(warehouse, table, late)
+        corrections.refresh_corrected_days(warehouse, logs, late)
+    assert_rows(table.read(), [(date, 1, "Day", 30.0, 3.0), (date, 1, "Night", 20.0, 2.0)])
+    assert_rows(days.read(), [(1, date, 2, 50.0, 2.5, True)])

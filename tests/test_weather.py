@@ -112,7 +112,11 @@ def test_requests_back_off_give_up_and_do_not_stop_each_other(warehouse, journal
     for _ in range(2):
         assert_rows(
             calls.select("location", "attempts", "outcome", "backoff_seconds", "body"),
-            [("recovers", 3, "fetched", 3, "{}"), ("crashes", 1, "fallback", 0, None), ("down", 5, "fallback", 15, None)],
+            [
+                ("recovers", 3, "fetched", 3, "{}"),
+                ("crashes", 1, "fallback", 0, None),
+                ("down", 5, "fallback", 15, None),
+            ],
         )
     assert journal.entries() == [1, 2, 1, 2, 4, 8]
 
@@ -150,7 +154,8 @@ def test_company_weather_is_asked_for_until_it_is_complete(warehouse, journal):
 
 def test_each_site_is_asked_once_for_what_the_cache_lacks(warehouse, journal):
     mines = frame([(1, "", "", "near", ""), (2, "", "", "far", ""), (3, "", "", "lost", "")], schemas.MINES)
-    sites = frame([("near", 1.0, 1.0, None), ("far", 2.0, 2.0, "UTC"), ("lost", None, 3.0, None)], schemas.WEATHER_SITES)
+    places = [("near", 1.0, 1.0, None), ("far", 2.0, 2.0, "UTC"), ("lost", None, 3.0, None)]
+    sites = frame(places, schemas.WEATHER_SITES)
     logs = logs_on((1, 0), (1, 2), (2, 91), (3, 0))
     for _ in range(2):
         cache = update_site_weather(warehouse, logs, mines, sites, SteadyService(journal), NOW)
