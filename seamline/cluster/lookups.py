@@ -4,17 +4,20 @@ Most operators sum their rows per key before they join, which leaves no key hot.
 cannot, because they need something from the register for every single row.
 """
 
-import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seamline.cluster.scratch import checkpointed
+from seamline.cluster.session import size_setting
 
 # How many of the most frequent keys are salted. Every other key then holds under 1% of the rows.
 HOT_KEYS = 100
 
+# Salts are hashed to tasks, so it takes several per task to load the tasks evenly.
+SALTS_PER_TASK = 4
+
 
 def lookup(rows: DataFrame, register: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     """A left, inner, semi or anti join to a ``register`` that has one row per key.
@@ -29,27 +32,22 @@ def lookup(rows: DataFrame, register: DataFrame, key: Sequence[str], how: str =
 
 def _fits_broadcast(register: DataFrame) -> bool:
     """Spark's own estimate goes by compressed files, which may be far smaller than their rows."""
-    limit = _broadcast_limit(register.sparkSession)
+    limit = size_setting(register.sparkSession, "spark.sql.autoBroadcastJoinThreshold", "10MB")
     size = F.sum(F.octet_length(F.to_json(F.struct("*"))))
     return limit > 0 and (register.agg(size).first()[0] or 0) <= limit
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
-
-
 def _salted_join(rows: DataFrame, register: DataFrame, key: list[str], how: str) -> DataFrame:
     """Spread each hot key over all tasks, and repeat only those keys' entries in the register.
 
-    A row's salt comes from the task that read it. That splits even a group of identical rows, and it is
-    the same when the task runs again after the loss of an executor.
+    A row's salt comes from its values and the task that read it. That keeps even identical rows as far
+    apart as they were, and it is the same when the task runs again after the loss of an executor.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot_salts = SALTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     frequent = rows.groupBy(*key).count().orderBy(F.desc("count")).limit(HOT_KEYS)
-    hot = F.broadcast(checkpointed(frequent.select(*key, F.lit(tasks).alias("salts"))))
+    hot = F.broadcast(checkpointed(frequent.select(*key, F.lit(hot_salts).alias("salts"))))
     salts = F.coalesce("salts", F.lit(1))
-    spread = rows.join(hot, key, "left").withColumn("salt", F.spark_partition_id() % salts)
+    salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), salts).cast("int")
+    spread = rows.join(hot, key, "left").withColumn("salt", salt)
     repeated = register.join(hot, key, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.drop("salts").join(repeated.drop("salts"), [*key, "salt"], how).drop("salt")

@@ -1,5 +1,6 @@
-"""Creating a Spark session and running several jobs on it at once."""
+"""Creating a Spark session, reading its settings and running several jobs on it at once."""
 
+import re
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -35,6 +36,19 @@ def runs_locally(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def size_setting(spark: SparkSession, name: str, default: str) -> int:
+    """A setting such as ``10MB`` or ``4g`` in bytes."""
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", spark.conf.get(name, default).strip().lower()).groups()
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
+
+
+def heap_per_task(spark: SparkSession) -> int:
+    """The bytes of heap that each of an executor's tasks can count on."""
+    if runs_locally(spark):
+        return size_setting(spark, "spark.driver.memory", "1g") // spark.sparkContext.defaultParallelism
+    return size_setting(spark, "spark.executor.memory", "1g") // int(spark.conf.get("spark.executor.cores", "8"))
+
+
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Run a few independent actions side by side, so that one's tail does not leave the cluster idle.
 

@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seamline.functions.dates import calendar_date
+from seamline.functions.dates import calendar_date, month_start
 from seamline.functions.measures import fuel_per_kiloton, fuel_per_ton, is_positive, percent
 from seamline.functions.parsing import finite
 from seamline.functions.weather import rain_label
@@ -117,6 +117,21 @@ def quarantine_bad_days(days: DataFrame, keys: Sequence[str] = ()) -> tuple[Data
     )
 
 
+def count_assumptions(days: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Per month of ``full_refresh_days``, how many were skipped and how many hold each kind of stand-in value.
+
+    The metrics themselves do not show which of their values were measured.
+    """
+    kept = F.col("reason").isNull()
+    return days.groupBy(*keys, month_start("date").alias("month_start")).agg(
+        F.count_if(kept).alias("metric_days"),
+        F.count_if(~kept).alias("skipped_days"),
+        F.count_if(kept & ~F.col("has_readings")).alias("assumed_equipment_days"),
+        F.count_if(kept & (F.col("avg_fuel_consumption") <= 0)).alias("assumed_efficiency_days"),
+        F.count_if(kept & (F.col("weather_source") == "imputed")).alias("imputed_weather_days"),
+    )
+
+
 def daily_metrics_full(
     logs: DataFrame,
     sensors: DataFrame | None,

@@ -1,6 +1,7 @@
-"""Date-range reads. Both ends are included, and every filter reaches the Parquet scan.
+"""Date-range reads, with both ends included.
 
 Given a warehouse table's ``scan()``, they open only their months and skip the other days within those.
+Readings in flat Parquet files are read whole, since Spark skips nothing by a zone-less timestamp.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +22,11 @@ def finite_readings(sensors: DataFrame) -> DataFrame:
     return sensors.withColumn("fuel_consumption", finite("fuel_consumption"))
 
 
+def is_divided_by_month(rows: DataFrame) -> bool:
+    """Whether the frame is the ``scan()`` of a table whose months can be read one by one."""
+    return "month_start" in rows.columns
+
+
 def scan_production(logs: DataFrame, start: Day, end: Day) -> DataFrame:
     """The logs dated ``start`` to ``end``."""
     return finite_logs(_in_range(logs, F.col("date"), start, end).select(*LOG_COLUMNS))
@@ -44,7 +50,7 @@ def dates_spanned(frame: DataFrame) -> DataFrame:
 
 
 def _in_range(rows: DataFrame, date: Column, start: Day, end: Day) -> DataFrame:
-    if "month_start" in rows.columns:
+    if is_divided_by_month(rows):
         rows = rows.where(F.col("month_start").between(F.trunc(day(start), "month"), day(end)))
     return rows.where(date.between(day(start), day(end)))
 

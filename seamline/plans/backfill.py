@@ -9,7 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seamline.functions.dates import month_start
+from seamline.functions.dates import day, month_start
+from seamline.operators.scans import is_divided_by_month
 from seamline.plans.refresh import range_batch, validate_and_load
 from seamline.sources import tables
 from seamline.sources.literals import literal_rows
@@ -51,12 +52,23 @@ class Backfill:
         # A record without a month marks the start of a run, so that run numbers never repeat.
         record(None)
         with_logs = self.logs.select("date").distinct().agg(F.collect_set(month_start("date"))).first()[0]
-        for month in sorted(set(with_logs) - set(finished)):
-            batch = self._compute(month)
+        for month, batch in self._batches(sorted(set(with_logs) - set(finished))):
             validate_and_load(self.warehouse, table, batch.withColumn("run_no", F.lit(run_no)), self.run_at)
             yield month
             record(month)
 
-    def _compute(self, month: dt.date) -> DataFrame:
-        last_day = month.replace(day=calendar.monthrange(month.year, month.month)[1])
-        return range_batch(self.logs, self.sensors, self.weather, month, last_day)
+    def _batches(self, months: list[dt.date]) -> Iterator[tuple[dt.date, DataFrame]]:
+        """Each month's metrics, from one pass over the readings in all.
+
+        Stored readings are read a month at a time. In flat files a single month would cost a whole pass,
+        so all months are computed together.
+        """
+        if is_divided_by_month(self.sensors):
+            yield from ((month, self._compute(month, month)) for month in months)
+        elif months:
+            days = self._compute(months[0], months[-1])
+            yield from ((month, days.where(month_start("date") == day(month))) for month in months)
+
+    def _compute(self, first_month: dt.date, last_month: dt.date) -> DataFrame:
+        last_day = last_month.replace(day=calendar.monthrange(last_month.year, last_month.month)[1])
+        return range_batch(self.logs, self.sensors, self.weather, first_month, last_day)

@@ -33,7 +33,7 @@ from seamline.sources.warehouse import Warehouse
 
 
 def forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The forecast's inputs for the last 90 days of company-wide metrics; older readings are never read."""
+    """The forecast's inputs for the last 90 days of company-wide metrics."""
     data = Datasets(spark, data_dir)
     return build_features(scan_history(daily_metrics_full(data.logs, data.sensors, data.weather)))
 

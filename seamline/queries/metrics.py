@@ -91,6 +91,13 @@ def mine_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.refresh_by_mine(warehouse, data.logs, data.sensors, data.units, data.weather).read()
 
 
+def assumed_metric_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each mine's days in a month rest on assumed equipment figures or imputed weather."""
+    data, keys = Datasets(spark, data_dir), ["mine_id"]
+    days = metrics.full_refresh_days(data.logs, data.sensors, data.weather, keys, data.units)
+    return metrics.count_assumptions(days, keys)
+
+
 def site_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every location's daily metrics by the range definition, with the weather observed there."""
     data = Datasets(spark, data_dir)

@@ -1,6 +1,6 @@
 """DuckDB SQL for the results of ``queries.metrics``."""
 
-from seamline.queries.cleaning_sql import DATED_READINGS, FINITE_LOGS, FINITE_WEATHER, POSITIVE_LOGS
+from seamline.queries.cleaning_sql import DATED_READINGS, FINITE_LOGS, FINITE_WEATHER, MINE_OUTPUT, POSITIVE_LOGS
 from seamline.queries.weather_sql import ONE_DECIMAL, UNROUNDED_CALENDAR, WEATHER_CACHE, WEATHER_LABEL
 
 _FULL_METRICS_BY = f"""
@@ -23,6 +23,22 @@ FULL_METRICS = _FULL_METRICS_BY.format(key="date")
 
 MINE_METRICS = _FULL_METRICS_BY.format(key="mine_id, date")
 
+ASSUMPTION_COUNTS = f"""
+WITH equipment AS (
+    SELECT mine_id, date, coalesce(avg(fuel_consumption), 0) AS fuel
+    FROM ({DATED_READINGS}) JOIN equipment_units USING (equipment_id) GROUP BY ALL
+), days AS (
+    SELECT *, rain IS NOT NULL AND temperature IS NOT NULL AS kept
+    FROM ({MINE_OUTPUT}) LEFT JOIN equipment USING (mine_id, date) JOIN ({UNROUNDED_CALENDAR}) USING (date)
+)
+SELECT mine_id, date_trunc('month', date)::DATE AS month_start,
+       count(*) FILTER (kept) AS metric_days, count(*) FILTER (NOT kept) AS skipped_days,
+       count(*) FILTER (kept AND fuel IS NULL) AS assumed_equipment_days,
+       count(*) FILTER (kept AND fuel <= 0) AS assumed_efficiency_days,
+       count(*) FILTER (kept AND weather_source = 'imputed') AS imputed_weather_days
+FROM days GROUP BY ALL
+"""
+
 MACHINE_DAYS = f"""
 SELECT date, equipment_id, count(*) AS readings, avg(active_percent) AS utilization,
        avg(fuel_consumption) AS avg_fuel_consumption, count(*) FILTER (maintenance_alert) AS alerts

@@ -2,12 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seamline.operators import audits
+from seamline.cluster.scratch import checkpointed
+from seamline.operators import audits, repairs
 from seamline.plans import corrections
 from seamline.sources.datasets import Datasets
 from seamline.sources.warehouse import Warehouse
 
 
+def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A preview of how merging the corrections would restate each day's company-wide output."""
+    data = Datasets(spark, data_dir)
+    return repairs.restated_days(data.logs, checkpointed(repairs.latest_corrections(data.corrections)))
+
+
 def merge_log_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the logs, upsert all late and corrected reports into them, and return the merged table."""
     data, warehouse = Datasets(spark, data_dir), Warehouse.scratch(spark)

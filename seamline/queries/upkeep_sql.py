@@ -17,6 +17,15 @@ SELECT date, mine_id, shift, tons_extracted, quality_grade, coalesce(origin, 'in
 FROM winners LEFT JOIN reported USING (date, mine_id, shift)
 """
 
+RESTATED_DAYS = f"""
+WITH earlier AS (SELECT date, sum(greatest(tons_extracted, 0)) AS tons FROM ({FINITE_LOGS}) GROUP BY ALL)
+SELECT date, count(*) FILTER (origin <> 'kept') AS corrected_shifts, coalesce(tons, 0) AS tons_before,
+       sum(greatest(tons_extracted, 0)) AS tons_after,
+       100 * (tons_after - tons_before) / nullif(tons_before, 0) AS change_percent
+FROM ({MERGED_LOGS}) LEFT JOIN earlier USING (date)
+GROUP BY date, tons HAVING corrected_shifts > 0
+"""
+
 CORRECTED_MINE_DAYS = f"""
 SELECT mine_id, date, count(*) AS log_rows, sum(greatest(tons_extracted, 0)) AS total_production_daily,
        avg(quality_grade) AS average_quality_grade, bool_or(origin <> 'kept') AS refreshed

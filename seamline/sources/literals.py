@@ -1,19 +1,23 @@
 """Frames made from a handful of Python values, such as settings and scores."""
 
+import datetime as dt
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """Rows of values or literal columns as one partition, without starting a Python worker."""
-    structs = [F.struct(*map(F.lit, row)).cast(f"struct<{schema}>") for row in rows]
-    return spark.range(1, numPartitions=1).select(
-        F.inline(F.array(*structs).cast(f"array<struct<{schema}>>"))
-    )
+    """Rows of values as one partition, without starting a Python worker."""
+    structs = [F.struct(*map(_literal, row)).cast(f"struct<{schema}>") for row in rows]
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs).cast(f"array<struct<{schema}>>")))
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty frame, which the optimizer removes from joins and unions."""
     return literal_rows(spark, [], schema).where(F.lit(False))
+
+
+def _literal(value: object) -> Column:
+    """Dates and wall-clock times go as text, which no time zone or calendar conversion can alter."""
+    return F.lit(value.isoformat() if isinstance(value, dt.date) else value)

@@ -7,7 +7,7 @@ transactions beyond that: give each table one writer at a time.
 
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -115,16 +115,12 @@ class Table:
 
     def read_alongside(self, batch: DataFrame) -> DataFrame:
         """All rows of the partitions into which rows of ``batch`` fall."""
-        touched = F.col(self.spec.divided.name).isin(self._partitions_of(batch))
-        return self.scan().where(touched).select(*self.schema.names)
+        return self._scan_partitions(self._partitions_of(batch)).select(*self.schema.names)
 
     def read_same_days(self, batch: DataFrame) -> DataFrame:
         """All rows of the dates on which rows of ``batch`` fall, from a table that has ``date_of``."""
-        divided, date = self.spec.divided, calendar_date(self.spec.date_of)
-        days = batch.select(date.alias(divided.column)).distinct()
-        periods, dates = days.agg(F.collect_set(divided.value()), F.collect_set(divided.column)).first()
-        touched = F.col(divided.name).isin(periods) & F.col(STORED_DATE).isin(dates)
-        return self.scan().where(touched).select(*self.schema.names)
+        partitions, dates = _distinct_texts(batch, self.spec.divided.value(), calendar_date(self.spec.date_of))
+        return self._scan_partitions(partitions).where(_one_of(STORED_DATE, "date", dates)).select(*self.schema.names)
 
     def is_empty(self) -> bool:
         return self.read().isEmpty()
@@ -156,7 +152,7 @@ class Table:
             return
         rows = checkpointed(rows)
         self.replace_partitions(rows)
-        for stale in stored - {str(value) for value in self._partitions_of(rows)}:
+        for stale in stored - self._partitions_of(rows):
             self._empty_partition(stale)
 
     def merge(self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
@@ -183,9 +179,11 @@ class Table:
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema))
 
-    def _partitions_of(self, rows: DataFrame) -> list:
-        """One value per month, year or hash part, however many rows there are."""
-        return rows.agg(F.collect_set(self.spec.divided.value())).first()[0]
+    def _partitions_of(self, rows: DataFrame) -> set[str]:
+        return _distinct_texts(rows, self.spec.divided.value())[0]
+
+    def _scan_partitions(self, partitions: Iterable[str]) -> DataFrame:
+        return self.scan().where(_one_of(self.spec.divided.name, self.spec.divided.type, partitions))
 
     def _stored_partitions(self) -> set[str]:
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
@@ -250,3 +248,18 @@ class Warehouse:
     def stream_checkpoint(self, name: str) -> str:
         """Where a stream keeps its progress: beside its tables, as neither is valid without the other."""
         return f"{self.location}/checkpoints/{name}"
+
+
+def _distinct_texts(rows: DataFrame, *values: Column) -> list[set[str]]:
+    """The distinct values of dates or hash parts, of which there are few however many rows there are.
+
+    They travel as text, because PySpark cannot pass on a date with a mistyped year such as 0224.
+    """
+    distinct = rows.select(*(value.alias(f"value_{at}") for at, value in enumerate(values))).distinct()
+    found = distinct.selectExpr(*(f"string({name})" for name in distinct.columns)).collect()
+    return [{row[at] for row in found} for at in range(len(values))]
+
+
+def _one_of(name: str, kind: str, texts: Iterable[str]) -> Column:
+    listed = ", ".join(f"CAST('{text}' AS {kind})" for text in sorted(texts))
+    return F.expr(f"{name} IN ({listed})" if listed else "false")

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from seamline.functions.parsing import finite, iso_date
 
-# The arrays are variants so that one element of the wrong type spoils only itself.
-BODY_SCHEMA = "daily struct<time: variant, temperature_2m_mean: variant, precipitation_sum: variant>"
+# The measures are variants, so that an element of the wrong type can be told and spoils only itself.
+BODY_SCHEMA = "daily struct<time: array<string>, temperature_2m_mean: variant, precipitation_sum: variant>"
 
 FIRST_ERROR_STATUS = 400
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_NOT_NUMBERS = ("STRING", "BOOLEAN")
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 
 def read_weather_json(payloads: DataFrame) -> DataFrame:
@@ -62,13 +62,14 @@ def _with_arrays(payloads: DataFrame) -> DataFrame:
     is_json = F.json_array_length(F.concat(F.lit("["), "body", F.lit(",0]"))) == 2
     daily = F.when(is_json, F.from_json("body", BODY_SCHEMA, _STRICT_JSON)["daily"])
 
-    def elements(name: str, kind: str) -> Column:
-        return F.try_variant_get(F.col("daily")[name], "$", f"array<{kind}>")
+    def elements(name: str) -> Column:
+        """Each element as text, with strings emptied so that a quoted number cannot pass for a number."""
+        return F.from_json(F.regexp_replace(F.to_json(F.col("daily")[name]), _JSON_STRING, '""'), "array<string>")
 
     arrays = F.struct(
-        F.transform(elements("time", "string"), iso_date).alias("dates"),
-        elements("temperature_2m_mean", "variant").alias("temperatures"),
-        elements("precipitation_sum", "variant").alias("rains"),
+        F.transform("daily.time", iso_date).alias("dates"),
+        elements("temperature_2m_mean").alias("temperatures"),
+        elements("precipitation_sum").alias("rains"),
     )
     # Passing each step through a generator keeps later filters from parsing the body again.
     parsed = payloads.withColumn("daily", F.explode(F.array(daily)))
@@ -77,8 +78,6 @@ def _with_arrays(payloads: DataFrame) -> DataFrame:
 
 def _values_at(position: Column) -> list[Column]:
     def number(array: str) -> Column:
-        element = F.get(array, position)
-        value = finite(F.try_variant_get(element, "$", "double"))
-        return F.when(~F.schema_of_variant(element).isin(*_NOT_NUMBERS), value)
+        return finite(F.get(array, position).try_cast("double"))
 
     return [number("temperatures").alias("temperature_mean"), number("rains").alias("precipitation_sum")]

@@ -6,8 +6,6 @@ late alert that bridges two incidents only changes marks: no row is ever deleted
 holds more than two rows per day of a machine.
 """
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -30,12 +28,12 @@ def maintain_incidents(warehouse: Warehouse, sensors: DataFrame, every: str | No
 
     def store(alerts: DataFrame, batch_id: int) -> None:
         with cached(_spans(alerts)) as spans:
-            earliest = spans.agg(F.min(calendar_date("span_start"))).first()[0]
-            if earliest is None:
-                return
             # Starting a day early takes in the untouched span that an incident may be continued from.
-            first_month = (earliest - dt.timedelta(days=1)).replace(day=1)
-            stored = table.scan().where(F.col("month_start") >= first_month)
+            earliest = F.date_sub(F.min(calendar_date("span_start")), 1)
+            first_month = spans.agg(F.trunc(earliest, "month").cast("string")).first()[0]
+            if first_month is None:
+                return
+            stored = table.scan().where(F.col("month_start") >= F.lit(first_month).cast("date"))
             table.replace_partitions(_mark_starts(accumulate(stored, spans, batch_id, _SPAN, _SPAN_TOTALS)))
 
     alerts = sensors.where("maintenance_alert").select("equipment_id", "timestamp")

@@ -15,6 +15,7 @@ DATES = [
     for start, days in (("2023-12-29", 6), ("2024-02-27", 40), ("2024-06-12", 21), ("2024-09-08", 25))
     for later in range(days)
 ]
+MISTYPED_DATES = [on("0224-03-01"), on("1969-12-31")]
 MINE_IDS = [1, 2, 3, 4, 5, 4_000_000_000]
 MACHINES = ["A", "a", "A ", "B", "", "Ü-1", "stray"]
 LOCATIONS = ["North", "north", "Söuth", "ALL", "unknown"]
@@ -103,6 +104,7 @@ BROKEN_BODIES = [
     '{"daily": 5}',
     '{"daily": {"time": "2024-09-29"}}',
     '{"daily": {"time": ["2024-09-29"], "precipitation_sum": [1.5]}}',
+    '{"daily": {"time": [{"a": 1, "a": 2}, "0224-09-29"], "temperature_2m_mean": [1, 2], "precipitation_sum": [1, 2]}}',
     '{"daily": {"time": ["2024-09-28"], "temperature_2m_mean": 7, "precipitation_sum": {"0": 1}}}',
     '{"daily": {"time": ["2024-09-29"], "temperature_2m_mean": [1], "precipitation_sum": [1]}',
     '{"daily": {"time": ["2024-09-29"], "temperature_2m_mean": [1], "precipitation_sum": [1]}} trailing',
@@ -113,6 +115,7 @@ BROKEN_BODIES = [
 
 def awkward_datasets(seed: int = 7) -> dict[str, list[tuple]]:
     rng = random.Random(seed)
+    flat_output = [(date, 6, "Day", 100.0, None) for date in DATES]
     return {
         "mines": [
             (1, "M1", "Ridge", "North", "Active"),
@@ -125,7 +128,7 @@ def awkward_datasets(seed: int = 7) -> dict[str, list[tuple]]:
             (4_000_000_000, "M9", "Deep", "Söuth", "Active"),
             (77, "M77", "Idle", "Nowhere", "Planned"),
         ],
-        "production_logs": _with_repeats(rng, _logs(rng)),
+        "production_logs": _with_repeats(rng, _logs(rng)) + flat_output,
         "log_corrections": _with_repeats(rng, _corrections(rng)),
         "equipment_sensors": _with_repeats(rng, _readings(rng)),
         "equipment_units": [
@@ -182,9 +185,8 @@ def _logs(rng: random.Random) -> list[tuple]:
         for mine_id in MINE_IDS
         for _ in range(rng.choice([0, 1, 2, 2, 2, 2, 3]))
     ]
-    flat = [(date, 6, "Day", 100.0, None) for date in DATES]
     unproductive = [(on("2024-04-20"), 1, "Day", -1.0, None), (on("2024-04-21"), 8, "Swing", None, 20.0)]
-    return [*ordinary, *flat, *unproductive, (on("2024-04-22"), 9, "Night", 5.0, None)]
+    return [*ordinary, *unproductive, (on("2024-04-22"), 9, "Night", 5.0, None)]
 
 
 def _corrections(rng: random.Random) -> list[tuple]:
@@ -207,7 +209,7 @@ def _readings(rng: random.Random) -> list[tuple]:
             _sometimes_missing(rng, rng.choice([rng.randrange(40, 120) / 4] * 40 + [0.0, -0.0, -999.0, 400.0])),
             rng.choice([True, False, False, None]),
         )
-        for date in [*DATES[3:], on("2024-05-05")]
+        for date in [*DATES[3:], on("2024-05-05"), *MISTYPED_DATES]
         for machine in MACHINES
         for _ in range(rng.choice([0, 1, 2, 5] if machine != "A" else [3, 12]))
     ]

@@ -1,10 +1,11 @@
 """The command line, from raw files to charts."""
 
 import uuid
+from pathlib import Path
 
 import pytest
 
-from seamline.cli import main
+from seamline.cli import main, ready_made_queries
 from seamline.sources.jdbc import embedded_database_url
 from tests.awkward_data import GOOD_LINE, HEADER
 from tests.support import at, on, rows_of, write_datasets, write_lines
@@ -85,3 +86,8 @@ def test_ready_made_queries_run_by_name_and_show_their_rows(awkward_data, capsys
     assert "invalid equipment utilization" in capsys.readouterr().out
     with pytest.raises(SystemExit):
         main(["query", "no_such_query", "--data", awkward_data])
+
+
+def test_every_ready_made_query_is_documented():
+    catalogue = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name in ready_made_queries() if f"`{name}`" not in catalogue] == []

@@ -22,10 +22,12 @@ def test_a_lookup_equals_a_plain_join(settings, how, limit):
     assert_rows(lookup(rows, register, key, how), rows.join(register, key, how))
 
 
-def test_a_third_of_all_rows_under_one_key_is_spread_even_if_they_are_identical(spark, settings):
+@pytest.mark.parametrize(("columns", "sources"), [(["mine"], 32), (["mine", "id"], 1)], ids=["copies", "one source"])
+def test_a_key_with_a_third_of_all_rows_is_spread(spark, settings, columns, sources):
     settings({BROADCAST_LIMIT: "-1", "spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"})
-    mine = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 5000).alias("mine")
-    joined = lookup(spark.range(90_000, numPartitions=32).select(mine), spark.range(5000).toDF("mine"), ["mine"])
+    mine = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 5000)
+    rows = spark.range(90_000, numPartitions=sources).withColumn("mine", mine).select(*columns)
+    joined = lookup(rows, spark.range(5000).toDF("mine"), ["mine"])
     task_sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(task_sizes) == 90_000
     assert max(task_sizes) < 9_000

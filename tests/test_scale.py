@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from seamline.cluster import scratch
+from seamline.forecasting.forest import training_tasks
 from seamline.operators.metrics import daily_metrics_full
 from seamline.operators.ordering import sort_rows
 from seamline.operators.scans import scan_production, scan_sensors
@@ -105,6 +106,11 @@ def test_numbering_spreads_a_huge_group_of_equal_rows(spark, settings):
     assert numbered.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 30_000
 
 
+def test_forests_are_not_spread_thin_over_a_large_cluster_nor_crammed_into_a_small_one():
+    assert training_tasks(rows=80_000, cores=4000) == 10
+    assert training_tasks(rows=1_000_000_000, cores=8) == 4000
+
+
 def test_scratch_files_go_to_the_configured_folder(spark):
     assert scratch.scratch_path(spark, "table").startswith(spark.conf.get("spark.checkpoint.dir"))
 

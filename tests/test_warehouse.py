@@ -100,7 +100,7 @@ def test_readings_are_stored_in_order_and_a_range_opens_only_its_months(spark, w
         stored = pq.read_table(path)
         keys = list(zip(stored["timestamp"].to_pylist(), stored["equipment_id"].to_pylist()))
         assert keys == sorted(keys)
-        assert {f"month_start={time:%Y-%m}-01" for time, _ in keys} == {path.parent.name}
+        assert {f"month_start={time.date().replace(day=1)}" for time, _ in keys} == {path.parent.name}
         if path.parent.name != "month_start=2024-03-01":
             # Spoiled on purpose, so that opening it would fail the read below.
             path.write_bytes(b"x" * path.stat().st_size)
