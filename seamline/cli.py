@@ -17,12 +17,13 @@ from seamline.plans.corrections import merge_corrections
 from seamline.plans.daily_run import LiveWeather, run_all
 from seamline.plans.forecast import run_forecast
 from seamline.plans.mine_forecast import run_mine_forecast
-from seamline.plans.refresh import refresh_by_mine, refresh_full, refresh_range
+from seamline.plans.refresh import refresh_by_mine, refresh_full, refresh_range, refresh_since
 from seamline.plans.weather import update_company_weather
 from seamline.queries import dashboards, equipment, forecasts, metrics, storage, upkeep, weather
 from seamline.sources import tables
 from seamline.sources.jdbc import JdbcTable
 from seamline.sources.literals import literal_rows
+from seamline.sources.models import NoModelError
 from seamline.sources.warehouse import Warehouse
 from seamline.sources.weather_service import HttpWeatherService
 from seamline.streaming.readings import ingest_sensor_files, ingested_files
@@ -43,10 +44,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("seamline").setLevel(logging.INFO)
     spark = build_session(args.master)
-    if args.command == "query":
-        result = ready_made_queries()[args.name](spark, args.data)
-    else:
-        result = args.job(Warehouse(spark, args.warehouse, args.database), args)
+    try:
+        if args.command == "query":
+            result = ready_made_queries()[args.name](spark, args.data)
+        else:
+            result = args.job(Warehouse(spark, args.warehouse, args.database), args)
+    except NoModelError as error:
+        raise SystemExit(str(error)) from None
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -82,7 +86,7 @@ def _load(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
 
 def _watch(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     """Load each sensor file that appears in a folder exactly once."""
-    ingest_sensor_files(warehouse, args.folder, args.every).awaitTermination()
+    ingest_sensor_files(warehouse, args.folder, args.every, args.files_per_batch).awaitTermination()
     return ingested_files(warehouse)
 
 
@@ -115,10 +119,12 @@ def _weather(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
 
 
 def _refresh(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
-    """Rebuild the daily metrics: of all history, of some dates by the range definition, or of every mine."""
+    """Rebuild the daily metrics: all or the recent ones, a range by its own definition, or every mine's."""
     logs, sensors, observed = ingest.stored_inputs(warehouse)
     if args.range:
         stored = refresh_range(warehouse, logs, sensors, observed, *args.range, dt.datetime.now())
+    elif args.since:
+        stored = refresh_since(warehouse, logs, sensors, observed, args.since)
     elif args.by_mine:
         units = warehouse.spark.read.schema(schemas.EQUIPMENT_UNITS).parquet(args.by_mine)
         stored = refresh_by_mine(warehouse, logs, sensors, units, observed)
@@ -202,6 +208,7 @@ def _parser() -> argparse.ArgumentParser:
     watch = job("watch", _watch)
     watch.add_argument("folder")
     watch.add_argument("--every", help='keep running, with a batch this often, such as "5 minutes"')
+    watch.add_argument("--files-per-batch", type=int, help="work a backlog off in steps of this many files")
 
     job("correct", _correct).add_argument("corrections", help="Parquet file or folder of corrections")
     job("weather", _weather).add_argument("url", help="address of the weather service")
@@ -214,6 +221,7 @@ def _parser() -> argparse.ArgumentParser:
 
     scope = job("refresh", _refresh).add_mutually_exclusive_group()
     scope.add_argument("--range", **date_range)
+    scope.add_argument("--since", type=dt.date.fromisoformat, help="keep the stored days before this one")
     scope.add_argument("--by-mine", metavar="UNITS", help="Parquet register of machines, which links them to mines")
     job("backfill", _backfill)
 

@@ -1,8 +1,9 @@
 """Creating a Spark session, reading its settings and running several jobs on it at once."""
 
 import re
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -49,6 +50,21 @@ def heap_per_task(spark: SparkSession) -> int:
     return size_setting(spark, "spark.executor.memory", "1g") // int(spark.conf.get("spark.executor.cores", "8"))
 
 
+@contextmanager
+def shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
+    """Change the number of shuffle partitions for one block, unless ``count`` is ``None``.
+
+    A stream started in the block keeps that number for its state, for as long as its checkpoint lives.
+    """
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, count or before)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Run a few independent actions side by side, so that one's tail does not leave the cluster idle.
 

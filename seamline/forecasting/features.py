@@ -124,10 +124,12 @@ def time_split(rows: DataFrame, test_fraction: float = TEST_FRACTION, keys: Sequ
 
 
 def train_rows(split: DataFrame) -> DataFrame:
+    """The rows of a ``time_split`` that a model may learn from."""
     return split.where(F.col("split") == "train")
 
 
 def holdout_rows(split: DataFrame) -> DataFrame:
+    """The rows of a ``time_split`` that are kept back for scoring."""
     return split.where(F.col("split") == "test")
 
 

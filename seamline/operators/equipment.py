@@ -5,17 +5,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seamline.functions.dates import calendar_date
 from seamline.functions.measures import active_indicator, has_alert, percent
 from seamline.functions.parsing import finite
+from seamline.operators.scans import reading_date
 
 READING_TOTALS = ("readings", "active_readings", "fuel_sum", "fuel_readings")
 
 
-def reading_totals() -> list[Column]:
-    """Aggregates of readings, named as in ``READING_TOTALS``, that can be summed again at a coarser grain."""
+def reading_totals(counted: str = "*") -> list[Column]:
+    """Aggregates of readings, named as in ``READING_TOTALS``, that can be summed again at a coarser grain.
+
+    If readings are mixed with other rows, ``counted`` names a column that only readings fill.
+    """
     fuel = finite("fuel_consumption")
-    totals = (F.count("timestamp"), F.sum(active_indicator()), F.sum(fuel), F.count(fuel))
+    totals = (F.count(counted), F.sum(active_indicator()), F.sum(fuel), F.count(fuel))
     return [total.alias(name) for total, name in zip(totals, READING_TOTALS)]
 
 
@@ -41,7 +44,7 @@ def assign_machines(per_machine: DataFrame, units: DataFrame, keys: Sequence[str
 
 def daily_equipment_by_unit(sensors: DataFrame) -> DataFrame:
     """Per date and machine: ``readings``, ``utilization``, ``avg_fuel_consumption`` and ``alerts``."""
-    totals = sensors.groupBy(calendar_date().alias("date"), "equipment_id").agg(
+    totals = sensors.groupBy(reading_date(sensors).alias("date"), "equipment_id").agg(
         *reading_totals(), F.count_if(has_alert()).alias("alerts")
     )
     return with_rates(totals).select(
@@ -65,7 +68,7 @@ def daily_equipment_pooled(
     If the readings lack ``keys``, pass the register of machines as ``units``. It is joined to each
     machine's daily totals, so a machine that reports all the time is no hotter a key than any other.
     """
-    date = calendar_date().alias("date")
+    date = reading_date(sensors).alias("date")
     if units is None:
         totals = sensors.groupBy(*keys, date).agg(*reading_totals())
     else:

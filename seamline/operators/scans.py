@@ -22,6 +22,11 @@ def finite_readings(sensors: DataFrame) -> DataFrame:
     return sensors.withColumn("fuel_consumption", finite("fuel_consumption"))
 
 
+def reading_date(sensors: DataFrame) -> Column:
+    """The date of each reading: the stored one if there is one, which saves reading the timestamps."""
+    return F.col(STORED_DATE) if STORED_DATE in sensors.columns else calendar_date()
+
+
 def is_divided_by_month(rows: DataFrame) -> bool:
     """Whether the frame is the ``scan()`` of a table whose months can be read one by one."""
     return "month_start" in rows.columns
@@ -34,8 +39,7 @@ def scan_production(logs: DataFrame, start: Day, end: Day) -> DataFrame:
 
 def scan_sensors(sensors: DataFrame, start: Day, end: Day) -> DataFrame:
     """The readings from the beginning of ``start`` through the whole of ``end``."""
-    date = F.col(STORED_DATE) if STORED_DATE in sensors.columns else calendar_date()
-    return finite_readings(_in_range(sensors, date, start, end).select(*SENSOR_COLUMNS))
+    return finite_readings(_in_range(sensors, reading_date(sensors), start, end).select(*SENSOR_COLUMNS))
 
 
 def date_spine(spark: SparkSession, start: Day, end: Day) -> DataFrame:

@@ -107,10 +107,13 @@ def _is_present(spark: SparkSession, path: str | None, content: str) -> bool:
 
 def _load(warehouse: Warehouse, parsed: ParsedLines, spec: TableSpec, load_name: str | None) -> int:
     """Rejects go first, under the load's name, so repeating a load that failed does not double them."""
+    table, quarantine = warehouse.table(spec), warehouse.table(tables.REJECTED_LINES)
     with cached(parsed.frame):
-        load_id = f"{spec.name}-{load_name or uuid.uuid4().hex}"
-        warehouse.table(tables.REJECTED_LINES).append_once(parsed.rejected, load_id)
-        warehouse.table(spec).append_rows(parsed.accepted)
-        loaded = parsed.accepted.count()
+        accepted, rejected = parsed.accepted, parsed.rejected
+        quarantine.append_once(rejected, f"{spec.name}-{load_name or uuid.uuid4().hex}")
+        append = partial(table.append_rows, accepted)
+        _, loaded, refused = concurrently(warehouse.spark, [append, accepted.count, rejected.count])
     log.info("Loaded %d rows into %s", loaded, spec.name)
+    if refused:
+        log.warning("Refused %d lines meant for %s; see %s", refused, spec.name, quarantine.name)
     return loaded

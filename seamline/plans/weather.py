@@ -1,6 +1,7 @@
 """Keeping stored weather current. Only observations are stored; gaps are imputed when metrics are made."""
 
 import datetime as dt
+import logging
 import time
 import uuid
 from collections.abc import Callable
@@ -26,6 +27,8 @@ from seamline.sources.warehouse import LOAD_ID, Table, Warehouse
 from seamline.sources.weather_json import response_days
 from seamline.sources.weather_service import RetryPolicy, WeatherService, fetch_weather
 
+log = logging.getLogger(__name__)
+
 PARALLEL_CALLERS = 8
 
 
@@ -45,7 +48,10 @@ def land_calls(
     load_id = f"calls-{uuid.uuid4().hex}"
     outcomes = fetch_weather(requests, service, policy, sleep).withColumn("fetched_at", wall_clock(now))
     table.append_once(outcomes, load_id)
-    return table.scan().where(F.col(LOAD_ID) == load_id).drop(LOAD_ID)
+    landed = table.scan().where(F.col(LOAD_ID) == load_id).drop(LOAD_ID)
+    if failed := landed.where(F.col("outcome") == "fallback").count():
+        log.warning("%d weather requests got no good answer; see %s", failed, table.name)
+    return landed
 
 
 def merge_answers(warehouse: Warehouse, responses: DataFrame) -> Table:

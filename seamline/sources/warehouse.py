@@ -123,6 +123,7 @@ class Table:
         return self._scan_partitions(partitions).where(_one_of(STORED_DATE, "date", dates)).select(*self.schema.names)
 
     def is_empty(self) -> bool:
+        """Whether the table has no rows; stops at the first one."""
         return self.read().isEmpty()
 
     def append_rows(self, rows: DataFrame) -> None:
@@ -243,6 +244,7 @@ class Warehouse:
         return table
 
     def model_path(self, name: str) -> str:
+        """Where the versions of a saved model are kept."""
         return f"{self.location}/models/{name}"
 
     def stream_checkpoint(self, name: str) -> str:

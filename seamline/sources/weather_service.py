@@ -75,6 +75,7 @@ class RetryPolicy:
     first_wait_seconds: int = 1
 
     def wait_after(self, attempt: int) -> int:
+        """The seconds to wait after a failed attempt, counted from 1."""
         return self.first_wait_seconds * 2 ** (attempt - 1)
 
 

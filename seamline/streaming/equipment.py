@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from seamline.cluster.session import shuffle_partitions
 from seamline.functions.measures import has_alert
 from seamline.operators.equipment import (
     READING_TOTALS,
@@ -21,10 +22,13 @@ WINDOW_LENGTH = "24 hours"
 WINDOW_STEP = "6 hours"
 
 
-def maintain_latest_state(warehouse: Warehouse, sensors: DataFrame, every: str | None = None) -> StreamingQuery:
+def maintain_latest_state(
+    warehouse: Warehouse, sensors: DataFrame, every: str | None = None, state_partitions: int | None = None
+) -> StreamingQuery:
     """Upsert each machine's latest reading, its number of readings and the time of its last alert.
 
     Readings of one instant are told apart by status, fuel and alert, so arrival order never matters.
+    The state has one row per machine, in ``state_partitions`` or else the session's shuffle partitions.
     """
     reading = F.struct(F.col("timestamp").alias("last_seen_at"), "status", "fuel_consumption", "maintenance_alert")
     board = (
@@ -43,7 +47,8 @@ def maintain_latest_state(warehouse: Warehouse, sensors: DataFrame, every: str |
         # Spark 4.1 fails to cache a sorted aggregate's micro-batch until its sort order is shed.
         table.upsert(changed.repartition("equipment_id"), ["equipment_id"])
 
-    return start(warehouse, "latest_state", board, store, every)
+    with shuffle_partitions(board.sparkSession, state_partitions):
+        return start(warehouse, "latest_state", board, store, every)
 
 
 def maintain_utilization_windows(

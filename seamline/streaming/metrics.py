@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from seamline.cluster.session import shuffle_partitions
 from seamline.functions.dates import calendar_date
 from seamline.operators.equipment import reading_totals, with_rates
 from seamline.operators.metrics import complete_full_days, quarantine_bad_days
@@ -12,6 +13,9 @@ from seamline.sources import tables
 from seamline.sources.warehouse import Warehouse
 from seamline.streaming.runner import start
 
+# Each partition of the state writes files in every micro-batch, and a row per date needs few of them.
+STATE_PARTITIONS = 4
+
 
 def maintain_daily_metrics(
     warehouse: Warehouse, logs: DataFrame, sensors: DataFrame, weather: DataFrame, every: str | None = None
@@ -24,7 +28,7 @@ def maintain_daily_metrics(
     events = filter_positive_tons(logs).unionByName(
         sensors.withColumn("date", calendar_date()), allowMissingColumns=True
     )
-    totals = events.groupBy("date").agg(*day_summary("shifts_count"), *reading_totals())
+    totals = events.groupBy("date").agg(*day_summary("shifts_count"), *reading_totals("timestamp"))
     table = warehouse.table(tables.DAILY_METRICS)
 
     def store(changed: DataFrame, _: int) -> None:
@@ -32,4 +36,5 @@ def maintain_daily_metrics(
         days = complete_full_days(productive.withColumn("has_readings", F.col("readings") > 0), weather)
         table.replace_dates(quarantine_bad_days(days)[0])
 
-    return start(warehouse, "daily_metrics", totals, store, every)
+    with shuffle_partitions(totals.sparkSession, STATE_PARTITIONS):
+        return start(warehouse, "daily_metrics", totals, store, every)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from seamline import schemas
 from seamline.sources.datasets import SCHEMAS
 
 NAN = float("nan")
@@ -54,6 +55,21 @@ def write_lines(path: Path, lines: Iterable[str], line_end: str = "\n") -> str:
     return str(path)
 
 
+def ramp(days: int) -> DataFrame:
+    """Daily metrics from Monday 1 July 2024 in which only the output changes."""
+    rows = [(on("2024-07-01", later), later + 1.0, 4.0, 80.0, 2.0, 10.0, "") for later in range(days)]
+    return frame(rows, schemas.DAILY_METRICS)
+
+
+def history_dump(path: Path, days: int) -> str:
+    """A made-up dump with one log a day from 1 March 2024, and one statement that is broken on purpose."""
+    lines = [
+        f"INSERT INTO production_logs VALUES ('{on('2024-03-01', n)}', 1, 'Day', {100 + n % 7}, 4);"
+        for n in range(days)
+    ]
+    return write_lines(path, [*lines, "INSERT INTO mines VALUES (broken"])
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL with every data set of a folder as a view."""
     with duckdb.connect() as database:

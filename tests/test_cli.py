@@ -8,8 +8,7 @@ import pytest
 from seamline.cli import main, ready_made_queries
 from seamline.sources.jdbc import embedded_database_url
 from tests.awkward_data import GOOD_LINE, HEADER
-from tests.support import at, on, rows_of, write_datasets, write_lines
-from tests.test_ingest import history_dump
+from tests.support import at, history_dump, on, rows_of, write_datasets, write_lines
 
 # Made-up statements.
 DUMP = [
@@ -76,6 +75,8 @@ def test_mines_are_forecast_by_the_model_of_an_earlier_run(seamline, place, tmp_
     seamline("load", *place, "--dump", history_dump(tmp_path / "office.sql", 30))
     assert len(seamline("refresh", *place, "--by-mine", str(tmp_path / "equipment_units.parquet"))) == 30
 
+    with pytest.raises(SystemExit, match="train one first"):
+        seamline("forecast-mines", *place)
     trained = seamline("forecast-mines", *place, "--train")
     assert [row[:3] for row in trained] == [(1, on("2024-03-31"), 101)]
     assert seamline("forecast-mines", *place) == trained

@@ -3,7 +3,6 @@
 import pytest
 from pyspark.sql import functions as F
 
-from seamline import schemas
 from seamline.forecasting.features import (
     INPUTS,
     build_features,
@@ -12,13 +11,7 @@ from seamline.forecasting.features import (
     time_split,
     training_frame,
 )
-from tests.support import NAN, assert_rows, frame, on
-
-
-def ramp(days):
-    """Daily metrics from Monday 1 July 2024 in which only the output changes."""
-    rows = [(on("2024-07-01", later), later + 1.0, 4.0, 80.0, 2.0, 10.0, "") for later in range(days)]
-    return frame(rows, schemas.DAILY_METRICS)
+from tests.support import NAN, assert_rows, on, ramp
 
 
 def test_the_first_feature_row_is_the_fourteenth():

@@ -23,8 +23,7 @@ from seamline.queries.metrics_sql import MACHINE_DAYS
 from seamline.sources import tables
 from seamline.sources.datasets import Datasets
 from seamline.sources.models import NoModelError, load_model, save_model
-from tests.support import assert_matches_sql, assert_rows, frame, on, rows_of, run_sql
-from tests.test_features import ramp
+from tests.support import assert_matches_sql, assert_rows, frame, on, ramp, rows_of, run_sql
 
 SMALL_FOREST = ForestSettings(trees=5, max_depth=4)
 

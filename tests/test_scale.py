@@ -11,6 +11,7 @@ from seamline.forecasting.forest import training_tasks
 from seamline.operators.metrics import daily_metrics_full
 from seamline.operators.ordering import sort_rows
 from seamline.operators.scans import scan_production, scan_sensors
+from seamline.plans.ingest import stored_inputs
 from seamline.queries import dashboards, equipment, forecasts, metrics, storage, upkeep, weather
 from seamline.sources.datasets import Datasets
 from tests.support import assert_matches_sql, plan_of
@@ -73,6 +74,11 @@ def test_the_full_refresh_reads_few_columns_and_shuffles_only_daily_totals(data)
     assert plan.count("Exchange hashpartitioning") == len(after_partial_sums)
 
 
+def test_the_full_refresh_of_stored_readings_reads_no_timestamps(data, warehouse):
+    plan = plan_of(daily_metrics_full(*stored_inputs(warehouse)))
+    assert "fuel_consumption" in plan and "timestamp" not in plan
+
+
 def test_all_features_of_all_mines_share_one_window(data):
     assert plan_of(forecasts.mine_forecast_features(data.spark, data.folder)).count("Window [") == 1
 

@@ -119,6 +119,16 @@ def test_daily_metrics_end_up_as_a_full_refresh_whichever_stream_is_ahead(wareho
     assert_rows(warehouse.table(tables.DAILY_METRICS).read(), daily_metrics_full(*whole, weather))
 
 
+def test_the_state_of_the_daily_metrics_stays_in_few_partitions(spark, settings, warehouse, inbox):
+    settings({"spark.sql.shuffle.partitions": "500"})
+    reports, sensors = inbox("production_logs"), inbox("equipment_sensors")
+    reports.deliver(DATA["production_logs"])
+    query = metrics.maintain_daily_metrics(warehouse, reports.stream, sensors.stream, frame([], schemas.WEATHER_DATA))
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == metrics.STATE_PARTITIONS
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "500"
+
+
 def test_every_reading_counts_in_four_windows_of_its_mine(warehouse, inbox, drive):
     sensors, units = inbox("equipment_sensors"), frame(DATA["equipment_units"], schemas.EQUIPMENT_UNITS)
     drive(

@@ -106,7 +106,7 @@ def test_saved_answers_may_span_lines(spark, tmp_path):
     assert_rows(read_weather_json(read_saved_payloads(spark, str(tmp_path))), [("pit.json", on("2024-03-01"), 1, 2)])
 
 
-def test_requests_back_off_give_up_and_do_not_stop_each_other(warehouse, journal):
+def test_requests_back_off_give_up_and_do_not_stop_each_other(warehouse, journal, caplog):
     requests = frame([(name, TODAY) for name in ("recovers", "crashes", "down")], "location string, request_date date")
     calls = land_calls(warehouse, requests.coalesce(1), MoodyService(), NOW, sleep=journal.note)
     for _ in range(2):
@@ -119,6 +119,7 @@ def test_requests_back_off_give_up_and_do_not_stop_each_other(warehouse, journal
             ],
         )
     assert journal.entries() == [1, 2, 1, 2, 4, 8]
+    assert "2 weather requests got no good answer" in caplog.text
 
 
 def test_http_failures_become_answers(monkeypatch):
