@@ -1,12 +1,13 @@
 """Prediction intervals by split conformal regression.
 
-A ridge regression is fitted on each mine's earlier training days, and its errors on the later ones set
-the widths. Errors are measured relative to a mine's recent output, so small mines get narrow intervals
-and large mines wide ones from one pair of quantiles.
+On each mine's earlier training days, a ridge regression learns the output and a second, tiny regression
+learns how large its errors tend to be. The later training days then show how many such typical errors an
+interval must reach. Coverage holds over all mines together; that of the very largest tends to be lower.
 """
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
@@ -14,30 +15,36 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seamline.cluster.scratch import cached
-from seamline.forecasting.features import INPUTS, LABEL, MINE, holdout_rows, time_split, train_rows
+from seamline.forecasting.features import INPUTS, LABEL, LAGS, MINE, holdout_rows, time_split, train_rows
 from seamline.forecasting.forest import score_rows
 from seamline.forecasting.scores import PREDICTION
 from seamline.sources.models import NoModelError
 
 RIDGE_PENALTY = 1.0
 
+# The regressions take a label as at most this multiple of recent output, so that a wild one cannot bend them.
+LARGEST_JUMP = 5.0
+
+# No error is expected to be smaller than this many tons, even where output never varied.
+SMALLEST_ERROR = 1e-6
+
 
 @dataclass(frozen=True)
 class IntervalModel:
-    """A point model, and how far below and above it an interval reaches as a share of recent output."""
+    """A point model, the weights that give its typical error, and how many of those an interval reaches."""
 
     point: PipelineModel
-    below: float = 0.0
-    above: float = 0.0
+    error_weights: tuple[float, ...]
+    below: float
+    above: float
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction``, ``lower_bound`` and ``upper_bound``, none of them negative."""
-        expected = F.greatest(PREDICTION, F.lit(0.0))
-        return score_rows(self.point, rows).withColumns(
+        expected, error = F.col(PREDICTION), _typical_error(self.error_weights)
+        return _predict(self.point, rows).withColumns(
             {
-                PREDICTION: expected,
-                "lower_bound": F.greatest(expected - self.below * _recent_output(), F.lit(0.0)),
-                "upper_bound": expected + self.above * _recent_output(),
+                "lower_bound": F.greatest(expected - self.below * error, F.lit(0.0)),
+                "upper_bound": expected + self.above * error,
             }
         )
 
@@ -51,16 +58,40 @@ def fit_intervals(train: DataFrame, coverage: float = 0.8) -> IntervalModel:
         ]
     )
     with cached(time_split(train, keys=MINE)) as split:
-        fitting = train_rows(split)
+        fitting = train_rows(split).withColumn(LABEL, F.least(LABEL, LARGEST_JUMP * _recent_output()))
         if fitting.isEmpty():
             raise NoModelError("There are too few training rows to fit intervals on")
         point = regression.fit(fitting.withColumn("weight", 1 / _recent_output()))
-        miss = (F.col(LABEL) - F.col(PREDICTION)) / _recent_output()
+        error_weights = _fit_error_weights(_predict(point, fitting))
+        miss = (F.col(LABEL) - F.col(PREDICTION)) / _typical_error(error_weights)
         tail = (1 - coverage) / 2
-        calibration = IntervalModel(point).predict(holdout_rows(split))
-        low, high = calibration.agg(F.percentile_approx(miss, [tail, 1 - tail])).first()[0]
-    return IntervalModel(point, below=max(-low, 0.0), above=max(high, 0.0))
+        low, high = _predict(point, holdout_rows(split)).agg(F.percentile_approx(miss, [tail, 1 - tail])).first()[0]
+    return IntervalModel(point, error_weights, below=max(-low, 0.0), above=max(high, 0.0))
+
+
+def _predict(point: PipelineModel, rows: DataFrame) -> DataFrame:
+    return score_rows(point, rows).withColumn(PREDICTION, F.greatest(PREDICTION, F.lit(0.0)))
 
 
 def _recent_output() -> Column:
     return F.greatest("production_rolling_14", F.lit(1.0))
+
+
+def _error_signs() -> list[Column]:
+    """How far output has lately swung, and its root: in a large total, many ups and downs cancel out."""
+    swings = [F.abs(F.col(f"production_lag_{lag}") - _recent_output()) for lag in LAGS]
+    return [sum(swings) / len(swings), F.sqrt(_recent_output())]
+
+
+def _typical_error(weights: tuple[float, ...]) -> Column:
+    return F.greatest(sum(weight * sign for weight, sign in zip(weights, _error_signs())), F.lit(SMALLEST_ERROR))
+
+
+def _fit_error_weights(scored: DataFrame) -> tuple[float, ...]:
+    """Least squares of the absolute error on its signs, both relative to output so that no mine dominates."""
+    signs = [sign / _recent_output() for sign in _error_signs()]
+    error = F.abs(F.col(LABEL) - F.col(PREDICTION)) / _recent_output()
+    equations = [F.array(*(F.sum(sign * term) for term in (*signs, error))) for sign in signs]
+    system = np.array(scored.agg(*equations).first())
+    weights = np.linalg.lstsq(system[:, :-1], system[:, -1], rcond=None)[0]
+    return tuple(weights.clip(min=0).tolist())

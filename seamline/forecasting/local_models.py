@@ -22,6 +22,9 @@ FEWEST_TRAIN_ROWS = 30
 # The ridge penalty counts as this many rows of evidence that an input does not matter.
 PRIOR_ROWS = 100.0
 
+# Tukey's outer fences lie this many interquartile ranges beyond the quartiles.
+FENCE = 3.0
+
 
 def fit_mine_models(train: DataFrame, fewest_rows: int = FEWEST_TRAIN_ROWS) -> DataFrame:
     """A model for each mine with enough training rows, fitted on that mine's rows alone."""
@@ -29,7 +32,7 @@ def fit_mine_models(train: DataFrame, fewest_rows: int = FEWEST_TRAIN_ROWS) -> D
     def fit(mine: pa.Table) -> pa.Table:
         mine = mine.sort_by("date")
         inputs = np.column_stack([mine[name].to_numpy() for name in INPUTS])
-        labels = mine[LABEL].to_numpy()
+        labels = _within_fences(mine[LABEL].to_numpy())
         centre, spread = inputs.mean(axis=0), inputs.std(axis=0)
         # An input that is constant but for rounding noise gets no weight.
         scale = np.where(spread > 1e-9 * (1 + np.abs(centre)), spread, np.inf)
@@ -62,3 +65,9 @@ def score_with_mine_models(models: DataFrame, rows: DataFrame) -> DataFrame:
     ]
     prediction = F.greatest(sum(terms, F.col("intercept")), F.lit(0.0))
     return rows.join(models, "mine_id").select(*rows.columns, "train_rows", prediction.alias(PREDICTION))
+
+
+def _within_fences(labels: np.ndarray) -> np.ndarray:
+    """Pull far-out labels in, so that one mistyped or much repeated report cannot bend a mine's whole model."""
+    low, high = np.percentile(labels, [25, 75])
+    return labels.clip(low - FENCE * (high - low), high + FENCE * (high - low))

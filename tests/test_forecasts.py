@@ -10,10 +10,11 @@ from seamline.forecasting import selection
 from seamline.forecasting.alert_risk import alert_examples, alert_risk
 from seamline.forecasting.features import INPUTS, MINE, build_features, holdout_rows, train_rows, training_frame
 from seamline.forecasting.forest import ForestSettings, predict_days_ahead, score_rows, train_forest
+from seamline.forecasting.intervals import fit_intervals
 from seamline.forecasting.local_models import fit_mine_models, score_with_mine_models
 from seamline.forecasting.peer_groups import TRAITS, assign_peer_groups
 from seamline.forecasting.scores import regression_metrics
-from seamline.operators.metrics import daily_metrics_by_mine
+from seamline.operators.metrics import daily_metrics_by_mine, daily_metrics_full
 from seamline.plans import mine_forecast
 from seamline.plans.forecast import MODEL_NAME, run_forecast
 from seamline.queries import forecasts
@@ -52,6 +53,13 @@ def assert_beats_no_change(result):
     assert np.mean((rows.prediction - rows.label) ** 2) < np.mean((rows.total_production_daily - rows.label) ** 2)
 
 
+def assert_good_intervals(result, train_labels):
+    rows = as_pandas(result)
+    assert (rows.lower_bound >= 0).all() and rows.prediction.between(rows.lower_bound, rows.upper_bound).all()
+    assert 0.7 <= rows.label.between(rows.lower_bound, rows.upper_bound).mean() <= 0.9
+    assert (rows.upper_bound - rows.lower_bound).mean() < 0.75 * np.ptp(np.percentile(train_labels, [10, 90]))
+
+
 def test_scores_agree_with_mllib_and_have_no_r2_for_equal_labels():
     rows = [(1, 1.0, 2.0), (1, 4.0, 1.5), (1, 9.0, 9.5), (2, 3.0, 1.0)]
     scored = frame(rows, "mine int, label double, prediction double")
@@ -203,10 +211,23 @@ def test_intervals_hold_about_four_labels_in_five_and_are_narrow(spark, sample_d
     result = forecasts.mine_forecast_intervals(spark, sample_data)
     expected = f"SELECT mine_id, date, label FROM ({HELD_OUT})"
     assert_matches_sql(result.select("mine_id", "date", "label"), expected, sample_data)
-    rows = as_pandas(result)
-    assert (rows.lower_bound >= 0).all() and rows.prediction.between(rows.lower_bound, rows.upper_bound).all()
-    assert 0.7 <= rows.label.between(rows.lower_bound, rows.upper_bound).mean() <= 0.9
-    assert (rows.upper_bound - rows.lower_bound).mean() < 0.75 * np.ptp(np.percentile(train_labels, [10, 90]))
+    assert_good_intervals(result, train_labels)
+
+
+def test_intervals_stay_narrow_when_one_mine_sends_a_third_of_all_logs(spark, sample_data):
+    data = Datasets(spark, sample_data)
+    mine = F.when(F.xxhash64(*data.logs.columns) % 3 == 0, -1).otherwise(F.col("mine_id"))
+    metrics = daily_metrics_full(data.logs.withColumn("mine_id", mine), None, data.weather, MINE)
+    split = written(mine_forecast.training_split(metrics))
+    train = train_rows(split)
+    assert_good_intervals(fit_intervals(train).predict(holdout_rows(split)), as_pandas(train).label)
+
+
+def test_output_that_never_varied_gets_an_interval_without_width(awkward_metrics):
+    split = written(mine_forecast.training_split(awkward_metrics.where("mine_id = 6")))
+    predicted = fit_intervals(train_rows(split)).predict(holdout_rows(split))
+    bounds = predicted.select("lower_bound", "prediction", "upper_bound")
+    assert_rows(bounds, [(100.0, 100.0, 100.0)] * holdout_rows(split).count())
 
 
 def test_per_mine_models_beat_no_change(spark, sample_data):
@@ -231,6 +252,15 @@ def test_a_mines_own_model_ignores_other_mines_and_copes_with_flat_output(awkwar
     assert_rows(predictions(split).where("mine_id = 6").select("prediction").distinct(), [(100.0,)])
 
 
+def test_one_wild_day_bends_neither_a_mines_own_model_nor_the_intervals(awkward_metrics):
+    split = written(mine_forecast.training_split(awkward_metrics))
+    wild = (F.col("mine_id") == 1) & (F.col("date") == split.where("mine_id = 1").agg(F.min("date")).first()[0])
+    train, later = train_rows(split).withColumn("label", F.when(wild, 1e9).otherwise(split.label)), holdout_rows(split)
+    largest_label = split.agg(F.max("label")).first()[0]
+    for predicted in (score_with_mine_models(fit_mine_models(train), later), fit_intervals(train).predict(later)):
+        assert predicted.agg(F.max("prediction")).first()[0] < largest_label
+
+
 def test_alert_risk_has_a_row_for_every_later_example(spark, any_data):
     result = forecasts.maintenance_alert_risk(spark, any_data)
     expected = f"""
