@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seamline.cluster.scratch import checkpointed
-from seamline.cluster.session import size_setting
+from seamline.cluster.session import shuffle_tasks, size_setting
 
 # How many of the most frequent keys are salted. Every other key then holds under 1% of the rows.
 HOT_KEYS = 100
@@ -43,7 +43,7 @@ def _salted_join(rows: DataFrame, register: DataFrame, key: list[str], how: str)
     A row's salt comes from its values and the task that read it. That keeps even identical rows as far
     apart as they were, and it is the same when the task runs again after the loss of an executor.
     """
-    hot_salts = SALTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot_salts = SALTS_PER_TASK * shuffle_tasks(rows.sparkSession)
     frequent = rows.groupBy(*key).count().orderBy(F.desc("count")).limit(HOT_KEYS)
     hot = F.broadcast(checkpointed(frequent.select(*key, F.lit(hot_salts).alias("salts"))))
     salts = F.coalesce("salts", F.lit(1))

@@ -24,6 +24,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create the session; without ``master``, the one given to ``spark-submit`` applies."""
@@ -50,19 +52,23 @@ def heap_per_task(spark: SparkSession) -> int:
     return size_setting(spark, "spark.executor.memory", "1g") // int(spark.conf.get("spark.executor.cores", "8"))
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """How many tasks a shuffle feeds, before adaptive execution merges small ones."""
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
+
+
 @contextmanager
 def shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
     """Change the number of shuffle partitions for one block, unless ``count`` is ``None``.
 
     A stream started in the block keeps that number for its state, for as long as its checkpoint lives.
     """
-    name = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(name)
-    spark.conf.set(name, count or before)
+    before = shuffle_tasks(spark)
+    spark.conf.set(_SHUFFLE_PARTITIONS, count or before)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        spark.conf.set(_SHUFFLE_PARTITIONS, before)
 
 
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:

@@ -46,9 +46,13 @@ def unmatched_keys(
 
 
 def profile_columns(rows: DataFrame, table_name: str) -> DataFrame:
-    """Per column, from one scan: nulls, non-finite values, exact distinct values and finite extremes."""
-    profiles = F.array(*(_profile(field) for field in rows.schema)).alias("profiles")
-    return rows.agg(profiles).select(F.lit(table_name).alias("table_name"), F.inline("profiles"))
+    """Per column: nulls, non-finite values, exact distinct values and finite extremes.
+
+    Each column is read and counted on its own. In Parquet that reads no more than one scan of all of them,
+    which would have to copy every row once per distinct count.
+    """
+    profiles = reduce(DataFrame.union, (_profile(rows, field) for field in rows.schema))
+    return profiles.select(F.lit(table_name).alias("table_name"), "*")
 
 
 def _unmatched(
@@ -65,17 +69,25 @@ def _unmatched(
     )
 
 
-def _profile(field: StructField) -> Column:
+def _profile(rows: DataFrame, field: StructField) -> DataFrame:
     is_measure = isinstance(field.dataType, DoubleType)
-    raw = F.col(field.name)
+    raw = F.col("value")
     value = finite(raw) if is_measure else raw
-    lowest, highest = (F.min(value), F.max(value)) if is_measure else [F.lit(None).cast("double")] * 2
-    return F.struct(
-        F.lit(field.name).alias("column_name"),
-        F.count("*").alias("row_count"),
-        (F.count("*") - F.count(raw)).alias("null_count"),
-        (F.count(raw) - F.count(value)).alias("non_finite_count"),
-        F.count_distinct(value).alias("distinct_count"),
-        lowest.alias("min_value"),
-        highest.alias("max_value"),
+    number = value if is_measure else F.lit(None).cast("double")
+
+    def rows_where(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))
+
+    return (
+        rows.groupBy(F.col(field.name).alias("value"))
+        .count()
+        .agg(
+            F.lit(field.name).alias("column_name"),
+            rows_where(F.lit(True)).alias("row_count"),
+            rows_where(raw.isNull()).alias("null_count"),
+            rows_where(raw.isNotNull() & value.isNull()).alias("non_finite_count"),
+            F.count(value).alias("distinct_count"),
+            F.min(number).alias("min_value"),
+            F.max(number).alias("max_value"),
+        )
     )

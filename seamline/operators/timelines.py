@@ -15,7 +15,8 @@ from seamline.functions.measures import has_alert, is_active
 
 ONE_DAY = dt.timedelta(days=1)
 
-_MACHINE_DAY = ("equipment_id", "date")
+# The date comes first because Spark sorts fastest when the leading bytes differ, and those of ids rarely do.
+_MACHINE_DAY = ("date", "equipment_id")
 
 
 def downtime_episodes(sensors: DataFrame) -> DataFrame:
@@ -99,7 +100,7 @@ def utilization_by_time(sensors: DataFrame, longest_hold: dt.timedelta = dt.time
         .withColumn("tail", held_from(F.col("last_at")))
         .select("equipment_id", F.inline(shares))
         .where(F.col("covered") > no_time)
-        .groupBy(*_MACHINE_DAY)
+        .groupBy("equipment_id", "date")
         .agg(in_seconds(F.sum("covered")).alias("covered_seconds"), in_seconds(F.sum("active")).alias("active_seconds"))
         .withColumn("utilization", 100 * F.col("active_seconds") / F.col("covered_seconds"))
     )

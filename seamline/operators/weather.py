@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seamline.cluster.session import shuffle_tasks
 from seamline.functions.dates import Day, age_in_days, within_last_days
 from seamline.functions.parsing import finite
 from seamline.functions.weather import seasonal_rain, seasonal_temperature, weather_label
@@ -120,8 +121,10 @@ def site_weather(sites: DataFrame, dates: DataFrame, answers: DataFrame, as_of:
     ``rejected``, without values, if not. All other days are ``imputed``.
     """
     # The distinct dates form one array, as long as the calendar at most, that each site unfolds.
+    # The sites are spread out first, as a small file of them unfolds into much work.
     calendar = dates.agg(F.collect_set("date")).scalar()
-    site_days = sites.withColumn("dates", calendar).select("location", F.explode("dates").alias("date"))
+    spread = sites.repartition(shuffle_tasks(sites.sparkSession), "location")
+    site_days = spread.withColumn("dates", calendar).select("location", F.explode("dates").alias("date"))
     recent = answers.where(within_last_days(F.col("date"), as_of, SERVICE_REACH_DAYS))
     filled = fill_weather_gaps(site_days, newest_answers(recent), ["location"])
     vetted = {name: F.when(is_complete(), F.col(name)) for name in MEASURES}

@@ -1,7 +1,8 @@
 """Machine readings from CSV files, each of which has its own header and column order.
 
 Spark's CSV reader applies one column order to all files and forgives broken quoting, so lines are split
-here and matched with their file's header by a join. A file of any size is spread over many tasks.
+here and matched with their file's header by a join. A file of any size is spread over many tasks;
+the price is that its first split is read twice, once for the header.
 
 A line is rejected for the first of ``bad_header``, ``bad_shape``, ``bad_timestamp``, ``no_equipment``
 and ``bad_fuel`` that applies. Empty lines and line 1 are neither accepted nor rejected.

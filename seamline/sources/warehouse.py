@@ -1,8 +1,9 @@
 """The warehouse: a catalog database of partitioned Parquet tables, and the ways to write to them.
 
-Every replacing write is Spark's dynamic partition overwrite. New files are staged and only swapped in
-once the whole job has succeeded, so a failed job leaves the stored rows as they were. Parquet has no
-transactions beyond that: give each table one writer at a time.
+Rows of a divided table are replaced by Spark's dynamic partition overwrite. New files are staged and only
+swapped in once the whole job has succeeded, so a failed job leaves the stored rows as they were. An
+undivided table is overwritten in place, from a checkpoint of its new rows. Parquet has no transactions
+beyond that: give each table one writer at a time.
 """
 
 import re
