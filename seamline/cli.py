@@ -40,7 +40,10 @@ Job = Callable[[Warehouse, argparse.Namespace], DataFrame]
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, then show the start of its result or write all of it to ``--output``."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.command == "run" and not all(mine_id.isdecimal() for mine_id, *_ in args.default_mine):
+        parser.error("the ID of a --default-mine must be a whole number")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("seamline").setLevel(logging.INFO)
     spark = build_session(args.master)

@@ -70,6 +70,12 @@ def test_a_published_table_can_be_pulled_back(spark, seamline, place, tmp_path):
     assert ("mines", 1) in seamline("pull", "mines", url, *place)
 
 
+def test_a_default_mine_needs_a_numeric_id(place, capsys):
+    with pytest.raises(SystemExit):
+        main(["run", *place, "--default-mine", "seven", "M7", "West", "Hills", "Active"])
+    assert "whole number" in capsys.readouterr().err
+
+
 def test_mines_are_forecast_by_the_model_of_an_earlier_run(seamline, place, tmp_path):
     write_datasets(tmp_path, {"equipment_units": [("A", 1, "pump")]})
     seamline("load", *place, "--dump", history_dump(tmp_path / "office.sql", 30))
