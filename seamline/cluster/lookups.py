@@ -1,4 +1,4 @@
-"""Joining raw rows, of which one key may hold a large share, to a register that grows with the company.
+"""Joining raw rows, of which one key may hold a large share, to a register that grows with the data.
 
 Most operators sum their rows per key before they join, which leaves no key hot. This is for those that
 cannot, because they need something from the register for every single row.
@@ -9,25 +9,30 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seamline.cluster.scratch import checkpointed
+from seamline.cluster.scratch import written
 from seamline.cluster.session import shuffle_tasks, size_setting
 
-# How many of the most frequent keys are salted. Every other key then holds under 1% of the rows.
-HOT_KEYS = 100
+# The share of rows whose keys are counted to find the hot ones. It affects the plan, never the result.
+SAMPLED_SHARE = 0.01
 
 # Salts are hashed to tasks, so it takes several per task to load the tasks evenly.
 SALTS_PER_TASK = 4
 
 
-def lookup(rows: DataFrame, register: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, register: DataFrame, key: Sequence[str], how: str = "left", key_counts: DataFrame | None = None
+) -> DataFrame:
     """A left, inner, semi or anti join to a ``register`` that has one row per key.
 
     The register is measured, so it should be cheap to read twice. Within the session's broadcast limit
-    it is broadcast and the rows stay where they are; beyond it, the join is salted.
+    it is broadcast and the rows stay where they are. Beyond it the rows are shuffled, once, with their hot
+    keys salted. Those are found in a sample, unless ``key_counts`` gives each key's ``count`` of rows.
     """
     if _fits_broadcast(register):
         return rows.join(F.broadcast(register), list(key), how)
-    return _salted_join(rows, register, list(key), how)
+    if key_counts is None:
+        key_counts = written(rows.select(*key).sample(SAMPLED_SHARE, seed=0).groupBy(*key).count())
+    return _salted_join(rows, register, list(key), how, _hot_keys(key_counts, key))
 
 
 def _fits_broadcast(register: DataFrame) -> bool:
@@ -37,17 +42,24 @@ def _fits_broadcast(register: DataFrame) -> bool:
     return limit > 0 and (register.agg(size).first()[0] or 0) <= limit
 
 
-def _salted_join(rows: DataFrame, register: DataFrame, key: list[str], how: str) -> DataFrame:
-    """Spread each hot key over all tasks, and repeat only those keys' entries in the register.
+def _hot_keys(key_counts: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The keys with more than one salt's share of the rows, so fewer than ``SALTS_PER_TASK`` per task."""
+    total = key_counts.agg(F.sum("count")).first()[0] or 0
+    rows_per_salt = max(1.0, total / (SALTS_PER_TASK * shuffle_tasks(key_counts.sparkSession)))
+    salts = F.ceil(F.col("count") / rows_per_salt).cast("int")
+    return key_counts.where(salts > 1).select(*key, salts.alias("salts"))
+
+
+def _salted_join(rows: DataFrame, register: DataFrame, key: list[str], how: str, hot: DataFrame) -> DataFrame:
+    """Spread each hot key in proportion to its rows, and repeat only those keys' entries in the register.
 
     A row's salt comes from its values and the task that read it. That keeps even identical rows as far
     apart as they were, and it is the same when the task runs again after the loss of an executor.
     """
-    hot_salts = SALTS_PER_TASK * shuffle_tasks(rows.sparkSession)
-    frequent = rows.groupBy(*key).count().orderBy(F.desc("count")).limit(HOT_KEYS)
-    hot = F.broadcast(checkpointed(frequent.select(*key, F.lit(hot_salts).alias("salts"))))
+    hot = F.broadcast(hot)
     salts = F.coalesce("salts", F.lit(1))
-    salt = F.pmod(F.xxhash64(*rows.columns, F.spark_partition_id()), salts).cast("int")
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
+    salt = F.pmod(F.xxhash64(*hashable, F.spark_partition_id()), salts).cast("int")
     spread = rows.join(hot, key, "left").withColumn("salt", salt)
     repeated = register.join(hot, key, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.drop("salts").join(repeated.drop("salts"), [*key, "salt"], how).drop("salt")

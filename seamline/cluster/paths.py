@@ -1,6 +1,7 @@
 """Files and folders on whichever Hadoop file system holds them."""
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -43,6 +44,13 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(jvm_path)
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file, which must not exist yet."""
+    file_system, jvm_path = resolve(spark, path)
+    with closing(file_system.create(jvm_path, False)) as stream:
+        stream.write(content)
+
+
 def new_folder_until_exit(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a uniquely named folder, which is removed with its content when the application ends."""
     folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"

@@ -3,7 +3,7 @@
 import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -58,17 +58,22 @@ def shuffle_tasks(spark: SparkSession) -> int:
 
 
 @contextmanager
-def shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
+def setting(spark: SparkSession, name: str, value: str | int) -> Iterator[None]:
+    """Change a setting of the session for one block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def shuffle_partitions(spark: SparkSession, count: int | None) -> AbstractContextManager[None]:
     """Change the number of shuffle partitions for one block, unless ``count`` is ``None``.
 
     A stream started in the block keeps that number for its state, for as long as its checkpoint lives.
     """
-    before = shuffle_tasks(spark)
-    spark.conf.set(_SHUFFLE_PARTITIONS, count or before)
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, before)
+    return setting(spark, _SHUFFLE_PARTITIONS, count or shuffle_tasks(spark))
 
 
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:

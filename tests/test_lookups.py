@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from seamline.cluster.lookups import HOT_KEYS, lookup
+from seamline.cluster.lookups import lookup
 from seamline.cluster.scratch import written
 from tests.support import assert_rows, frame, plan_of
 
@@ -14,8 +14,8 @@ BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_a_lookup_equals_a_plain_join(settings, how, limit):
     settings({BROADCAST_LIMIT: limit})
-    keys = [None, *range(3 * HOT_KEYS)]
-    repeats = [(3, "Day"), (4, "Day"), (None, "Day")] * 50
+    keys = [None, *range(300)]
+    repeats = [(3, "Day"), (4, "Day"), (None, "Day")] * 1000
     rows = frame([(key, "Day") for key in keys] + repeats, "mine int, shift string").repartition(5)
     register = frame([(key, "Day", f"#{key}") for key in keys[::2]], "mine int, shift string, name string")
     key = ["mine", "shift"]
