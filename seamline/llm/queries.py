@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from seamline.cluster import paths
 from seamline.cluster.scratch import shared_folder
-from seamline.llm import bpe, exact_dedup, packing, quality, sharding, token_counts
+from seamline.llm import bpe, exact_dedup, jaccard_join, licenses, packing, quality, sharding, token_counts, urls
+from seamline.llm.license_notices import notice_examples
 from seamline.llm.merging import TOKEN_ID
+from seamline.llm.parity_sketch import Similarity
 from seamline.llm.vocabulary import Vocabulary, tokenizer_file
+from seamline.sources.literals import literal_rows
 
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -19,6 +22,14 @@ CONTEXT_TOKENS = 2048
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
 SHARDS = 64
+NEAR_COPY = Similarity(shingle_words=3, percent=90)
+URL_RULES = [
+    ("com", "/", urls.ALLOW),
+    ("example.com", "/en/", urls.BLOCK),
+    ("www.example.com", "/en/", urls.ALLOW),
+    ("net", "/es/", urls.BLOCK),
+    ("net", "/fr/", urls.BLOCK),
+]
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -50,11 +61,23 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.judge_documents(read_table(spark, data_dir, "documents"))
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the group of near copies that it belongs to."""
+    return jaccard_join.near_duplicate_groups(read_table(spark, data_dir, "documents"), NEAR_COPY)
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one of its exact copies that stays."""
     return exact_dedup.mark_duplicates(read_table(spark, data_dir, "documents"))
 
 
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence notices in each document, by a model that is trained on the built-in notices."""
+    model = licenses.train_license_model(notice_examples(spark))
+    scanned = licenses.scan_licenses(read_table(spark, data_dir, "documents"), model)
+    return scanned.select("doc_id", "licenses", "findings")
+
+
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents as shards into the shared folder, and list what each shard then holds."""
     folder = paths.new_folder_until_exit(spark, shared_folder(spark), "shards")
@@ -74,3 +97,10 @@ def encoding_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page. The URLs that the rules decide are the labelled table for judging the others."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    rules = literal_rows(spark, URL_RULES, urls.RULES)
+    return urls.judge_urls(pages, rules, urls.train_url_model(urls.apply_rules(pages, rules))).drop("url")

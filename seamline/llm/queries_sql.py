@@ -9,3 +9,32 @@ FROM (
 )
 WINDOW copies AS (PARTITION BY text_sha256)
 """
+
+NEAR_DUPLICATES = r"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), placed AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place, len(words) AS n FROM split
+), shingles AS (
+    SELECT DISTINCT doc_id, concat_ws(' ', word, lead(word) OVER onward, lead(word, 2) OVER onward) AS shingle
+    FROM placed
+    WINDOW onward AS (PARTITION BY doc_id ORDER BY place)
+    QUALIFY place <= greatest(n - 2, 1)
+), sizes AS (
+    SELECT doc_id, count(shingle) AS n_shingles FROM split LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+), shared AS (
+    SELECT one.doc_id AS a, other.doc_id AS b, count(*) AS n
+    FROM shingles one JOIN shingles other USING (shingle) GROUP BY ALL
+), links AS (
+    SELECT a, b FROM shared JOIN sizes one ON one.doc_id = a JOIN sizes other ON other.doc_id = b
+    WHERE 100 * n >= 90 * (one.n_shingles + other.n_shingles - n)
+), reached(doc_id, other_id) AS (
+    SELECT doc_id, doc_id FROM sizes
+    UNION
+    SELECT doc_id, b FROM reached JOIN links ON a = other_id
+)
+SELECT doc_id, n_shingles, min(other_id) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
+"""
