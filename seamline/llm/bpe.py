@@ -13,7 +13,7 @@ from pyspark.sql.types import BinaryType
 
 from seamline.cluster import paths
 from seamline.cluster.scratch import shared_folder
-from seamline.llm.frames import most_frequent, whole_text
+from seamline.llm.frames import by_chunk, most_frequent, whole_text
 from seamline.llm.merging import TOKEN_ID
 from seamline.llm.ragged import Ragged
 from seamline.llm.transducer import Transducer
@@ -71,14 +71,12 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, lexicon: Lexicon | None = No
     long. Every row stays, repeated or not, with its other columns; one named ``ids`` is replaced.
     """
 
-    @F.arrow_udf("binary" if packed else "array<int>")
-    def token_ids(texts: pa.Array) -> pa.Array:
-        transducer = lexicon.open() if lexicon else None
-        chunks = Ragged.from_arrow(texts).chunks()
-        ids = Ragged.concatenate([_encode(chunk, vocabulary, transducer) for chunk in chunks])
+    def token_ids(texts: Ragged) -> pa.Array:
+        pretokens = vocabulary.pretokenize(texts)
+        ids = pretokens.texts.expand(vocabulary.with_specials(_word_ids(pretokens.spellings, vocabulary, lexicon)))
         return ids.to_binary().cast(pa.binary()) if packed else ids.to_list(pa.int32())
 
-    return docs.withColumn("ids", token_ids(whole_text()))
+    return docs.withColumn("ids", by_chunk(whole_text(), token_ids, "binary" if packed else "array<int>"))
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -91,25 +89,18 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     if not vocabulary.keeps_spaces:
         raise ValueError("This vocabulary drops white space, so its ids cannot be decoded")
 
-    @F.arrow_udf("string")
-    def spelled_out(ids: pa.Array) -> pa.Array:
-        chunks = (vocabulary.spelled(chunk).to_bytes() for chunk in Ragged.from_arrow(ids, TOKEN_ID).chunks())
-        return pa.array([text.decode(errors="replace") for chunk in chunks for text in chunk], pa.string())
+    def spelled_out(ids: Ragged) -> pa.Array:
+        return pa.array([text.decode(errors="replace") for text in vocabulary.spelled(ids).to_bytes()], pa.string())
 
-    if isinstance(encoded.schema["ids"].dataType, BinaryType):
-        return encoded.withColumn("decoded", spelled_out(F.coalesce("ids", F.lit(b""))))
-    return encoded.withColumn("decoded", spelled_out(F.array_compact("ids")))
+    is_packed = isinstance(encoded.schema["ids"].dataType, BinaryType)
+    ids = F.coalesce("ids", F.lit(b"")) if is_packed else F.array_compact("ids")
+    return encoded.withColumn("decoded", by_chunk(ids, spelled_out, "string", TOKEN_ID))
 
 
-def _encode(texts: Ragged, vocabulary: Vocabulary, transducer: Transducer | None) -> Ragged:
-    pretokens = vocabulary.pretokenize(texts)
-    return pretokens.texts.expand(vocabulary.with_specials(_word_ids(pretokens.spellings, vocabulary, transducer)))
-
-
-def _word_ids(words: Ragged, vocabulary: Vocabulary, transducer: Transducer | None) -> Ragged:
-    if transducer is None:
+def _word_ids(words: Ragged, vocabulary: Vocabulary, lexicon: Lexicon | None) -> Ragged:
+    if lexicon is None:
         return vocabulary.merged(words)
-    listed, ids = transducer.translate(words)
+    listed, ids = lexicon.open().translate(words)
     unseen = np.flatnonzero(~listed)
     rows = np.arange(len(words))
     rows[unseen] = len(words) + np.arange(len(unseen))

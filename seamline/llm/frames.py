@@ -1,14 +1,17 @@
 """DataFrame steps that several corpus operators share."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from seamline.cluster.lookups import SALTS_PER_TASK
 from seamline.cluster.scratch import written
 from seamline.cluster.session import setting, shuffle_tasks
+from seamline.llm.ragged import CHUNK_BYTES, Ragged
 
 # The struct in which a caller's columns travel through an operator, out of the way of its working columns.
 ROW = "input_row"
@@ -23,6 +26,19 @@ def whole_text(column: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
 
 
+def by_chunk(
+    column: Column, compute: Callable[[Ragged], pa.Array], result: DataType | str, dtype: np.dtype = np.uint8
+) -> Column:
+    """Apply ``compute``, which gives a value per row, to a chunk of rows at a time, and pass each result on at once."""
+
+    @F.arrow_udf(result)
+    def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield from map(compute, Ragged.from_arrow(batch, dtype).chunks())
+
+    return computed(column)
+
+
 def boxed(frame: DataFrame, carry: Sequence[str] = ("*",), **working: Column) -> DataFrame:
     """The ``working`` columns, with the ``carry`` columns beside them in ``ROW``."""
     return frame.select(F.struct(*carry).alias(ROW), *(column.alias(name) for name, column in working.items()))
@@ -36,8 +52,15 @@ def unboxed(frame: DataFrame, *added: str) -> DataFrame:
 
 
 def stored(frame: DataFrame) -> DataFrame:
-    """A table in the shared folder. Nothing needs the shuffles behind it again, so their disk is freed at once."""
-    with setting(frame.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+    """A table in the shared folder. Nothing needs the shuffles behind it again, so their disk is freed at once.
+
+    While it is computed, Arrow batches are no larger than a chunk, since both sides hold several copies of one.
+    """
+    spark = frame.sparkSession
+    with (
+        setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"),
+        setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", CHUNK_BYTES),
+    ):
         return written(frame)
 
 

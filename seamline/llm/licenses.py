@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from seamline.llm.frames import whole_text
+from seamline.llm.frames import by_chunk, whole_text
 from seamline.llm.license_notices import NOTICES, UNKNOWN
 from seamline.llm.ragged import Ragged
 from seamline.llm.words import LETTER, NUMBER, ascii_lower, byte_kinds, character_kinds, ngram_hashes, runs_of
@@ -116,18 +116,14 @@ def scan_licenses(
     findings. Every row stays, repeated or not, with its other columns; those with the two names are replaced.
     """
 
-    @F.arrow_udf(from_arrow_type(FINDINGS))
-    def notices(texts: pa.Array) -> pa.Array:
-        rows = []
-        for chunk in Ragged.from_arrow(texts).chunks():
-            found = [[] for _ in range(len(chunk))]
-            for text, finding in _findings(chunk, model, max_unknown):
-                found[text].append({**finding, "confirmed": finding["similarity"] >= min_similarity})
-            rows += found
-        return pa.array(rows, FINDINGS)
+    def notices(texts: Ragged) -> pa.Array:
+        found = [[] for _ in range(len(texts))]
+        for text, finding in _findings(texts, model, max_unknown):
+            found[text].append({**finding, "confirmed": finding["similarity"] >= min_similarity})
+        return pa.array(found, FINDINGS)
 
     confirmed = F.filter("findings", lambda finding: finding["confirmed"])["family"]
-    scanned = docs.withColumn("findings", notices(whole_text()))
+    scanned = docs.withColumn("findings", by_chunk(whole_text(), notices, from_arrow_type(FINDINGS)))
     return scanned.withColumn("licenses", F.sort_array(F.array_distinct(confirmed)))
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from seamline.cluster import paths
 from seamline.cluster.scratch import shared_folder
 from seamline.llm import bpe, exact_dedup, jaccard_join, licenses, packing, quality, sharding, token_counts, urls
+from seamline.llm.frames import stored
 from seamline.llm.license_notices import notice_examples
 from seamline.llm.merging import TOKEN_ID
 from seamline.llm.parity_sketch import Similarity
@@ -91,12 +92,13 @@ def encoding_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     vocabulary = Vocabulary.load(tokenizer_file(BYTE_VOCABULARY))
     encoded = bpe.encode(docs, vocabulary, bpe.compile_lexicon(docs, vocabulary), packed=True)
-    return bpe.decode(encoded, vocabulary).select(
+    digests = bpe.decode(encoded, vocabulary).select(
         "doc_id",
         (F.octet_length("ids") / TOKEN_ID.itemsize).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+    return stored(digests)
 
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

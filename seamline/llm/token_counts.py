@@ -1,11 +1,10 @@
 """Exact token counts, for budgeting a corpus and finding the documents that overflow a context."""
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seamline.llm.frames import whole_text
+from seamline.llm.frames import by_chunk, whole_text
 from seamline.llm.ragged import Ragged
 from seamline.llm.vocabulary import Vocabulary
 
@@ -21,17 +20,11 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, limit: int = 2048) ->
     repeated or not, with its other columns, null or not; columns with the three names are replaced.
     """
 
-    @F.arrow_udf("long")
-    def surviving_symbols(texts: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([_count(chunk, vocabulary) for chunk in Ragged.from_arrow(texts).chunks()]))
+    def surviving_symbols(texts: Ragged) -> pa.Array:
+        pretokens = vocabulary.pretokenize(texts)
+        symbols = vocabulary.with_specials(vocabulary.merged(pretokens.spellings))
+        return pa.array(pretokens.texts.total(symbols.lengths))
 
-    counted = docs.withColumns(
-        {"n_bytes": F.octet_length(whole_text()).cast("long"), "n_tokens": surviving_symbols(whole_text())}
-    )
-    return counted.withColumn("over_limit", F.col("n_tokens") > limit)
-
-
-def _count(texts: Ragged, vocabulary: Vocabulary) -> np.ndarray:
-    pretokens = vocabulary.pretokenize(texts)
-    symbols = vocabulary.with_specials(vocabulary.merged(pretokens.spellings))
-    return pretokens.texts.total(symbols.lengths)
+    text = whole_text()
+    sizes = {"n_bytes": F.octet_length(text).cast("long"), "n_tokens": by_chunk(text, surviving_symbols, "long")}
+    return docs.withColumns(sizes).withColumn("over_limit", F.col("n_tokens") > limit)
