@@ -165,7 +165,7 @@ def _ranked(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
     per_slice = 1 + sum(histogram.values()) // (SALTS_PER_TASK * shuffle_tasks(spark))
     lengths, counts = np.array(list(histogram.items()), np.int64).reshape(-1, 2).T
     slices = spark.createDataFrame(pa.table({"length": lengths, "slices": 1 + counts // per_slice}))
-    number = F.shiftright(F.shiftrightunsigned("draw", 32) * F.col("slices"), 32)
+    number = F.shiftright((F.shiftright("draw", 32) + 2**31) * F.col("slices"), 32)
     sliced = pieces.join(F.broadcast(slices), "length").withColumn("slice", number)
 
     running = F.sum("count").over(Window.partitionBy("length").orderBy("slice"))
