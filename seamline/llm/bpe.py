@@ -1,7 +1,6 @@
 """Byte-pair encoding and decoding, with a compiled lexicon for the words that make up most of a corpus."""
 
 import posixpath
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,7 +12,7 @@ from pyspark.sql.types import BinaryType
 
 from seamline.cluster import paths
 from seamline.cluster.scratch import shared_folder
-from seamline.llm.frames import by_chunk, most_frequent, whole_text
+from seamline.llm.frames import by_chunk, map_chunks, most_frequent, whole_text
 from seamline.llm.merging import TOKEN_ID
 from seamline.llm.ragged import Ragged
 from seamline.llm.transducer import Transducer
@@ -40,15 +39,13 @@ def compile_lexicon(docs: DataFrame, vocabulary: Vocabulary, most_words: int = 6
     texts than those it was compiled from. An empty table gives an empty lexicon, which is as valid.
     """
 
-    def batch_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk in Ragged.from_arrow(batch["text"]).chunks():
-                spellings, texts = vocabulary.pretokenize(chunk)
-                counts = np.bincount(texts.values, minlength=len(spellings))[: len(spellings)]
-                counted = pa.record_batch({"item": spellings.to_binary().cast(pa.binary()), "count": counts})
-                yield counted.filter(spellings.lengths <= LONGEST_LISTED_WORD)
+    def chunk_counts(chunk: Ragged, _: pa.RecordBatch) -> pa.RecordBatch:
+        spellings, texts = vocabulary.pretokenize(chunk)
+        counts = np.bincount(texts.values, minlength=len(spellings))[: len(spellings)]
+        counted = pa.record_batch({"item": spellings.to_binary().cast(pa.binary()), "count": counts})
+        return counted.filter(spellings.lengths <= LONGEST_LISTED_WORD)
 
-    counts = docs.select(whole_text().alias("text")).mapInArrow(batch_counts, "item binary, count long")
+    counts = map_chunks(docs.select(whole_text().alias("text")), chunk_counts, "item binary, count long")
     frequent = most_frequent(counts, most_words, at_least=2)["item"].to_pylist()
     ids = vocabulary.merged(Ragged.of_bytes(frequent))
     transducer = Transducer.compile({word: row.tolist() for word, row in zip(frequent, ids)})

@@ -6,11 +6,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
 
 from seamline.cluster.lookups import SALTS_PER_TASK
 from seamline.cluster.scratch import written
 from seamline.cluster.session import setting, shuffle_tasks
+from seamline.cluster.workers import held_back
 from seamline.llm.ragged import CHUNK_BYTES, Ragged
 
 # The struct in which a caller's columns travel through an operator, out of the way of its working columns.
@@ -29,16 +30,30 @@ def whole_text(column: str = "text") -> Column:
 def by_chunk(
     column: Column, compute: Callable[[Ragged], pa.Array], result: DataType | str, dtype: np.dtype = np.uint8
 ) -> Column:
-    """Apply ``compute``, which gives a value per row, to a chunk of rows at a time, and pass each result on at once."""
+    """Apply ``compute``, which gives a value per row, to a chunk of rows at a time."""
 
     @F.arrow_udf(result)
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield from map(compute, Ragged.from_arrow(batch, dtype).chunks())
+        return held_back(compute(chunk) for batch in batches for chunk in Ragged.from_arrow(batch, dtype).chunks())
 
     return computed(column)
 
 
+def map_chunks(
+    texts: DataFrame, compute: Callable[[Ragged, pa.RecordBatch], pa.RecordBatch], schema: StructType | str
+) -> DataFrame:
+    """Turn each chunk of rows, given as its ``text`` and as a batch with all columns, into any number of rows."""
+
+    def computed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            first = 0
+            for chunk in Ragged.from_arrow(batch["text"]).chunks():
+                yield compute(chunk, batch.slice(first, len(chunk)))
+                first += len(chunk)
+
+    return texts.mapInArrow(lambda batches: held_back(computed(batches)), schema)
+
+
 def boxed(frame: DataFrame, carry: Sequence[str] = ("*",), **working: Column) -> DataFrame:
     """The ``working`` columns, with the ``carry`` columns beside them in ``ROW``."""
     return frame.select(F.struct(*carry).alias(ROW), *(column.alias(name) for name, column in working.items()))

@@ -17,13 +17,12 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_128_digest
 
-from seamline.llm.frames import most_frequent
+from seamline.llm.frames import map_chunks, most_frequent
 from seamline.llm.ragged import Ragged, offsets_of
 from seamline.llm.words import ascii_lower, mixed, ngram_hashes, runs_of
 
@@ -90,30 +89,25 @@ def sketch_documents(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """
     common = _common_shingles(texts, similarity)
 
-    def sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = iter(batch["doc_id"].to_pylist())
-            for chunk in Ragged.from_arrow(batch["text"]).chunks():
-                sets = _as_sets(_shingle_hashes(chunk, similarity.shingle_words))
-                votes = Ragged(common.reindex(sets.values, fill_value=0).to_numpy(), sets.offsets)
-                rows = [row for parts in zip(sets, votes, ids) for row in _sketch_rows(*parts, similarity)]
-                yield pa.record_batch([[row[at] for row in rows] for at in range(len(SKETCHES))], SKETCHES)
+    def sketched(chunk: Ragged, batch: pa.RecordBatch) -> pa.RecordBatch:
+        sets, ids = _as_sets(_shingle_hashes(chunk, similarity.shingle_words)), batch["doc_id"].to_pylist()
+        votes = Ragged(common.reindex(sets.values, fill_value=0).to_numpy(), sets.offsets)
+        rows = [row for parts in zip(sets, votes, ids) for row in _sketch_rows(*parts, similarity)]
+        return pa.record_batch([[row[at] for row in rows] for at in range(len(SKETCHES))], SKETCHES)
 
-    return texts.mapInArrow(sketched, from_arrow_schema(SKETCHES))
+    return map_chunks(texts, sketched, from_arrow_schema(SKETCHES))
 
 
 def _common_shingles(texts: DataFrame, similarity: Similarity) -> pd.Series:
     """The votes of the common shingles, by their hash."""
 
-    def votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        random = np.random.default_rng(TaskContext.get().partitionId())
-        for batch in batches:
-            for chunk in Ragged.from_arrow(batch["text"]).chunks():
-                hashes = _shingle_hashes(chunk, similarity.shingle_words).values
-                chosen = random.integers(SHINGLES_PER_VOTE, size=len(hashes), dtype=np.uint8) == 0
-                yield pa.record_batch({"item": hashes[chosen].view(np.int64)})
+    def votes(chunk: Ragged, batch: pa.RecordBatch) -> pa.RecordBatch:
+        hashes = _shingle_hashes(chunk, similarity.shingle_words).values
+        random = np.random.default_rng(batch["doc_id"].drop_null().to_numpy()[:1].view(np.uint64))
+        chosen = random.integers(SHINGLES_PER_VOTE, size=len(hashes), dtype=np.uint8) == 0
+        return pa.record_batch({"item": hashes[chosen].view(np.int64)})
 
-    cast = texts.select("text").mapInArrow(votes, "item long").withColumn("count", F.lit(1))
+    cast = map_chunks(texts, votes, "item long").withColumn("count", F.lit(1))
     common = most_frequent(cast, MOST_COMMON_SHINGLES, at_least=3)
     return pd.Series(common["count"].to_numpy(), common["item"].to_numpy().view(np.uint64))
 
