@@ -28,15 +28,15 @@ def lookup(
     it is broadcast and the rows stay where they are. Beyond it the rows are shuffled, once, with their hot
     keys salted. Those are found in a sample, unless ``key_counts`` gives each key's ``count`` of rows.
     """
-    if _fits_broadcast(register):
+    if fits_broadcast(register):
         return rows.join(F.broadcast(register), list(key), how)
     if key_counts is None:
         key_counts = written(rows.select(*key).sample(SAMPLED_SHARE, seed=0).groupBy(*key).count())
     return _salted_join(rows, register, list(key), how, _hot_keys(key_counts, key))
 
 
-def _fits_broadcast(register: DataFrame) -> bool:
-    """Spark's own estimate goes by compressed files, which may be far smaller than their rows."""
+def fits_broadcast(register: DataFrame) -> bool:
+    """Whether the rows are within the broadcast limit. Spark's own estimate goes by far smaller compressed files."""
     limit = size_setting(register.sparkSession, "spark.sql.autoBroadcastJoinThreshold", "10MB")
     size = F.sum(F.octet_length(F.to_json(F.struct("*"))))
     return limit > 0 and (register.agg(size).first()[0] or 0) <= limit

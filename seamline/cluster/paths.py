@@ -51,6 +51,20 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    file_system, jvm_path = resolve(spark, path)
+    with closing(file_system.open(jvm_path)) as stream:
+        return bytes(stream.readAllBytes())
+
+
+def files_and_bytes(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """How many files lie under a folder, and their total size."""
+    file_system, jvm_path = resolve(spark, folder)
+    summary = file_system.getContentSummary(jvm_path)
+    return summary.getFileCount(), summary.getLength()
+
+
 def new_folder_until_exit(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a uniquely named folder, which is removed with its content when the application ends."""
     folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"

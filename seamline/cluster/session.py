@@ -76,11 +76,11 @@ def shuffle_partitions(spark: SparkSession, count: int | None) -> AbstractContex
     return setting(spark, _SHUFFLE_PARTITIONS, count or shuffle_tasks(spark))
 
 
-def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
+def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]], at_once: int | None = None) -> list[T]:
     """Run a few independent actions side by side, so that one's tail does not leave the cluster idle.
 
     All of them finish before the first failure, if any, is raised.
     """
-    with ThreadPoolExecutor() as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
     return [job.result() for job in running]

@@ -42,12 +42,26 @@ def assign_machines(per_machine: DataFrame, units: DataFrame, keys: Sequence[str
     return per_machine.join(units.select("equipment_id", *keys).dropna(subset=list(keys)), "equipment_id")
 
 
-def daily_equipment_by_unit(sensors: DataFrame) -> DataFrame:
-    """Per date and machine: ``readings``, ``utilization``, ``avg_fuel_consumption`` and ``alerts``."""
-    totals = sensors.groupBy(reading_date(sensors).alias("date"), "equipment_id").agg(
+def machine_day_totals(sensors: DataFrame) -> DataFrame:
+    """Per ``date`` and machine: the ``reading_totals`` and ``alerts``."""
+    return sensors.groupBy(reading_date(sensors).alias("date"), "equipment_id").agg(
         *reading_totals(), F.count_if(has_alert()).alias("alerts")
     )
-    return with_rates(totals).select(
+
+
+def daily_rates_both_ways() -> list[Column]:
+    """Aggregates of a date's ``machine_day_totals``: utilization and fuel, weighing readings and machines alike."""
+    return [
+        percent(F.sum("active_readings"), F.sum("readings")).alias("utilization_pooled"),
+        F.avg(percent(F.col("active_readings"), F.col("readings"))).alias("utilization_per_machine"),
+        F.try_divide(F.sum("fuel_sum"), F.sum("fuel_readings")).alias("fuel_pooled"),
+        F.avg(F.try_divide("fuel_sum", "fuel_readings")).alias("fuel_per_machine"),
+    ]
+
+
+def daily_equipment_by_unit(sensors: DataFrame) -> DataFrame:
+    """Per date and machine: ``readings``, ``utilization``, ``avg_fuel_consumption`` and ``alerts``."""
+    return with_rates(machine_day_totals(sensors)).select(
         "date", "equipment_id", "readings", "utilization", "avg_fuel_consumption", "alerts"
     )
 

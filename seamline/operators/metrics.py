@@ -17,8 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seamline.functions.dates import calendar_date, month_start
-from seamline.functions.measures import fuel_per_kiloton, fuel_per_ton, is_positive, percent
+from seamline.functions.dates import month_start
+from seamline.functions.measures import fuel_per_kiloton, fuel_per_ton, is_positive
 from seamline.functions.parsing import finite
 from seamline.functions.weather import rain_label
 from seamline.operators.equipment import (
@@ -26,8 +26,8 @@ from seamline.operators.equipment import (
     daily_equipment_by_unit,
     daily_equipment_fleet,
     daily_equipment_pooled,
-    reading_totals,
-    with_rates,
+    daily_rates_both_ways,
+    machine_day_totals,
 )
 from seamline.operators.mines import mine_locations
 from seamline.operators.production import (
@@ -193,17 +193,7 @@ def compare_definitions(logs: DataFrame, sensors: DataFrame) -> DataFrame:
         F.avg(F.when(positive, grade)).alias("grade_positive"),
         F.avg(grade).alias("grade_all"),
     )
-    machine_days = sensors.groupBy(calendar_date().alias("date"), "equipment_id").agg(*reading_totals())
-    equipment = (
-        with_rates(machine_days)
-        .groupBy("date")
-        .agg(
-            percent(F.sum("active_readings"), F.sum("readings")).alias("utilization_pooled"),
-            F.avg("utilization").alias("utilization_per_machine"),
-            F.try_divide(F.sum("fuel_sum"), F.sum("fuel_readings")).alias("fuel_pooled"),
-            F.avg("avg_fuel_consumption").alias("fuel_per_machine"),
-        )
-    )
+    equipment = machine_day_totals(sensors).groupBy("date").agg(*daily_rates_both_ways())
     return production.join(equipment, "date", "full").fillna(0, ["log_rows", "shifts_count"])
 
 

@@ -1,8 +1,8 @@
-"""Orders, positions and newest rows."""
+"""Orders, positions, and one row per key."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seamline.cluster.scratch import written
@@ -60,3 +60,9 @@ def newest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str])
     others = [name for name in rows.columns if name not in (*key, *version)]
     newest = rows.groupBy(*key).agg(F.max(F.struct(*version, *others)).alias("newest"))
     return newest.select(*key, "newest.*").select(*rows.columns)
+
+
+def totals_per_key(rows: DataFrame, **aggregates: Callable[[str], Column]) -> DataFrame:
+    """Reduce each named column by its aggregate; the other columns are the key."""
+    key = [name for name in rows.columns if name not in aggregates]
+    return rows.groupBy(*key).agg(*(aggregate(name).alias(name) for name, aggregate in aggregates.items()))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seamline.cluster.lookups import lookup
-from seamline.cluster.scratch import checkpointed
+from seamline.cluster.scratch import checkpointed, written
 from seamline.operators.production import daily_production_clamped
 from seamline.operators.repairs import apply_corrections, distinct_logs, latest_corrections
 from seamline.operators.scans import finite_logs, scan_production
@@ -21,7 +21,7 @@ MINE_DAY = ["mine_id", "date"]
 def record_corrections(warehouse: Warehouse, corrections: DataFrame) -> Table:
     """Add corrections to the ledger; older and repeated versions of a shift change nothing."""
     ledger = warehouse.table(tables.LATEST_CORRECTIONS)
-    ledger.merge(corrections, lambda stored, new: latest_corrections(stored.unionByName(new)))
+    ledger.append_batch(latest_corrections(corrections), series="run")
     return ledger
 
 
@@ -35,9 +35,10 @@ def store_logs(warehouse: Warehouse, logs: DataFrame) -> Table:
 def merge_corrections(warehouse: Warehouse, logs: Table, corrections: DataFrame) -> Table:
     """Upsert each shift's latest correction into a table of logs, rewriting only the months concerned.
 
-    A merge that fails leaves the table as it was.
+    A merge that fails or is stopped leaves the table either as it was or wholly merged.
     """
-    logs.merge(record_corrections(warehouse, corrections).read_alongside(corrections), apply_corrections)
+    winners = written(record_corrections(warehouse, corrections).read_alongside(corrections))
+    logs.replace_partitions(apply_corrections(logs.read_alongside(winners), winners))
     return logs
 
 
@@ -55,7 +56,7 @@ def refresh_corrected_days(warehouse: Warehouse, logs: DataFrame, corrections: D
     first, last = named.agg(F.min("date"), F.max("date")).first()
     if first is None:
         return table
-    ledger = scan_production(record_corrections(warehouse, corrections).scan(), first, last)
+    ledger = record_corrections(warehouse, corrections).read_alongside(named)
     winners = checkpointed(ledger.join(named, MINE_DAY, "left_semi"))
     touched = lookup(scan_production(logs, first, last), named, MINE_DAY, "left_semi")
     days = daily_production_clamped(apply_corrections(touched, winners), ["mine_id"])

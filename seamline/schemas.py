@@ -38,7 +38,6 @@ def column_names(schema: str) -> tuple[str, ...]:
     return tuple(field.split()[0] for field in schema.split(","))
 
 
-MINE_COLUMNS = column_names(MINES)
 LOG_COLUMNS = column_names(PRODUCTION_LOGS)
 SENSOR_COLUMNS = column_names(EQUIPMENT_SENSORS)
 METRIC_COLUMNS = column_names(DAILY_METRICS)

@@ -4,12 +4,19 @@ Tables that grow with mines or machines are divided by month. The company-wide d
 a day and are divided by year, unless they are written month by month.
 """
 
+from functools import partial
+
+from pyspark.sql import functions as F
+
 from seamline import schemas
-from seamline.sources.warehouse import ByHash, ByPeriod, TableSpec
+from seamline.operators.equipment import READING_TOTALS
+from seamline.operators.ordering import newest_per_key, totals_per_key
+from seamline.sources.warehouse import ByPeriod, TableSpec
 
 _BY_MONTH = ByPeriod("date")
 _BY_YEAR = ByPeriod("date", "year")
 _READING_LAYOUT = {"order_by": ("timestamp", "equipment_id"), "divided": ByPeriod("timestamp"), "date_of": "timestamp"}
+_READING_TOTALS = "readings bigint, active_readings bigint, fuel_sum double, fuel_readings bigint"
 
 # The five core tables.
 MINES = TableSpec("mines", schemas.MINES, ("mine_id",))
@@ -24,6 +31,7 @@ RANGE_METRICS = TableSpec("daily_production_metrics_range", schemas.DAILY_METRIC
 BACKFILL_METRICS = TableSpec(
     "daily_production_metrics_backfill", f"{schemas.DAILY_METRICS}, run_no int", ("date",), _BY_MONTH
 )
+BACKFILL_AHEAD = TableSpec("backfill_computed_ahead", schemas.DAILY_METRICS, ("date",), _BY_YEAR)
 BACKFILL_PROGRESS = TableSpec("backfill_progress", "finished_month date, run_no int")
 MINE_METRICS = TableSpec(
     "mine_daily_metrics", f"mine_id bigint, {schemas.DAILY_METRICS}", ("mine_id", "date"), _BY_MONTH
@@ -35,6 +43,19 @@ MINE_DAYS = TableSpec(
     ("mine_id", "date"),
     _BY_MONTH,
 )
+MACHINE_DAY_SUMMARIES = TableSpec(
+    "machine_day_summaries",
+    f"date date, equipment_id string, {_READING_TOTALS}, alerts bigint",
+    ("date", "equipment_id"),
+    _BY_MONTH,
+)
+FORECAST_LOG = TableSpec(
+    "forecast_log",
+    "as_of date, split string, total_production_daily double, date date, predicted_production double, "
+    "actual_production double, confidence string",
+    ("as_of",),
+    ByPeriod("as_of", "year"),
+)
 
 # Repaired logs.
 CORRECTED_LOGS = TableSpec(
@@ -47,7 +68,7 @@ DISTINCT_LOGS = TableSpec(
     _BY_MONTH,
 )
 
-# What was set aside, and why.
+# What was loaded, what was set aside, and why.
 REJECTED_LINES = TableSpec(
     "rejected_lines",
     "feed string, file_name string, line_text string, reason string",
@@ -61,6 +82,7 @@ SKIPPED_DAYS = TableSpec(
     _BY_YEAR,
 )
 VALIDATION_LOG = TableSpec("validation_log", "logged_at timestamp_ntz, messages string")
+FINISHED_LOADS = TableSpec("finished_loads", "table_name string, load_name string")
 
 # The weather service.
 WEATHER_CALLS = TableSpec(
@@ -91,26 +113,29 @@ LATEST_CORRECTIONS = TableSpec(
     f"{schemas.PRODUCTION_LOGS}, correction_id bigint, received_at timestamp_ntz",
     schemas.SHIFT_KEY,
     _BY_MONTH,
+    by_load=True,
+    combine=partial(newest_per_key, key=schemas.SHIFT_KEY, version=("received_at", "correction_id")),
 )
 EQUIPMENT_STATE = TableSpec(
     "equipment_state",
     "equipment_id string, last_seen_at timestamp_ntz, status string, fuel_consumption double, "
     "maintenance_alert boolean, readings bigint, last_alert_at timestamp_ntz",
     ("equipment_id",),
-    ByHash("equipment_id"),
+    by_load=True,
+    combine=partial(newest_per_key, key=("equipment_id",), version=("readings",)),
 )
 UTILIZATION_WINDOWS = TableSpec(
     "utilization_windows",
-    "mine_id bigint, window_start timestamp_ntz, readings bigint, active_readings bigint, "
-    "fuel_sum double, fuel_readings bigint, utilization double, avg_fuel_consumption double, "
-    "batch_id bigint",
+    f"mine_id bigint, window_start timestamp_ntz, {_READING_TOTALS}",
     ("window_start", "mine_id"),
-    ByPeriod("window_start"),
+    by_load=True,
+    combine=partial(totals_per_key, **dict.fromkeys(READING_TOTALS, F.sum)),
 )
 ALERT_SPANS = TableSpec(
     "alert_spans",
     "equipment_id string, span_start timestamp_ntz, first_alert_at timestamp_ntz, "
-    "last_alert_at timestamp_ntz, alerts bigint, started_at timestamp_ntz, batch_id bigint",
+    "last_alert_at timestamp_ntz, alerts bigint",
     ("equipment_id", "span_start"),
-    ByPeriod("span_start"),
+    by_load=True,
+    combine=partial(totals_per_key, first_alert_at=F.min, last_alert_at=F.max, alerts=F.sum),
 )

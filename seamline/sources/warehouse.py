@@ -1,9 +1,7 @@
 """The warehouse: a catalog database of partitioned Parquet tables, and the ways to write to them.
 
-Rows of a divided table are replaced by Spark's dynamic partition overwrite. New files are staged and only
-swapped in once the whole job has succeeded, so a failed job leaves the stored rows as they were. An
-undivided table is overwritten in place, from a checkpoint of its new rows. Parquet has no transactions
-beyond that: give each table one writer at a time.
+Stored rows are only ever replaced through a swap (see ``swaps``), so neither a failed job nor a stop in the
+middle of a write loses any. Nothing is locked: give each table one writer at a time.
 """
 
 import re
@@ -17,12 +15,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from seamline.cluster import paths
-from seamline.cluster.scratch import cached, checkpointed, scratch_path
+from seamline.cluster.scratch import cached, scratch_path
 from seamline.functions.dates import calendar_date
 from seamline.schemas import STORED_DATE
+from seamline.sources.swaps import Swap, pending_change
 
 LOAD_ID = "load_id"
 
+# Numbered loads are merged in runs of this many, those runs again in runs of as many, and so on.
+LOADS_PER_MERGE = 16
+
+# A partition is worth rewriting if it has several files and they are smaller than this on average.
+SMALL_FILE_BYTES = 8 << 20
+
 
 @dataclass(frozen=True)
 class ByPeriod:
@@ -40,19 +45,6 @@ class ByPeriod:
         return F.trunc(calendar_date(self.column), self.period)
 
 
-@dataclass(frozen=True)
-class ByHash:
-    """Divides a table that has no calendar into a fixed number of parts by a key."""
-
-    column: str
-    parts: int = 16
-    name = "part_no"
-    type = "int"
-
-    def value(self) -> Column:
-        return F.pmod(F.xxhash64(self.column), F.lit(self.parts)).cast("int")
-
-
 @dataclass(frozen=True)
 class TableSpec:
     """A table's columns and layout.
@@ -60,15 +52,17 @@ class TableSpec:
     ``order_by`` orders the rows of each file, so that its statistics let range reads skip most of it.
     Spark skips by dates but not by zone-less timestamps, so ``date_of`` names a timestamp whose date is
     stored beside it. A table with ``by_load`` keeps each load apart, which lets ``Table.append_once``
-    repeat one safely.
+    repeat one safely. With ``combine``, several loads may hold rows of one key, and reading reduces those to
+    one. A change to such a table costs only its own rows, wherever in history they fall.
     """
 
     name: str
     schema: str
     order_by: tuple[str, ...] = ()
-    divided: ByPeriod | ByHash | None = None
+    divided: ByPeriod | None = None
     by_load: bool = False
     date_of: str | None = None
+    combine: Callable[[DataFrame], DataFrame] | None = None
 
     @property
     def stored_schema(self) -> str:
@@ -81,12 +75,16 @@ class TableSpec:
 
 
 class Table:
-    """One stored table. Writes take columns by name and ignore any that the table lacks."""
+    """One stored table. Writes take columns by name and ignore any that the table lacks.
 
-    def __init__(self, spark: SparkSession, database: str, location: str, spec: TableSpec):
-        self.spark = spark
-        self.name = f"{database}.{spec.name}"
-        self.location = location
+    Partitions are named like their folders, such as ``month_start=2024-03-01/load_id=batch-7``.
+    """
+
+    def __init__(self, warehouse: "Warehouse", spec: TableSpec):
+        self.spark = warehouse.spark
+        self.warehouse = warehouse
+        self.name = f"{warehouse.database}.{spec.name}"
+        self.location = f"{warehouse.location}/{spec.name}"
         self.spec = spec
         self.schema = StructType.fromDDL(spec.schema)
 
@@ -107,55 +105,100 @@ class Table:
             self.spark.catalog.recoverPartitions(self.name)
 
     def read(self) -> DataFrame:
-        """All stored rows."""
-        return self.scan().select(*self.schema.names)
+        """All current rows."""
+        return self._combined(self.scan())
 
     def scan(self) -> DataFrame:
-        """``read`` with the layout's own columns, which let a date-range scan skip other months and days."""
-        return self.spark.table(self.name)
+        """The rows as stored, with the layout's own columns, which let a date-range scan skip other months and days."""
+        stored = self.spark.table(self.name)
+        change = pending_change(self.spark, self.warehouse.swaps_folder, self.spec.name)
+        if change is None:
+            return stored
+        staged = change.rows(stored.schema)
+        if not self.spec.partition_types:
+            return staged
+        replaced = self._partitions_in(staged).union(change.dropped())
+        return stored.where(~_one_of(self._partition_name(), "string", replaced)).unionByName(staged)
+
+    def scan_partitions(self, partitions: Iterable[str]) -> DataFrame:
+        """``scan`` of the named partitions only."""
+        return self.scan().where(_one_of(self._partition_name(), "string", partitions))
 
     def read_alongside(self, batch: DataFrame) -> DataFrame:
-        """All rows of the partitions into which rows of ``batch`` fall."""
-        return self._scan_partitions(self._partitions_of(batch)).select(*self.schema.names)
+        """All rows of the periods into which rows of ``batch`` fall."""
+        (divisions,) = _distinct_texts(batch, self.spec.divided.value())
+        return self._combined(self._scan_divisions(divisions))
 
     def read_same_days(self, batch: DataFrame) -> DataFrame:
         """All rows of the dates on which rows of ``batch`` fall, from a table that has ``date_of``."""
-        partitions, dates = _distinct_texts(batch, self.spec.divided.value(), calendar_date(self.spec.date_of))
-        return self._scan_partitions(partitions).where(_one_of(STORED_DATE, "date", dates)).select(*self.schema.names)
+        divisions, dates = _distinct_texts(batch, self.spec.divided.value(), calendar_date(self.spec.date_of))
+        return self._combined(self._scan_divisions(divisions).where(_one_of(STORED_DATE, "date", dates)))
 
     def is_empty(self) -> bool:
         """Whether the table has no rows; stops at the first one."""
-        return self.read().isEmpty()
+        return self.scan().isEmpty()
+
+    def partitions(self) -> set[str]:
+        """The partitions that the catalog lists."""
+        if not self.spec.partition_types:
+            return set()
+        return {row.partition for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
+
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The partitions into which these rows would fall, in a table that does not keep loads apart."""
+        return self._partitions_in(self._laid_out(rows))
+
+    def fragmented_partitions(self) -> set[str]:
+        """The partitions that consist of several small files."""
+        sizes = {name: paths.files_and_bytes(self.spark, f"{self.location}/{name}") for name in self.partitions()}
+        return {name for name, (files, size) in sizes.items() if files > 1 and size < files * SMALL_FILE_BYTES}
 
     def append_rows(self, rows: DataFrame) -> None:
         """Add rows, repeats included, and keep all earlier ones."""
-        self._write(rows, overwrite=False, load_id=uuid.uuid4().hex)
+        self.finish_swap()
+        self._write(self._laid_out(rows, uuid.uuid4().hex), overwrite=False)
 
     def append_once(self, rows: DataFrame, load_id: str) -> None:
         """Add a named load; writing the same load again replaces it instead of doubling it."""
         if not self.spec.by_load:
             raise ValueError(f"{self.name} does not keep loads apart")
-        self._write(rows, overwrite=True, load_id=load_id)
+        if not re.fullmatch(r"[\w.-]+", load_id, re.ASCII):
+            raise ValueError(f"Not a plain name for a load: {load_id!r}")
+        self.finish_swap()
+        self._write(self._laid_out(rows, load_id), overwrite=True)
+
+    def append_batch(self, rows: DataFrame, number: int | None = None, series: str = "batch") -> None:
+        """``append_once`` for a series of loads, of which only the newest is ever repeated, such as a stream's.
+
+        ``number`` counts from 0 and defaults to the next. Earlier loads are compacted in ever longer runs,
+        so both the number of loads and how often a row is rewritten grow only with the logarithm.
+        """
+        if number is None:
+            number = 1 + max(self._numbered_loads(series), default=-1)
+        run = 1
+        while number and number % (run * LOADS_PER_MERGE) == 0:
+            run *= LOADS_PER_MERGE
+        if run > 1:
+            earlier = [load for load in self._numbered_loads(series) if number - run <= load < number]
+            self.compact([f"{series}-{load}" for load in earlier], f"{series}-{number - 1}")
+        self.append_once(rows, f"{series}-{number}")
+
+    def compact(self, load_ids: Sequence[str], into: str) -> None:
+        """Rewrite some loads as one, with fewer files. None of them may be repeated afterwards."""
+        self.finish_swap()
+        merged = {name for name in self.partitions() if _load_of(name) in (*load_ids, into)}
+        self._swap_in(self._combined(self.scan_partitions(merged)), merged, into)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the partitions they fall into; others stay untouched."""
         if self.spec.by_load or not self.spec.divided:
             raise ValueError(f"{self.name} has no partitions that can be replaced")
-        self._write(rows, overwrite=True)
+        self._swap_in(rows)
 
     def replace_all(self, rows: DataFrame) -> None:
-        """Make ``rows`` the table's whole content. Old rows go only after the new ones are computed."""
-        if not self.spec.partition_types:
-            self._write(checkpointed(rows), overwrite=True)
-            return
-        stored = self._stored_partitions()
-        if not stored:
-            self.replace_partitions(rows)
-            return
-        rows = checkpointed(rows)
-        self.replace_partitions(rows)
-        for stale in stored - self._partitions_of(rows):
-            self._empty_partition(stale)
+        """Make ``rows`` the table's whole content."""
+        self.finish_swap()
+        self._swap_in(rows, self.partitions(), uuid.uuid4().hex)
 
     def merge(self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Rewrite the partitions that ``batch`` touches as ``combine(their stored rows, batch)``.
@@ -178,37 +221,75 @@ class Table:
         """Replace the dates present in ``batch``; other dates survive, even those in between."""
         self.upsert(batch, ["date"])
 
+    def stage(self, swap: Swap, rows: DataFrame, replacing: Iterable[str] = (), load_id: str | None = None) -> None:
+        """Stage ``rows`` to take the place of the partitions they fall into and of those in ``replacing``."""
+        self.finish_swap()
+        change, laid_out, dropped = swap.change_of(self.spec.name), self._laid_out(rows, load_id), set(replacing)
+        change.save(laid_out)
+        if dropped:
+            dropped -= self._partitions_in(change.rows(laid_out.schema))
+        change.save_dropped(dropped)
+
+    def finish_swap(self) -> None:
+        """Bring the files up to date with a committed swap, if there is one. This can be repeated after a stop."""
+        change = pending_change(self.spark, self.warehouse.swaps_folder, self.spec.name)
+        if change is not None:
+            self._write(change.rows(self.spark.table(self.name).schema), overwrite=True)
+            for partition in change.dropped():
+                self._drop_partition(partition)
+            change.mark_applied()
+
+    def _swap_in(self, rows: DataFrame, replacing: Iterable[str] = (), load_id: str | None = None) -> None:
+        """A partitioned table without files has nothing to lose, and is written directly."""
+        self.finish_swap()
+        if self.spec.partition_types and not paths.child_names(self.spark, self.location):
+            self._write(self._laid_out(rows, load_id), overwrite=True)
+            return
+        with self.warehouse.swap() as swap:
+            self.stage(swap, rows, replacing, load_id)
+            swap.commit()
+            self.finish_swap()
+
+    def _combined(self, stored: DataFrame) -> DataFrame:
+        rows = stored.select(*self.schema.names)
+        return self.spec.combine(rows) if self.spec.combine else rows
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema))
 
-    def _partitions_of(self, rows: DataFrame) -> set[str]:
-        return _distinct_texts(rows, self.spec.divided.value())[0]
+    def _laid_out(self, rows: DataFrame, load_id: str | None = None) -> DataFrame:
+        """The rows with exactly the stored columns, those of the layout included."""
+        layout = {STORED_DATE: calendar_date(self.spec.date_of)} if self.spec.date_of else {}
+        if self.spec.divided:
+            layout[self.spec.divided.name] = self.spec.divided.value()
+        if self.spec.by_load:
+            layout[LOAD_ID] = F.lit(load_id)
+        return self._conform(rows).withColumns(layout)
+
+    def _partition_name(self) -> str:
+        """SQL for the name of a stored row's partition."""
+        return " || '/' || ".join(f"'{name}=' || string({name})" for name in self.spec.partition_types)
+
+    def _partitions_in(self, laid_out: DataFrame) -> set[str]:
+        return _distinct_texts(laid_out, F.expr(self._partition_name()))[0]
 
-    def _scan_partitions(self, partitions: Iterable[str]) -> DataFrame:
-        return self.scan().where(_one_of(self.spec.divided.name, self.spec.divided.type, partitions))
+    def _numbered_loads(self, series: str) -> set[int]:
+        loads = (_load_of(name).rpartition("-") for name in self.partitions())
+        return {int(number) for prefix, _, number in loads if prefix == series}
 
-    def _stored_partitions(self) -> set[str]:
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        return {row.partition.partition("=")[2] for row in listed}
+    def _scan_divisions(self, divisions: Iterable[str]) -> DataFrame:
+        return self.scan().where(_one_of(self.spec.divided.name, self.spec.divided.type, divisions))
 
-    def _empty_partition(self, value: str) -> None:
-        partition = f"PARTITION ({self.spec.divided.name} = '{value}')"
-        nothing = ", ".join("NULL" for _ in self.schema)
-        self.spark.sql(f"INSERT OVERWRITE {self.name} {partition} SELECT {nothing} WHERE false")
-        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partition}")
+    def _drop_partition(self, name: str) -> None:
+        """Dropping alone would leave the files, for a later catalog to find again."""
+        values = ", ".join("{} = '{}'".format(*level.split("=")) for level in name.split("/"))
+        nothing = ", ".join("NULL" for _ in StructType.fromDDL(self.spec.stored_schema))
+        self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({values}) SELECT {nothing} WHERE false")
+        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({values})")
 
-    def _write(self, rows: DataFrame, overwrite: bool, load_id: str | None = None) -> None:
-        rows = self._conform(rows)
-        if self.spec.date_of:
-            rows = rows.withColumn(STORED_DATE, calendar_date(self.spec.date_of))
-        divided = self.spec.divided
+    def _write(self, laid_out: DataFrame, overwrite: bool) -> None:
         # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
-        if divided:
-            rows = rows.withColumn(divided.name, divided.value()).hint("rebalance", divided.name)
-        else:
-            rows = rows.hint("rebalance")
-        if self.spec.by_load:
-            rows = rows.withColumn(LOAD_ID, F.lit(load_id))
+        rows = laid_out.hint("rebalance", *([self.spec.divided.name] if self.spec.divided else []))
         if order := (*self.spec.partition_types, *self.spec.order_by):
             rows = rows.sortWithinPartitions(*order)
         rows.write.insertInto(self.name, overwrite=overwrite)
@@ -225,6 +306,7 @@ class Warehouse:
         self.spark = spark
         self.database = database
         self.location = paths.qualified(spark, location)
+        self.swaps_folder = f"{self.location}/swaps"
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {database} LOCATION :location",
             args={"location": self.location},
@@ -240,10 +322,14 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> Table:
         """The table, created if absent."""
-        table = Table(self.spark, self.database, f"{self.location}/{spec.name}", spec)
+        table = Table(self, spec)
         table.create()
         return table
 
+    def swap(self) -> Swap:
+        """A new swap, in which changes to one or more tables can be staged and then committed together."""
+        return Swap(self.spark, self.swaps_folder)
+
     def model_path(self, name: str) -> str:
         """Where the versions of a saved model are kept."""
         return f"{self.location}/models/{name}"
@@ -253,8 +339,12 @@ class Warehouse:
         return f"{self.location}/checkpoints/{name}"
 
 
+def _load_of(partition: str) -> str:
+    return partition.partition(f"{LOAD_ID}=")[2]
+
+
 def _distinct_texts(rows: DataFrame, *values: Column) -> list[set[str]]:
-    """The distinct values of dates or hash parts, of which there are few however many rows there are.
+    """The distinct values of dates or partitions, of which there are few however many rows there are.
 
     They travel as text, because PySpark cannot pass on a date with a mistyped year such as 0224.
     """
@@ -263,6 +353,6 @@ def _distinct_texts(rows: DataFrame, *values: Column) -> list[set[str]]:
     return [{row[at] for row in found} for at in range(len(values))]
 
 
-def _one_of(name: str, kind: str, texts: Iterable[str]) -> Column:
+def _one_of(expression: str, kind: str, texts: Iterable[str]) -> Column:
     listed = ", ".join(f"CAST('{text}' AS {kind})" for text in sorted(texts))
-    return F.expr(f"{name} IN ({listed})" if listed else "false")
+    return F.expr(f"({expression}) IN ({listed})" if listed else "false")

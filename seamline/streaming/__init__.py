@@ -4,7 +4,8 @@ Loggers and offices send rows weeks late, and all of them count, so no job uses
 must remember is kept in one of two places:
 
 * Spark's state store, if its keys do not multiply with history: one per date, or one per machine.
-* Otherwise the job's own table, of which a micro-batch reads only the months that it touches.
+* Otherwise the job's own table. A micro-batch adds its own rows to it and rewrites no others, however late
+  they are; rows of one key are combined on reading and whenever the table's loads are compacted.
 
 Every job may be stopped at any point. A micro-batch that is then replayed counts once.
 """

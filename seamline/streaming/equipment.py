@@ -6,17 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from seamline.cluster.session import shuffle_partitions
 from seamline.functions.measures import has_alert
-from seamline.operators.equipment import (
-    READING_TOTALS,
-    assign_machines,
-    reading_totals,
-    summed_reading_totals,
-    with_rates,
-)
+from seamline.operators.equipment import assign_machines, reading_totals, summed_reading_totals, with_rates
 from seamline.operators.scans import finite_readings
 from seamline.sources import tables
 from seamline.sources.warehouse import Warehouse
-from seamline.streaming.runner import accumulate, start
+from seamline.streaming.runner import start
 
 WINDOW_LENGTH = "24 hours"
 WINDOW_STEP = "6 hours"
@@ -42,13 +36,8 @@ def maintain_latest_state(
         .select("equipment_id", "latest.*", "readings", "last_alert_at")
     )
     table = warehouse.table(tables.EQUIPMENT_STATE)
-
-    def store(changed: DataFrame, _: int) -> None:
-        # Spark 4.1 fails to cache a sorted aggregate's micro-batch until its sort order is shed.
-        table.upsert(changed.repartition("equipment_id"), ["equipment_id"])
-
     with shuffle_partitions(board.sparkSession, state_partitions):
-        return start(warehouse, "latest_state", board, store, every)
+        return start(warehouse, "latest_state", board, table.append_batch, every)
 
 
 def maintain_utilization_windows(
@@ -56,21 +45,16 @@ def maintain_utilization_windows(
 ) -> StreamingQuery:
     """Keep each mine's utilization and mean fuel current in 24-hour windows that start every 6 hours."""
     table = warehouse.table(tables.UTILIZATION_WINDOWS)
-    key = ("mine_id", "window_start")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        sums = dict.fromkeys(READING_TOTALS, F.sum)
-        table.merge(
-            _window_totals(batch, units),
-            lambda stored, new: with_rates(accumulate(stored, new, batch_id, key, sums)),
-        )
+        table.append_batch(_window_totals(batch, units), batch_id)
 
     return start(warehouse, "utilization_windows", sensors.drop("maintenance_alert"), store, every)
 
 
 def utilization_windows(warehouse: Warehouse) -> DataFrame:
-    """The stored windows, without the running totals behind them."""
-    stored = warehouse.table(tables.UTILIZATION_WINDOWS).read()
+    """The stored windows, with rates in place of the totals behind them."""
+    stored = with_rates(warehouse.table(tables.UTILIZATION_WINDOWS).read())
     return stored.select("mine_id", "window_start", "readings", "utilization", "avg_fuel_consumption")
 
 

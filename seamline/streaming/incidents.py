@@ -1,40 +1,28 @@
 """Each machine's maintenance alerts, grouped into incidents as they arrive.
 
-An incident ends after more than 12 hours without an alert. The table holds one row per machine and
-half day with alerts, which therefore all belong to one incident, marked with that incident's start. A
-late alert that bridges two incidents only changes marks: no row is ever deleted or moved, and no window
-holds more than two rows per day of a machine.
+An incident ends after more than 12 hours without an alert. A machine's alerts within one half day therefore
+all belong to one incident, and such spans are what is stored. They are joined into incidents on reading, so a
+late alert costs one new row even if it bridges two incidents, and no window holds more than two rows per day.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from seamline.cluster.scratch import cached
-from seamline.functions.dates import calendar_date, seconds_between
+from seamline.functions.dates import seconds_between
 from seamline.sources import tables
 from seamline.sources.warehouse import Warehouse
-from seamline.streaming.runner import accumulate, start
+from seamline.streaming.runner import start
 
 LONGEST_PAUSE_SECONDS = 12 * 3600
 
-_SPAN = ("equipment_id", "span_start")
-_SPAN_TOTALS = {"first_alert_at": F.min, "last_alert_at": F.max, "alerts": F.sum, "started_at": F.min}
-
 
 def maintain_incidents(warehouse: Warehouse, sensors: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Add each micro-batch's alerts to the stored incidents, extending and joining them as needed."""
+    """Add each micro-batch's alerts to the stored spans."""
     table = warehouse.table(tables.ALERT_SPANS)
 
     def store(alerts: DataFrame, batch_id: int) -> None:
-        with cached(_spans(alerts)) as spans:
-            # Starting a day early takes in the untouched span that an incident may be continued from.
-            earliest = F.date_sub(F.min(calendar_date("span_start")), 1)
-            first_month = spans.agg(F.trunc(earliest, "month").cast("string")).first()[0]
-            if first_month is None:
-                return
-            stored = table.scan().where(F.col("month_start") >= F.lit(first_month).cast("date"))
-            table.replace_partitions(_mark_starts(accumulate(stored, spans, batch_id, _SPAN, _SPAN_TOTALS)))
+        table.append_batch(_spans(alerts), batch_id)
 
     alerts = sensors.where("maintenance_alert").select("equipment_id", "timestamp")
     return start(warehouse, "incidents", alerts, store, every)
@@ -42,9 +30,14 @@ def maintain_incidents(warehouse: Warehouse, sensors: DataFrame, every: str | No
 
 def incidents(warehouse: Warehouse) -> DataFrame:
     """One row per stored incident, open ones too: its first and last alert and its number of alerts."""
-    spans = warehouse.table(tables.ALERT_SPANS).read()
-    return spans.groupBy("equipment_id", "started_at").agg(
-        F.max("last_alert_at").alias("last_alert_at"), F.sum("alerts").alias("alerts")
+    machine = Window.partitionBy("equipment_id").orderBy("span_start")
+    pause = seconds_between(F.lag("last_alert_at").over(machine), F.col("first_alert_at"))
+    opens = F.when(pause.isNull() | (pause > LONGEST_PAUSE_SECONDS), F.col("first_alert_at"))
+    spans = warehouse.table(tables.ALERT_SPANS).read().withColumn("opened_at", opens)
+    return (
+        spans.withColumn("started_at", F.max("opened_at").over(machine))
+        .groupBy("equipment_id", "started_at")
+        .agg(F.max("last_alert_at").alias("last_alert_at"), F.sum("alerts").alias("alerts"))
     )
 
 
@@ -54,13 +47,4 @@ def _spans(alerts: DataFrame) -> DataFrame:
         F.min("timestamp").alias("first_alert_at"),
         F.max("timestamp").alias("last_alert_at"),
         F.count("*").alias("alerts"),
-        F.min("timestamp").alias("started_at"),
     )
-
-
-def _mark_starts(spans: DataFrame) -> DataFrame:
-    """Carry each incident's start forward. A machine's first span here keeps the mark that it came with."""
-    machine = Window.partitionBy("equipment_id").orderBy("span_start")
-    pause = seconds_between(F.lag("last_alert_at").over(machine), F.col("first_alert_at"))
-    opens = F.when(pause.isNull(), F.col("started_at")).when(pause > LONGEST_PAUSE_SECONDS, F.col("first_alert_at"))
-    return spans.withColumn("started_at", opens).withColumn("started_at", F.max("started_at").over(machine))

@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from seamline.cluster.scratch import cached, written
 from seamline.operators.quality import with_verdict
+from seamline.operators.repairs import latest_corrections
 from seamline.operators.scans import finite_logs
-from seamline.plans.corrections import record_corrections
 from seamline.sources import tables
 from seamline.sources.warehouse import Warehouse
 from seamline.streaming.runner import start
@@ -25,8 +25,8 @@ def screen_logs(warehouse: Warehouse, logs: DataFrame, mines: DataFrame, every:
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with cached(with_verdict(batch, mine_ids)) as judged:
-            clean.append_once(judged.where(passed), f"batch-{batch_id}")
-            quarantine.append_once(judged.where(~passed), f"batch-{batch_id}")
+            clean.append_batch(judged.where(passed), batch_id)
+            quarantine.append_batch(judged.where(~passed), batch_id)
 
     return start(warehouse, "screened_logs", finite_logs(logs), store, every)
 
@@ -41,9 +41,10 @@ def verdict_counts(warehouse: Warehouse) -> DataFrame:
 def maintain_latest_corrections(
     warehouse: Warehouse, corrections: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the ledger of every corrected shift's newest version current."""
+    """Upsert each micro-batch into the ledger of every corrected shift's newest version."""
+    ledger = warehouse.table(tables.LATEST_CORRECTIONS)
 
-    def store(batch: DataFrame, _: int) -> None:
-        record_corrections(warehouse, batch)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        ledger.append_batch(latest_corrections(batch), batch_id)
 
     return start(warehouse, "latest_corrections", corrections, store, every)

@@ -14,7 +14,7 @@ from seamline.sources.text import watch_lines
 from seamline.sources.warehouse import LOAD_ID, Warehouse
 from seamline.streaming.runner import start
 
-_LOAD_PREFIX = "sensor-stream-"
+_LOAD_SERIES = "sensor-stream"
 
 
 def ingest_sensor_files(
@@ -27,8 +27,8 @@ def ingest_sensor_files(
     def store(lines: DataFrame, batch_id: int) -> None:
         parsed = parse_file_lines(lines)
         with cached(parsed.frame):
-            readings.append_once(parsed.accepted, f"{_LOAD_PREFIX}{batch_id}")
-            rejects.append_once(parsed.rejected, f"{_LOAD_PREFIX}{batch_id}")
+            readings.append_batch(parsed.accepted, batch_id, _LOAD_SERIES)
+            rejects.append_batch(parsed.rejected, batch_id, _LOAD_SERIES)
 
     return start(warehouse, "sensor_files", watch_lines(warehouse.spark, folder, files_per_batch), store, every)
 
@@ -36,7 +36,7 @@ def ingest_sensor_files(
 def ingested_files(warehouse: Warehouse) -> DataFrame:
     """Per streamed file: its accepted and rejected lines, its alerts, and its first and last reading."""
     readings = warehouse.table(tables.STREAMED_READINGS).read()
-    rejects = warehouse.table(tables.REJECTED_LINES).scan().where(F.col(LOAD_ID).startswith(_LOAD_PREFIX))
+    rejects = warehouse.table(tables.REJECTED_LINES).scan().where(F.col(LOAD_ID).startswith(_LOAD_SERIES))
     return (
         readings.unionByName(rejects.select("file_name", "reason"), allowMissingColumns=True)
         .groupBy("file_name")

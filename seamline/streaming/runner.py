@@ -1,9 +1,8 @@
-"""What all streaming jobs share: their sources, their start-up, and adding to stored totals exactly once."""
+"""What all streaming jobs share: their sources and their start-up."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from seamline.sources.datasets import SCHEMAS
@@ -34,27 +33,3 @@ def start(
         .trigger(**trigger)
         .start()
     )
-
-
-def accumulate(
-    stored: DataFrame,
-    batch: DataFrame,
-    batch_id: int,
-    key: Sequence[str],
-    aggregates: Mapping[str, Callable[[Column], Column]],
-) -> DataFrame:
-    """Combine stored totals with a micro-batch's, stamping the rows that it changes with its ``batch_id``.
-
-    A stored row that already bears the stamp was written before a stop and takes nothing more, so a replay
-    is harmless even if only some partitions had been replaced.
-    """
-    columns = (*key, *aggregates)
-    old = stored.select(*columns, "batch_id", F.lit(True).alias("is_stored"))
-    new = batch.select(*columns, F.lit(batch_id).cast("bigint"), F.lit(False))
-    is_stored = F.col("is_stored")
-    replayed = F.bool_or(is_stored & (F.col("batch_id") == batch_id))
-    totals = [
-        F.when(replayed, combine(F.when(is_stored, F.col(name)))).otherwise(combine(F.col(name))).alias(name)
-        for name, combine in aggregates.items()
-    ]
-    return old.union(new).groupBy(*key).agg(*totals, F.max("batch_id").alias("batch_id"))

@@ -190,6 +190,31 @@ def test_one_incident_can_run_for_months_and_a_late_alert_joins_two(warehouse, i
     assert_rows(incidents.incidents(warehouse), [("A", start, end, 220), ("A", lone, lone, 1)])
 
 
+def test_a_row_that_is_months_late_rewrites_nothing(warehouse, inbox):
+    sensors, late = inbox("equipment_sensors"), inbox("log_corrections")
+    units = frame([("A", 1, "pump")], schemas.EQUIPMENT_UNITS)
+    jobs = {
+        tables.ALERT_SPANS: lambda: incidents.maintain_incidents(warehouse, sensors.stream),
+        tables.UTILIZATION_WINDOWS: lambda: equipment.maintain_utilization_windows(warehouse, sensors.stream, units),
+        tables.EQUIPMENT_STATE: lambda: equipment.maintain_latest_state(warehouse, sensors.stream),
+        tables.LATEST_CORRECTIONS: lambda: logs.maintain_latest_corrections(warehouse, late.stream),
+    }
+
+    def files_after_running(spec):
+        jobs[spec]().awaitTermination()
+        return set(warehouse.table(spec).scan().inputFiles())
+
+    sensors.deliver(DATA["equipment_sensors"])
+    late.deliver(DATA["log_corrections"])
+    before = {spec: files_after_running(spec) for spec in jobs}
+    sensors.deliver([(at("2024-01-02 03:00"), "A", "active", 1.0, True)])
+    late.deliver(DATA["log_corrections"][:1])
+    for spec, rows_written in zip(jobs, (1, 4, 1, 1)):
+        after = files_after_running(spec)
+        assert before[spec] < after
+        assert warehouse.spark.read.parquet(*(after - before[spec])).count() == rows_written
+
+
 def test_the_newest_correction_wins_whenever_it_arrives(warehouse, inbox, drive):
     late = inbox("log_corrections")
     deliveries = thirds(DATA["log_corrections"])

@@ -12,8 +12,9 @@ from seamline import schemas
 from seamline.operators.scans import scan_sensors
 from seamline.plans import corrections
 from seamline.sources import tables
+from seamline.sources import warehouse as storage
 from seamline.sources.datasets import Datasets
-from seamline.sources.warehouse import ByPeriod, TableSpec, Warehouse
+from seamline.sources.warehouse import ByPeriod, Table, TableSpec, Warehouse
 from tests.support import assert_rows, at, frame, on, rows_of
 
 SCHEMA = "date date, tons double"
@@ -64,6 +65,41 @@ def test_replacing_all_leaves_nothing_old_and_loses_nothing_on_failure(warehouse
     assert table.is_empty()
 
 
+def test_replacing_all_readings_drops_the_months_that_went(warehouse):
+    readings = [(at(f"2024-0{month}-05"), "A", "active", 1.0, False) for month in (1, 2)]
+    table = warehouse.table(tables.EQUIPMENT_SENSORS)
+    table.replace_all(frame(readings, schemas.EQUIPMENT_SENSORS))
+    table.replace_all(frame(readings[1:] * 2, schemas.EQUIPMENT_SENSORS))
+    assert_rows(table.read(), readings[1:] * 2)
+
+
+def test_a_stop_between_deleting_a_month_and_moving_the_new_one_in_loses_nothing(spark, warehouse, monkeypatch):
+    def delete_and_stop(table, *args, **kwargs):
+        table._drop_partition("month_start=2024-01-01")
+        raise KeyboardInterrupt
+
+    warehouse.table(DAYS).append_rows(frame(ROWS, SCHEMA))
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Table, "_write", delete_and_stop)
+        warehouse.table(DAYS).replace_dates(frame([(on("2024-01-01"), 9.0)], SCHEMA))
+
+    restarted = Warehouse(spark, warehouse.location, f"after_{uuid.uuid4().hex}").table(DAYS)
+    merged = [(on("2024-01-01"), 9.0), *ROWS[1:]]
+    assert_rows(restarted.read(), merged)
+    restarted.replace_dates(frame([(on("2024-01-02"), 5.0)], SCHEMA))
+    assert_rows(spark.read.parquet(restarted.location).drop("month_start"), [*merged, (on("2024-01-02"), 5.0)])
+
+
+def test_numbered_loads_are_compacted_and_the_newest_can_still_be_repeated(warehouse, monkeypatch):
+    monkeypatch.setattr(storage, "LOADS_PER_MERGE", 2)
+    table = warehouse.table(LOADS)
+    table.append_once(frame(ROWS[:1], SCHEMA), "other-1")
+    for number in (0, 1, 2, 2, 3, None, 4):
+        table.append_batch(frame(ROWS, SCHEMA), number)
+    assert_rows(table.scan().groupBy("load_id").count(), [("batch-3", 12), ("batch-4", 3), ("other-1", 1)])
+    assert not any(Path(urlparse(warehouse.swaps_folder).path).iterdir())
+
+
 def test_writes_that_would_lose_rows_are_refused(warehouse):
     rows = frame(ROWS, SCHEMA)
     with pytest.raises(ValueError):
