@@ -6,10 +6,11 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from seamline import schemas
 from seamline.cluster import paths
-from seamline.cluster.scratch import cached
+from seamline.cluster.scratch import written
 from seamline.cluster.session import concurrently
 from seamline.sources import dump, tables
 from seamline.sources.literals import literal_rows
@@ -98,6 +99,33 @@ def seed_if_empty(
     return dict(concurrently(warehouse.spark, [partial(seed, table) for table in create_tables(warehouse)]))
 
 
+def load_once(warehouse: Warehouse, dump_path: str | None, csv_path: str | None) -> None:
+    """Append what dump and CSV files hold, unless exactly these files have been loaded before.
+
+    Each table is recorded once it is loaded, so repeating a load that failed halfway does only the rest.
+    """
+    finished = warehouse.table(tables.FINISHED_LOADS)
+    for spec, load, path in (
+        (tables.MINES, load_mines, dump_path),
+        (tables.PRODUCTION_LOGS, load_logs, dump_path),
+        (tables.EQUIPMENT_SENSORS, load_readings, csv_path),
+    ):
+        if not path or not _is_present(warehouse.spark, path, spec.name):
+            continue
+        name = _name_of_files(warehouse.spark, path)
+        if finished.read().where((F.col("table_name") == spec.name) & (F.col("load_name") == name)).isEmpty():
+            load(warehouse, path, load_name=name)
+            finished.append_rows(literal_rows(warehouse.spark, [(spec.name, name)], finished.spec.schema))
+        else:
+            log.info("%s already holds the rows of %s", spec.name, path)
+
+
+def _name_of_files(spark: SparkSession, path: str) -> str:
+    """A hash of the files' paths, sizes and times, which takes a listing but no reading."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0] or "0"
+
+
 def _is_present(spark: SparkSession, path: str | None, content: str) -> bool:
     if path and paths.exists(spark, path):
         return True
@@ -106,13 +134,16 @@ def _is_present(spark: SparkSession, path: str | None, content: str) -> bool:
 
 
 def _load(warehouse: Warehouse, parsed: ParsedLines, spec: TableSpec, load_name: str | None) -> int:
-    """Rejects go first, under the load's name, so repeating a load that failed does not double them."""
+    """Rejects go first, under the load's name, so repeating a load that failed does not double them.
+
+    The text is parsed once, into a compressed scratch table from which both sides are read by column.
+    """
     table, quarantine = warehouse.table(spec), warehouse.table(tables.REJECTED_LINES)
-    with cached(parsed.frame):
-        accepted, rejected = parsed.accepted, parsed.rejected
-        quarantine.append_once(rejected, f"{spec.name}-{load_name or uuid.uuid4().hex}")
-        append = partial(table.append_rows, accepted)
-        _, loaded, refused = concurrently(warehouse.spark, [append, accepted.count, rejected.count])
+    parsed = ParsedLines(written(parsed.frame))
+    set_aside = partial(quarantine.append_once, parsed.rejected, f"{spec.name}-{load_name or uuid.uuid4().hex}")
+    count = parsed.frame.agg(F.count_if(F.col("reason").isNull()), F.count("reason")).first
+    _, (loaded, refused) = concurrently(warehouse.spark, [set_aside, count])
+    table.append_rows(parsed.accepted)
     log.info("Loaded %d rows into %s", loaded, spec.name)
     if refused:
         log.warning("Refused %d lines meant for %s; see %s", refused, spec.name, quarantine.name)

@@ -2,15 +2,20 @@
 
 from seamline.queries.cleaning_sql import FINITE_LOGS, FINITE_READINGS
 
+_AS_READ = r"""
+SELECT *, regexp_replace(if(line_no = 1 AND line_text[1] = chr(65279), line_text[2:], line_text), '\r\z', '') AS line
+FROM {}
+"""
+
 _VALUE = r"((?i:null)|-?\d+(?:\.\d+)?|'(?:[^']|'')*')"
 _STATEMENTS = rf"""
 SELECT file_name, line_text, regexp_extract(
-    line_text,
+    line,
     $$^ *(?i:insert +into) +(?:[^ .(]+\.)?{{table}} *(?:\( *{{columns}} *\))? *(?i:values) *$$
         || $$\( *{" *, *".join([_VALUE] * 5)} *\) *;? *\z$$,
     ['v1', 'v2', 'v3', 'v4', 'v5']) AS found
-FROM dump_lines
-WHERE regexp_matches(line_text, $$^ *(?i:insert +into) +([^ .(]+\.)?{{table}}[ (]$$)
+FROM ({_AS_READ.format("dump_lines")})
+WHERE regexp_matches(line, $$^ *(?i:insert +into) +([^ .(]+\.)?{{table}}[ (]$$)
 """
 _TEXT = "if(starts_with({0}, $$'$$), replace({0}[2:-2], $$''$$, $$'$$), NULL)"
 _MINE_ID = r"if(regexp_full_match({0}, '\d+'), try_cast({0} AS UINTEGER)::BIGINT, NULL)"
@@ -47,11 +52,11 @@ _NAMED = "nullif(fields[list_position(header, '{}')], '')"
 
 PARSED_SENSOR_LINES = rf"""
 WITH split AS (
-    SELECT *, if(regexp_full_match(line_text, '{_CSV_FIELD}(,{_CSV_FIELD})*'),
+    SELECT *, if(regexp_full_match(line, '{_CSV_FIELD}(,{_CSV_FIELD})*'),
                  [if(field[1] = '"', replace(field[2:-2], '""', '"'), field)
-                  FOR field IN regexp_extract_all(line_text || ',', '({_CSV_FIELD}),', 1)],
+                  FOR field IN regexp_extract_all(line || ',', '({_CSV_FIELD}),', 1)],
                  NULL) AS fields
-    FROM sensor_csv_lines
+    FROM ({_AS_READ.format("sensor_csv_lines")})
 ), headers AS (
     SELECT file_name, fields AS header FROM split
     WHERE line_no = 1 AND list_bool_and([
@@ -60,7 +65,7 @@ WITH split AS (
 ), named AS (
     SELECT *, {_NAMED.format("timestamp")} AS time, {_NAMED.format("fuel_consumption")} AS fuel
     FROM split LEFT JOIN headers USING (file_name)
-    WHERE line_no <> 1 AND line_text <> ''
+    WHERE line_no <> 1 AND line <> ''
 )
 SELECT if(regexp_full_match(time, '\d\d\d\d-\d\d-\d\d[ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d'),
           try_cast(time AS TIMESTAMP), NULL) AS timestamp,

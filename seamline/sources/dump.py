@@ -105,7 +105,7 @@ def parse_dump_lines(lines: DataFrame, table: DumpTable) -> ParsedLines:
     values = F.regexp_extract_all(value_list, F.lit(f"{_TEXT}|[^ ,]++"), 0)
     targeted = lines.where(line.contains(table.name) & line.rlike(table.target_pattern))
     # Passing the values through a generator keeps later filters from repeating the match.
-    split = targeted.select("file_name", "line_text", F.explode(F.array(values)).alias("values"))
+    split = targeted.withColumn("values", F.explode(F.array(values)))
     typed = split.withColumns(
         {name: field.convert(F.get("values", at)) for at, (name, field) in enumerate(table.fields.items())}
     )
@@ -113,7 +113,7 @@ def parse_dump_lines(lines: DataFrame, table: DumpTable) -> ParsedLines:
     for name, field in table.fields.items():
         if field.required:
             broken |= F.col(name).isNull()
-    return ParsedLines(typed, "dump", F.when(broken, table.reject_reason), list(table.fields))
+    return ParsedLines.sort(typed, "dump", F.when(broken, table.reject_reason), list(table.fields))
 
 
 def read_insert_dump(spark: SparkSession, path: str, table: DumpTable) -> ParsedLines:

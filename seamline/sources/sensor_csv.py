@@ -1,21 +1,20 @@
 """Machine readings from CSV files, each of which has its own header and column order.
 
 Spark's CSV reader applies one column order to all files and forgives broken quoting, so lines are split
-here and matched with their file's header by a join. A file of any size is spread over many tasks;
-the price is that its first split is read twice, once for the header.
+here, each by the layout of its own file's header. A file of any size is spread over many tasks.
 
 A line is rejected for the first of ``bad_header``, ``bad_shape``, ``bad_timestamp``, ``no_equipment``
 and ``bad_fuel`` that applies. Empty lines and line 1 are neither accepted nor rejected.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seamline.cluster.lookups import lookup
 from seamline.cluster.scratch import checkpointed
 from seamline.functions.parsing import finite, matches, parse_flag, parse_number, parse_timestamp
 from seamline.schemas import SENSOR_COLUMNS
-from seamline.sources.text import REJECT_COLUMNS, ParsedLines, read_lines
+from seamline.sources.text import ParsedLines, archived_lines, headed_blocks, read_lines
 
 FEED = "sensor_csv"
 
@@ -29,22 +28,15 @@ def read_sensor_csv(spark: SparkSession, path: str) -> ParsedLines:
 
 def parse_file_lines(lines: DataFrame) -> ParsedLines:
     """Parse lines straight from ``read_lines``, or from one micro-batch of ``watch_lines``."""
-    # A task reads a split from top to bottom, so line 1 is the first row of a file's first split.
-    headers = (
-        lines.where(F.col("split_start") == 0)
-        .withColumn("position", F.monotonically_increasing_id())
-        .groupBy("file_path")
-        .agg(F.min_by("line_text", "position").alias("header"))
-    )
-    return _ParsedFiles(_typed(lines, headers, "file_path"))
+    blocks = _with_layout(headed_blocks(lines))
+    return _parse(blocks.select("file_name", "layout", F.explode("lines").alias("line_text")))
 
 
 def parse_numbered_lines(lines: DataFrame) -> ParsedLines:
     """Parse an archive of CSV files kept as ``file_name``, ``line_no`` and ``line_text``."""
-    is_header = F.col("line_no") == 1
+    lines, is_header = archived_lines(lines), F.col("line_no") == 1
     headers = lines.where(is_header).select("file_name", F.col("line_text").alias("header"))
-    typed = _typed(lines.where(~is_header), headers, "file_name")
-    return ParsedLines(typed, FEED, _reject_reason(), SENSOR_COLUMNS)
+    return _parse(lookup(lines.where(~is_header), checkpointed(_with_layout(headers)), ["file_name"]))
 
 
 def split_fields(line: Column) -> Column:
@@ -60,47 +52,23 @@ def split_fields(line: Column) -> Column:
     return F.when(~line.contains('"'), F.split(line, ",")).when(well_quoted, quoted_fields)
 
 
-class _ParsedFiles(ParsedLines):
-    """Lines without numbers. A header never parses as a reading, so line 1 only has to leave the rejects."""
-
-    _ORIGIN = ("file_path", "split_start", "equals_header")
-
-    def __init__(self, typed: DataFrame):
-        marked = typed.withColumn("equals_header", F.col("line_text") == F.col("header"))
-        super().__init__(marked, FEED, _reject_reason(), (*SENSOR_COLUMNS, *self._ORIGIN))
-
-    @property
-    def accepted(self) -> DataFrame:
-        return super().accepted.drop(*self._ORIGIN)
-
-    @property
-    def rejected(self) -> DataFrame:
-        # The window holds part of one split at most, and any one copy of the header can stand for line 1.
-        copy_no = F.row_number().over(Window.partitionBy(*self._ORIGIN).orderBy("reason"))
-        is_line_one = F.col("equals_header") & (F.col("split_start") == 0) & (copy_no == 1)
-        bad = self.frame.where(F.col("reason").isNotNull()).withColumn("is_line_one", is_line_one)
-        return bad.where(~F.col("is_line_one")).select(*REJECT_COLUMNS)
-
-
-def _layouts(headers: DataFrame, file_key: str) -> DataFrame:
-    """Per file, its header and, if that names each reading column once, their positions and the width."""
+def _with_layout(headed: DataFrame) -> DataFrame:
+    """Replace ``header`` by the reading columns' positions and then its width; null unless it names each once."""
     names = F.col("names")
-    wanted = F.filter(names, lambda name: name.isin(*SENSOR_COLUMNS))
-    usable = F.sort_array(wanted) == F.lit(sorted(SENSOR_COLUMNS))
-    positions = [(F.array_position(names, name) - 1).cast("int").alias(name) for name in SENSOR_COLUMNS]
-    layout = F.when(usable, F.struct(F.size(names).alias("width"), *positions))
-    named = headers.withColumn("names", split_fields(F.col("header")))
-    return checkpointed(named.select(file_key, "header", layout.alias("layout")))
+    usable = F.sort_array(F.filter(names, lambda name: name.isin(*SENSOR_COLUMNS))) == F.lit(sorted(SENSOR_COLUMNS))
+    positions = [(F.array_position(names, name) - 1).cast("int") for name in SENSOR_COLUMNS]
+    named = headed.withColumn("names", split_fields(F.col("header")))
+    return named.withColumn("layout", F.when(usable, F.array(*positions, F.size(names)))).drop("header", "names")
 
 
 def _field(name: str) -> Column:
-    return F.nullif(F.get("fields", F.col("layout")[name]), F.lit(""))
+    return F.nullif(F.get("fields", F.col("layout")[SENSOR_COLUMNS.index(name)]), F.lit(""))
 
 
-def _typed(lines: DataFrame, headers: DataFrame, file_key: str) -> DataFrame:
+def _parse(lines: DataFrame) -> ParsedLines:
     # Passing the fields through a generator keeps later filters from repeating the split.
-    return (
-        lookup(lines.where(F.col("line_text") != ""), _layouts(headers, file_key), [file_key])
+    typed = (
+        lines.where(F.col("line_text") != "")
         .withColumn("fields", F.explode(F.array(split_fields(F.col("line_text")))))
         .withColumns(
             {
@@ -113,12 +81,13 @@ def _typed(lines: DataFrame, headers: DataFrame, file_key: str) -> DataFrame:
         )
         .withColumn("fuel_consumption", finite("fuel"))
     )
+    return ParsedLines.sort(typed, FEED, _reject_reason(), SENSOR_COLUMNS)
 
 
 def _reject_reason() -> Column:
     return (
         F.when(F.col("layout").isNull(), "bad_header")
-        .when(~F.array_size("fields").eqNullSafe(F.col("layout.width")), "bad_shape")
+        .when(~F.array_size("fields").eqNullSafe(F.element_at("layout", -1)), "bad_shape")
         .when(F.col("timestamp").isNull(), "bad_timestamp")
         .when(F.col("equipment_id").isNull(), "no_equipment")
         .when((_field("fuel_consumption") != "NaN") & F.col("fuel").isNull(), "bad_fuel")

@@ -1,18 +1,29 @@
 """Raw text files as rows of lines. Large files are split over many tasks."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seamline.cluster.lookups import fits_broadcast, lookup
+from seamline.cluster.scratch import written
+from seamline.cluster.session import size_setting
+from seamline.cluster.workers import held_back
+
 REJECT_COLUMNS = ("feed", "file_name", "line_text", "reason")
 
 # Only a line feed ends a line: a lone carriage return inside a value is data.
 _OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
+_BYTE_ORDER_MARK = "\ufeff"
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a file, folder or glob: ``file_path``, ``file_name``, ``split_start``, ``line_text``."""
+    """The lines of a file, folder or glob: ``line_text``, with the file and the split of it that each comes from."""
     return _with_origin(spark.read.options(**_OPTIONS).text(path))
 
 
@@ -24,30 +35,101 @@ def watch_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
     return _with_origin(reader.text(folder))
 
 
+def archived_lines(lines: DataFrame) -> DataFrame:
+    """Rows of ``file_name``, ``line_no`` and ``line_text`` as they would be read from their files.
+
+    That is without a file's byte-order mark and a line's closing carriage return. ``raw_text`` keeps both.
+    """
+    line = F.col("line_text")
+    unmarked = F.when((F.col("line_no") == 1) & line.startswith(_BYTE_ORDER_MARK), F.substr(line, F.lit(2)))
+    return lines.withColumns({"raw_text": line, "line_text": _without_return(unmarked.otherwise(line))})
+
+
+def headed_blocks(lines: DataFrame) -> DataFrame:
+    """Lines straight from ``read_lines`` as rows of ``file_name``, its first line as ``header``, and further ``lines``.
+
+    The task that reads a file's first split carries the header along itself, so those lines are read once and
+    never shuffled. Only files of several splits are read beforehand, for a register of their headers.
+    """
+    spark, is_first = lines.sparkSession, F.col("split_start") == 0
+    smallest_split = min(
+        size_setting(spark, "spark.sql.files.openCostInBytes", "4MB"),
+        size_setting(spark, "spark.sql.files.maxPartitionBytes", "128MB"),
+    )
+    # The first condition is checked when files are listed, so smaller ones are not opened at all.
+    divided = lines.where((F.col("file_size") > smallest_split) & (F.col("split_size") < F.col("file_size")))
+    blocks = _blocks(lines)
+    if not divided.isEmpty():
+        placed = divided.where(is_first).withColumn("position", F.monotonically_increasing_id())
+        headers = written(placed.groupBy("file_path").agg(F.min_by("line_text", "position").alias("registered")))
+        if fits_broadcast(headers):
+            blocks = blocks.join(F.broadcast(headers), "file_path", "left")
+        else:
+            later = lookup(_blocks(divided.where(~is_first)), headers, ["file_path"])
+            blocks = _blocks(lines.where(is_first)).unionByName(later, allowMissingColumns=True)
+        blocks = blocks.withColumn("header", F.coalesce("header", "registered"))
+    return blocks.select(_file_name(F.substring_index("file_path", "/", -1)), "header", "lines")
+
+
+def _blocks(lines: DataFrame) -> DataFrame:
+    """Runs of lines from one split. ``header`` is null unless that is its file's first."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        split = header = None
+        for batch in filter(len, batches):
+            files, starts, texts = batch.columns
+            moved_on = pc.or_(pc.not_equal(files[1:], files[:-1]), pc.not_equal(starts[1:], starts[:-1]))
+            firsts = np.concatenate([[0], 1 + np.flatnonzero(moved_on)])
+            headers, is_data = [], np.ones(len(batch), bool)
+            for first in firsts:
+                before, split = split, (files[first].as_py(), starts[first].as_py())
+                if split != before:
+                    is_data[first] = split[1] > 0
+                    header = None if is_data[first] else texts[first].as_buffer().to_pybytes()
+                headers.append(header)
+            offsets = np.concatenate([[0], np.cumsum(is_data)])[[*firsts, -1]]
+            runs = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), texts.filter(is_data))
+            yield pa.record_batch({"path": files.take(firsts), "header": pa.array(headers, pa.binary()), "lines": runs})
+
+    # Lines travel as bytes, since a file need not be valid UTF-8.
+    raw = lines.select("file_path", "split_start", F.col("line_text").cast("binary"))
+    runs = raw.mapInArrow(lambda batches: held_back(cut(batches)), "path string, header binary, lines array<binary>")
+    return runs.selectExpr("path AS file_path", "string(header) AS header", "CAST(lines AS array<string>) AS lines")
+
+
 def _with_origin(text: DataFrame) -> DataFrame:
-    line = F.col("value")
-    # File names come percent-encoded as in a URI, where a plus sign is not a space.
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
     return text.select(
         F.col("_metadata.file_path").alias("file_path"),
-        name.alias("file_name"),
+        _file_name(F.col("_metadata.file_name")),
+        F.col("_metadata.file_size").alias("file_size"),
         F.col("_metadata.file_block_start").alias("split_start"),
-        F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line).alias("line_text"),
+        F.col("_metadata.file_block_length").alias("split_size"),
+        _without_return(F.col("value")).alias("line_text"),
     )
 
 
+def _file_name(encoded: Column) -> Column:
+    """File names come percent-encoded as in a URI, where a plus sign is not a space."""
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("file_name")
+
+
+def _without_return(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
+@dataclass(frozen=True)
 class ParsedLines:
-    """Lines sorted into typed rows and rejects. Cache ``frame`` to use both sides from one parse."""
+    """Lines sorted into typed rows and rejects. Store or cache ``frame`` to use both sides from one parse."""
+
+    frame: DataFrame
 
-    def __init__(self, lines: DataFrame, feed: str, reason: Column, columns: Sequence[str]):
+    @classmethod
+    def sort(cls, lines: DataFrame, feed: str, reason: Column, columns: Sequence[str]) -> "ParsedLines":
         """``reason`` is null for an accepted line; ``columns`` are the values kept of each line."""
-        self.frame = lines.withColumn("reason", reason).select(
-            *columns,
-            F.lit(feed).alias("feed"),
-            "file_name",
-            F.when(F.col("reason").isNotNull(), F.col("line_text")).alias("line_text"),
-            "reason",
-        )
+        as_given = F.col("raw_text" if "raw_text" in lines.columns else "line_text")
+        refused_text = F.when(F.col("reason").isNotNull(), as_given).alias("line_text")
+        judged = lines.withColumn("reason", reason)
+        return cls(judged.select(*columns, F.lit(feed).alias("feed"), "file_name", refused_text, "reason"))
 
     @property
     def accepted(self) -> DataFrame:
