@@ -3,30 +3,26 @@
 A pass takes the mean and population standard deviation of the values still kept and discards those too
 far from the mean. Passes repeat until one discards nothing.
 
-Readings are first reduced to each machine's distinct values and their counts. A machine with few of
-them is then finished in one task. One with too many for a task is clipped by whole-cluster passes, which
-give the same result.
+The kept values always form an interval, so a machine's state between passes is one summary row. The values
+are shuffled once, a busy machine's in many slices, and after that only the summaries travel.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seamline.cluster.lookups import lookup
-from seamline.cluster.scratch import written
+from seamline.cluster.scratch import cached, written
+from seamline.cluster.session import shuffle_tasks
 from seamline.operators.fleet import working_fuel
+from seamline.operators.ordering import newest_per_key
 
-SCHEMA = (
-    "equipment_id string, readings bigint, kept bigint, rounds int, "
-    "baseline_fuel double, lowest_kept double, highest_kept double"
-)
-
-MOST_VALUES_PER_TASK = 1_000_000
+VALUES_PER_SLICE = 1_000_000
 
 _MACHINE = ["equipment_id"]
+_SLICE = ["equipment_id", "slice"]
 
 
 @dataclass(frozen=True)
@@ -39,85 +35,46 @@ class Clipping:
 
 
 def clipped_fuel_baseline(
-    sensors: DataFrame, clipping: Clipping = Clipping(), most_values_per_task: int = MOST_VALUES_PER_TASK
+    sensors: DataFrame, clipping: Clipping = Clipping(), values_per_slice: int = VALUES_PER_SLICE
 ) -> DataFrame:
     """Per machine, the mean and extremes of the values kept, and how many passes discarded something."""
-    values = written(
-        working_fuel(sensors)
-        .groupBy("equipment_id", F.col("fuel_consumption").alias("fuel"))
-        .agg(F.count("*").alias("copies"))
-    )
-    sizes = values.groupBy("equipment_id").count()
-    large = written(sizes.where(F.col("count") > most_values_per_task).select("equipment_id"))
-    if large.isEmpty():
-        return _clip_in_tasks(values, clipping)
-    return _clip_in_tasks(lookup(values, large, _MACHINE, "left_anti"), clipping).unionByName(
-        _clip_in_passes(written(lookup(values, large, _MACHINE, "left_semi")), clipping)
-    )
-
-
-def _clip_in_tasks(values: DataFrame, clipping: Clipping) -> DataFrame:
-    deviations, slack, max_passes = clipping.deviations, clipping.slack, clipping.max_passes
-
-    def clip(machine: pa.Table) -> pa.Table:
-        ordered = machine.sort_by("fuel")
-        fuel, copies = ordered["fuel"].to_numpy(), ordered["copies"].to_numpy()
-        readings, passes = copies.sum(), 0
-        while passes < max_passes:
-            distance = np.abs(fuel - np.average(fuel, weights=copies))
-            near = distance <= deviations * np.sqrt(np.average(distance**2, weights=copies)) + slack
-            if near.all():
-                break
-            fuel, copies, passes = fuel[near], copies[near], passes + 1
-        return pa.table(
-            {
-                "equipment_id": machine["equipment_id"][:1],
-                "readings": [readings],
-                "kept": [copies.sum()],
-                "rounds": pa.array([passes], pa.int32()),
-                "baseline_fuel": [np.average(fuel, weights=copies)],
-                "lowest_kept": fuel[:1],
-                "highest_kept": fuel[-1:],
-            }
-        )
-
-    return values.groupBy("equipment_id").applyInArrow(clip, SCHEMA)
-
-
-def _clip_in_passes(values: DataFrame, clipping: Clipping) -> DataFrame:
-    """The kept values always form an interval, so a machine's state between passes is one summary row."""
-    fuel, copies = F.col("fuel"), F.col("copies")
-
-    def summarize(kept: DataFrame) -> DataFrame:
-        # Measuring from the previous mean keeps the variance accurate when the spread is tiny.
-        offset = fuel - F.col("baseline_fuel")
-        mean_offset = F.sum(copies * offset) / F.sum(copies)
-        variance = F.sum(copies * offset * offset) / F.sum(copies) - mean_offset * mean_offset
-        discarded = F.sum(copies) < F.max("kept")
-        return written(
-            kept.groupBy("equipment_id").agg(
-                F.max("readings").alias("readings"),
-                F.sum(copies).alias("kept"),
-                (F.max("rounds") + discarded.cast("int")).alias("rounds"),
-                (F.sum(copies * fuel) / F.sum(copies)).alias("baseline_fuel"),
-                F.min(fuel).alias("lowest_kept"),
-                F.max(fuel).alias("highest_kept"),
-                F.sqrt(F.greatest(variance, F.lit(0.0))).alias("stddev"),
-                discarded.alias("discarded"),
-            )
-        )
-
-    start = values.groupBy("equipment_id").agg(
-        F.sum(copies).alias("readings"),
-        F.sum(copies).alias("kept"),
-        F.lit(0).alias("rounds"),
-        (F.sum(copies * fuel) / F.sum(copies)).alias("baseline_fuel"),
-    )
-    state = summarize(lookup(values, written(start), _MACHINE))
-    near = F.abs(fuel - F.col("baseline_fuel")) <= clipping.deviations * F.col("stddev") + clipping.slack
+    values = working_fuel(sensors).select("equipment_id", "timestamp", F.col("fuel_consumption").alias("fuel"))
+    slices = F.ceil(F.count("*") / values_per_slice).cast("int").alias("slices")
+    states = [written(values.groupBy(*_MACHINE).agg(F.count("*").alias("readings"), slices, *_summary(0)))]
+
+    fuel = F.col("fuel")
     still_kept = fuel.between(F.col("lowest_kept"), F.col("highest_kept"))
-    for _ in range(clipping.max_passes):
-        state = summarize(lookup(values, state, _MACHINE).where(still_kept & near))
-        if state.where("discarded").isEmpty():
-            break
-    return state.drop("stddev", "discarded")
+    near = F.abs(fuel - F.col("baseline_fuel")) <= clipping.deviations * F.col("stddev") + clipping.slack
+    with cached(_in_slices(values, states[0])) as sliced:
+        while len(states) <= clipping.max_passes and not states[-1].isEmpty():
+            limits = states[-1].withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+            clipped = (
+                sliced.join(limits.hint("shuffle_hash"), _SLICE)
+                .where(still_kept & near)
+                .groupBy(*_MACHINE, "readings", "slices", F.col("kept").alias("kept_before"))
+                .agg(*_summary(len(states)))
+            )
+            states.append(written(clipped.where(F.col("kept") < F.col("kept_before")).drop("kept_before")))
+    return newest_per_key(reduce(DataFrame.unionByName, states).drop("slices", "stddev"), _MACHINE, ["rounds"])
+
+
+def _summary(passes: int) -> list[Column]:
+    """The mean is held between the extremes, which rounding alone could take it past."""
+    lowest, highest = F.min("fuel"), F.max("fuel")
+    return [
+        F.count("*").alias("kept"),
+        F.lit(passes).alias("rounds"),
+        F.least(F.greatest(F.avg("fuel"), lowest), highest).alias("baseline_fuel"),
+        lowest.alias("lowest_kept"),
+        highest.alias("highest_kept"),
+        F.stddev_pop("fuel").alias("stddev"),
+    ]
+
+
+def _in_slices(values: DataFrame, machines: DataFrame) -> DataFrame:
+    """The values, partitioned by machine and slice. Copies of one reading stay as far apart as they were."""
+    busy = machines.where(F.col("slices") > 1).select(*_MACHINE, "slices")
+    sized = lookup(values, busy, _MACHINE, key_counts=machines.select(*_MACHINE, F.col("readings").alias("count")))
+    number = F.pmod(F.hash("timestamp", "fuel", F.spark_partition_id()), F.coalesce("slices", F.lit(1)))
+    sliced = sized.select("equipment_id", number.alias("slice"), "fuel")
+    return sliced.repartition(shuffle_tasks(values.sparkSession), *_SLICE)

@@ -58,20 +58,22 @@ def test_fuel_baseline(spark, any_data):
     assert_rows(equipment.robust_fuel_baseline(spark, any_data), [clip(*key, values) for key, values in fuel.items()])
 
 
-@pytest.mark.parametrize("most_values_per_task", [0, 5, 1000])
-def test_fuel_baseline_is_the_same_in_one_task_and_across_the_cluster(most_values_per_task):
+@pytest.mark.parametrize("values_per_slice", [5, 1_000_000])
+def test_fuel_baseline_is_the_same_in_one_task_and_across_the_cluster(values_per_slice):
     fuel = {
         "never settles": [1.0] * 30 + [10.0**power for power in range(1, 14)],
         "two passes": [20 + step / 10 for step in range(40)] + [-999.0, 60.0],
         "narrow": [1e6 + 0.001] * 20 + [1e6 + 0.002] * 20 + [1e6 + 0.1],
         "constant": [0.1] * 7,
         "single": [-5.0],
+        "stuck at an error code": [3.4e38] * 77,
+        **{str(spike): [20 + step / 1000 for step in range(1000)] + [-999.0, spike] for spike in (1e15, 1e18, 3.4e38)},
     }
     readings = [(at("2024-01-01"), name, "active", value, None) for name, values in fuel.items() for value in values]
     expected = [clip(name, values) for name, values in fuel.items()]
-    assert [row[3] for row in expected] == [10, 2, 1, 0, 0]
+    assert [row[3] for row in expected] == [10, 2, 1, 0, 0, 0, 2, 2, 2]
     sensors = frame(readings, schemas.EQUIPMENT_SENSORS)
-    assert_rows(clipped_fuel_baseline(sensors, most_values_per_task=most_values_per_task), expected)
+    assert_rows(clipped_fuel_baseline(sensors, values_per_slice=values_per_slice), expected)
 
 
 def test_production_index(spark, any_data):
