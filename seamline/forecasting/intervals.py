@@ -22,9 +22,6 @@ from seamline.sources.models import NoModelError
 
 RIDGE_PENALTY = 1.0
 
-# The regressions take a label as at most this multiple of recent output, so that a wild one cannot bend them.
-LARGEST_JUMP = 5.0
-
 # No error is expected to be smaller than this many tons, even where output never varied.
 SMALLEST_ERROR = 1e-6
 
@@ -49,8 +46,12 @@ class IntervalModel:
         )
 
 
-def fit_intervals(train: DataFrame, coverage: float = 0.8) -> IntervalModel:
-    """Learn intervals meant to hold the label with probability ``coverage`` from per-mine training rows."""
+def fit_intervals(train: DataFrame, coverage: float = 0.8, largest_jump: float | None = 5.0) -> IntervalModel:
+    """Learn intervals meant to hold the label with probability ``coverage`` from per-mine training rows.
+
+    The regressions take a label as at most ``largest_jump`` times recent output, so that a wild one cannot
+    bend them; with ``None`` they take it as it is. The reach of the intervals always comes from true labels.
+    """
     regression = Pipeline(
         stages=[
             VectorAssembler(inputCols=list(INPUTS), outputCol="features"),
@@ -58,7 +59,9 @@ def fit_intervals(train: DataFrame, coverage: float = 0.8) -> IntervalModel:
         ]
     )
     with cached(time_split(train, keys=MINE)) as split:
-        fitting = train_rows(split).withColumn(LABEL, F.least(LABEL, LARGEST_JUMP * _recent_output()))
+        fitting = train_rows(split)
+        if largest_jump is not None:
+            fitting = fitting.withColumn(LABEL, F.least(LABEL, largest_jump * _recent_output()))
         if fitting.isEmpty():
             raise NoModelError("There are too few training rows to fit intervals on")
         point = regression.fit(fitting.withColumn("weight", 1 / _recent_output()))

@@ -26,13 +26,17 @@ PRIOR_ROWS = 100.0
 FENCE = 3.0
 
 
-def fit_mine_models(train: DataFrame, fewest_rows: int = FEWEST_TRAIN_ROWS) -> DataFrame:
-    """A model for each mine with enough training rows, fitted on that mine's rows alone."""
+def fit_mine_models(train: DataFrame, fewest_rows: int = FEWEST_TRAIN_ROWS, fence: float | None = FENCE) -> DataFrame:
+    """A model for each mine with enough training rows, fitted on that mine's rows alone.
+
+    Labels beyond ``fence`` are pulled in, so that one mistyped or much repeated report cannot bend a mine's
+    whole model; with ``None`` they are taken as they are.
+    """
 
     def fit(mine: pa.Table) -> pa.Table:
         mine = mine.sort_by("date")
         inputs = np.column_stack([mine[name].to_numpy() for name in INPUTS])
-        labels = _within_fences(mine[LABEL].to_numpy())
+        labels = _within_fences(mine[LABEL].to_numpy(), fence)
         centre, spread = inputs.mean(axis=0), inputs.std(axis=0)
         # An input that is constant but for rounding noise gets no weight.
         scale = np.where(spread > 1e-9 * (1 + np.abs(centre)), spread, np.inf)
@@ -67,7 +71,9 @@ def score_with_mine_models(models: DataFrame, rows: DataFrame) -> DataFrame:
     return rows.join(models, "mine_id").select(*rows.columns, "train_rows", prediction.alias(PREDICTION))
 
 
-def _within_fences(labels: np.ndarray) -> np.ndarray:
-    """Pull far-out labels in, so that one mistyped or much repeated report cannot bend a mine's whole model."""
+def _within_fences(labels: np.ndarray, fence: float | None) -> np.ndarray:
+    """Equal quartiles give no measure of what is far out, so nothing is."""
     low, high = np.percentile(labels, [25, 75])
-    return labels.clip(low - FENCE * (high - low), high + FENCE * (high - low))
+    if fence is None or low == high:
+        return labels
+    return labels.clip(low - fence * (high - low), high + fence * (high - low))

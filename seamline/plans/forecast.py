@@ -1,13 +1,26 @@
-"""The company-wide forecast: train on recent stored metrics, score, predict the next day and save."""
+"""The company-wide forecast: training on recent stored metrics, and serving from the saved model."""
 
 import logging
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.ml import PipelineModel
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
+from seamline import schemas
 from seamline.cluster.scratch import checkpointed
 from seamline.cluster.session import concurrently
-from seamline.forecasting.features import holdout_rows, scan_history, time_split, train_rows, training_frame
+from seamline.forecasting.features import (
+    TARGET,
+    build_features,
+    holdout_rows,
+    scan_history,
+    time_split,
+    train_rows,
+    training_frame,
+)
 from seamline.forecasting.forest import (
+    CONFIDENCE,
     ForestSettings,
     feature_importances,
     predict_next_day,
@@ -15,52 +28,115 @@ from seamline.forecasting.forest import (
     top_features,
     train_forest,
 )
-from seamline.forecasting.scores import regression_metrics
-from seamline.functions.dates import Day
+from seamline.forecasting.scores import PREDICTION, regression_metrics
+from seamline.functions.dates import Day, day
 from seamline.sources import tables
 from seamline.sources.literals import literal_rows, no_rows
-from seamline.sources.models import save_model
-from seamline.sources.warehouse import Warehouse
+from seamline.sources.models import load_model, load_report, save_model
+from seamline.sources.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
 MODEL_NAME = "daily_production"
 FEWEST_HISTORY_ROWS = 30
 
-RESULT_SCHEMA = (
-    "date date, predicted_production double, confidence string, "
-    "train_rows bigint, test_rows bigint, mae double, rmse double, r2 double"
-)
+_SCORES = "train_rows bigint, test_rows bigint, mae double, rmse double, r2 double"
+_SUMMARY = f"{_SCORES}, first_date date, last_train_date date, last_date date"
+RESULT_SCHEMA = f"date date, predicted_production double, confidence string, {_SCORES}"
+REPORT_SCHEMA = f"feature string, importance double, rank_no int, is_top_ten boolean, {_SCORES}"
 
 
-def run_forecast(
+@dataclass(frozen=True)
+class CompanyModel:
+    """A fitted forest, the metrics it was made from, and its row counts, holdout scores and dates."""
+
+    forest: PipelineModel
+    history: DataFrame
+    scores: tuple
+    dates: tuple
+
+    def save(self, path: str) -> None:
+        """Save the forest together with its report: one row per input, ranked, each with the scores and dates."""
+        spark = self.history.sparkSession
+        importances = feature_importances(spark, self.forest)
+        leading = top_features(importances).collect()
+        log.info("Most important inputs: %s", ", ".join(f"{row.feature} {row.importance:.3f}" for row in leading))
+        summary = literal_rows(spark, [(*self.scores, *self.dates)], _SUMMARY).select(F.struct("*")).scalar()
+        save_model(self.forest, path, importances.withColumn("summary", summary).select(*importances, "summary.*"))
+
+
+def fit_company_model(
     warehouse: Warehouse, as_of: Day | None = None, horizon: int = 1, settings: ForestSettings = ForestSettings()
-) -> DataFrame:
-    """One row with the next day's forecast and the model's holdout scores; none if history is too short.
+) -> CompanyModel | None:
+    """Fit and score a forest on the stored metrics; ``None`` if history is too short or has nothing to learn from.
 
     History is the 90 days up to ``as_of``, by default the latest stored date. The latest fifth is held
     out and never fitted. See ``training_frame`` for ``horizon``.
     """
-    spark = warehouse.spark
     history = scan_history(warehouse.table(tables.DAILY_METRICS).read(), as_of)
     if history.count() < FEWEST_HISTORY_ROWS:
-        log.warning("Fewer than %d recent days of metrics; no forecast is made", FEWEST_HISTORY_ROWS)
-        return no_rows(spark, RESULT_SCHEMA)
-
+        log.warning("Fewer than %d recent days of metrics; no model is fitted", FEWEST_HISTORY_ROWS)
+        return None
     split = checkpointed(time_split(training_frame(history, horizon)))
-    model = train_forest(train_rows(split), settings)
-    forecast, trained_on, scores, leading, _ = concurrently(
+    train_date = F.when(F.col("split") == "train", F.col("date"))
+    trained_on, *dates = split.agg(F.count(train_date), F.min("date"), F.max(train_date), F.max("date")).first()
+    if not trained_on:
+        log.warning("Too few recent days are followed by another with metrics; no model is fitted")
+        return None
+
+    forest = train_forest(train_rows(split), settings)
+    scores = regression_metrics(score_rows(forest, holdout_rows(split))).first()
+    log.info("Holdout scores: %s", scores.asDict())
+    return CompanyModel(forest, history, (trained_on, *scores), tuple(dates))
+
+
+def run_forecast(
+    warehouse: Warehouse, as_of: Day | None = None, horizon: int = 1, settings: ForestSettings = ForestSettings()
+) -> DataFrame:
+    """Fit and save a model, and give one row with the next day's forecast and the scores; none without a model."""
+    spark = warehouse.spark
+    model = fit_company_model(warehouse, as_of, horizon, settings)
+    if model is None:
+        return no_rows(spark, RESULT_SCHEMA)
+    forecast, _ = concurrently(
         spark,
         [
-            lambda: predict_next_day(model, history).first(),
-            lambda: train_rows(split).count(),
-            lambda: regression_metrics(score_rows(model, holdout_rows(split))).first(),
-            lambda: top_features(feature_importances(spark, model)).collect(),
-            lambda: save_model(model, warehouse.model_path(MODEL_NAME)),
+            lambda: predict_next_day(model.forest, model.history).first(),
+            lambda: model.save(warehouse.model_path(MODEL_NAME)),
         ],
     )
-    log.info("Holdout scores: %s", scores.asDict())
-    log.info("Most important inputs: %s", ", ".join(f"{row.feature} {row.importance:.3f}" for row in leading))
     if forecast is None:
         raise ValueError("The newest metrics hold no complete feature row to predict from")
-    return literal_rows(spark, [(*forecast, trained_on, *scores)], RESULT_SCHEMA)
+    return literal_rows(spark, [(*forecast, *model.scores)], RESULT_SCHEMA)
+
+
+def model_report(model_path: str) -> DataFrame:
+    """The saved model's inputs by importance, each beside the model's holdout scores."""
+    return load_report(model_path).select(*schemas.column_names(REPORT_SCHEMA))
+
+
+def log_forecasts(warehouse: Warehouse, model_path: str) -> Table:
+    """Forecast from every stored day since the saved model's first, without fitting, and upsert the log.
+
+    ``split`` says whether the model was fitted on the day, held it out or has never seen it. A rerun adds the
+    new days and fills in ``actual_production`` where it has become known. Without a model this raises
+    ``NoModelError``.
+    """
+    model, report = load_model(model_path), load_report(model_path).first()
+    metrics, date = warehouse.table(tables.DAILY_METRICS).read(), F.col("date")
+    tomorrow = Window.orderBy(F.unix_date(date)).rangeBetween(1, 1)
+    actuals = metrics.select(date, F.max(TARGET).over(tomorrow).alias("actual_production"))
+    split = F.when(date <= day(report.last_train_date), "train").when(date <= day(report.last_date), "test")
+    scored = score_rows(model, build_features(metrics).where(date >= day(report.first_date)))
+    forecasts = scored.join(actuals, "date").select(
+        date.alias("as_of"),
+        split.otherwise("new").alias("split"),
+        TARGET,
+        F.date_add(date, 1).alias("date"),
+        F.col(PREDICTION).alias("predicted_production"),
+        "actual_production",
+        F.lit(CONFIDENCE).alias("confidence"),
+    )
+    table = warehouse.table(tables.FORECAST_LOG)
+    table.upsert(forecasts, ["as_of"])
+    return table

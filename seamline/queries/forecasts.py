@@ -1,6 +1,6 @@
 """Forecast inputs, forecasts for the company and for every mine, and how good they are."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seamline.cluster.scratch import written
@@ -21,16 +21,31 @@ from seamline.forecasting.intervals import fit_intervals
 from seamline.forecasting.local_models import score_with_mine_models
 from seamline.forecasting.peer_groups import assign_peer_groups, mine_traits
 from seamline.forecasting.scores import PREDICTION, baseline_scores
-from seamline.functions.dates import Day
+from seamline.functions.dates import Day, day
 from seamline.operators.metrics import daily_metrics_by_mine, daily_metrics_full
-from seamline.plans import mine_forecast
-from seamline.plans.forecast import run_forecast
+from seamline.plans import forecast, mine_forecast
 from seamline.plans.mine_forecast import training_split
 from seamline.plans.refresh import refresh_full
 from seamline.queries.metrics import site_daily_metrics
+from seamline.schemas import column_names
+from seamline.sources import tables
 from seamline.sources.datasets import Datasets
+from seamline.sources.literals import no_rows
 from seamline.sources.warehouse import Warehouse
 
+# The columns of the results that can be empty for want of anything to score.
+_HOLDOUT = f"mine_id bigint, date date, {TARGET} double, label double, prediction double"
+_INTERVALS = "mine_id bigint, date date, label double, prediction double, lower_bound double, upper_bound double"
+_DAYS_AHEAD = "mine_id bigint, days_ahead int, date date, last_production double, predicted_production double"
+_NEXT_DAY = (
+    "mine_id bigint, date date, last_production double, predicted_production double, "
+    "same_as_fitted boolean, confidence string"
+)
+_FORECAST_LOG = (
+    f"as_of date, split string, {TARGET} double, date date, predicted_production double, "
+    "actual_production double, same_as_fitted boolean, confidence string"
+)
+
 
 def forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast's inputs for the last 90 days of company-wide metrics."""
@@ -50,12 +65,38 @@ def mine_forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_next_day_production(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh, then forecast tomorrow's output with a forest that is fitted to each day's own output."""
-    return _company_forecast(spark, data_dir, horizon=0)
+    return forecast.run_forecast(_refreshed_warehouse(spark, data_dir), horizon=0)
 
 
 def forecast_day_ahead_production(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh, then forecast with a forest fitted to each following day's output, for honest scores."""
-    return _company_forecast(spark, data_dir, horizon=1)
+    return forecast.run_forecast(_refreshed_warehouse(spark, data_dir), horizon=1)
+
+
+def company_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and save the company's model, and read back its report: the ranked inputs and the holdout scores."""
+    warehouse = _refreshed_warehouse(spark, data_dir)
+    model, path = forecast.fit_company_model(warehouse, horizon=0), warehouse.model_path(forecast.MODEL_NAME)
+    if model is None:
+        return no_rows(spark, forecast.REPORT_SCHEMA)
+    model.save(path)
+    return forecast.model_report(path)
+
+
+def company_forecast_log(
+    spark: SparkSession, data_dir: str, cutoff: Day = "2024-08-31", model_path: str | None = None
+) -> DataFrame:
+    """Save a model that knows no day after ``cutoff``, then log its daily forecasts beside the real output."""
+    warehouse = _refreshed_warehouse(spark, data_dir)
+    metrics, path = warehouse.table(tables.DAILY_METRICS).read(), model_path or warehouse.model_path(forecast.MODEL_NAME)
+    last_known = metrics.where(F.col("date") <= day(cutoff)).agg(F.max("date")).first()[0]
+    model = forecast.fit_company_model(warehouse, last_known or cutoff, horizon=0)
+    if model is None:
+        return no_rows(spark, _FORECAST_LOG)
+    model.save(path)
+    before = score_rows(model.forest, build_features(metrics)).select("date", PREDICTION).toDF("as_of", "before")
+    logged = forecast.log_forecasts(warehouse, path).read().join(before, "as_of")
+    return logged.withColumn("same_as_fitted", _same_as_before()).select(*column_names(_FORECAST_LOG))
 
 
 def mine_training_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +115,8 @@ def forecast_baseline_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def mine_forecast_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save one forest across all mines, and predict each mine's held-out days with it."""
     split = _written_split(spark, data_dir)
+    if split.isEmpty():
+        return no_rows(spark, _HOLDOUT)
     return mine_forecast.score_holdout(mine_forecast.train_pooled_model(Warehouse.scratch(spark), split), split)
 
 
@@ -81,23 +124,26 @@ def mine_forecast_from_saved_model(spark: SparkSession, data_dir: str) -> DataFr
     """Forecast every mine's next day with the pooled forest as restored, and confirm that saving kept it."""
     warehouse = Warehouse.scratch(spark)
     metrics = written(_mine_metrics(spark, data_dir))
+    latest = written(mine_forecast.latest_mine_features(metrics))
+    if latest.isEmpty():
+        return no_rows(spark, _NEXT_DAY)
     fitted = mine_forecast.train_pooled_model(warehouse, written(training_split(metrics)))
-    latest = score_rows(fitted, mine_forecast.latest_mine_features(metrics)).withColumnRenamed(PREDICTION, "before")
-    unchanged = F.abs(F.col("predicted_production") - F.col("before")) <= 1e-9 * F.abs("before")
-    return mine_forecast.forecast_from_saved_model(warehouse, latest).select(
-        *MINE, "date", "last_production", "predicted_production", unchanged.alias("same_as_fitted"), "confidence"
-    )
+    scored = score_rows(fitted, latest).withColumnRenamed(PREDICTION, "before")
+    restored = mine_forecast.forecast_from_saved_model(warehouse, scored)
+    return restored.withColumn("same_as_fitted", _same_as_before()).select(*column_names(_NEXT_DAY))
 
 
 def forecast_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pooled forest's 30 inputs, ranked by importance, with the top ten marked."""
     model = train_forest(train_rows(_written_split(spark, data_dir)), POOLED_FOREST, MINE)
-    return feature_importances(spark, model).withColumn("is_top_ten", F.col("rank_no") <= 10)
+    return feature_importances(spark, model)
 
 
 def mine_forecast_week_ahead(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven days of forecast for every mine, each day's prediction feeding the next."""
     metrics = written(_mine_metrics(spark, data_dir))
+    if mine_forecast.latest_mine_features(metrics).isEmpty():
+        return no_rows(spark, _DAYS_AHEAD)
     model = train_forest(written(train_rows(training_split(metrics))), POOLED_FOREST, MINE)
     return predict_days_ahead(model, metrics, MINE)
 
@@ -117,6 +163,8 @@ def mine_forecast_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
 def mine_forecast_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """A prediction with an 80 percent interval for each mine's held-out days."""
     split = _written_split(spark, data_dir)
+    if split.isEmpty():
+        return no_rows(spark, _INTERVALS)
     predicted = fit_intervals(train_rows(split)).predict(holdout_rows(split))
     return predicted.select(*MINE, "date", LABEL, PREDICTION, "lower_bound", "upper_bound")
 
@@ -148,7 +196,11 @@ def _written_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return written(training_split(_mine_metrics(spark, data_dir)))
 
 
-def _company_forecast(spark: SparkSession, data_dir: str, horizon: int) -> DataFrame:
+def _refreshed_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     data, warehouse = Datasets(spark, data_dir), Warehouse.scratch(spark)
     refresh_full(warehouse, data.logs, data.sensors, data.weather)
-    return run_forecast(warehouse, horizon=horizon)
+    return warehouse
+
+
+def _same_as_before() -> Column:
+    return F.abs(F.col("predicted_production") - F.col("before")) <= 1e-9 * F.abs("before")

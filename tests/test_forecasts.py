@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
 from pyspark.sql import functions as F
 
@@ -16,15 +17,15 @@ from seamline.forecasting.peer_groups import TRAITS, assign_peer_groups
 from seamline.forecasting.scores import regression_metrics
 from seamline.operators.metrics import daily_metrics_by_mine, daily_metrics_full
 from seamline.plans import mine_forecast
-from seamline.plans.forecast import MODEL_NAME, run_forecast
+from seamline.plans.forecast import MODEL_NAME, fit_company_model, log_forecasts, model_report, run_forecast
 from seamline.queries import forecasts
 from seamline.queries.cleaning_sql import MINE_OUTPUT, POSITIVE_LOGS
 from seamline.queries.forecasts_sql import COMPANY_FEATURES, MINE_FEATURES, TRAINING_SPLIT
-from seamline.queries.metrics_sql import MACHINE_DAYS
+from seamline.queries.metrics_sql import FULL_METRICS, MACHINE_DAYS
 from seamline.sources import tables
-from seamline.sources.datasets import Datasets
+from seamline.sources.datasets import SCHEMAS, Datasets
 from seamline.sources.models import NoModelError, load_model, save_model
-from tests.support import assert_matches_sql, assert_rows, frame, on, ramp, rows_of, run_sql
+from tests.support import assert_matches_sql, assert_rows, frame, on, ramp, rows_of, run_sql, write_datasets
 
 SMALL_FOREST = ForestSettings(trees=5, max_depth=4)
 
@@ -100,6 +101,80 @@ def test_company_forecasts_stay_within_their_training_labels(spark, sample_data)
         assert min(fitted) <= result.predicted_production <= max(fitted)
 
 
+def test_day_ahead_scores_are_those_of_the_saved_model_on_the_following_days(warehouse):
+    warehouse.table(tables.DAILY_METRICS).replace_all(ramp(40))
+    (result,) = run_forecast(warehouse, settings=SMALL_FOREST).collect()
+    path = warehouse.model_path(MODEL_NAME)
+    scored = score_rows(load_model(path), build_features(ramp(39))).orderBy("date").tail(result.test_rows)
+    errors = np.array([row.prediction - (row.total_production_daily + 1) for row in scored])
+    expected = np.abs(errors).mean(), np.sqrt(np.mean(errors**2)), 1 - np.mean(errors**2) / np.var(range(6))
+    assert result[3:] == pytest.approx((20, 6, *expected))
+    assert_rows(model_report(path).select("train_rows", "test_rows", "mae", "rmse", "r2"), [result[3:]] * 30)
+
+
+def test_the_model_report_ranks_every_input(spark, sample_data):
+    ranked = sorted(forecasts.company_model_report(spark, sample_data).collect(), key=lambda row: row.rank_no)
+    assert sorted(row.feature for row in ranked) == sorted(INPUTS)
+    assert ranked == sorted(ranked, key=lambda row: (-row.importance, row.feature))
+    assert [row.is_top_ten for row in ranked] == [True] * 10 + [False] * 20
+    assert sum(row.importance for row in ranked) == pytest.approx(1)
+
+
+def test_the_forecast_log_grows_with_the_metrics_without_refitting(warehouse):
+    metrics, path = warehouse.table(tables.DAILY_METRICS), warehouse.model_path(MODEL_NAME)
+    metrics.replace_all(ramp(33))
+    with pytest.raises(NoModelError):
+        log_forecasts(warehouse, path)
+    fit_company_model(warehouse, horizon=0, settings=SMALL_FOREST).save(path)
+    first = rows_of(log_forecasts(warehouse, path).read())
+    assert first[-1][5] is None
+
+    metrics.replace_all(ramp(35))
+    logged = rows_of(log_forecasts(warehouse, path).read())
+    assert [row[1] for row in logged] == ["train"] * 16 + ["test"] * 4 + ["new"] * 2
+    assert [row[5] for row in logged] == [*range(15, 36), None]
+    assert logged[:19] == first[:19]
+
+
+def test_the_forecast_log_of_the_sample(spark, sample_data):
+    result = forecasts.company_forecast_log(spark, sample_data)
+    expected = f"""
+        WITH days AS ({FULL_METRICS})
+        SELECT today.date AS as_of, today.date > '2024-08-31' AS is_new,
+               tomorrow.total_production_daily AS actual_production, true AS same_as_fitted
+        FROM days today LEFT JOIN days tomorrow ON tomorrow.date = today.date + 1
+        WHERE today.date >= (SELECT max(date) - 90 FROM days WHERE date <= '2024-08-31') ORDER BY 1 OFFSET 13
+    """
+    found = result.selectExpr("as_of", "split = 'new' AS is_new", "actual_production", "same_as_fitted")
+    assert_matches_sql(found, expected, sample_data)
+    fitted = as_pandas(result.where("split = 'train'"))
+    errors = fitted.predicted_production - fitted.total_production_daily
+    assert np.sqrt(np.mean(errors**2)) <= 0.8 * fitted.total_production_daily.std(ddof=0)
+
+
+@pytest.mark.parametrize("days", [0, 13, 40])
+def test_without_anything_to_score_there_are_no_rows(spark, tmp_path, days):
+    every_other_day = [(on("2024-06-01", 2 * n), 1, "Day", 10.0 + n, 4.0) for n in range(days)]
+    data = write_datasets(tmp_path, dict.fromkeys(SCHEMAS, ()) | {"production_logs": every_other_day})
+    need_labels = [forecasts.mine_forecast_holdout, forecasts.mine_forecast_intervals]
+    need_features = [forecasts.mine_forecast_week_ahead, forecasts.mine_forecast_from_saved_model]
+    need_history = [forecasts.company_model_report, forecasts.company_forecast_log]
+    queries = {0: need_labels + need_features + need_history, 13: need_features, 40: need_labels}
+    for query in (*queries[days], forecasts.forecast_day_ahead_production):
+        assert query(spark, data).collect() == []
+
+
+def test_the_forest_is_the_same_on_any_number_of_cores(spark, monkeypatch):
+    inputs = [(F.hash("id", F.lit(name)) / 2**31).alias(name) for name in (*INPUTS, "label")]
+    rows = written(spark.range(90_000).select(F.col("id").alias("mine_id"), F.lit(on("2024-01-01")).alias("date"), *inputs))
+    predictions = []
+    for cores in (4, 8):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        model = train_forest(rows.repartition(cores), ForestSettings(trees=2, max_depth=2), MINE)
+        predictions.append(score_rows(model, rows.where("mine_id < 200")).select("mine_id", "prediction"))
+    assert_rows(*predictions)
+
+
 def test_a_saved_model_replaces_the_earlier_one_unless_the_save_broke_off(tmp_path):
     rows, path = written(training_frame(ramp(40))), str(tmp_path)
     models = [train_forest(rows, ForestSettings(trees=trees, max_depth=3)) for trees in (2, 3)]
@@ -260,6 +335,10 @@ def test_one_wild_day_bends_neither_a_mines_own_model_nor_the_intervals(awkward_
     for predicted in (score_with_mine_models(fit_mine_models(train), later), fit_intervals(train).predict(later)):
         assert predicted.agg(F.max("prediction")).first()[0] < largest_label
 
+    unguarded = fit_mine_models(train, fence=None), fit_intervals(train, largest_jump=None)
+    for predicted in (score_with_mine_models(unguarded[0], later), unguarded[1].predict(later)):
+        assert predicted.agg(F.max("prediction")).first()[0] > largest_label
+
 
 def test_alert_risk_has_a_row_for_every_later_example(spark, any_data):
     result = forecasts.maintenance_alert_risk(spark, any_data)
