@@ -70,3 +70,23 @@ def dominant_machines(sensors: DataFrame, places: int = 5) -> DataFrame:
     return leaders.join(months, "month_start").select(
         "month_start", "rank_no", "month_readings", "equipment_id", "est_readings"
     )
+
+
+def survival_by_type(runs: DataFrame, units: DataFrame) -> DataFrame:
+    """The Kaplan-Meier curve of each type of machine, from runs with their ``run_hours`` and whether they ``ended``.
+
+    Runs are counted per machine before the join, and a type's window holds one row per hour at most.
+    """
+    counts = runs.groupBy("equipment_id", "run_hours").agg(
+        F.count_if("ended").alias("ended_runs"), F.count_if(~F.col("ended")).alias("censored_runs")
+    )
+    by_type = Window.partitionBy("equipment_type")
+    at_risk = F.sum(F.col("ended_runs") + F.col("censored_runs")).over(by_type.orderBy(F.desc("run_hours")))
+    survival = F.product(1 - F.col("ended_runs") / F.col("at_risk")).over(by_type.orderBy("run_hours"))
+    return (
+        counts.join(units, "equipment_id", "left")
+        .groupBy(F.coalesce("equipment_type", F.lit("unknown")).alias("equipment_type"), "run_hours")
+        .agg(F.sum("ended_runs").alias("ended_runs"), F.sum("censored_runs").alias("censored_runs"))
+        .select("equipment_type", "run_hours", at_risk.alias("at_risk"), "ended_runs", "censored_runs")
+        .withColumn("survival", survival)
+    )

@@ -10,6 +10,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from seamline.cluster.scratch import written
 from seamline.functions.dates import calendar_date, in_seconds, midnight, seconds_between
 from seamline.functions.measures import has_alert, is_active
 
@@ -21,39 +22,18 @@ _MACHINE_DAY = ("date", "equipment_id")
 
 def downtime_episodes(sensors: DataFrame) -> DataFrame:
     """Each maximal run of a machine's instants without an active reading, and when it resumed work."""
-    up, time = F.col("is_up"), F.col("timestamp")
-    today = Window.partitionBy(*_MACHINE_DAY).orderBy(time)
-    # A piece is a day's run of down instants, possibly empty, with the up instant that ends it, if any.
-    pieces = (
-        _instants(sensors, is_up=is_active(), had_alert=has_alert())
-        .withColumns({"piece_no": F.count_if(up).over(_earlier(today)), "was_up": F.lag(up, 1, False).over(today)})
-        .where(~(up & F.col("was_up")))
-        .groupBy(*_MACHINE_DAY, "piece_no")
-        .agg(
-            F.min(F.when(~up, time)).alias("started_at"),
-            F.max(F.when(~up, time)).alias("last_down_at"),
-            F.max(F.when(up, time)).alias("resumed_at"),
-            F.count_if(~up).alias("instants"),
-            F.bool_or(~up & F.col("had_alert")).alias("had_alert"),
-        )
-    )
-    # Only a day's first piece and an unended one can join other days; all others stay with their own day.
-    is_whole = (F.col("piece_no") > 0) & F.col("resumed_at").isNotNull()
-    earlier_pieces = _earlier(Window.partitionBy("equipment_id", "whole_on").orderBy("date", "piece_no"))
-    return (
-        pieces.withColumn("whole_on", F.when(is_whole, F.col("date")))
-        .withColumn("episode_no", F.count("resumed_at").over(earlier_pieces))
-        .groupBy("equipment_id", "whole_on", "episode_no")
-        .agg(
-            F.min("started_at").alias("started_at"),
-            F.max("last_down_at").alias("last_down_at"),
-            F.max("resumed_at").alias("resumed_at"),
-            F.sum("instants").alias("instants"),
-            seconds_between(F.min("started_at"), F.max("resumed_at")).alias("down_seconds"),
-            F.bool_or("had_alert").alias("had_alert"),
-        )
-        .where(F.col("instants") > 0)
-        .drop("whole_on", "episode_no")
+    return _episodes(_instants(sensors, is_up=is_active(), had_alert=has_alert())).drop("was_up_before")
+
+
+def runs_between_maintenances(sensors: DataFrame) -> DataFrame:
+    """Each machine's runs from leaving maintenance to the next: ``run_hours``, rounded down, and whether it ``ended``.
+
+    A run that has not ended lasts until the machine's last instant.
+    """
+    episodes = _episodes(_instants(sensors, is_up=_in_maintenance(), had_alert=F.lit(False)))
+    seconds = seconds_between(F.col("started_at"), F.coalesce("resumed_at", "last_down_at"))
+    return episodes.where("was_up_before").select(
+        "equipment_id", F.floor(seconds / 3600).alias("run_hours"), F.col("resumed_at").isNotNull().alias("ended")
     )
 
 
@@ -114,11 +94,10 @@ def silence_gaps(sensors: DataFrame, longest_silence: dt.timedelta = ONE_DAY) ->
     """
     if longest_silence < ONE_DAY:
         raise ValueError("Only silences of a day or more can be found")
-    days = sensors.groupBy("equipment_id", calendar_date().alias("date")).agg(
-        F.min("timestamp").alias("first_at"), F.max("timestamp").alias("silent_from")
-    )
+    machine_days = sensors.groupBy("equipment_id", calendar_date().alias("date"))
+    days = written(machine_days.agg(F.min("timestamp").alias("first_at"), F.max("timestamp").alias("silent_from")))
     resumes = F.lead("first_at").over(Window.partitionBy("equipment_id").orderBy("date"))
-    newest = sensors.agg(F.max("timestamp")).scalar()
+    newest = days.agg(F.max("silent_from")).scalar()
     return (
         days.select("equipment_id", "silent_from", resumes.alias("silent_until"))
         .withColumn("silent_seconds", seconds_between(F.col("silent_from"), F.coalesce("silent_until", newest)))
@@ -128,10 +107,9 @@ def silence_gaps(sensors: DataFrame, longest_silence: dt.timedelta = ONE_DAY) ->
 
 def maintenance_delays(sensors: DataFrame, within: dt.timedelta = dt.timedelta(days=7)) -> DataFrame:
     """Each alert with the machine's next maintenance reading, if that comes ``within`` the given time."""
-    in_maintenance = F.col("status").eqNullSafe("maintenance")
-    events = _instants(
-        sensors.where(has_alert() | in_maintenance), is_alert=has_alert(), in_maintenance=in_maintenance
-    ).withColumn("serviced_at", F.when(F.col("in_maintenance"), F.col("timestamp")))
+    flags = {"is_alert": has_alert(), "in_maintenance": _in_maintenance()}
+    instants = written(_instants(sensors.where(has_alert() | _in_maintenance()), **flags))
+    events = instants.withColumn("serviced_at", F.when(F.col("in_maintenance"), F.col("timestamp")))
 
     # Running minima over descending time find the next maintenance in one pass.
     rest_of_day = Window.partitionBy(*_MACHINE_DAY).orderBy(F.desc("timestamp"))
@@ -154,6 +132,49 @@ def maintenance_delays(sensors: DataFrame, within: dt.timedelta = dt.timedelta(d
     )
 
 
+def _episodes(instants: DataFrame) -> DataFrame:
+    """Each maximal run of a machine's instants that are not ``is_up``."""
+    up, time = F.col("is_up"), F.col("timestamp")
+    today = Window.partitionBy(*_MACHINE_DAY).orderBy(time)
+    # A piece is a day's run of down instants, possibly empty, with the up instant that ends it, if any.
+    place = {"piece_no": F.count_if(up).over(_earlier(today)), "was_up": F.lag(up, 1, False).over(today)}
+    pieces = (
+        instants.withColumns(place)
+        .where(~(up & F.col("was_up")))
+        .groupBy(*_MACHINE_DAY, "piece_no")
+        .agg(
+            F.min(F.when(~up, time)).alias("started_at"),
+            F.max(F.when(~up, time)).alias("last_down_at"),
+            F.max(F.when(up, time)).alias("resumed_at"),
+            F.count_if(~up).alias("instants"),
+            F.bool_or(~up & F.col("had_alert")).alias("had_alert"),
+        )
+    )
+    # Only a day's first piece and an unended one can join other days; all others stay with their own day.
+    is_whole = (F.col("piece_no") > 0) & F.col("resumed_at").isNotNull()
+    earlier_pieces = _earlier(Window.partitionBy("equipment_id", "whole_on").orderBy("date", "piece_no"))
+    return (
+        pieces.withColumn("whole_on", F.when(is_whole, F.col("date")))
+        .withColumn("episode_no", F.count("resumed_at").over(earlier_pieces))
+        .groupBy("equipment_id", "whole_on", "episode_no")
+        .agg(
+            F.min("started_at").alias("started_at"),
+            F.max("last_down_at").alias("last_down_at"),
+            F.max("resumed_at").alias("resumed_at"),
+            F.sum("instants").alias("instants"),
+            seconds_between(F.min("started_at"), F.max("resumed_at")).alias("down_seconds"),
+            F.bool_or("had_alert").alias("had_alert"),
+        )
+        .where(F.col("instants") > 0)
+        .withColumn("was_up_before", F.col("whole_on").isNotNull() | (F.col("episode_no") > 0))
+        .drop("whole_on", "episode_no")
+    )
+
+
+def _in_maintenance() -> Column:
+    return F.col("status").eqNullSafe("maintenance")
+
+
 def _instants(sensors: DataFrame, **flags: Column) -> DataFrame:
     """One row per machine and timestamp, with its ``date`` and whether any of its readings has each flag."""
     merged = [F.bool_or(flag).alias(name) for name, flag in flags.items()]

@@ -2,8 +2,7 @@
 
 from collections.abc import Mapping
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seamline.cluster.scratch import cached, checkpointed
@@ -64,22 +63,24 @@ def smooth_output(logs: DataFrame, level_weight: float = 0.3, trend_weight: floa
     """Holt's double exponential smoothing of each mine's productive days: ``level`` and ``next_forecast``.
 
     Each value depends on the one before, which no window frame expresses, so a mine's daily totals are
-    folded in one Arrow batch.
+    gathered into an array, which the calendar bounds, and folded.
     """
 
-    def smooth(days: pa.Table) -> pa.Table:
-        days = days.sort_by("date")
-        first, *later = days[_OUTPUT].to_pylist()
-        levels, forecasts, trend = [first], [first], 0.0
-        for output in later:
-            level = level_weight * output + (1 - level_weight) * forecasts[-1]
-            trend = trend_weight * (level - levels[-1]) + (1 - trend_weight) * trend
-            levels.append(level)
-            forecasts.append(level + trend)
-        return days.append_column("level", [levels]).append_column("next_forecast", [forecasts])
-
-    schema = f"mine_id bigint, date date, {_OUTPUT} double, level double, next_forecast double"
-    return mine_output(logs).groupBy("mine_id").applyInArrow(smooth, schema)
+    def smoothed(today: Column, level: Column, trend: Column) -> Column:
+        return F.struct(today.alias("day"), level.alias("level"), trend.alias("trend"))
+
+    def step(so_far: Column, today: Column) -> Column:
+        before = F.try_element_at(so_far, F.lit(-1))
+        level = level_weight * today[_OUTPUT] + (1 - level_weight) * (before["level"] + before["trend"])
+        trend = trend_weight * (level - before["level"]) + (1 - trend_weight) * before["trend"]
+        first = smoothed(today, today[_OUTPUT], F.lit(0.0))
+        return F.array_append(so_far, F.when(before.isNull(), first).otherwise(smoothed(today, level, trend)))
+
+    nothing = F.array().cast(f"array<struct<day: struct<date: date, {_OUTPUT}: double>, level: double, trend: double>>")
+    series = mine_output(logs).groupBy("mine_id").agg(F.collect_list(F.struct("date", _OUTPUT)).alias("days"))
+    return series.select("mine_id", F.inline(F.aggregate(F.sort_array("days"), nothing, step))).select(
+        "mine_id", "day.*", "level", (F.col("level") + F.col("trend")).alias("next_forecast")
+    )
 
 
 def like_for_like_index(logs: DataFrame, max_sweeps: int = 20, tolerance: float = 1e-9) -> DataFrame:

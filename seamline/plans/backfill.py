@@ -61,13 +61,16 @@ class Backfill:
         """Each month's metrics, from one pass over the readings in all.
 
         Stored readings are read a month at a time. In flat files a single month would cost a whole pass,
-        so all months are computed together.
+        so all months are computed together and stored, for this run and any that resumes it.
         """
         if is_divided_by_month(self.sensors):
             yield from ((month, self._compute(month, month)) for month in months)
         elif months:
-            days = self._compute(months[0], months[-1])
-            yield from ((month, days.where(month_start("date") == day(month))) for month in months)
+            ahead = self.warehouse.table(tables.BACKFILL_AHEAD)
+            computed = ahead.read().agg(F.collect_set(month_start("date"))).first()[0]
+            if missing := [month for month in months if month not in computed]:
+                ahead.replace_dates(self._compute(missing[0], missing[-1]))
+            yield from ((month, ahead.read().where(month_start("date") == day(month))) for month in months)
 
     def _compute(self, first_month: dt.date, last_month: dt.date) -> DataFrame:
         last_day = last_month.replace(day=calendar.monthrange(last_month.year, last_month.month)[1])

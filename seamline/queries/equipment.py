@@ -27,6 +27,12 @@ def alert_to_maintenance_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return timelines.maintenance_delays(Datasets(spark, data_dir).sensors)
 
 
+def time_between_maintenances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per type of machine, the share of runs that last beyond each number of hours, counting unfinished ones."""
+    data = Datasets(spark, data_dir)
+    return fleet.survival_by_type(timelines.runs_between_maintenances(data.sensors), data.units)
+
+
 def robust_fuel_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each machine's normal working fuel use, with spikes and error codes discarded."""
     return clipped_fuel_baseline(Datasets(spark, data_dir).sensors)

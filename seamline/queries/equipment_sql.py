@@ -58,3 +58,28 @@ SELECT month_start,
        (sum(est_readings) OVER (PARTITION BY month_start))::BIGINT AS month_readings, equipment_id, est_readings
 FROM counts QUALIFY rank_no <= 5
 """
+
+MAINTENANCE_SURVIVAL = """
+WITH instants AS (
+    SELECT equipment_id, timestamp, coalesce(bool_or(status = 'maintenance'), false) AS serviced
+    FROM equipment_sensors GROUP BY ALL
+), runs AS (
+    SELECT equipment_id, timestamp, min(timestamp) FILTER (serviced) OVER from_last AS ended_at,
+           max(timestamp) OVER from_last AS last_at
+    FROM instants
+    WINDOW from_last AS (PARTITION BY equipment_id ORDER BY timestamp DESC)
+    QUALIFY NOT serviced AND lead(serviced) OVER from_last
+), counts AS (
+    SELECT coalesce(equipment_type, 'unknown') AS equipment_type,
+           date_sub('hour', timestamp, coalesce(ended_at, last_at)) AS run_hours,
+           count(ended_at) AS ended_runs, count(*) - count(ended_at) AS censored_runs
+    FROM runs LEFT JOIN equipment_units USING (equipment_id) GROUP BY 1, 2
+)
+SELECT *, product(1 - ended_runs / at_risk) OVER (PARTITION BY equipment_type ORDER BY run_hours) AS survival
+FROM (
+    SELECT equipment_type, run_hours,
+           sum(ended_runs + censored_runs) OVER (PARTITION BY equipment_type ORDER BY run_hours DESC)::BIGINT
+               AS at_risk, ended_runs, censored_runs
+    FROM counts
+)
+"""

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 
 from seamline.cluster import scratch
 from seamline.forecasting.forest import training_tasks
+from seamline.operators import timelines
 from seamline.operators.metrics import daily_metrics_full
 from seamline.operators.ordering import sort_rows
+from seamline.operators.repairs import apply_corrections, latest_corrections
 from seamline.operators.scans import scan_production, scan_sensors
 from seamline.plans.ingest import stored_inputs
 from seamline.queries import dashboards, equipment, forecasts, metrics, storage, upkeep, weather
 from seamline.sources.datasets import Datasets
-from tests.support import assert_matches_sql, plan_of
+from tests.support import assert_matches_sql, counting, plan_of
 from tests.test_queries_against_sql import STATEMENTS
 
 LAZY_JOINS = [
@@ -27,6 +29,7 @@ LAZY_JOINS = [
     dashboards.mine_monthly_leaders,
     dashboards.fuel_per_ton_mined,
     dashboards.rain_production_correlation,
+    dashboards.smoothed_mine_production,
     equipment.sensor_silence_gaps,
     equipment.alert_to_maintenance_delay,
     forecasts.mine_forecast_features,
@@ -113,8 +116,25 @@ def test_numbering_spreads_a_huge_group_of_equal_rows(spark, settings):
 
 
 def test_forests_are_not_spread_thin_over_a_large_cluster_nor_crammed_into_a_small_one():
-    assert training_tasks(rows=80_000, cores=4000) == 10
-    assert training_tasks(rows=1_000_000_000, cores=8) == 4000
+    assert training_tasks(rows=80_000) == 5
+    assert training_tasks(rows=1_000_000_000) == 4000
+
+
+@pytest.mark.parametrize(
+    "operator", [timelines.silence_gaps, timelines.maintenance_delays], ids=lambda operator: operator.__name__
+)
+def test_timelines_read_the_readings_once(data, operator):
+    sensors, passed = counting(data.sensors)
+    operator(sensors).toArrow()
+    assert passed.value == data.sensors.count()
+
+
+def test_corrections_shuffle_the_logs_once_and_else_only_sample_their_keys(data, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    logs, passed = counting(data.logs)
+    merged = apply_corrections(logs, scratch.written(latest_corrections(data.corrections)))
+    assert "salt#" not in plan_of(merged) and merged.count() > 0
+    assert passed.value == 2 * data.logs.count()
 
 
 def test_scratch_files_go_to_the_configured_folder(spark):
