@@ -11,17 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from seamline import schemas
 from seamline.cluster.session import build_session
 from seamline.operators.dashboards import mine_performance, production_trend, rain_vs_production
-from seamline.plans import ingest
+from seamline.operators.weather import DEFAULT_SITE, Site
+from seamline.plans import forecast, ingest, retention
 from seamline.plans.backfill import Backfill
 from seamline.plans.corrections import merge_corrections
 from seamline.plans.daily_run import LiveWeather, run_all
-from seamline.plans.forecast import run_forecast
+from seamline.plans.database import refresh_database_range
 from seamline.plans.mine_forecast import run_mine_forecast
 from seamline.plans.refresh import refresh_by_mine, refresh_full, refresh_range, refresh_since
-from seamline.plans.weather import update_company_weather
+from seamline.plans.weather import update_company_weather, update_site_weather
 from seamline.queries import dashboards, equipment, forecasts, metrics, storage, upkeep, weather
 from seamline.sources import tables
-from seamline.sources.jdbc import JdbcTable
+from seamline.sources.jdbc import Database
 from seamline.sources.literals import literal_rows
 from seamline.sources.models import NoModelError
 from seamline.sources.warehouse import Warehouse
@@ -72,18 +73,14 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _run(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     """Seed empty tables from raw files, rebuild the daily metrics and forecast the next day."""
-    live = LiveWeather(HttpWeatherService(args.weather_url), dt.datetime.now()) if args.weather_url else None
     mines = [(int(mine_id), *texts) for mine_id, *texts in args.default_mine]
-    return run_all(warehouse, args.dump, args.sensors, live, mines, args.horizon).orderBy("date", ascending=False)
+    result = run_all(warehouse, args.dump, args.sensors, _live_weather(args), mines, args.horizon)
+    return result.orderBy("date", ascending=False)
 
 
 def _load(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
-    """Append further dump or sensor files, and count the stored rows."""
-    if args.dump:
-        ingest.load_mines(warehouse, args.dump)
-        ingest.load_logs(warehouse, args.dump)
-    if args.sensors:
-        ingest.load_readings(warehouse, args.sensors)
+    """Append dump or sensor files that have not been loaded yet, and count the stored rows."""
+    ingest.load_once(warehouse, args.dump, args.sensors)
     return _row_counts(warehouse)
 
 
@@ -103,27 +100,47 @@ def _correct(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
 def _pull(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     """Replace a stored table with the table of that name in an SQL database, and count the stored rows."""
     spec = CORE_TABLES[args.table]
-    warehouse.table(spec).replace_all(_database_table(warehouse, args).read(warehouse.spark, spec.order_by[0]))
+    source = _database(warehouse, args).table(spec.name)
+    warehouse.table(spec).replace_all(source.read(warehouse.spark, spec.order_by[0]))
     return _row_counts(warehouse)
 
 
 def _publish(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     """Copy a stored table to an SQL database, such as the one behind the dashboards."""
     rows = warehouse.table(CORE_TABLES[args.table]).read()
-    _database_table(warehouse, args).write(rows, args.replace)
+    _database(warehouse, args).table(args.table).write(rows, args.replace)
     return rows
 
 
+def _refresh_database(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    """Run the range refresh on the logs and readings in an SQL database, and replace its dates there."""
+    observed = warehouse.table(tables.WEATHER_DATA).read()
+    database, now = _database(warehouse, args), dt.datetime.now()
+    stored = refresh_database_range(warehouse, database, observed, *args.range, now, args.run_no)
+    return stored.read_range(warehouse.spark, "date", *args.range).orderBy("date", ascending=False)
+
+
+def _upkeep(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
+    """Replace the readings before a date by daily summaries, and merge the small files of the others."""
+    retention.run_upkeep(warehouse, args.before)
+    return retention.daily_equipment_history(warehouse).orderBy("date", ascending=False)
+
+
 def _weather(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
-    """Fetch the weather that recent production days still lack."""
-    logs = warehouse.table(tables.PRODUCTION_LOGS).scan()
-    stored = update_company_weather(warehouse, logs, HttpWeatherService(args.url), dt.datetime.now())
+    """Fetch the weather that recent production days still lack, at one site or at every mine's own."""
+    logs, live = warehouse.table(tables.PRODUCTION_LOGS).scan(), _live_weather(args)
+    if args.sites:
+        sites = warehouse.spark.read.schema(schemas.WEATHER_SITES).parquet(args.sites)
+        mines = warehouse.table(tables.MINES).read()
+        stored = update_site_weather(warehouse, logs, mines, sites, live.service, live.now)
+    else:
+        stored = update_company_weather(warehouse, logs, live.service, live.now, live.site)
     return stored.read().orderBy("date", ascending=False)
 
 
 def _refresh(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     """Rebuild the daily metrics: all or the recent ones, a range by its own definition, or every mine's."""
-    logs, sensors, observed = ingest.stored_inputs(warehouse)
+    logs, sensors, observed = _refresh_inputs(warehouse, args)
     if args.range:
         stored = refresh_range(warehouse, logs, sensors, observed, *args.range, dt.datetime.now())
     elif args.since:
@@ -136,15 +153,26 @@ def _refresh(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     return stored.read().orderBy("date", ascending=False)
 
 
-def _backfill(warehouse: Warehouse, _: argparse.Namespace) -> DataFrame:
+def _backfill(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     """Run the range refresh month by month, going on from where the last run stopped."""
-    stored = Backfill(warehouse, *ingest.stored_inputs(warehouse), dt.datetime.now()).run()
+    stored = Backfill(warehouse, *_refresh_inputs(warehouse, args), dt.datetime.now()).run()
     return stored.read().orderBy("date", ascending=False)
 
 
 def _forecast(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
     """Train on the stored daily metrics, save the model and forecast the next day."""
-    return run_forecast(warehouse, args.as_of, args.horizon)
+    return forecast.run_forecast(warehouse, args.as_of, args.horizon)
+
+
+def _forecast_log(warehouse: Warehouse, _: argparse.Namespace) -> DataFrame:
+    """Forecast from the saved model without training, and log each forecast beside the real output."""
+    logged = forecast.log_forecasts(warehouse, warehouse.model_path(forecast.MODEL_NAME))
+    return logged.read().orderBy("as_of", ascending=False)
+
+
+def _model_report(warehouse: Warehouse, _: argparse.Namespace) -> DataFrame:
+    """Show the saved model's holdout scores and the importance of its inputs."""
+    return forecast.model_report(warehouse.model_path(forecast.MODEL_NAME)).orderBy("rank_no")
 
 
 def _forecast_mines(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
@@ -168,10 +196,30 @@ def _row_counts(warehouse: Warehouse) -> DataFrame:
     return literal_rows(warehouse.spark, ingest.row_counts(warehouse).items(), "table_name string, row_count bigint")
 
 
-def _database_table(warehouse: Warehouse, args: argparse.Namespace) -> JdbcTable:
+def _live_weather(args: argparse.Namespace) -> LiveWeather | None:
+    return LiveWeather(HttpWeatherService(args.weather_url), dt.datetime.now(), args.site) if args.weather_url else None
+
+
+def _refresh_inputs(warehouse: Warehouse, args: argparse.Namespace) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The stored inputs, after fetching the weather that they lack if a service is named."""
+    if live := _live_weather(args):
+        logs = warehouse.table(tables.PRODUCTION_LOGS).scan()
+        update_company_weather(warehouse, logs, live.service, live.now, live.site)
+    return ingest.stored_inputs(warehouse)
+
+
+def _site(text: str) -> Site:
+    try:
+        latitude, longitude, timezone = text.split(",")
+        return Site(text, float(latitude), float(longitude), timezone)
+    except ValueError:
+        raise argparse.ArgumentTypeError("expected LATITUDE,LONGITUDE,ZONE") from None
+
+
+def _database(warehouse: Warehouse, args: argparse.Namespace) -> Database:
     settings = warehouse.spark.conf.getAll.items()
     properties = {name.removeprefix(JDBC_SETTINGS): value for name, value in settings if name.startswith(JDBC_SETTINGS)}
-    return JdbcTable(args.url, args.table, properties)
+    return Database(args.url, properties)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -197,7 +245,6 @@ def _parser() -> argparse.ArgumentParser:
     for options in (run, load):
         options.add_argument("--dump", help="SQL dump file, folder or glob")
         options.add_argument("--sensors", help="sensor CSV file, folder or glob")
-    run.add_argument("--weather-url", help="address of a weather service to ask first")
     run.add_argument("--horizon", **horizon)
     run.add_argument(
         "--default-mine",
@@ -214,7 +261,11 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--files-per-batch", type=int, help="work a backlog off in steps of this many files")
 
     job("correct", _correct).add_argument("corrections", help="Parquet file or folder of corrections")
-    job("weather", _weather).add_argument("url", help="address of the weather service")
+    job("upkeep", _upkeep).add_argument("before", type=dt.date.fromisoformat, help="first day that keeps its readings")
+
+    fetch = job("weather", _weather)
+    fetch.add_argument("weather_url", metavar="url", help="address of the weather service")
+    fetch.add_argument("--sites", help="Parquet register of locations, to fill the cache for each instead")
 
     pull, publish = job("pull", _pull), job("publish", _publish)
     for options in (pull, publish):
@@ -222,15 +273,27 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("url", help="JDBC address of the database")
     publish.add_argument("--replace", action="store_true", help="replace the database's table if it exists")
 
-    scope = job("refresh", _refresh).add_mutually_exclusive_group()
+    in_database = job("refresh-database", _refresh_database)
+    in_database.add_argument("url", help="JDBC address of the database")
+    in_database.add_argument("--range", required=True, **date_range)
+    in_database.add_argument("--run-no", type=int, default=1, help="number to stamp the new rows with")
+
+    refresh, backfill = job("refresh", _refresh), job("backfill", _backfill)
+    for options in (run, refresh, backfill):
+        options.add_argument("--weather-url", help="address of a weather service to ask first")
+    for options in (run, refresh, backfill, fetch):
+        options.add_argument("--site", type=_site, default=DEFAULT_SITE, help="LATITUDE,LONGITUDE,ZONE of the weather")
+
+    scope = refresh.add_mutually_exclusive_group()
     scope.add_argument("--range", **date_range)
     scope.add_argument("--since", type=dt.date.fromisoformat, help="keep the stored days before this one")
     scope.add_argument("--by-mine", metavar="UNITS", help="Parquet register of machines, which links them to mines")
-    job("backfill", _backfill)
 
-    forecast = job("forecast", _forecast)
-    forecast.add_argument("--horizon", **horizon)
-    forecast.add_argument("--as-of", type=dt.date.fromisoformat, help="last day of history; by default the latest")
+    train = job("forecast", _forecast)
+    train.add_argument("--horizon", **horizon)
+    train.add_argument("--as-of", type=dt.date.fromisoformat, help="last day of history; by default the latest")
+    job("forecast-log", _forecast_log)
+    job("model-report", _model_report)
     job("forecast-mines", _forecast_mines).add_argument("--train", action="store_true", help="fit and save it first")
 
     chart = job("chart", _chart)

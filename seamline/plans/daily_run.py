@@ -1,16 +1,19 @@
-"""The whole chain in one call: load, fetch weather, refresh and forecast."""
+"""Scheduled runs in one call: fetching weather and refreshing, or the whole chain from loading to a forecast."""
 
 import datetime as dt
 import logging
+import time
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seamline.operators.weather import DEFAULT_SITE, Site, join_weather
 from seamline.plans.forecast import RESULT_SCHEMA, run_forecast
 from seamline.plans.ingest import MineRows, seed_if_empty, stored_inputs
 from seamline.plans.refresh import refresh_full
-from seamline.plans.weather import update_company_weather
+from seamline.plans.weather import fetch_recent_weather, update_company_weather
 from seamline.sources.literals import no_rows
 from seamline.sources.warehouse import Warehouse
 from seamline.sources.weather_service import WeatherService
@@ -20,10 +23,32 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class LiveWeather:
-    """A weather service to ask for recent days, and the moment of asking."""
+    """A weather service to ask for recent days, the moment of asking, and the site that stands for all mines."""
 
     service: WeatherService
     now: dt.datetime
+    site: Site = DEFAULT_SITE
+
+
+def refresh_with_weather(
+    warehouse: Warehouse,
+    logs: DataFrame,
+    sensors: DataFrame | None,
+    live: LiveWeather,
+    sleep: Callable[[float], None] = time.sleep,
+) -> DataFrame:
+    """Fetch the site's recent weather into the cache and, whether or not that worked, rebuild the daily metrics.
+
+    Returns the stored metrics ``with_weather_source``.
+    """
+    cached = fetch_recent_weather(warehouse, live.site, live.service, live.now, sleep)
+    return with_weather_source(refresh_full(warehouse, logs, sensors, cached).read(), cached)
+
+
+def with_weather_source(metrics: DataFrame, cached: DataFrame) -> DataFrame:
+    """Add ``weather_source``, ``observed`` or ``imputed``, and the ``response_id`` that a site's cached day is from."""
+    observed = cached.select("date", F.lit("observed").alias("weather_source"), "response_id")
+    return join_weather(metrics, observed).fillna("imputed", "weather_source")
 
 
 def run_all(
@@ -44,7 +69,7 @@ def run_all(
     seed_if_empty(warehouse, dump_path, csv_path, default_mines)
     logs, sensors, stored_weather = stored_inputs(warehouse)
     if isinstance(weather, LiveWeather):
-        weather = update_company_weather(warehouse, logs, weather.service, weather.now).read()
+        weather = update_company_weather(warehouse, logs, weather.service, weather.now, weather.site).read()
     metrics = refresh_full(warehouse, logs, sensors, stored_weather if weather is None else weather)
 
     try:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seamline import schemas
-from seamline.functions.dates import wall_clock
+from seamline.functions.dates import wall_clock, within_last_days
 from seamline.operators.scans import scan_production
 from seamline.operators.weather import (
     DEFAULT_SITE,
@@ -59,10 +59,7 @@ def merge_answers(warehouse: Warehouse, responses: DataFrame) -> Table:
 
     Batches may come in any order and more than once.
     """
-    cache = warehouse.table(tables.WEATHER_CACHE)
-    batch = newest_observations(response_days(responses))
-    cache.merge(batch, lambda stored, new: newest_observations(stored.unionByName(new)))
-    return cache
+    return _merge_days(warehouse, response_days(responses))
 
 
 def update_site_weather(
@@ -106,5 +103,31 @@ def update_company_weather(
     return table
 
 
+def fetch_recent_weather(
+    warehouse: Warehouse,
+    site: Site,
+    service: WeatherService,
+    now: dt.datetime,
+    sleep: Callable[[float], None] = time.sleep,
+) -> DataFrame:
+    """Ask for all the days of a site that the service can reach, and return all that the cache then has for it.
+
+    The answer's complete days replace cached ones, since the service revises recent figures. Without a good
+    answer the cache stays as it is.
+    """
+    here = site._replace(timezone=site.timezone or DEFAULT_SITE.timezone)
+    schema = f"{schemas.WEATHER_SITES}, request_date date, past_days int, forecast_days int"
+    request = literal_rows(warehouse.spark, [(*here, now.date(), SERVICE_REACH_DAYS, 0)], schema)
+    days = response_days(land_calls(warehouse, request, service, now, sleep=sleep))
+    cache = _merge_days(warehouse, days.where(within_last_days(F.col("date"), now.date(), SERVICE_REACH_DAYS)))
+    return cache.read().where(F.col("location") == site.location)
+
+
+def _merge_days(warehouse: Warehouse, days: DataFrame) -> Table:
+    cache = warehouse.table(tables.WEATHER_CACHE)
+    cache.merge(newest_observations(days), lambda stored, new: newest_observations(stored.unionByName(new)))
+    return cache
+
+
 def _reachable(logs: DataFrame, today: dt.date) -> DataFrame:
     return scan_production(logs, today - dt.timedelta(days=SERVICE_REACH_DAYS), today)

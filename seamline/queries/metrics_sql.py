@@ -1,7 +1,13 @@
 """DuckDB SQL for the results of ``queries.metrics``."""
 
 from seamline.queries.cleaning_sql import DATED_READINGS, FINITE_LOGS, FINITE_WEATHER, MINE_OUTPUT, POSITIVE_LOGS
-from seamline.queries.weather_sql import ONE_DECIMAL, UNROUNDED_CALENDAR, WEATHER_CACHE, WEATHER_LABEL
+from seamline.queries.weather_sql import (
+    BUSIEST_SITE_RECENT_DAYS,
+    ONE_DECIMAL,
+    UNROUNDED_CALENDAR,
+    WEATHER_CACHE,
+    WEATHER_LABEL,
+)
 
 _FULL_METRICS_BY = f"""
 WITH production AS (
@@ -23,6 +29,12 @@ FULL_METRICS = _FULL_METRICS_BY.format(key="date")
 
 MINE_METRICS = _FULL_METRICS_BY.format(key="mine_id, date")
 
+METRICS_WITH_FETCHED_WEATHER = f"""
+WITH weather_data AS ({BUSIEST_SITE_RECENT_DAYS})
+SELECT metrics.*, if(response_id IS NULL, 'imputed', 'observed') AS weather_source, response_id
+FROM ({FULL_METRICS}) metrics LEFT JOIN weather_data USING (date)
+"""
+
 ASSUMPTION_COUNTS = f"""
 WITH equipment AS (
     SELECT mine_id, date, coalesce(avg(fuel_consumption), 0) AS fuel

@@ -6,13 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seamline.functions.dates import Day, calendar_date, day
+from seamline.functions.parsing import finite
 from seamline.operators import weather
 from seamline.operators.scans import dates_spanned
+from seamline.plans.daily_run import LiveWeather, refresh_with_weather, with_weather_source
+from seamline.plans.refresh import refresh_full
 from seamline.plans.weather import land_calls, merge_answers
+from seamline.sources import tables
 from seamline.sources.datasets import Datasets
 from seamline.sources.warehouse import Warehouse
 from seamline.sources.weather_json import response_days, successful_calls, weather_on_date
-from seamline.sources.weather_service import RecordedWeatherService, recorded_requests
+from seamline.sources.weather_service import RecordedWeatherService, ReplayedRequest, recorded_requests
 
 
 def weather_calendar_fill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +57,27 @@ def weather_fetch_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     return calls.select("location", "request_date", "attempts", "outcome", "response_id", "backoff_seconds")
 
 
+def refresh_with_weather_fetch(spark: SparkSession, data_dir: str, runs: int = 3) -> DataFrame:
+    """Replay the last scheduled refreshes of the most asked-about site, each fetching its weather first.
+
+    Gives the final metrics, and for each day the answer that its weather came from.
+    """
+    data, warehouse = Datasets(spark, data_dir), Warehouse.scratch(spark)
+    located = data.sites.where(finite("latitude").isNotNull() & finite("longitude").isNotNull())
+    calls = located.join(data.responses.groupBy("location").count(), "location")
+    site = calls.orderBy(F.desc("count"), "location").drop("count").first()
+    if site is None:
+        nothing = warehouse.table(tables.WEATHER_CACHE).read()
+        return with_weather_source(refresh_full(warehouse, data.logs, data.sensors, nothing).read(), nothing)
+
+    requests = recorded_requests(data.responses.where(F.col("location") == site.location))
+    for request in reversed(requests.orderBy(F.desc("request_date")).take(runs)):
+        now = dt.datetime.combine(request.request_date, dt.time())
+        live = LiveWeather(ReplayedRequest(request.asDict(recursive=True)), now, weather.Site(*site))
+        metrics = refresh_with_weather(warehouse, data.logs, data.sensors, live, sleep=lambda _: None)
+    return metrics
+
+
 def site_weather_lookup(spark: SparkSession, data_dir: str, today: Day = "2024-09-30") -> DataFrame:
     """Weather for every site and production date: the service's within its reach, else the season's."""
     data = Datasets(spark, data_dir)

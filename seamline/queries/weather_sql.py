@@ -125,3 +125,17 @@ SELECT *, final_rain_mm - first_rain_mm AS revision_mm,
        (first_rain_mm > 0, first_rain_mm > 10) <> (final_rain_mm > 0, final_rain_mm > 10) AS label_changed
 FROM figures WHERE revision_mm IS NOT NULL
 """
+
+BUSIEST_SITE_RECENT_DAYS = f"""
+WITH site AS (
+    SELECT location FROM weather_sites JOIN weather_responses USING (location)
+    WHERE isfinite(latitude) AND isfinite(longitude) GROUP BY location ORDER BY count(*) DESC, location LIMIT 1
+), runs AS (
+    SELECT request_date, response_id FROM ({FETCH_OUTCOMES}) JOIN site USING (location)
+    ORDER BY request_date DESC LIMIT 3
+)
+SELECT date, temperature_mean, precipitation_sum, response_id
+FROM ({RESPONSE_DAYS}) JOIN runs USING (response_id)
+WHERE request_date - date BETWEEN 0 AND 92 AND temperature_mean IS NOT NULL AND precipitation_sum IS NOT NULL
+QUALIFY {_NEWEST}
+"""

@@ -110,6 +110,16 @@ class RecordedWeatherService:
         return (Answer(call["http_status"], call["body"], call["response_id"]) for call in request["calls"])
 
 
+@dataclass(frozen=True)
+class ReplayedRequest:
+    """Answers any request as one of ``recorded_requests`` was answered."""
+
+    recorded: Request
+
+    def answers(self, request: Request, timeout_seconds: float) -> Iterator[Answer]:
+        return RecordedWeatherService().answers(self.recorded, timeout_seconds)
+
+
 def recorded_requests(responses: DataFrame, policy: RetryPolicy = RetryPolicy()) -> DataFrame:
     """One request per location and day of a call log, with the calls that its attempts can reach."""
     in_turn = Window.partitionBy("location", "request_date").orderBy("fetched_at", "response_id")

@@ -1,12 +1,16 @@
 """The command line, from raw files to charts."""
 
+import datetime as dt
+import json
 import uuid
 from pathlib import Path
 
 import pytest
 
+from seamline import cli
 from seamline.cli import main, ready_made_queries
 from seamline.sources.jdbc import embedded_database_url
+from seamline.sources.weather_service import Answer
 from tests.awkward_data import GOOD_LINE, HEADER
 from tests.support import at, history_dump, on, rows_of, write_datasets, write_lines
 
@@ -45,6 +49,10 @@ def test_warehouse_commands(seamline, place, tmp_path):
     assert [row[1] for row in seamline("refresh", *place, "--range", "2024-04-01", "2024-04-30")] == [50]
     assert [row[1] for row in seamline("backfill", *place)] == [100, 50]
     assert seamline("forecast", *place) == []
+    for command in ("forecast-log", "model-report"):
+        with pytest.raises(SystemExit, match="train one first"):
+            seamline(command, *place)
+    assert [row[:4] for row in seamline("upkeep", "2024-04-01", *place)] == [(on("2024-03-10"), 0, 1, 1)]
     assert seamline("chart", "trend", *place) == [(1, on("2024-03-10"), 100), (2, on("2024-04-01"), 50)]
     assert seamline("chart", "mines", *place) == [(1, "North (M1)", 4.5, 2, 150)]
     assert len(seamline("chart", "rain", *place)) == 2
@@ -70,6 +78,23 @@ def test_a_published_table_can_be_pulled_back(spark, seamline, place, tmp_path):
     assert ("mines", 1) in seamline("pull", "mines", url, *place)
 
 
+def test_a_refresh_first_fetches_the_weather_of_the_chosen_site(seamline, place, tmp_path, monkeypatch):
+    yesterday = dt.date.today() - dt.timedelta(days=1)
+
+    class EchoService:
+        """A made-up service that reports the latitude it was asked about as rain."""
+
+        def answers(self, request, timeout_seconds):
+            daily = {"time": [str(yesterday)], "temperature_2m_mean": [20], "precipitation_sum": [request["latitude"]]}
+            yield Answer(200, json.dumps({"daily": daily}))
+
+    monkeypatch.setattr(cli, "HttpWeatherService", lambda url: EchoService())
+    dump = write_lines(tmp_path / "office.sql", [DUMP[1].replace("2024-03-10", str(yesterday))])
+    seamline("load", *place, "--dump", dump)
+    (day,) = seamline("refresh", *place, "--weather-url", "unused", "--site", "47.5,8.5,Europe/Zurich")
+    assert day[-2:] == (47.5, "Heavy Rain")
+
+
 def test_a_default_mine_needs_a_numeric_id(place, capsys):
     with pytest.raises(SystemExit):
         main(["run", *place, "--default-mine", "seven", "M7", "West", "Hills", "Active"])
