@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from seamline.cluster.lookups import lookup
 from seamline.llm.components import connected_components
@@ -30,6 +31,7 @@ TILE_SHINGLES = 2**18
 
 _NEIGHBOURHOOD = ["leader", "band"]
 _TILE = [*_NEIGHBOURHOOD, "line", "column"]
+_LINKS = pa.schema({"a": pa.int64(), "b": pa.int64(), "jaccard": pa.float64()})
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -40,14 +42,10 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     0 shingles and stays alone. Repeated rows are each returned; rows that share a ``doc_id`` share their links.
     A row with a null ``doc_id`` links with nothing and has a null component. Other columns are ignored.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    sketches = stored(sketch_documents(texts, similarity))
-    linkable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-    members = _unsettled(stored(_alone(_neighbourhoods(linkable))))
-    texts = stored(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi").distinct())
-
-    links = _copies(linkable).unionByName(_links(_mixing_tiles(members), texts, similarity))
-    first_pass = connected_components(links)
+    sketches, members, texts = _candidates(docs, similarity)
+    copies = _classes(sketches).where(F.col("doc_id") != F.col("class_id")).toDF("a", "b")
+    links = _links(_mixing_tiles(members), texts, similarity)
+    first_pass = connected_components(copies.unionByName(links.select("a", "b")))
     groups = _relabelled(sketches.where("is_own_band").select("doc_id", "n_shingles"), first_pass)
 
     members = _unsettled(stored(_relabelled(members, first_pass)))
@@ -71,10 +69,36 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return unboxed(staying.withColumn("repeat", repeat).where(F.col("repeat") == 1))
 
 
-def _copies(sketches: DataFrame) -> DataFrame:
-    """Link each document to the first that has the very same set, which stands for it in the neighbourhoods."""
-    grouped = with_group_leader(sketches.where("is_own_band").select("doc_id", "digest"), "digest")
-    return grouped.where(F.col("doc_id") != F.col("leader")).select("doc_id", "leader").toDF("a", "b")
+def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tuple[DataFrame, DataFrame]:
+    """The join itself: every link between different sets, as ``a``, ``b`` and ``jaccard``, and the sets' members.
+
+    A set is named by its smallest id, and ``a`` is the smaller of a pair. The members are rows of ``doc_id`` and
+    ``class_id``, for the documents that ``near_duplicate_groups`` could link. Prefer that function where the
+    groups suffice: its work stays linear in a group of near copies, whose links do not.
+    """
+    sketches, members, texts = _candidates(docs, similarity)
+    links = _links(_covering_tiles(members), texts, similarity, spanning=False)
+    pairs = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "jaccard")
+    return pairs.distinct(), _classes(sketches)
+
+
+def _candidates(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """All sketches, the members of the neighbourhoods that have several sets, and those members' texts."""
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    sketches = stored(sketch_documents(texts, similarity))
+    members = _unsettled(stored(_neighbourhoods(_linkable(sketches)).withColumn("component_id", F.col("doc_id"))))
+    wanted = texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+    return sketches, members, stored(wanted.distinct())
+
+
+def _linkable(sketches: DataFrame) -> DataFrame:
+    return sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
+
+
+def _classes(sketches: DataFrame) -> DataFrame:
+    """Each document's ``class_id``: the first with the very same set, which stands for it in the neighbourhoods."""
+    sets = _linkable(sketches).where("is_own_band").select("doc_id", "digest")
+    return with_group_leader(sets, "digest").select("doc_id", F.col("leader").alias("class_id"))
 
 
 def _neighbourhoods(sketches: DataFrame) -> DataFrame:
@@ -94,10 +118,6 @@ def _neighbourhoods(sketches: DataFrame) -> DataFrame:
     )
 
 
-def _alone(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("component_id", F.col("doc_id"))
-
-
 def _relabelled(rows: DataFrame, components: DataFrame) -> DataFrame:
     joined = rows.drop("component_id").join(components, "doc_id", "left")
     return joined.withColumn("component_id", F.coalesce("component_id", "doc_id"))
@@ -162,7 +182,7 @@ def _seated(members: DataFrame, seats: Column, in_main: Column) -> DataFrame:
     return members.select(*_NEIGHBOURHOOD, *member, in_main.alias("in_main"), F.inline(seats))
 
 
-def _links(seated: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _links(seated: DataFrame, texts: DataFrame, similarity: Similarity, spanning: bool = True) -> DataFrame:
     """Screen the tiles by their sketches, then verify what is left. The links ``a`` to ``b`` join components."""
 
     def screened(tile: pa.Table) -> pa.Table:
@@ -172,11 +192,11 @@ def _links(seated: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
         return tile.filter(has_partner)
 
     def verified(tile: pa.Table) -> pa.Table:
-        a, b = np.array(list(_spanning_links(tile, similarity)), np.int64).reshape(-1, 2).T
-        return pa.table({"a": a, "b": b})
+        found = [dict(zip(_LINKS.names, link)) for link in _verified_links(tile, similarity, spanning)]
+        return pa.Table.from_pylist(found, _LINKS)
 
     close = seated.groupBy(*_TILE).applyInArrow(screened, seated.schema.toNullable())
-    return stored(close.join(texts, "doc_id").groupBy(*_TILE).applyInArrow(verified, "a long, b long"))
+    return stored(close.join(texts, "doc_id").groupBy(*_TILE).applyInArrow(verified, from_arrow_schema(_LINKS)))
 
 
 def _close_partners(tile: pa.Table, components: np.ndarray, similarity: Similarity) -> Iterator[tuple[int, np.ndarray]]:
@@ -198,15 +218,17 @@ def _close_partners(tile: pa.Table, components: np.ndarray, similarity: Similari
             yield probe, others[close][np.argsort(differences[close])]
 
 
-def _spanning_links(tile: pa.Table, similarity: Similarity) -> Iterator[tuple[int, int]]:
-    """Verify close pairs on their shingles, skipping those that the tile's earlier links already connect."""
+def _verified_links(tile: pa.Table, similarity: Similarity, spanning: bool) -> Iterator[tuple[int, int, float]]:
+    """Verify close pairs on their shingles; if ``spanning``, not those that the tile's earlier links connect."""
     components = tile["component_id"].to_numpy().copy()
     shingles = cache(lambda row: similarity.shingles(tile["text"][row].as_py().encode()))
     for probe, partners in _close_partners(tile, components, similarity):
         while len(partners):
             partner, partners = partners[0], partners[1:]
-            both_sizes = len(shingles(probe)) + len(shingles(partner))
-            if similarity.allows(both_sizes - 2 * len(shingles(probe) & shingles(partner)), both_sizes):
-                yield components[probe], components[partner]
+            shared, both_sizes = len(shingles(probe) & shingles(partner)), len(shingles(probe)) + len(shingles(partner))
+            if not similarity.allows(both_sizes - 2 * shared, both_sizes):
+                continue
+            yield components[probe], components[partner], shared / (both_sizes - shared)
+            if spanning:
                 components[components == components[probe]] = components[partner]
                 partners = partners[components[partners] != components[probe]]

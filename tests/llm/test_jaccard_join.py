@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from seamline.llm import jaccard_join, queries
 from seamline.llm.components import connected_components
-from seamline.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
+from seamline.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from seamline.llm.parity_sketch import Similarity, sketch_documents
 from seamline.llm.queries_sql import NEAR_DUPLICATES
 from tests.llm.support import ODD_TEXTS, documents, prose, sql_over, text_of, with_clashing_columns, with_ids
@@ -27,13 +27,18 @@ def smallest_reachable(nodes, links):
     return {node: min(group) for node, group in groups.items()}
 
 
-def all_pairs_groups(rows, similarity):
+def sets_and_links(rows, similarity):
     sets, size = {}, similarity.shingle_words
     for doc_id, text in rows:
         words = re.findall(r"[^ \t-\r]+", (text or "").translate(LOWER))
         sets[doc_id] = {tuple(words[at : at + size]) for at in range(max(len(words) - size + 1, bool(words)))}
     pairs = combinations([doc_id for doc_id in sets if sets[doc_id]], 2)
     links = [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= similarity.percent * len(sets[a] | sets[b])]
+    return sets, links
+
+
+def all_pairs_groups(rows, similarity):
+    sets, links = sets_and_links(rows, similarity)
     return [(doc_id, len(sets[doc_id]), group) for doc_id, group in smallest_reachable(sets, links).items()]
 
 
@@ -60,6 +65,17 @@ def test_groups_equal_all_pairs_in_tiles_of_any_size(monkeypatch, similarity, ti
     assert_rows(near_duplicate_groups(with_ids(rows).repartition(4), similarity), all_pairs_groups(rows, similarity))
 
 
+def test_the_join_lists_every_link_between_different_sets(monkeypatch):
+    monkeypatch.setattr(jaccard_join, "TILE_DOCUMENTS", 32)
+    rows = list(enumerate([None, *borderline_texts()]))
+    sets, links = sets_and_links(rows, Similarity())
+    first_with_set = {doc_id: list(sets.values()).index(sets[doc_id]) for doc_id in sets if sets[doc_id]}
+    named = [(a, b) for a, b in links if first_with_set[a] == a and first_with_set[b] == b]
+    pairs, members = similar_pairs(with_ids(rows))
+    assert_rows(pairs, [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in named])
+    assert_rows(members, first_with_set.items())
+
+
 def test_one_document_of_each_group_stays():
     long, other_half = text_of(1, 60_000), f"{text_of(1, 30_000)} {text_of(2, 30_000)}"
     staying = [(1, long), (3, other_half), (4, None), (5, ""), (6, " "), (7, text_of(3)), (None, text_of(4))]
