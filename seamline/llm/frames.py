@@ -108,3 +108,15 @@ def most_frequent(partial_counts: DataFrame, limit: int, at_least: int) -> pa.Ta
         if limit < 0:
             return totals.where(step > level).toArrow()
     return totals.toArrow()
+
+
+def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:
+    """The ``limit`` different rows with the lowest hashes, in that order; all of them if there are no more.
+
+    An estimate of their number first narrows the hashes to about twice the limit, so only those are shuffled.
+    """
+    draw = F.xxhash64(*rows.columns)
+    different = rows.agg(F.approx_count_distinct(draw)).first()[0]
+    if different > 2 * limit:
+        rows = rows.where(draw < 2**64 * 2 * limit // different - 2**63)
+    return rows.distinct().orderBy(draw, *rows.columns).limit(limit)

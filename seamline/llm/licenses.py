@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from seamline.llm.frames import by_chunk, whole_text
+from seamline.llm.frames import bounded_sample, by_chunk, whole_text
 from seamline.llm.license_notices import NOTICES, UNKNOWN
 from seamline.llm.ragged import Ragged
 from seamline.llm.words import LETTER, NUMBER, ascii_lower, byte_kinds, character_kinds, ngram_hashes, runs_of
@@ -74,7 +74,7 @@ def train_license_model(
     templates. Without enough examples of ``unknown`` and of a family, this raises ``ValueError``.
     """
     labelled = examples.select(whole_text().alias("text"), F.coalesce("family", F.lit(UNKNOWN)).alias("family"))
-    sample = labelled.distinct().orderBy(F.xxhash64("text"), "text", "family").limit(most_examples).collect()
+    sample = bounded_sample(labelled, most_examples).collect()
     held_out = sample[::HOLD_OUT_EVERY]
     fitted_on = [row for number, row in enumerate(sample) if number % HOLD_OUT_EVERY]
     families = {row.family for row in fitted_on}

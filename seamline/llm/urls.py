@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seamline.cluster.lookups import lookup
-from seamline.llm.frames import boxed, stored, unboxed, whole_text
+from seamline.llm.frames import bounded_sample, boxed, stored, unboxed, whole_text
 
 ALLOW, BLOCK = "allow", "block"
 RULES = "host string, path string, verdict string"
@@ -58,10 +58,9 @@ def train_url_model(
     only one verdict the model always gives that, and with none it allows.
     """
     known = labelled.where(F.col("verdict").isin(ALLOW, BLOCK))
-    examples = known.select(*_host_and_path(), (F.col("verdict") == BLOCK).cast("double").alias("label")).distinct()
-    sample = examples.orderBy(F.xxhash64("host", "path"), "host", "path", "label").limit(most_examples)
+    examples = known.select(*_host_and_path(), (F.col("verdict") == BLOCK).cast("double").alias("label"))
     grams = hashed_grams(F.col("host"), F.col("path"), buckets).cast("array<string>")
-    training = stored(sample.select(grams.alias("buckets"), "label"))
+    training = stored(bounded_sample(examples, most_examples).select(grams.alias("buckets"), "label"))
     blocked_share = training.agg(F.avg("label")).first()[0]
     if blocked_share in (None, 0.0, 1.0):
         return UrlModel(_CERTAIN if blocked_share else -_CERTAIN, (0.0,))
@@ -84,14 +83,16 @@ def apply_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
     name = F.concat(rule_host, rule_path)
     entry = F.struct(F.length(name), F.length("host"), "verdict", name.alias("rule"), rule_path.alias("prefix"))
     valid = rules.where(F.col("host").isNotNull() & F.col("verdict").isin(ALLOW, BLOCK))
-    by_host = stored(valid.groupBy(rule_host.alias("domain")).agg(F.collect_set(entry).alias("entries")))
-    longest_lists = dict(by_host.groupBy(F.size(F.split("domain", r"\."))).agg(F.max(F.size("entries"))).collect())
+    counts = valid.groupBy(rule_host.alias("domain")).count()
+    longest_lists = dict(counts.groupBy(F.size(F.split("domain", r"\."))).agg(F.max("count")).collect())
     if max(longest_lists.values(), default=0) > MOST_RULES_PER_HOST:
         raise ValueError(f"A host has more than {MOST_RULES_PER_HOST} rules")
+    by_host = stored(valid.groupBy(rule_host.alias("domain")).agg(F.collect_set(entry).alias("entries")))
 
     host, path = _host_and_path()
     rows = boxed(pages, host=host, path=path, best=F.lit(None).cast(by_host.schema["entries"].dataType.elementType))
     fitting = F.filter("entries", lambda candidate: F.startswith("path", candidate["prefix"]))
+    # One lookup for each number of labels that a rule's host has, so that pages need no regrouping.
     for labels in sorted(longest_lists) or [1]:
         rows = lookup(rows.withColumn("domain", F.substring_index("host", ".", -labels)), by_host, ["domain"])
         rows = rows.withColumn("best", F.greatest("best", F.array_max(fitting))).drop("entries")
