@@ -122,7 +122,8 @@ def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) ->
         return template.unescape(F.substr("text", (span["start"] + 1).cast("int"), span["length"]))
 
     blocks = F.array_remove(F.split("text", re.escape(template.turn_end) + r"\n"), "")
-    return formatted.withColumns({"turns": F.transform(blocks, parsed), "loss_texts": F.transform("loss_spans", masked)})
+    found = {"turns": F.transform(blocks, parsed), "loss_texts": F.transform("loss_spans", masked)}
+    return formatted.withColumns(found)
 
 
 def audit_chats(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:

@@ -33,8 +33,8 @@ def test_a_history_is_folded_and_rendered():
 
 
 def test_random_logs_fold_as_when_replayed_one_by_one():
-    draw = random.Random(4)
-    log = [(draw.randrange(30), seq, draw.randrange(6), draw.choice([*KINDS, "delta"]), "user", f"{seq},") for seq in range(900)]
+    draw, kinds = random.Random(4), [*KINDS, "delta"]
+    log = [(draw.randrange(30), seq, draw.randrange(6), draw.choice(kinds), "user", f"{seq},") for seq in range(900)]
     state = {}
     for conversation, _, turn, kind, _, text in log:
         before = state.get((conversation, turn), "") if kind == "delta" else ""

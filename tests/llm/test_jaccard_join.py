@@ -79,7 +79,8 @@ def test_the_join_lists_every_link_between_different_sets(monkeypatch):
 def test_one_document_of_each_group_stays():
     long, other_half = text_of(1, 60_000), f"{text_of(1, 30_000)} {text_of(2, 30_000)}"
     staying = [(1, long), (3, other_half), (4, None), (5, ""), (6, " "), (7, text_of(3)), (None, text_of(4))]
-    docs = with_clashing_columns(with_ids([*staying, (2, f"{text_of(5)} {long}"), (7, text_of(3)), *[(8, text_of(3))] * 2]))
+    going = [(2, f"{text_of(5)} {long}"), (7, text_of(3)), (8, text_of(3)), (8, text_of(3))]
+    docs = with_clashing_columns(with_ids(staying + going))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert_rows(kept.select("doc_id", "text"), staying)

@@ -20,7 +20,8 @@ from tests.support import assert_rows, frame, rows_of
 def expected_pieces(tokenizer, doc_id, text, capacity):
     ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 2], TOKEN_ID)
     ends = sorted(range(len(ids), 0, -capacity))
-    return [(doc_id, n, start, end - start, ids[start:end].tobytes()) for n, (start, end) in enumerate(zip([0, *ends], ends))]
+    spans = enumerate(zip([0, *ends], ends))
+    return [(doc_id, n, start, end - start, ids[start:end].tobytes()) for n, (start, end) in spans]
 
 
 def filled_sequences(packed, capacity):

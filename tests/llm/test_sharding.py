@@ -6,7 +6,14 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from seamline.llm import queries
-from seamline.llm.sharding import ShardTable, assign_shards, numbered_shards, preference_order, shard_manifest, write_shards
+from seamline.llm.sharding import (
+    ShardTable,
+    assign_shards,
+    numbered_shards,
+    preference_order,
+    shard_manifest,
+    write_shards,
+)
 from tests.llm.support import ODD_TEXTS, documents, shuffles, table_rows, text_of, with_clashing_columns, with_ids
 from tests.support import assert_rows
 
