@@ -88,7 +88,8 @@ def company_forecast_log(
 ) -> DataFrame:
     """Save a model that knows no day after ``cutoff``, then log its daily forecasts beside the real output."""
     warehouse = _refreshed_warehouse(spark, data_dir)
-    metrics, path = warehouse.table(tables.DAILY_METRICS).read(), model_path or warehouse.model_path(forecast.MODEL_NAME)
+    metrics = warehouse.table(tables.DAILY_METRICS).read()
+    path = model_path or warehouse.model_path(forecast.MODEL_NAME)
     last_known = metrics.where(F.col("date") <= day(cutoff)).agg(F.max("date")).first()[0]
     model = forecast.fit_company_model(warehouse, last_known or cutoff, horizon=0)
     if model is None:

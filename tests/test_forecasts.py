@@ -166,7 +166,8 @@ def test_without_anything_to_score_there_are_no_rows(spark, tmp_path, days):
 
 def test_the_forest_is_the_same_on_any_number_of_cores(spark, monkeypatch):
     inputs = [(F.hash("id", F.lit(name)) / 2**31).alias(name) for name in (*INPUTS, "label")]
-    rows = written(spark.range(90_000).select(F.col("id").alias("mine_id"), F.lit(on("2024-01-01")).alias("date"), *inputs))
+    key = F.col("id").alias("mine_id"), F.lit(on("2024-01-01")).alias("date")
+    rows = written(spark.range(90_000).select(*key, *inputs))
     predictions = []
     for cores in (4, 8):
         monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
