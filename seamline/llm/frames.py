@@ -4,13 +4,13 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from seamline.cluster.lookups import SALTS_PER_TASK
+from seamline.cluster.lookups import lookup
 from seamline.cluster.scratch import written
-from seamline.cluster.session import setting, shuffle_tasks
+from seamline.cluster.session import setting
 from seamline.cluster.workers import held_back
 from seamline.llm.ragged import CHUNK_BYTES, Ragged
 
@@ -79,18 +79,14 @@ def stored(frame: DataFrame) -> DataFrame:
         return written(frame)
 
 
-def with_group_leader(rows: DataFrame, key: str) -> DataFrame:
-    """Add ``leader``, the smallest ``doc_id`` of the row's key, and ``members``, the key's number of rows.
+def with_group_leader(rows: DataFrame, key: str, fewest_rows: int = 1) -> DataFrame:
+    """The rows whose key has ``fewest_rows`` or more, with the key's smallest ``doc_id`` as ``leader``.
 
-    Every key is salted. The salts' partial results meet in a window and are joined back by key and salt,
-    so no task sees more than a salt's share of a key, however hot.
+    The leaders are aggregated and looked up, so that no task sees a whole hot key. ``rows`` is read twice.
     """
-    salts = SALTS_PER_TASK * shuffle_tasks(rows.sparkSession)
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(salts)))
-    partial = salted.groupBy(key, "salt").agg(F.min("doc_id").alias("leader"), F.count("*").alias("members"))
-    group = Window.partitionBy(key)
-    totals = partial.withColumns({"leader": F.min("leader").over(group), "members": F.sum("members").over(group)})
-    return salted.join(totals, [key, "salt"]).drop("salt")
+    groups = rows.groupBy(key).agg(F.min("doc_id").alias("leader"), F.count("*").alias("count"))
+    groups = stored(groups.where(F.col("count") >= fewest_rows))
+    return lookup(rows, groups.drop("count"), [key], "inner", key_counts=groups)
 
 
 def most_frequent(partial_counts: DataFrame, limit: int, at_least: int) -> pa.Table:

@@ -20,13 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from seamline.cluster.lookups import lookup
+from seamline.cluster.session import shuffle_tasks
 from seamline.llm.components import connected_components
 from seamline.llm.frames import ROW, boxed, stored, unboxed, whole_text, with_group_leader
 from seamline.llm.parity_sketch import BAND_BITS, Similarity, sketch_documents
 from seamline.llm.ragged import Ragged
 
-# One side of a tile holds about this many documents, or fewer if they would have more than so many shingles.
-TILE_DOCUMENTS = 512
+# One side of a tile holds between these numbers of documents, or fewer if they would have too many shingles.
+SMALLEST_SIDE, LARGEST_SIDE = 32, 2048
 TILE_SHINGLES = 2**18
 
 _NEIGHBOURHOOD = ["leader", "band"]
@@ -43,7 +44,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     A row with a null ``doc_id`` links with nothing and has a null component. Other columns are ignored.
     """
     sketches, members, texts = _candidates(docs, similarity)
-    copies = _classes(sketches).where(F.col("doc_id") != F.col("class_id")).toDF("a", "b")
+    copies = _classes(sketches, fewest_members=2).toDF("a", "b")
     links = _links(_mixing_tiles(members), texts, similarity)
     first_pass = connected_components(copies.unionByName(links.select("a", "b")))
     groups = _relabelled(sketches.where("is_own_band").select("doc_id", "n_shingles"), first_pass)
@@ -95,10 +96,10 @@ def _linkable(sketches: DataFrame) -> DataFrame:
     return sketches.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
 
 
-def _classes(sketches: DataFrame) -> DataFrame:
+def _classes(sketches: DataFrame, fewest_members: int = 1) -> DataFrame:
     """Each document's ``class_id``: the first with the very same set, which stands for it in the neighbourhoods."""
     sets = _linkable(sketches).where("is_own_band").select("doc_id", "digest")
-    return with_group_leader(sets, "digest").select("doc_id", F.col("leader").alias("class_id"))
+    return with_group_leader(sets, "digest", fewest_members).select("doc_id", F.col("leader").alias("class_id"))
 
 
 def _neighbourhoods(sketches: DataFrame) -> DataFrame:
@@ -107,9 +108,10 @@ def _neighbourhoods(sketches: DataFrame) -> DataFrame:
     rare = sketches.select("doc_id", F.explode("rare_keys").alias("key")).withColumns(
         {"leader": F.min("doc_id").over(bucket), "members": F.count("*").over(bucket)}
     )
-    common = with_group_leader(sketches.select("doc_id", F.explode("common_keys").alias("key")), "key")
+    common = with_group_leader(sketches.select("doc_id", F.explode("common_keys").alias("key")), "key", 2)
     band = F.col("key").bitwiseAND(2**BAND_BITS - 1).cast("int").alias("band")
-    met = rare.unionByName(common).where(F.col("members") > 1).select("leader", band, "doc_id").distinct()
+    shared = rare.where(F.col("members") > 1).drop("members").unionByName(common)
+    met = shared.select("leader", band, "doc_id").distinct()
     return (
         met.join(sketches, ["doc_id", "band"])
         .groupBy(*_NEIGHBOURHOOD, "digest", "n_shingles", "bits")
@@ -139,14 +141,15 @@ def _unsettled(members: DataFrame) -> DataFrame:
             (F.sum("count") - largest["count"]).alias("outsiders"),
         )
     )
-    plain = members.drop("size", "main", "outsiders")
-    return plain.join(stored(shapes.where(F.col("outsiders") > 0)), _NEIGHBOURHOOD)
+    shapes = stored(shapes.where(F.col("outsiders") > 0))
+    sizes = shapes.withColumnRenamed("size", "count")
+    return lookup(members.drop("size", "main", "outsiders"), shapes, _NEIGHBOURHOOD, "inner", key_counts=sizes)
 
 
-def _slices(documents: str) -> Column:
-    """Into how many sides of a tile so many documents of the row's band are divided."""
-    side = F.least(F.lit(TILE_DOCUMENTS), F.greatest(TILE_SHINGLES / F.pow(F.lit(2), "band"), F.lit(2)))
-    return F.ceil(F.col(documents) / side)
+def _slices(documents: str, side: Column) -> Column:
+    """Into how many slices so many documents of the row's band are divided, for tiles with about that side."""
+    affordable = F.greatest(TILE_SHINGLES / F.pow(F.lit(2), "band"), F.lit(2))
+    return F.ceil(F.col(documents) / F.least(F.greatest(side, F.lit(SMALLEST_SIDE)), F.lit(LARGEST_SIDE), affordable))
 
 
 def _slice(slices: Column, draw: int) -> Column:
@@ -163,14 +166,18 @@ def _mixing_tiles(members: DataFrame) -> DataFrame:
     """Seat each document in two random slices of its largest neighbourhood, so that the slices overlap."""
     by_size = Window.partitionBy("doc_id").orderBy(F.desc("size"), *_NEIGHBOURHOOD)
     largest = members.withColumn("choice", F.rank().over(by_size)).where(F.col("choice") == 1)
-    slices = (_slice(_slices("size"), draw) for draw in range(2))
+    slices = (_slice(_slices("size", F.lit(SMALLEST_SIDE)), draw) for draw in range(2))
     seats = F.array_distinct(F.array(*(_seat(number, number, True, True) for number in slices)))
     return _seated(largest, seats, in_main=F.lit(False))
 
 
 def _covering_tiles(members: DataFrame) -> DataFrame:
-    """Seat the documents so that every outsider meets every member. The main component does not meet itself."""
-    lines, columns, in_main = _slices("outsiders"), _slices("size"), F.col("component_id") == F.col("main")
+    """Seat the documents so that every outsider meets every member. The main component does not meet itself.
+
+    Larger tiles repeat fewer sketches, so they are as large as still gives every task a share of the comparisons.
+    """
+    side = F.sqrt(F.col("outsiders") / shuffle_tasks(members.sparkSession) * F.col("size"))
+    lines, columns, in_main = _slices("outsiders", side), _slices("size", side), F.col("component_id") == F.col("main")
     own_line, own_column, first = _slice(lines, 2), _slice(columns, 3), F.lit(0).cast("long")
     as_target = F.transform(F.sequence(first, lines - 1), lambda line: _seat(line, own_column, False, True))
     as_probe = F.transform(F.sequence(first, columns - 1), lambda column: _seat(own_line, column, True, False))

@@ -59,14 +59,13 @@ def borderline_texts():
 
 @pytest.mark.parametrize(("similarity", "tile"), [(Similarity(3, 90), 512), (Similarity(3, 90), 4), (Similarity(), 16)])
 def test_groups_equal_all_pairs_in_tiles_of_any_size(monkeypatch, similarity, tile):
-    monkeypatch.setattr(jaccard_join, "TILE_DOCUMENTS", tile)
+    monkeypatch.setattr(jaccard_join, "LARGEST_SIDE", tile)
     texts = [*ODD_TEXTS, *ODD_TEXTS, *borderline_texts()]
     rows = list(zip(random.Random(tile).sample(range(-(10**12), 10**12), len(texts)), texts))
     assert_rows(near_duplicate_groups(with_ids(rows).repartition(4), similarity), all_pairs_groups(rows, similarity))
 
 
 def test_the_join_lists_every_link_between_different_sets(monkeypatch):
-    monkeypatch.setattr(jaccard_join, "TILE_DOCUMENTS", 32)
     rows = list(enumerate([None, *borderline_texts()]))
     sets, links = sets_and_links(rows, Similarity())
     first_with_set = {doc_id: list(sets.values()).index(sets[doc_id]) for doc_id in sets if sets[doc_id]}
@@ -86,6 +85,21 @@ def test_one_document_of_each_group_stays():
     assert_rows(kept.select("doc_id", "text"), staying)
 
 
+def test_a_large_group_of_near_copies_is_connected_at_linear_cost_in_many_tasks(settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    seats_by_task, links = [], jaccard_join._links
+
+    def counting_seats(seated, *args):
+        seats_by_task.append([row["count"] for row in seated.groupBy(F.spark_partition_id()).count().collect()])
+        return links(seated, *args)
+
+    monkeypatch.setattr(jaccard_join, "_links", counting_seats)
+    near_copies = [f"{text_of(1, 200)} word{n}" for n in range(2000)]
+    groups = near_duplicate_groups(documents([*near_copies, text_of(1, 158)]))
+    assert_rows(groups.groupBy("component_id").count(), [(0, 2000), (2000, 1)])
+    assert all(sum(seats) <= 2 * 2001 and max(seats) < sum(seats) / 2 for seats in seats_by_task)
+
+
 def test_a_shared_footer_is_not_offered_for_joining():
     docs = documents(f"{text_of(n, 60)} {text_of(-9999, 60)}" for n in range(1, 600))
     sketches = sketch_documents(docs.select("doc_id", "text"), Similarity())
