@@ -63,10 +63,14 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Rows that link with nothing stay: also those without words or without a ``doc_id``. Of rows that repeat
     both ``doc_id`` and text, one stays.
     """
-    groups = near_duplicate_groups(docs, similarity)
-    dropped = stored(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
-    staying = boxed(docs, doc_id=F.col("doc_id").cast("long")).join(dropped, "doc_id", "left_anti")
-    repeat = F.row_number().over(Window.partitionBy("doc_id", F.col(ROW)["text"]).orderBy("doc_id"))
+    is_dropped, is_repeated = F.col("doc_id") != F.col("component_id"), F.col("count") > 1
+    ids = near_duplicate_groups(docs, similarity).groupBy("doc_id", "component_id").count()
+    notable = stored(ids.where(is_dropped | is_repeated))
+    rows = boxed(docs, doc_id=F.col("doc_id").cast("long"))
+    staying = lookup(rows, notable.where(is_dropped).select("doc_id"), ["doc_id"], "left_anti", key_counts=notable)
+    if notable.where(is_repeated).isEmpty():
+        return unboxed(staying)
+    repeat = F.row_number().over(Window.partitionBy("doc_id", F.sha2(F.col(ROW)["text"], 256)).orderBy("doc_id"))
     return unboxed(staying.withColumn("repeat", repeat).where(F.col("repeat") == 1))
 
 
