@@ -16,7 +16,7 @@ from seamline.plans import forecast, ingest, retention
 from seamline.plans.backfill import Backfill
 from seamline.plans.corrections import merge_corrections
 from seamline.plans.daily_run import LiveWeather, run_all
-from seamline.plans.database import refresh_database_range
+from seamline.plans.database import pull_range, refresh_database_range
 from seamline.plans.mine_forecast import run_mine_forecast
 from seamline.plans.refresh import refresh_by_mine, refresh_full, refresh_range, refresh_since
 from seamline.plans.weather import update_company_weather, update_site_weather
@@ -45,6 +45,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     if args.command == "run" and not all(mine_id.isdecimal() for mine_id, *_ in args.default_mine):
         parser.error("the ID of a --default-mine must be a whole number")
+    if args.command == "pull" and args.range and not CORE_TABLES[args.table].divided:
+        parser.error(f"{args.table} has no dates to take a --range of")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("seamline").setLevel(logging.INFO)
     spark = build_session(args.master)
@@ -98,10 +100,12 @@ def _correct(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
 
 
 def _pull(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
-    """Replace a stored table with the table of that name in an SQL database, and count the stored rows."""
-    spec = CORE_TABLES[args.table]
-    source = _database(warehouse, args).table(spec.name)
-    warehouse.table(spec).replace_all(source.read(warehouse.spark, spec.order_by[0]))
+    """Replace a stored table, or a range of its dates, from an SQL database, and count the stored rows."""
+    table, source = warehouse.table(CORE_TABLES[args.table]), _database(warehouse, args).table(args.table)
+    if args.range:
+        pull_range(source, table, *args.range)
+    else:
+        table.replace_all(source.read(warehouse.spark, table.spec.order_by[0]))
     return _row_counts(warehouse)
 
 
@@ -271,6 +275,7 @@ def _parser() -> argparse.ArgumentParser:
     for options in (pull, publish):
         options.add_argument("table", choices=CORE_TABLES)
         options.add_argument("url", help="JDBC address of the database")
+    pull.add_argument("--range", **date_range)
     publish.add_argument("--replace", action="store_true", help="replace the database's table if it exists")
 
     in_database = job("refresh-database", _refresh_database)

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from seamline.cluster import paths
 from seamline.cluster.scratch import cached, scratch_path
-from seamline.functions.dates import calendar_date
+from seamline.functions.dates import Day, calendar_date, day
 from seamline.schemas import STORED_DATE
 from seamline.sources.swaps import Swap, pending_change
 
@@ -148,6 +148,12 @@ class Table:
         """The partitions into which these rows would fall, in a table that does not keep loads apart."""
         return self._partitions_in(self._laid_out(rows))
 
+    def partitions_between(self, start: Day, end: Day) -> set[str]:
+        """The stored partitions whose period overlaps a range of dates."""
+        divided = self.spec.divided
+        overlaps = F.col(divided.name).between(F.trunc(day(start), divided.period), day(end))
+        return self._partitions_in(self.scan().where(overlaps))
+
     def fragmented_partitions(self) -> set[str]:
         """The partitions that consist of several small files."""
         sizes = {name: paths.files_and_bytes(self.spark, f"{self.location}/{name}") for name in self.partitions()}
@@ -189,11 +195,11 @@ class Table:
         merged = {name for name in self.partitions() if _load_of(name) in (*load_ids, into)}
         self._swap_in(self._combined(self.scan_partitions(merged)), merged, into)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the partitions they fall into; others stay untouched."""
+    def replace_partitions(self, rows: DataFrame, further: Iterable[str] = ()) -> None:
+        """Make ``rows`` the whole content of the partitions they fall into and the ``further`` ones; others stay."""
         if self.spec.by_load or not self.spec.divided:
             raise ValueError(f"{self.name} has no partitions that can be replaced")
-        self._swap_in(rows)
+        self._swap_in(rows, further)
 
     def replace_all(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
