@@ -146,7 +146,9 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions into which these rows would fall, in a table that does not keep loads apart."""
-        return self._partitions_in(self._laid_out(rows))
+        if self.spec.by_load or not self.spec.divided:
+            raise ValueError(f"The partitions of {self.name} do not follow from its rows")
+        return self._partitions_in(rows.select(self.spec.divided.value().alias(self.spec.divided.name)))
 
     def partitions_between(self, start: Day, end: Day) -> set[str]:
         """The stored partitions whose period overlaps a range of dates."""
@@ -209,10 +211,16 @@ class Table:
     def merge(self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Rewrite the partitions that ``batch`` touches as ``combine(their stored rows, batch)``.
 
-        ``combine`` must return a row for every key of the batch.
+        ``combine`` must return a row for every key of the batch. Partitions that are all new need no swap.
         """
+        self.finish_swap()
         with cached(batch):
-            self.replace_partitions(combine(self.read_alongside(batch), batch))
+            touched = self.partitions_of(batch)
+            merged = combine(self._combined(self.scan_partitions(touched)), batch)
+            if touched & self.partitions():
+                self.replace_partitions(merged)
+            else:
+                self._write(self._laid_out(merged), overwrite=True)
 
     def upsert(self, batch: DataFrame, key: Sequence[str]) -> None:
         """Replace the stored rows of every key in ``batch`` with the batch's rows; all others survive.
@@ -277,7 +285,8 @@ class Table:
         return " || '/' || ".join(f"'{name}=' || string({name})" for name in self.spec.partition_types)
 
     def _partitions_in(self, laid_out: DataFrame) -> set[str]:
-        return _distinct_texts(laid_out, F.expr(self._partition_name()))[0]
+        distinct = laid_out.select(*self.spec.partition_types).distinct()
+        return {row[0] for row in distinct.selectExpr(self._partition_name()).collect()}
 
     def _numbered_loads(self, series: str) -> set[int]:
         loads = (_load_of(name).rpartition("-") for name in self.partitions())
