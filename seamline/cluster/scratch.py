@@ -4,14 +4,18 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from seamline.cluster import paths
 from seamline.cluster.session import runs_locally
 
+# Where ``written`` notes the folders that it makes while ``without_leftovers`` builds a frame.
+_new_tables: ContextVar[list[str]] = ContextVar("new_tables")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
@@ -48,10 +52,26 @@ def written(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     path = paths.new_folder_until_exit(spark, shared_folder(spark), "table")
+    _new_tables.get([]).append(path)
     frame.write.parquet(path, mode="append")
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def without_leftovers(build: Callable[[], DataFrame], keep: Callable[[DataFrame], DataFrame] = written) -> DataFrame:
+    """Build a frame and ``keep`` it, then remove the scratch tables that building it made and it no longer needs."""
+    made: list[str] = []
+    outer = _new_tables.set(made)
+    try:
+        frame = build()
+    finally:
+        _new_tables.reset(outer)
+    result = keep(frame)
+    for table in made:
+        file_system, folder = paths.resolve(frame.sparkSession, table)
+        file_system.delete(folder, True)
+    return result
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame for the actions of one block. Lost partitions are recomputed from its lineage."""

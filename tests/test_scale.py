@@ -6,7 +6,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from seamline.cluster import scratch
+from seamline.cluster import paths, scratch
 from seamline.forecasting.forest import training_tasks
 from seamline.operators import timelines
 from seamline.operators.metrics import daily_metrics_full
@@ -141,6 +141,17 @@ def test_scratch_files_go_to_the_configured_folder(spark):
     assert scratch.scratch_path(spark, "table").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_only_the_scratch_tables_behind_a_kept_frame_are_removed(spark):
+    earlier, steps = scratch.written(spark.range(5)), []
+
+    def build():
+        steps.append(scratch.written(earlier.where("id < 3")))
+        return steps[0]
+
+    assert scratch.without_leftovers(build).count() == 3 and earlier.count() == 5
+    assert not any(paths.exists(spark, file) for file in steps[0].inputFiles())
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"
