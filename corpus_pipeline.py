@@ -5,8 +5,11 @@ rows of their input with all their columns unchanged, whatever these are named.
 long, and an empty table stays empty throughout.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from seamline.cluster.scratch import without_leftovers
 from seamline.llm.exact_dedup import drop_exact_duplicates
 from seamline.llm.frames import stored
 from seamline.llm.jaccard_join import drop_near_duplicates
@@ -59,5 +62,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, writing each result as Parquet for the next to read."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        docs = without_leftovers(partial(stage, spark, docs, sf_dir), keep=stored)
     return docs
