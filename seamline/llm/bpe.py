@@ -35,8 +35,8 @@ class Lexicon:
 def compile_lexicon(docs: DataFrame, vocabulary: Vocabulary, most_words: int = 65_536) -> Lexicon:
     """Count the pre-tokens of every ``text``, and compile up to ``most_words`` of the most frequent with their ids.
 
-    The lexicon lasts as long as the application. It saves work and changes no id, so it also serves other
-    texts than those it was compiled from. An empty table gives an empty lexicon, which is as valid.
+    The lexicon lasts as long as the application. It saves work and changes no id, so with the same
+    vocabulary it also serves other texts. An empty table gives an empty lexicon, which is as valid.
     """
 
     def chunk_counts(chunk: Ragged, _: pa.RecordBatch) -> pa.RecordBatch:
