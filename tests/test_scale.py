@@ -116,7 +116,7 @@ def test_numbering_spreads_a_huge_group_of_equal_rows(spark, settings):
 
 
 def test_forests_are_not_spread_thin_over_a_large_cluster_nor_crammed_into_a_small_one():
-    assert training_tasks(rows=80_000) == 5
+    assert training_tasks(rows=80_000) == 10
     assert training_tasks(rows=1_000_000_000) == 4000
 
 
