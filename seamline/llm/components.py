@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seamline.cluster.lookups import lookup
 from seamline.llm.frames import stored, with_group_leader
 from seamline.llm.words import mixed
 
@@ -34,12 +35,17 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     roots = levels.pop()
     for level in reversed(levels):
-        onward = level.join(roots.toDF("root", "last_root"), "root", "left")
-        roots = onward.select("node", F.coalesce("last_root", "root").alias("root"))
-    named = with_group_leader(stored(roots).withColumnRenamed("node", "doc_id"), "root")
+        roots = stored(_followed(level, roots))
+    named = with_group_leader(roots.withColumnRenamed("node", "doc_id"), "root")
     return stored(named.select("doc_id", F.col("leader").alias("component_id")))
 
 
+def _followed(level: DataFrame, above: DataFrame) -> DataFrame:
+    """Give each ``node`` the ``root`` that its own has in the level above. A root with many nodes is salted."""
+    onward = lookup(level, above.toDF("root", "last_root"), ["root"])
+    return onward.select("node", F.coalesce("last_root", "root").alias("root"))
+
+
 def _local_stars(batches: Iterator[pa.RecordBatch], level: int) -> Iterator[pa.RecordBatch]:
     while some := list(islice(batches, BATCHES_PER_CONTRACTION)):
         ends = np.concatenate([batch[side].to_numpy() for side in "ab" for batch in some])

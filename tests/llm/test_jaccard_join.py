@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from seamline.llm import jaccard_join, queries
-from seamline.llm.components import connected_components
+from seamline.llm.components import _followed, connected_components
 from seamline.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups, similar_pairs
 from seamline.llm.parity_sketch import Similarity, sketch_documents
 from seamline.llm.queries_sql import NEAR_DUPLICATES
@@ -114,6 +114,14 @@ def test_components_of_chains_and_a_hub_from_many_tasks(settings):
     assert_rows(components, smallest_reachable({node for link in links for node in link}, links).items())
 
 
+def test_a_root_with_half_of_all_nodes_is_spread_over_tasks(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    level = spark.range(40_000).select(F.col("id").alias("node"), (F.col("id") % 2 * F.col("id")).alias("root"))
+    followed = _followed(level, frame([(0, -7), (1, -7)], "node long, root long"))
+    assert_rows(followed, [(node, node if node % 2 and node > 1 else -7) for node in range(40_000)])
+    assert followed.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 10_000
+
+
 def test_an_empty_table_and_a_threshold_too_low():
     assert near_duplicate_groups(documents([])).collect() == []
     with pytest.raises(ValueError, match="percent"):
