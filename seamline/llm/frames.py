@@ -70,11 +70,13 @@ def stored(frame: DataFrame) -> DataFrame:
     """A table in the shared folder. Nothing needs the shuffles behind it again, so their disk is freed at once.
 
     While it is computed, Arrow batches are no larger than a chunk, since both sides hold several copies of one.
+    Some of these tables hold whole texts, which Zstandard packs far more tightly than the default codec.
     """
     spark = frame.sparkSession
     with (
         setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"),
         setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", CHUNK_BYTES),
+        setting(spark, "spark.sql.parquet.compression.codec", "zstd"),
     ):
         return written(frame)
 
