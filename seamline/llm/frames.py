@@ -1,15 +1,18 @@
 """DataFrame steps that several corpus operators share."""
 
+import uuid
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from seamline.cluster import paths
 from seamline.cluster.lookups import lookup
-from seamline.cluster.scratch import written
+from seamline.cluster.scratch import without_leftovers, written
 from seamline.cluster.session import setting
 from seamline.cluster.workers import held_back
 from seamline.llm.ragged import CHUNK_BYTES, Ragged
@@ -17,6 +20,9 @@ from seamline.llm.ragged import CHUNK_BYTES, Ragged
 # The struct in which a caller's columns travel through an operator, out of the way of its working columns.
 ROW = "input_row"
 
+# Marks a table as written whole. Spark's own marker can be switched off, so it is not relied on.
+FINISHED = "_FINISHED"
+
 # White space is the ASCII space and the controls from tab to carriage return; a word is a run of anything else.
 BLANKS = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -67,18 +73,43 @@ def unboxed(frame: DataFrame, *added: str) -> DataFrame:
 
 
 def stored(frame: DataFrame) -> DataFrame:
-    """A table in the shared folder. Nothing needs the shuffles behind it again, so their disk is freed at once.
+    """A table in the shared folder, which lasts as long as the application."""
+    with _storing(frame.sparkSession):
+        return written(frame)
+
 
-    While it is computed, Arrow batches are no larger than a chunk, since both sides hold several copies of one.
-    Some of these tables hold whole texts, which Zstandard packs far more tightly than the default codec.
+def stored_once(spark: SparkSession, folder: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """A lasting table under ``folder``, which is built and written only if no earlier run has finished it.
+
+    Each attempt has a subfolder of its own, so what a stopped run left is neither read nor overwritten.
+    """
+    for name in paths.child_names(spark, folder):
+        if paths.exists(spark, f"{folder}/{name}/{FINISHED}"):
+            return spark.read.parquet(f"{folder}/{name}")
+
+    def keep(frame: DataFrame) -> DataFrame:
+        attempt = f"{folder}/attempt-{uuid.uuid4().hex}"
+        with _storing(spark):
+            frame.write.parquet(attempt)
+        paths.touch(spark, f"{attempt}/{FINISHED}")
+        return spark.read.parquet(attempt)
+
+    return without_leftovers(build, keep)
+
+
+@contextmanager
+def _storing(spark: SparkSession) -> Iterator[None]:
+    """The settings for writing a table. Nothing needs the shuffles behind it again, so their disk is freed at once.
+
+    Arrow batches are no larger than a chunk, since both sides hold several copies of one. Some tables hold whole
+    texts, which Zstandard packs far more tightly than the default codec.
     """
-    spark = frame.sparkSession
     with (
         setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"),
         setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", CHUNK_BYTES),
         setting(spark, "spark.sql.parquet.compression.codec", "zstd"),
     ):
-        return written(frame)
+        yield
 
 
 def with_group_leader(rows: DataFrame, key: str, fewest_rows: int = 1) -> DataFrame:
