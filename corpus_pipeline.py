@@ -5,13 +5,15 @@ rows of their input with all their columns unchanged, whatever these are named.
 long, and an empty table stays empty throughout.
 """
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from seamline.cluster.scratch import without_leftovers
+from seamline.cluster.session import build_session
 from seamline.llm.exact_dedup import drop_exact_duplicates
-from seamline.llm.frames import stored
+from seamline.llm.frames import stored, stored_once
 from seamline.llm.jaccard_join import drop_near_duplicates
 from seamline.llm.parity_sketch import Similarity
 from seamline.llm.quality import keep_good_documents
@@ -64,3 +66,28 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = without_leftovers(partial(stage, spark, docs, sf_dir), keep=stored)
     return docs
+
+
+def run_into(spark: SparkSession, sf_dir: str, output_dir: str) -> dict[str, DataFrame]:
+    """Like ``run``, but keep every stage's result under ``output_dir`` and return them all, by name.
+
+    Called again, it goes on behind the last stage that was finished. So other documents need another folder.
+    """
+    docs, results = read_table(spark, sf_dir, "documents"), {}
+    for name, stage in STAGES:
+        docs = results[name] = stored_once(spark, f"{output_dir}/{name}", partial(stage, spark, docs, sf_dir))
+    return results
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Run or resume the pipeline, and print how many rows each stage returned."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output_dir", help="where each stage's result is kept; give it again to resume")
+    args = parser.parse_args(argv)
+    for name, result in run_into(build_session(), args.data_dir, args.output_dir).items():
+        print(f"{name}: {result.count()} rows")
+
+
+if __name__ == "__main__":
+    main()
