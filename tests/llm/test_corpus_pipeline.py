@@ -1,5 +1,7 @@
 """Each stage's decisions reach the next, and every stage copes with odd input of its own."""
 
+from unittest.mock import Mock
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -33,6 +35,27 @@ def test_only_clean_and_distinct_documents_are_packed(spark, tmp_path):
     assert_rows(packed.select("doc_id").distinct(), [(3,), (6,), (8,)])
 
 
+def test_a_stopped_run_resumes_without_redoing_a_stage_or_reading_a_half_written_one(spark, tmp_path, monkeypatch):
+    documents(["too short", text_of(1), text_of(1), text_of(2)]).write.parquet(f"{tmp_path}/documents.parquet")
+    quality, stopping = Mock(wraps=corpus_pipeline.quality_rules), Mock(side_effect=InterruptedError)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("quality", quality), ("dedup", stopping)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run_into(spark, str(tmp_path), f"{tmp_path}/out")
+    documents([text_of(3)]).write.parquet(f"{tmp_path}/out/dedup/attempt-0")
+
+    corpus_pipeline.STAGES[1] = ("dedup", corpus_pipeline.exact_dedup)
+    results = corpus_pipeline.run_into(spark, str(tmp_path), f"{tmp_path}/out")
+    assert quality.call_count == 1
+    assert_rows(results["quality"].select("doc_id"), [(1,), (2,), (3,)])
+    assert_rows(results["dedup"].select("doc_id"), [(1,), (3,)])
+
+
+def test_the_command_reports_every_stage_also_when_nothing_is_kept(tmp_path, capsys):
+    documents(["too short"]).write.parquet(f"{tmp_path}/documents.parquet")
+    corpus_pipeline.main([str(tmp_path), f"{tmp_path}/out"])
+    assert capsys.readouterr().out.splitlines() == [f"{name}: 0 rows" for name in STAYING_IDS]
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_on_odd_rows_and_on_none(spark, name, stage):
     docs = with_clashing_columns(with_ids(ODD_ROWS))
