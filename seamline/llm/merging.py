@@ -13,13 +13,18 @@ TOKEN_ID = np.dtype("<u4")
 _END = 2**31 - 1
 _UNRANKED = 2**32 - 1
 
+# A long sequence is cut about this often, at places that are chosen by merging so many symbols around each.
+PART_SYMBOLS = 128
+CONTEXT_SYMBOLS = 32
+
 
 @dataclass(frozen=True)
 class Merges:
-    """The pairs of a vocabulary in order of rank, and the token that each becomes."""
+    """The pairs of a vocabulary in order of rank, the token that each becomes, and each token's size in symbols."""
 
     pairs: pd.Index
     results: np.ndarray
+    sizes: np.ndarray
 
     @classmethod
     def of(cls, rules: list[tuple[int, int, int]]) -> "Merges":
@@ -29,18 +34,64 @@ class Merges:
         merge makes a token that an earlier rank uses, so other lists are refused.
         """
         used: set[int] = set()
+        sizes = [1] * (1 + max(map(max, rules), default=0))
         for left, right, result in rules:
             used.update((left, right))
             if result in used:
                 raise ValueError(f"Token {result} is used by a merge that ranks before the one that makes it")
+            sizes[result] = sizes[left] + sizes[right]
         left, right, results = np.array(rules, TOKEN_ID).reshape(-1, 3).T
-        return cls(pd.Index(_pair_keys(left, right)), results.copy())
+        return cls(pd.Index(_pair_keys(left, right)), results.copy(), np.array([*sizes, 1], np.int32))
 
     def apply(self, sequences: Ragged) -> Ragged:
         """Merge until no sequence has a ranked pair left.
 
-        In each pass every sequence finds its own lowest-ranked pair and merges all occurrences of it. Finished
-        sequences leave the arrays, and only the pairs beside a merge are looked up again.
+        A sequence takes a pass per rank that occurs in it, and a long text without spaces has thousands. Such
+        sequences are therefore merged in parts, which gives the same tokens.
+        """
+        is_long = sequences.lengths > 2 * PART_SYMBOLS
+        if not is_long.any():
+            return self._rank_by_rank(sequences)
+        short, long = np.flatnonzero(~is_long), np.flatnonzero(is_long)
+        merged = [self._rank_by_rank(sequences.take(short)), self._in_parts(sequences.take(long))]
+        return Ragged.concatenate(merged).take(np.argsort(np.concatenate([short, long])))
+
+    def _in_parts(self, sequences: Ragged) -> Ragged:
+        """Cut where tokens probably meet, merge the parts side by side, and verify every cut.
+
+        Whether a merge crosses the border between two tokens depends on these two alone. So a cut is right if
+        the parts meet in the pair that its context left unmerged. Wrong cuts are given up, with more of their
+        neighbours each time, since in a run such as ``aaaa`` one shifts all the others.
+        """
+        cuts, pairs = self._likely_borders(sequences)
+        reach = 0
+        while True:
+            edges = np.union1d(sequences.offsets, cuts)
+            parts = self._rank_by_rank(Ragged(sequences.values, edges))
+            seams = parts.offsets[np.searchsorted(edges, cuts)]
+            wrong = _pair_keys(parts.values[seams - 1], parts.values[seams]) != pairs
+            if not wrong.any():
+                return Ragged(parts.values, parts.offsets[np.searchsorted(edges, sequences.offsets)])
+            trusted = ~_widened(wrong, reach)
+            cuts, pairs, reach = cuts[trusted], pairs[trusted], 8 * reach + 1
+
+    def _likely_borders(self, sequences: Ragged) -> tuple[np.ndarray, np.ndarray]:
+        """The middle token border of each context that has one, and the key of the pair that meets there."""
+        starts = np.arange(PART_SYMBOLS, len(sequences.values), PART_SYMBOLS)
+        sequence_ends = sequences.offsets[np.searchsorted(sequences.offsets, starts, side="right")]
+        starts = starts[starts + CONTEXT_SYMBOLS <= sequence_ends]
+        symbols = sequences.values[np.add.outer(starts, np.arange(CONTEXT_SYMBOLS)).ravel()]
+        contexts = self._rank_by_rank(Ragged(symbols, CONTEXT_SYMBOLS * np.arange(len(starts) + 1)))
+
+        divided = contexts.lengths > 1
+        middles = (contexts.offsets[:-1] + contexts.lengths // 2)[divided]
+        symbols_before = offsets_of(self.sizes.take(contexts.values, mode="clip"))[middles] % CONTEXT_SYMBOLS
+        return starts[divided] + symbols_before, _pair_keys(contexts.values[middles - 1], contexts.values[middles])
+
+    def _rank_by_rank(self, sequences: Ragged) -> Ragged:
+        """In each pass every sequence finds its own lowest-ranked pair and merges all occurrences of it.
+
+        Finished sequences leave the arrays, and only the pairs beside a merge are looked up again.
         """
         symbols = np.insert(sequences.values, sequences.offsets[1:], _END)
         ranks = self._ranks(symbols, np.roll(symbols, -1))
@@ -77,6 +128,12 @@ def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return left.astype(np.int64) << 32 | right
 
 
+def _widened(marks: np.ndarray, reach: int) -> np.ndarray:
+    """Whether each place has a mark within ``reach`` places."""
+    marked, places = np.flatnonzero(marks), np.arange(len(marks))
+    return np.searchsorted(marked, places - reach) < np.searchsorted(marked, places + reach, side="right")
+
+
 def _leftmost_first(places: np.ndarray) -> np.ndarray:
     """Of overlapping pairs, as in ``aaaa``, keep the first, third and so on."""
     run_starts = np.maximum.accumulate(np.where(np.diff(places, prepend=-2) == 1, 0, places))

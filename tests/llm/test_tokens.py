@@ -1,8 +1,11 @@
 """Token counts, encoding and decoding equal those of the tokenizers library."""
 
 import json
+import random
+import string
 from hashlib import sha256
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -10,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from seamline.llm import bpe, queries, ragged
+from seamline.llm import bpe, merging, queries, ragged
 from seamline.llm.merging import TOKEN_ID, Merges
 from seamline.llm.ragged import Ragged
 from seamline.llm.token_counts import count_tokens
@@ -21,21 +24,40 @@ from tests.support import assert_rows, frame
 
 FRAGMENTS = [*"'stdm \n\t Aa1.é́Σİ", "re", "ll", "  ", "<|endoftext|>"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8"), max_size=20).map("".join)
+RUNS = st.builds(str.__mul__, st.sampled_from([*"aelost-=é中", "ab", "the", "ing", "tion"]), st.integers(1, 24))
+LONG_WORDS = st.lists(RUNS, max_size=12).map("".join)
 
 
 def library_ids(tokenizer, text):
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
-@settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(TEXTS, max_size=6))
-def test_any_batch_gets_the_library_ids(either_vocabulary, texts):
-    vocabulary, tokenizer = either_vocabulary
+def assert_library_ids(vocabulary, tokenizer, texts):
     pretokens = vocabulary.pretokenize(Ragged.of_bytes([text.encode() for text in texts]))
     ids = pretokens.texts.expand(vocabulary.with_specials(vocabulary.merged(pretokens.spellings)))
     assert [row.tolist() for row in ids] == [library_ids(tokenizer, text) for text in texts]
 
 
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(TEXTS, max_size=6))
+def test_any_batch_gets_the_library_ids(either_vocabulary, texts):
+    assert_library_ids(*either_vocabulary, texts)
+
+
+@settings(max_examples=200, deadline=None, database=None)
+@given(st.lists(LONG_WORDS | TEXTS, max_size=4), st.integers(2, 8), st.integers(0, 8))
+def test_long_words_get_the_library_ids_wherever_they_are_cut(either_vocabulary, texts, context, between):
+    with patch.multiple(merging, CONTEXT_SYMBOLS=context, PART_SYMBOLS=context + between):
+        assert_library_ids(*either_vocabulary, texts)
+
+
+def test_a_text_without_spaces_takes_few_passes(either_vocabulary):
+    letters = "".join(random.Random(0).choices(string.ascii_lowercase, k=100_000))
+    with patch.object(merging, "_leftmost_first", wraps=merging._leftmost_first) as passes:
+        assert_library_ids(*either_vocabulary, [letters])
+    assert passes.call_count < 300
+
+
 def test_overlapping_pairs_merge_from_the_left():
     merges = Merges.of([(0, 0, 1), (1, 0, 2)])
     merged = merges.apply(Ragged.of_rows([[0] * length for length in range(6)], TOKEN_ID))
