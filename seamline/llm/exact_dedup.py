@@ -27,14 +27,14 @@ def mark_duplicates(docs: DataFrame, heavy_share: float = HEAVY_SHARE) -> DataFr
     """
     digests = _digest_table(docs)
     rows = digests.join(F.broadcast(heavy_winners(digests, heavy_share)), "digest", "left")
-    settled = rows.where(_beaten()).withColumns(
-        {"keep_id": F.col("winner"), "group_size": F.col("copies"), "kept": F.lit(False)}
+    settled = rows.where(_heavy()).withColumns(
+        {"keep_id": F.col("winner"), "group_size": F.col("copies"), "kept": F.col("row") == F.col("winning_row")}
     )
     whole_group = _in_group().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    shuffled = rows.where(~_beaten()).withColumns(
+    shuffled = rows.where(~_heavy()).withColumns(
         {
             "keep_id": F.min("doc_id").over(whole_group),
-            "group_size": F.coalesce("copies", F.count("*").over(whole_group)),
+            "group_size": F.count("*").over(whole_group),
             "kept": F.row_number().over(_in_group()) == 1,
         }
     )
@@ -44,23 +44,33 @@ def mark_duplicates(docs: DataFrame, heavy_share: float = HEAVY_SHARE) -> DataFr
 
 
 def drop_exact_duplicates(docs: DataFrame, heavy_share: float = HEAVY_SHARE) -> DataFrame:
-    """The rows that ``mark_duplicates`` keeps, with all their columns unchanged, whatever their names."""
+    """The rows that ``mark_duplicates`` keeps, with all their columns unchanged, whatever their names.
+
+    Of a heavy digest, a task passes on at most one row, however often the winner is repeated.
+    """
     winners = F.broadcast(heavy_winners(_digest_table(docs), heavy_share))
     rows = boxed(docs, doc_id=F.col("doc_id"), digest=_digest()).join(winners, "digest", "left")
-    contenders = rows.where(~_beaten()).select(ROW, F.row_number().over(_in_group()).alias("place"))
+    beaten = _heavy() & ~F.col("doc_id").eqNullSafe(F.col("winner"))
+    contenders = rows.where(~beaten).select(ROW, F.row_number().over(_in_group()).alias("place"))
     return unboxed(contenders.where(F.col("place") == 1))
 
 
 def heavy_winners(digests: DataFrame, heavy_share: float = HEAVY_SHARE) -> DataFrame:
     """Each repeated ``digest`` with more than ``heavy_share`` of the rows: its ``winner`` and exact ``copies``.
 
+    ``digests`` has a ``doc_id``, a ``digest`` and a unique ``row`` number. ``winning_row`` singles out one row of
+    the winner, so that not even a winner that is repeated millions of times has to be gathered.
+
     ``freqItems`` is Spark's Misra-Gries summary. It misses no heavy digest but also names light ones, which
     the exact count then removes.
     """
     keyed = digests.withColumn("key", F.xxhash64("digest"))
     summary = keyed.select("key").coalesce(MOST_SUMMARIES).freqItems(["key"], heavy_share)
     suspects = keyed.join(F.broadcast(summary.select(F.explode("key_freqItems").alias("key"))), "key", "left_semi")
-    counted = suspects.groupBy("digest").agg(F.min("doc_id").alias("winner"), F.count("*").alias("copies"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))
+    counted = suspects.groupBy("digest").agg(
+        first["doc_id"].alias("winner"), F.count("*").alias("copies"), first["row"].alias("winning_row")
+    )
     return stored(counted.where(F.col("copies") > max(1.0, heavy_share * digests.count())))
 
 
@@ -69,12 +79,12 @@ def _digest() -> Column:
 
 
 def _digest_table(docs: DataFrame) -> DataFrame:
-    return stored(docs.select("doc_id", _digest().alias("digest")))
+    """The row numbers are stored, so a task that runs again reads the same ones."""
+    return stored(docs.select("doc_id", _digest().alias("digest"), F.monotonically_increasing_id().alias("row")))
 
 
-def _beaten() -> Column:
-    """Whether a row has a heavy digest and is not its winner."""
-    return F.col("copies").isNotNull() & ~F.col("doc_id").eqNullSafe(F.col("winner"))
+def _heavy() -> Column:
+    return F.col("copies").isNotNull()
 
 
 def _in_group() -> WindowSpec:

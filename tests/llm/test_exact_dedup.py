@@ -28,7 +28,20 @@ def test_odd_long_and_repeated_rows(heavy_share):
 def test_exactly_the_heavy_digests_are_broadcast(spark):
     group = F.expr("CASE WHEN id % 3 = 1 THEN -1 WHEN id % 30 = 2 THEN -2 ELSE id % 9000 END")
     digests = spark.range(30_000, numPartitions=7).select(F.col("id").alias("doc_id"), group.alias("digest"))
-    assert_rows(heavy_winners(digests, 0.01), [(-1, 1, 10_000), (-2, 2, 1000)])
+    numbered = digests.withColumn("row", 30_000 - F.col("doc_id"))
+    assert_rows(heavy_winners(numbered, 0.01), [(-1, 1, 10_000, 29_999), (-2, 2, 1000, 29_998)])
+
+
+@pytest.mark.parametrize("hot_id", [-1, None])
+def test_a_row_that_makes_up_half_the_table_is_not_gathered(spark, settings, hot_id):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.files.maxPartitionBytes": "1m"})
+    doc_id = F.when(F.col("id") % 2 == 0, F.lit(hot_id)).otherwise(F.col("id"))
+    docs = spark.range(40_000, numPartitions=8).select(doc_id.alias("doc_id"), doc_id.cast("string").alias("text"))
+    marked = mark_duplicates(docs)
+    expected = [(1, True, 20_000), (20_000, True, 1), (20_000, False, 19_999)]
+    assert_rows(marked.groupBy("group_size", "kept").count(), expected)
+    by_task = marked.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.count_if("kept"))
+    assert max(task.rows for task in by_task.collect()) < 10_000
 
 
 def test_empty_tables():
