@@ -64,6 +64,12 @@ class LicenseModel:
         shares = [(len(found & wanted) / len(wanted), text) for text, wanted in templates.items()]
         return max(shares, key=lambda share: (share[0], len(share[1])), default=(0.0, None))
 
+    def explained(self, family: str, grams: np.ndarray, min_similarity: float) -> np.ndarray:
+        """The n-grams of all the family's templates of which ``grams`` hold at least that share."""
+        found, templates = set(grams.tolist()), self.templates.get(family, {}).values()
+        matched = [wanted for wanted in templates if len(found & wanted) / len(wanted) >= min_similarity]
+        return np.fromiter(frozenset().union(*matched), np.uint64)
+
 
 def train_license_model(
     examples: DataFrame, notices: Mapping[str, Sequence[str]] = NOTICES, most_examples: int = 20_000
@@ -110,6 +116,7 @@ def scan_licenses(
     A paragraph ends at a line break after a sentence or at an empty line, so a wrapped notice stays whole. It is
     a finding if ``unknown`` has a probability below ``max_unknown``, and gets the likeliest family. That is
     confirmed if the paragraph holds ``min_similarity`` of the words and word pairs of one of its templates.
+    A paragraph that names several licences has a further finding for each other family that is confirmed.
     ``start`` (from 0) and ``length`` count code points.
 
     Every paragraph is judged, however long the text, and nothing is shuffled. Null and empty texts have no
@@ -118,8 +125,8 @@ def scan_licenses(
 
     def notices(texts: Ragged) -> pa.Array:
         found = [[] for _ in range(len(texts))]
-        for text, finding in _findings(texts, model, max_unknown):
-            found[text].append({**finding, "confirmed": finding["similarity"] >= min_similarity})
+        for text, finding in _findings(texts, model, max_unknown, min_similarity):
+            found[text].append(finding)
         return pa.array(found, FINDINGS)
 
     confirmed = F.filter("findings", lambda finding: finding["confirmed"])["family"]
@@ -127,7 +134,9 @@ def scan_licenses(
     return scanned.withColumn("licenses", F.sort_array(F.array_distinct(confirmed)))
 
 
-def _findings(texts: Ragged, model: LicenseModel, max_unknown: float) -> Iterator[tuple[int, dict]]:
+def _findings(
+    texts: Ragged, model: LicenseModel, max_unknown: float, min_similarity: float
+) -> Iterator[tuple[int, dict]]:
     """Each finding, with the number of its text."""
     paragraphs = _paragraphs(texts)
     grams = _grams(paragraphs, model.character_kinds)
@@ -137,11 +146,31 @@ def _findings(texts: Ragged, model: LicenseModel, max_unknown: float) -> Iterato
         text = np.searchsorted(texts.offsets, paragraphs.offsets[paragraph], side="right") - 1
         edges = np.array([texts.offsets[text], *paragraphs.offsets[paragraph : paragraph + 2]])
         start, length = np.diff(edges - np.searchsorted(continuing_bytes, edges))
-        best = 1 + np.argmax(probabilities[paragraph, 1:])
         own_grams = grams.values[grams.offsets[paragraph] : grams.offsets[paragraph + 1]]
-        similarity, template = model.closest_template(model.classes[best], own_grams)
-        verdict = {"family": model.classes[best], "probability": probabilities[paragraph, best]}
-        yield text, {"start": start, "length": length, **verdict, "template": template, "similarity": similarity}
+        for verdict in _verdicts(own_grams, probabilities[paragraph], model, max_unknown, min_similarity):
+            yield text, {"start": start, "length": length, **verdict}
+
+
+def _verdicts(
+    grams: np.ndarray, probabilities: np.ndarray, model: LicenseModel, max_unknown: float, min_similarity: float
+) -> Iterator[dict]:
+    """A paragraph's likeliest family, and then the others that it names.
+
+    The n-grams of a confirmed template are taken out and the rest is classified again. So a second licence needs
+    words of its own: the Lesser General Public License is not also read as the General Public License.
+    """
+    unexplained, is_first = grams, True
+    while probabilities[0] < max_unknown:
+        best = 1 + np.argmax(probabilities[1:])
+        family = model.classes[best]
+        its_own = np.isin(unexplained, model.explained(family, grams, min_similarity))
+        if not (is_first or its_own.any()):
+            return
+        similarity, template = model.closest_template(family, grams)
+        match = {"template": template, "similarity": similarity, "confirmed": similarity >= min_similarity}
+        yield {"family": family, "probability": probabilities[best], **match}
+        unexplained, is_first = unexplained[~its_own], False
+        probabilities = _softmax(model.scores(Ragged(unexplained, np.array([0, len(unexplained)]))))[0]
 
 
 def _paragraphs(texts: Ragged) -> Ragged:
