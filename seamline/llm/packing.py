@@ -2,8 +2,8 @@
 
 Packing depends on lengths alone, and there are no more different lengths than a sequence has tokens. So the
 whole corpus is planned as one problem, from its histogram of lengths, and each piece then finds its place by
-its rank among the pieces of its length. No room is lost at partition borders, and the result does not depend
-on how the input is divided.
+its rank among the pieces of its length. No room is lost at partition borders, and if ids are unique the result
+does not depend on how the input is divided.
 """
 
 from collections import Counter
@@ -22,6 +22,12 @@ from seamline.llm.frames import ROW, boxed, stored, unboxed
 from seamline.llm.merging import TOKEN_ID
 from seamline.llm.vocabulary import Vocabulary
 
+# Chance never gives a slice of the ranking this many pieces over twice its share; only a much-repeated id does.
+SLICE_MARGIN = 1000
+
+_SLICE = ["length", "slice"]
+_PART = [*_SLICE, "part"]
+
 
 class Pattern(NamedTuple):
     """The lengths of the pieces in a sequence, and how many sequences are filled that way."""
@@ -58,7 +64,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     gets a place of its own, also a repeated one. Other columns are carried along, except those with the two
     names. A length that is null or outside 1 to ``capacity`` raises ``ValueError``.
     """
-    pieces = stored(boxed(pieces, length=F.col("length").cast("long"), draw=F.xxhash64("doc_id", "piece")))
+    draw, row = F.xxhash64("doc_id", "piece"), F.monotonically_increasing_id()
+    pieces = stored(boxed(pieces, length=F.col("length").cast("long"), draw=draw, row=row))
     lengths = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(pieces.groupBy(lengths).count().collect())
     if None in histogram:
@@ -158,8 +165,9 @@ def _slots(patterns: list[Pattern]) -> pa.Table:
 def _ranked(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
     """Add each piece's ``rank`` by ``draw`` among those of its length, without a window over a whole length.
 
-    A length is divided into slices of the range of draws, in proportion to its pieces. The two broadcast
-    frames have a row per length or slice, so at most the capacity plus a few per task.
+    A length is divided into slices of the range of draws, in proportion to its pieces. A slice that one
+    repeated draw overfills is divided again into parts, by the stored ``row`` numbers. The broadcast frames have
+    a row per length, slice or part, so at most the capacity plus a few per task.
     """
     spark = pieces.sparkSession
     per_slice = 1 + sum(histogram.values()) // (SALTS_PER_TASK * shuffle_tasks(spark))
@@ -168,10 +176,13 @@ def _ranked(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
     number = F.shiftright((F.shiftright("draw", 32) + 2**31) * F.col("slices"), 32)
     sliced = pieces.join(F.broadcast(slices), "length").withColumn("slice", number)
 
-    running = F.sum("count").over(Window.partitionBy("length").orderBy("slice"))
-    starts = sliced.groupBy("length", "slice").count().withColumn("before", running - F.col("count"))
-    in_slice = Window.partitionBy("length", "slice").orderBy("draw", F.col(ROW)["doc_id"], F.col(ROW)["piece"])
-    numbered = sliced.withColumn("number", F.row_number().over(in_slice))
-    return numbered.join(F.broadcast(starts), ["length", "slice"]).select(
+    parts = sliced.groupBy(*_SLICE).agg(F.ceil(F.count("*") / (2 * per_slice + SLICE_MARGIN)).alias("parts"))
+    parted = sliced.join(F.broadcast(stored(parts)), _SLICE).withColumn("part", F.pmod(F.xxhash64("row"), "parts"))
+
+    running = F.sum("count").over(Window.partitionBy("length").orderBy("slice", "part"))
+    starts = parted.groupBy(*_PART).count().withColumn("before", running - F.col("count"))
+    in_part = Window.partitionBy(*_PART).orderBy("draw", F.col(ROW)["doc_id"], F.col(ROW)["piece"])
+    numbered = parted.withColumn("number", F.row_number().over(in_part))
+    return numbered.join(F.broadcast(starts), _PART).select(
         ROW, "length", (F.col("before") + F.col("number") - 1).alias("rank")
     )

@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from seamline.llm import queries
 from seamline.llm.merging import TOKEN_ID
@@ -77,6 +78,14 @@ def test_a_hot_length_is_placed_alike_under_any_partitioning(spark, settings):
     assert rows_of(pack_pieces(pieces.repartition(5), 64)) == before
 
 
+def test_a_row_that_makes_up_half_the_table_is_ranked_in_many_tasks(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    pieces = spark.range(60_000).selectExpr("if(id % 2 = 0, NULL, id) AS doc_id", "0 AS piece", "16 AS length")
+    packed = pack_pieces(pieces, 64)
+    assert filled_sequences(packed, 64) == [64] * 15_000
+    assert packed.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 20_000
+
+
 def test_an_empty_table_and_impossible_lengths(vocabulary):
     assert pack_pieces(cut_pieces(documents([]), vocabulary, 2)).collect() == []
     with pytest.raises(ValueError, match="3 pieces"):
