@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seamline.cluster.lookups import lookup
 from seamline.functions.dates import calendar_date, month_start
 from seamline.functions.measures import is_active
 from seamline.functions.parsing import finite
@@ -19,10 +18,15 @@ def working_fuel(sensors: DataFrame) -> DataFrame:
 
 
 def fuel_quantiles(sensors: DataFrame, units: DataFrame, rank_error: float = 0.001) -> DataFrame:
-    """Sketched quantiles of working fuel use per type of machine and month, with exact ``readings``."""
+    """Sketched quantiles of working fuel use per type of machine and month, with exact ``readings``.
+
+    The readings are scanned once. Nothing after the join needs them by machine, so adaptive execution is free to
+    spread a busy machine over many tasks.
+    """
     estimates = F.percentile_approx("fuel_consumption", list(QUANTILES.values()), round(1 / rank_error))
     return (
-        lookup(working_fuel(sensors), units.select("equipment_id", "equipment_type"), ["equipment_id"])
+        working_fuel(sensors)
+        .join(units.select("equipment_id", "equipment_type"), "equipment_id", "left")
         .fillna("unknown", "equipment_type")
         .groupBy("equipment_type", month_start("timestamp").alias("month_start"))
         .agg(F.count("*").alias("readings"), *(estimates[at].alias(name) for at, name in enumerate(QUANTILES)))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from seamline.cluster import paths, scratch
 from seamline.forecasting.forest import training_tasks
-from seamline.operators import timelines
+from seamline.operators import fleet, timelines
 from seamline.operators.metrics import daily_metrics_full
 from seamline.operators.ordering import sort_rows
 from seamline.operators.repairs import apply_corrections, latest_corrections
@@ -129,6 +129,29 @@ def test_timelines_read_the_readings_once(data, operator):
     assert passed.value == data.sensors.count()
 
 
+def test_fuel_quantiles_read_the_readings_once_and_split_a_busy_machine(spark, settings):
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+            "spark.sql.shuffle.partitions": "32",
+        }
+    )
+    readings = spark.range(60_000, numPartitions=4).selectExpr(
+        "string(if(id % 3 = 0, 0, id % 1000)) AS equipment_id",
+        "TIMESTAMP_NTZ '2024-03-01' AS timestamp",
+        "'active' AS status",
+        "sqrt(id) AS fuel_consumption",
+    )
+    sensors, passed = counting(readings)
+    units = spark.range(1000).selectExpr("string(id) AS equipment_id", "'pump' AS equipment_type")
+    quantiles = fleet.fuel_quantiles(sensors, units)
+    assert [row.readings for row in quantiles.collect()] == [passed.value] == [60_000]
+    assert "skew=true" in plan_of(quantiles)
+
+
 def test_corrections_shuffle_the_logs_once_and_else_only_sample_their_keys(data, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     logs, passed = counting(data.logs)
