@@ -161,21 +161,26 @@ class Table:
         sizes = {name: paths.files_and_bytes(self.spark, f"{self.location}/{name}") for name in self.partitions()}
         return {name for name, (files, size) in sizes.items() if files > 1 and size < files * SMALL_FILE_BYTES}
 
-    def append_rows(self, rows: DataFrame) -> None:
-        """Add rows, repeats included, and keep all earlier ones."""
+    def append_rows(self, rows: DataFrame, rebalance: bool = True) -> None:
+        """Add rows, repeats included, and keep all earlier ones.
+
+        Without ``rebalance``, each task writes the rows it holds, which should be many and of few partitions.
+        """
         self.finish_swap()
-        self._write(self._laid_out(rows, uuid.uuid4().hex), overwrite=False)
+        self._write(self._laid_out(rows, uuid.uuid4().hex), overwrite=False, rebalance=rebalance)
 
-    def append_once(self, rows: DataFrame, load_id: str) -> None:
+    def append_once(self, rows: DataFrame, load_id: str, rebalance: bool = True) -> None:
         """Add a named load; writing the same load again replaces it instead of doubling it."""
         if not self.spec.by_load:
             raise ValueError(f"{self.name} does not keep loads apart")
         if not re.fullmatch(r"[\w.-]+", load_id, re.ASCII):
             raise ValueError(f"Not a plain name for a load: {load_id!r}")
         self.finish_swap()
-        self._write(self._laid_out(rows, load_id), overwrite=True)
+        self._write(self._laid_out(rows, load_id), overwrite=True, rebalance=rebalance)
 
-    def append_batch(self, rows: DataFrame, number: int | None = None, series: str = "batch") -> None:
+    def append_batch(
+        self, rows: DataFrame, number: int | None = None, series: str = "batch", rebalance: bool = True
+    ) -> None:
         """``append_once`` for a series of loads, of which only the newest is ever repeated, such as a stream's.
 
         ``number`` counts from 0 and defaults to the next. Earlier loads are compacted in ever longer runs,
@@ -189,7 +194,7 @@ class Table:
         if run > 1:
             earlier = [load for load in self._numbered_loads(series) if number - run <= load < number]
             self.compact([f"{series}-{load}" for load in earlier], f"{series}-{number - 1}")
-        self.append_once(rows, f"{series}-{number}")
+        self.append_once(rows, f"{series}-{number}", rebalance)
 
     def compact(self, load_ids: Sequence[str], into: str) -> None:
         """Rewrite some loads as one, with fewer files. None of them may be repeated afterwards."""
@@ -302,9 +307,10 @@ class Table:
         self.spark.sql(f"INSERT OVERWRITE {self.name} PARTITION ({values}) SELECT {nothing} WHERE false")
         self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({values})")
 
-    def _write(self, laid_out: DataFrame, overwrite: bool) -> None:
+    def _write(self, laid_out: DataFrame, overwrite: bool, rebalance: bool = True) -> None:
         # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
-        rows = laid_out.hint("rebalance", *([self.spec.divided.name] if self.spec.divided else []))
+        division = [self.spec.divided.name] if self.spec.divided else []
+        rows = laid_out.hint("rebalance", *division) if rebalance else laid_out
         if order := (*self.spec.partition_types, *self.spec.order_by):
             rows = rows.sortWithinPartitions(*order)
         rows.write.insertInto(self.name, overwrite=overwrite)

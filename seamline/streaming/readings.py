@@ -1,10 +1,12 @@
 """Getting readings into the warehouse as they arrive."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from seamline.cluster.lookups import fits_broadcast
 from seamline.cluster.scratch import cached
+from seamline.cluster.sizing import MOST_TASK_ROWS, tasks_for
 from seamline.functions.measures import has_alert
 from seamline.operators.scans import finite_readings
 from seamline.schemas import SENSOR_COLUMNS
@@ -59,14 +61,28 @@ def store_distinct_readings(warehouse: Warehouse, sensors: DataFrame, every: str
     table = warehouse.table(tables.DISTINCT_READINGS)
 
     def store(batch: DataFrame, _: int) -> None:
-        with cached(batch.distinct()) as arrived:
-            stored = table.read_same_days(arrived)
-            # Finding the copies first lets a small batch be broadcast instead of shuffling stored days.
-            copies = stored.alias("old").join(arrived.alias("new"), _same_reading("old", "new"), "left_semi")
-            table.append_rows(arrived.alias("new").join(copies, _same_reading("old", "new"), "left_anti"))
+        table.append_rows(_new_readings(batch, table.read_same_days(batch)), rebalance=False)
 
     return start(warehouse, "distinct_readings", finite_readings(sensors).select(*SENSOR_COLUMNS), store, every)
 
 
-def _same_reading(left: str, right: str) -> list[Column]:
-    return [F.col(f"{left}.{name}").eqNullSafe(F.col(f"{right}.{name}")) for name in SENSOR_COLUMNS]
+def _new_readings(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct arrived readings that are not stored, in ranges of time.
+
+    One shuffle brings a reading's copies together, both new and stored ones, and lays the rows out for writing.
+    """
+    rows = arrived.count()
+    if rows <= MOST_TASK_ROWS and fits_broadcast(arrived):
+        # A small batch picks its copies out of the stored days, which are then not shuffled.
+        same = [F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in SENSOR_COLUMNS]
+        stored = stored.alias("old").join(F.broadcast(arrived.alias("new")), same, "left_semi")
+    else:
+        rows += stored.count()
+    return (
+        arrived.withColumn("is_new", F.lit(True))
+        .unionByName(stored.withColumn("is_new", F.lit(False)))
+        .repartitionByRange(tasks_for(arrived.sparkSession, rows), "timestamp", "equipment_id")
+        .groupBy(*SENSOR_COLUMNS)
+        .agg(F.every("is_new").alias("is_new"))
+        .where("is_new")
+    )
