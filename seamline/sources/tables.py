@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import functions as F
 
 from seamline import schemas
+from seamline.cluster.sizing import spread
 from seamline.operators.equipment import READING_TOTALS
 from seamline.operators.ordering import newest_per_key, totals_per_key
 from seamline.sources.warehouse import ByPeriod, TableSpec
@@ -129,7 +130,9 @@ UTILIZATION_WINDOWS = TableSpec(
     f"mine_id bigint, window_start timestamp_ntz, {_READING_TOTALS}",
     ("window_start", "mine_id"),
     by_load=True,
-    combine=partial(totals_per_key, **dict.fromkeys(READING_TOTALS, F.sum)),
+    combine=lambda loads: totals_per_key(
+        spread(loads, "mine_id", "window_start"), **dict.fromkeys(READING_TOTALS, F.sum)
+    ),
 )
 ALERT_SPANS = TableSpec(
     "alert_spans",

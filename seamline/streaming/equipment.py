@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from seamline.cluster.session import shuffle_partitions
+from seamline.cluster.session import shuffle_partitions, shuffle_tasks
+from seamline.cluster.sizing import tasks_for
+from seamline.functions.dates import calendar_date
 from seamline.functions.measures import has_alert
 from seamline.operators.equipment import assign_machines, reading_totals, summed_reading_totals, with_rates
 from seamline.operators.scans import finite_readings
@@ -47,7 +49,11 @@ def maintain_utilization_windows(
     table = warehouse.table(tables.UTILIZATION_WINDOWS)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        table.append_batch(_window_totals(batch, units), batch_id)
+        spark = batch.sparkSession
+        tasks = tasks_for(spark, batch.count())
+        # This sizes the join, where the register is too large to broadcast.
+        with shuffle_partitions(spark, max(tasks, shuffle_tasks(spark))):
+            table.append_batch(_window_totals(batch, units, tasks), batch_id, rebalance=False)
 
     return start(warehouse, "utilization_windows", sensors.drop("maintenance_alert"), store, every)
 
@@ -58,9 +64,18 @@ def utilization_windows(warehouse: Warehouse) -> DataFrame:
     return stored.select("mine_id", "window_start", "readings", "utilization", "avg_fuel_consumption")
 
 
-def _window_totals(readings: DataFrame, units: DataFrame) -> DataFrame:
-    """Readings are summed per machine and step first, so only those sums are joined and fanned out."""
-    steps = readings.groupBy("equipment_id", F.window("timestamp", WINDOW_STEP)["start"].alias("step_start"))
-    window_start = F.window("step_start", WINDOW_LENGTH, WINDOW_STEP)["start"].alias("window_start")
-    assigned = assign_machines(steps.agg(*reading_totals()), units, ["mine_id"])
-    return assigned.groupBy("mine_id", window_start).agg(*summed_reading_totals())
+def _window_totals(readings: DataFrame, units: DataFrame, tasks: int) -> DataFrame:
+    """Readings are summed per mine and step first, so only those sums are fanned out.
+
+    Both sums share one shuffle, by mine and week, which also spreads a large mine. A window that reaches into the
+    next week gets a row from each, and the table adds those up like the rows of two batches.
+    """
+    stepped = readings.withColumn("step_start", F.window("timestamp", WINDOW_STEP)["start"])
+    week = F.floor(F.unix_date(calendar_date("step_start")) / 7)
+    assigned = assign_machines(stepped, units, ["mine_id"]).withColumn("week", week)
+    steps = assigned.repartition(tasks, "mine_id", "week").groupBy("mine_id", "week", "step_start")
+    # A sliding F.window would give the same starts, but cost a second shuffle.
+    length, step = (F.expr(f"INTERVAL {span}") for span in (WINDOW_LENGTH, WINDOW_STEP))
+    starts = F.sequence(F.col("step_start") - length + step, "step_start", step)
+    windows = steps.agg(*reading_totals()).withColumn("window_start", F.explode(starts))
+    return windows.groupBy("mine_id", "week", "window_start").agg(*summed_reading_totals())

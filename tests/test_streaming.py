@@ -2,12 +2,14 @@
 
 import datetime as dt
 import math
+import re
 from collections import Counter, defaultdict
 from statistics import fmean
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from seamline import schemas
 from seamline.operators.metrics import daily_metrics_full
@@ -17,7 +19,7 @@ from seamline.sources.warehouse import Table
 from seamline.streaming import equipment, incidents, logs, metrics, readings
 from seamline.streaming.runner import watch_dataset
 from tests.awkward_data import GOOD_LINE, HEADER, awkward_datasets
-from tests.support import arrow_table, assert_rows, at, frame, write_lines
+from tests.support import arrow_table, assert_rows, at, frame, plan_of, write_lines
 
 DATA = awkward_datasets()
 
@@ -79,6 +81,19 @@ def drive(monkeypatch):
     return run
 
 
+@pytest.fixture
+def write_plans(monkeypatch):
+    """The plan of every write to a table."""
+    plans, insert = [], DataFrameWriter.insertInto
+
+    def note_and_insert(writer, *args, **kwargs):
+        plans.append(plan_of(writer._df))
+        insert(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "insertInto", note_and_insert)
+    return plans
+
+
 def test_files_are_loaded_once(warehouse, tmp_path, drive):
     other_order = ["equipment_id,timestamp,status,fuel_consumption,maintenance_alert", "B,2020-01-01 00:00:00,,,"]
     files = [("a.csv", [HEADER, GOOD_LINE]), ("b.csv", [HEADER, GOOD_LINE, GOOD_LINE, HEADER]), ("c.csv", other_order)]
@@ -101,6 +116,18 @@ def test_each_distinct_reading_is_stored_once(warehouse, inbox, drive):
     assert_rows(warehouse.table(tables.DISTINCT_READINGS).read(), set(READINGS))
 
 
+@pytest.mark.parametrize("small_batches", [False, True])
+def test_a_batch_is_made_distinct_and_stored_with_one_shuffle(warehouse, inbox, settings, write_plans, small_batches):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "10MB" if small_batches else "-1"})
+    sensors = inbox("equipment_sensors")
+    for delivery in (DATA["equipment_sensors"][::2], DATA["equipment_sensors"]):
+        sensors.deliver(delivery)
+        readings.store_distinct_readings(warehouse, sensors.stream).awaitTermination()
+    assert [len(re.findall(r"\bExchange ", plan)) for plan in write_plans] == [1, 1]
+    assert ("LeftSemi" in write_plans[1]) == small_batches
+    assert_rows(warehouse.table(tables.DISTINCT_READINGS).read(), set(READINGS))
+
+
 def test_daily_metrics_end_up_as_a_full_refresh_whichever_stream_is_ahead(warehouse, inbox, drive):
     reports, sensors = inbox("production_logs"), inbox("equipment_sensors")
     all_logs, all_readings = DATA["production_logs"], DATA["equipment_sensors"]
@@ -150,6 +177,21 @@ def test_every_reading_counts_in_four_windows_of_its_mine(warehouse, inbox, driv
     assert_rows(equipment.utilization_windows(warehouse), expected)
 
 
+@pytest.mark.parametrize("days", [15, 30])
+def test_windows_are_summed_in_tasks_of_bounded_size(warehouse, inbox, monkeypatch, write_plans, days):
+    sensors, units = inbox("equipment_sensors"), frame([("A", 1, "pump")], schemas.EQUIPMENT_UNITS)
+    steps = 4 * days
+    sensors.deliver([(at("2024-03-01", hours=6 * step), "A", "active", 2.0, None) for step in range(steps)])
+    monkeypatch.setattr("seamline.cluster.sizing.MOST_TASK_ROWS", 20)
+    equipment.maintain_utilization_windows(warehouse, sensors.stream, units).awaitTermination()
+    windows = equipment.utilization_windows(warehouse)
+    for plan in (*write_plans, plan_of(windows)):
+        _, tasks, before_shuffle = re.split(r"Exchange hashpartitioning\(.*, (\d+)\)", plan, maxsplit=1)
+        assert int(tasks) >= steps / 20 and "Aggregate" not in before_shuffle
+    counts = Counter(step - back for step in range(steps) for back in range(4))
+    assert_rows(windows, [(1, at("2024-03-01", hours=6 * step), count, 100.0, 2.0) for step, count in counts.items()])
+
+
 def test_the_board_shows_each_machines_latest_reading(warehouse, inbox, drive):
     sensors = inbox("equipment_sensors")
     last = at("2024-12-01")
