@@ -7,6 +7,7 @@ from seamline.cluster.scratch import written
 from seamline.forecasting import selection
 from seamline.forecasting.alert_risk import alert_risk
 from seamline.forecasting.features import (
+    INPUTS,
     LABEL,
     MINE,
     TARGET,
@@ -136,7 +137,8 @@ def mine_forecast_from_saved_model(spark: SparkSession, data_dir: str) -> DataFr
 
 def forecast_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pooled forest's 30 inputs, ranked by importance, with the top ten marked."""
-    model = train_forest(train_rows(_written_split(spark, data_dir)), POOLED_FOREST, MINE)
+    train = train_rows(training_split(_mine_metrics(spark, data_dir)))
+    model = train_forest(written(train.select(*MINE, "date", *INPUTS, LABEL)), POOLED_FOREST, MINE)
     return feature_importances(spark, model)
 
 
