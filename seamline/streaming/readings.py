stream_sensor_dedupe: plan each batch from one count per day

Symptom: A large micro-batch was read four times and the stored days it touches three times, to append its new readings once.
Evidence: On 13.1M readings the query read 130,006,342 rows in 17 scanning stages; listing the days, counting the rows and sampling range bounds were separate passes.
Fix: Count the rows per day once and take the days, the number of tasks and their ranges from that; a busy day is divided by time and machine.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2103 -> 1558 s, shuffle 5.32 -> 5.52 GB, spill 0.00 -> 0.00 GB, read 6.30 -> 4.10 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 503 -> 470 MB; at 6 GB of input CPU 10952 -> 9315 s, shuffle 31.24 -> 33.68 GB, spill 27.49 -> 30.30 GB, read 50.27 -> 32.10 GB, longest task 25 -> 32 s, peak JVM execution memory of a task 1510 -> 1644 MB; with hot keys, at 1 GB of input CPU 2144 -> 1986 s, shuffle 5.16 -> 5.37 GB, spill 0.00 -> 0.00 GB, read 6.20 -> 4.02 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 537 -> 470 MB.

@@ -1,12 +1,17 @@
 """Getting readings into the warehouse as they arrive."""
 
-from pyspark.sql import DataFrame
+from collections import Counter
+from itertools import accumulate
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from seamline.cluster.lookups import fits_broadcast
 from seamline.cluster.scratch import cached
 from seamline.cluster.sizing import MOST_TASK_ROWS, tasks_for
+from seamline.functions.dates import calendar_date, midnight
 from seamline.functions.measures import has_alert
 from seamline.operators.scans import finite_readings
 from seamline.schemas import SENSOR_COLUMNS
@@ -61,28 +66,59 @@ def store_distinct_readings(warehouse: Warehouse, sensors: DataFrame, every: str
     table = warehouse.table(tables.DISTINCT_READINGS)
 
     def store(batch: DataFrame, _: int) -> None:
-        table.append_rows(_new_readings(batch, table.read_same_days(batch)), rebalance=False)
+        per_day = _rows_per_day(batch)
+        days = _day_table(batch.sparkSession, per_day).select(midnight(F.date_from_unix_date("day")).alias("timestamp"))
+        table.append_rows(_new_readings(batch, table.read_same_days(days), per_day), rebalance=False)
 
     return start(warehouse, "distinct_readings", finite_readings(sensors).select(*SENSOR_COLUMNS), store, every)
 
 
-def _new_readings(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-    """The distinct arrived readings that are not stored, in ranges of time.
+def _new_readings(arrived: DataFrame, stored: DataFrame, arrived_per_day: Counter[int]) -> DataFrame:
+    """The distinct arrived readings that are not stored, in ranges of days.
 
     One shuffle brings a reading's copies together, both new and stored ones, and lays the rows out for writing.
     """
-    rows = arrived.count()
-    if rows <= MOST_TASK_ROWS and fits_broadcast(arrived):
+    if arrived_per_day.total() <= MOST_TASK_ROWS and fits_broadcast(arrived):
         # A small batch picks its copies out of the stored days, which are then not shuffled.
         same = [F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in SENSOR_COLUMNS]
         stored = stored.alias("old").join(F.broadcast(arrived.alias("new")), same, "left_semi")
+        per_day = arrived_per_day
     else:
-        rows += stored.count()
+        per_day = arrived_per_day + _rows_per_day(stored)
+    both = arrived.withColumn("is_new", F.lit(True)).unionByName(stored.withColumn("is_new", F.lit(False)))
     return (
-        arrived.withColumn("is_new", F.lit(True))
-        .unionByName(stored.withColumn("is_new", F.lit(False)))
-        .repartitionByRange(tasks_for(arrived.sparkSession, rows), "timestamp", "equipment_id")
-        .groupBy(*SENSOR_COLUMNS)
+        _in_ranges_of_days(both, per_day)
+        .groupBy("task", *SENSOR_COLUMNS)
         .agg(F.every("is_new").alias("is_new"))
         .where("is_new")
     )
+
+
+def _rows_per_day(readings: DataFrame) -> Counter[int]:
+    """How many readings fall on each day. Days are numbered from 1970, which also works for mistyped years."""
+    return Counter(dict(readings.groupBy(F.unix_date(calendar_date())).count().collect()))
+
+
+def _day_table(spark: SparkSession, per_day: Counter[int]) -> DataFrame:
+    """One row per ``day``, with its ``day_rows`` and the ``earlier_rows`` of all days before it."""
+    days = sorted(per_day)
+    rows = [per_day[day] for day in days]
+    columns = {"day": days, "day_rows": rows, "earlier_rows": [0, *accumulate(rows)][:-1]}
+    return spark.createDataFrame(pa.table(columns), "day int, day_rows bigint, earlier_rows bigint").coalesce(1)
+
+
+def _in_ranges_of_days(readings: DataFrame, per_day: Counter[int]) -> DataFrame:
+    """Give each ``task`` an equal share of the readings, from consecutive days, with all copies of a reading in one.
+
+    The counts say where the ranges end, which ``repartitionByRange`` would read all rows once more to find out.
+    A day that overfills a task is divided by time and machine.
+    """
+    spark, rows = readings.sparkSession, per_day.total()
+    tasks = tasks_for(spark, rows)
+    position = F.col("earlier_rows") + F.pmod(F.xxhash64("timestamp", "equipment_id"), F.col("day_rows"))
+    return (
+        readings.withColumn("day", F.unix_date(calendar_date()))
+        .join(F.broadcast(_day_table(spark, per_day)), "day", "left")
+        .select(*readings.columns, (position * tasks / rows).cast("int").alias("task"))
+        .repartitionById(tasks, "task")
+    )

@@ -19,7 +19,7 @@ from seamline.sources.warehouse import Table
 from seamline.streaming import equipment, incidents, logs, metrics, readings
 from seamline.streaming.runner import watch_dataset
 from tests.awkward_data import GOOD_LINE, HEADER, awkward_datasets
-from tests.support import arrow_table, assert_rows, at, frame, plan_of, write_lines
+from tests.support import NAN, arrow_table, assert_rows, at, frame, plan_of, write_lines
 
 DATA = awkward_datasets()
 
@@ -128,6 +128,40 @@ def test_a_batch_is_made_distinct_and_stored_with_one_shuffle(warehouse, inbox,
     assert_rows(warehouse.table(tables.DISTINCT_READINGS).read(), set(READINGS))
 
 
+def test_a_large_batch_is_read_once_for_its_days_and_once_for_its_rows(warehouse, inbox, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    sensors = inbox("equipment_sensors")
+    for delivery in thirds(DATA["equipment_sensors"])[:2]:
+        sensors.deliver(delivery)
+        query = readings.store_distinct_readings(warehouse, sensors.stream)
+        query.awaitTermination()
+        assert sum(progress.numInputRows for progress in query.recentProgress) == 2 * len(delivery)
+
+
+def test_copies_of_odd_readings_meet_when_days_are_divided_among_tasks(warehouse, inbox, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr("seamline.cluster.sizing.MOST_TASK_ROWS", 100)
+    sensors, times = inbox("equipment_sensors"), [at("2024-03-10", minutes=later) for later in range(200)]
+    first = [(time, None, None, fuel, None) for time in times for fuel in (0.0, None)]
+    again = [(time, None, None, fuel, None) for time in times for fuel in (-0.0, NAN)]
+    for delivery in ([], DATA["equipment_sensors"][::2] + first, DATA["equipment_sensors"] + again):
+        sensors.deliver(delivery)
+        readings.store_distinct_readings(warehouse, sensors.stream).awaitTermination()
+    assert_rows(warehouse.table(tables.DISTINCT_READINGS).read(), {*READINGS, *first})
+
+
+def test_a_busy_day_is_divided_evenly_and_files_hold_ranges_of_days(warehouse, inbox, monkeypatch):
+    monkeypatch.setattr("seamline.cluster.sizing.MOST_TASK_ROWS", 500)
+    sensors = inbox("equipment_sensors")
+    times = [at("2024-06-01", minutes=20 * n) for n in range(2000)] + [at("2024-06-10", seconds=n) for n in range(2000)]
+    sensors.deliver([(time, "A", "active", 1.0, False) for time in times])
+    readings.store_distinct_readings(warehouse, sensors.stream).awaitTermination()
+    stored = warehouse.table(tables.DISTINCT_READINGS).scan().inputFiles()
+    files = sorted(pq.read_table(file)[schemas.STORED_DATE].to_pylist() for file in stored)
+    assert len(files) == 8 and max(map(len, files)) < 600
+    assert all(max(earlier) <= min(later) for earlier, later in zip(files, files[1:]))
+
+
 def test_daily_metrics_end_up_as_a_full_refresh_whichever_stream_is_ahead(warehouse, inbox, drive):
     reports, sensors = inbox("production_logs"), inbox("equipment_sensors")
     all_logs, all_readings = DATA["production_logs"], DATA["equipment_sensors"]
