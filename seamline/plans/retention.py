@@ -29,15 +29,19 @@ def upkeep_steps(warehouse: Warehouse, cutoff: Day) -> Iterator[Table]:
     once, also if more readings are delivered before the next run. Late readings add to their summaries.
     """
     store, summaries = warehouse.table(tables.EQUIPMENT_SENSORS), warehouse.table(tables.MACHINE_DAY_SUMMARIES)
-    store.finish_swap()
+    just_merged = store.finish_swap()
+    # Each side has a condition on the month alone, so that it does not open the other side's months.
     is_expired = (F.col("month_start") < day(cutoff)) & (F.col(STORED_DATE) < day(cutoff))
-    folded = written(machine_day_totals(store.scan().where(is_expired)))
-    months = summaries.partitions_of(folded) | store.fragmented_partitions()
+    is_kept = (F.col("month_start") >= F.trunc(day(cutoff), "month")) & (F.col(STORED_DATE) >= day(cutoff))
+    expired = store.scan().where(is_expired)
+    expiring = _expiring_months(store, expired, cutoff)
+    months = summaries.partitions_of(expiring) | (store.fragmented_partitions() - just_merged)
     if not months:
         return
+    folded = written(machine_day_totals(expired))
     with warehouse.swap() as swap:
-        summaries.stage(swap, _added_up(summaries.read_alongside(folded).unionByName(folded)))
-        store.stage(swap, store.scan_partitions(months).where(~is_expired), replacing=months)
+        summaries.stage(swap, _added_up(summaries.read_alongside(expiring).unionByName(folded)))
+        store.stage(swap, store.scan_partitions(months).where(is_kept), replacing=months)
         swap.commit()
         for table in (summaries, store):
             table.finish_swap()
@@ -55,6 +59,13 @@ def daily_equipment_history(warehouse: Warehouse) -> DataFrame:
     return _added_up(machine_days, "raw_rows", "summary_rows").groupBy("date").agg(*counts, *daily_rates_both_ways())
 
 
+def _expiring_months(store: Table, expired: DataFrame, cutoff: Day) -> DataFrame:
+    """The first ``date`` of each month with ``expired`` readings. Only the cut-off's own month is looked into."""
+    month, last = F.col("month_start"), F.trunc(day(cutoff), "month")
+    partly_expired = expired.where(month == last).select(month).limit(1)
+    return store.periods().where(month < last).union(partly_expired).toDF("date").coalesce(1)
+
+
 def _added_up(machine_days: DataFrame, *further: str) -> DataFrame:
     counts = (F.sum(name).alias(name) for name in ("alerts", *further))
     return machine_days.groupBy("date", "equipment_id").agg(*summed_reading_totals(), *counts)

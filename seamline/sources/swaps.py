@@ -37,6 +37,14 @@ class StagedChange:
     def dropped(self) -> list[str]:
         return paths.read_bytes(self.spark, f"{self.folder}/dropped").decode().splitlines()
 
+    def save_refilled(self, partitions: Iterable[str]) -> None:
+        paths.write_bytes(self.spark, f"{self.folder}/refilled", "\n".join(partitions).encode())
+
+    def refilled(self) -> list[str]:
+        """The partitions that were named for replacing and do get new rows; none if the swap has no such list."""
+        path = f"{self.folder}/refilled"
+        return paths.read_bytes(self.spark, path).decode().splitlines() if paths.exists(self.spark, path) else []
+
     def mark_applied(self) -> None:
         paths.touch(self.spark, f"{self.folder}/applied")
 

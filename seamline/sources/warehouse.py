@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -144,6 +144,13 @@ class Table:
             return set()
         return {row.partition for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
 
+    def periods(self) -> DataFrame:
+        """The first day of each period that the catalog lists, in a divided table. No file is read."""
+        name = self.spec.divided.name
+        starts = {partition.split("/")[0].removeprefix(f"{name}=") for partition in self.partitions()}
+        listed = F.lit(sorted(starts)).cast("array<string>").try_cast("array<date>")
+        return self.spark.range(1, numPartitions=1).select(F.explode(listed).alias(name))
+
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions into which these rows would fall, in a table that does not keep loads apart."""
         if self.spec.by_load or not self.spec.divided:
@@ -243,20 +250,32 @@ class Table:
     def stage(self, swap: Swap, rows: DataFrame, replacing: Iterable[str] = (), load_id: str | None = None) -> None:
         """Stage ``rows`` to take the place of the partitions they fall into and of those in ``replacing``."""
         self.finish_swap()
-        change, laid_out, dropped = swap.change_of(self.spec.name), self._laid_out(rows, load_id), set(replacing)
-        change.save(laid_out)
-        if dropped:
-            dropped -= self._partitions_in(change.rows(laid_out.schema))
-        change.save_dropped(dropped)
-
-    def finish_swap(self) -> None:
-        """Bring the files up to date with a committed swap, if there is one. This can be repeated after a stop."""
+        change, laid_out, replacing = swap.change_of(self.spec.name), self._laid_out(rows, load_id), set(replacing)
+        if replacing:
+            # The partitions that get rows are noted while those are written, which saves reading them back.
+            seen, values = Observation(), ", ".join(self.spec.partition_types)
+            names = f"transform(collect_set(struct({values})), found -> {self._partition_name('found.')}) AS names"
+            change.save(laid_out.observe(seen, F.expr(names)))
+            refilled = replacing.intersection(seen.get["names"])
+        else:
+            change.save(laid_out)
+            refilled = set()
+        change.save_refilled(refilled)
+        change.save_dropped(replacing - refilled)
+
+    def finish_swap(self) -> set[str]:
+        """Bring the files up to date with a committed swap, if there is one. This can be repeated after a stop.
+
+        Returns the partitions that the swap was ``replacing`` and that now consist of newly written files.
+        """
         change = pending_change(self.spark, self.warehouse.swaps_folder, self.spec.name)
-        if change is not None:
-            self._write(change.rows(self.spark.table(self.name).schema), overwrite=True)
-            for partition in change.dropped():
-                self._drop_partition(partition)
-            change.mark_applied()
+        if change is None:
+            return set()
+        self._write(change.rows(self.spark.table(self.name).schema), overwrite=True)
+        for partition in change.dropped():
+            self._drop_partition(partition)
+        change.mark_applied()
+        return set(change.refilled())
 
     def _swap_in(self, rows: DataFrame, replacing: Iterable[str] = (), load_id: str | None = None) -> None:
         """A partitioned table without files has nothing to lose, and is written directly."""
@@ -285,9 +304,9 @@ class Table:
             layout[LOAD_ID] = F.lit(load_id)
         return self._conform(rows).withColumns(layout)
 
-    def _partition_name(self) -> str:
-        """SQL for the name of a stored row's partition."""
-        return " || '/' || ".join(f"'{name}=' || string({name})" for name in self.spec.partition_types)
+    def _partition_name(self, prefix: str = "") -> str:
+        """SQL for the name of a stored row's partition; ``prefix`` qualifies the row's columns."""
+        return " || '/' || ".join(f"'{name}=' || string({prefix}{name})" for name in self.spec.partition_types)
 
     def _partitions_in(self, laid_out: DataFrame) -> set[str]:
         distinct = laid_out.select(*self.spec.partition_types).distinct()

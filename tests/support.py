@@ -2,7 +2,8 @@
 
 import datetime as dt
 import os
-from collections.abc import Iterable, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
@@ -126,5 +127,19 @@ def counting(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
     return rows.mapInArrow(count, rows.schema), passed
 
 
+def rows_read_by(action: Callable[[], object]) -> int:
+    """How many rows the jobs of an action read from files."""
+    context, group = SparkSession.active().sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def _sort_key(row: tuple) -> list:
     return [(value is not None, float(f"{value:.9g}") if isinstance(value, float) else value) for value in row]

@@ -3,13 +3,15 @@
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pytest
 from pyspark.sql import functions as F
 
+from seamline import schemas
 from seamline.plans.retention import daily_equipment_history, run_upkeep, upkeep_steps
 from seamline.queries.metrics_sql import DEFINITION_COMPARISON
 from seamline.sources import tables
 from seamline.sources.datasets import Datasets
-from tests.support import assert_matches_sql, assert_rows
+from tests.support import NAN, assert_matches_sql, assert_rows, at, frame, on, rows_read_by
 
 CUTOFF = "2024-03-15"
 
@@ -37,3 +39,43 @@ def test_a_delivery_between_a_stop_and_the_restart_changes_no_figure(spark, ware
     months = [path.parent.name for path in Path(urlparse(store.location).path).glob("*/*.parquet")]
     assert len(months) == len(set(months)) and min(months) == "month_start=2024-03-01"
     assert list(upkeep_steps(warehouse, CUTOFF)) == []
+
+
+def every_minute(start, days):
+    rows = [(at(start, minutes=later), "A", "active", 1.0, False) for later in range(1440 * days)]
+    return frame(rows, schemas.EQUIPMENT_SENSORS)
+
+
+def test_expired_readings_are_read_once_and_merged_ones_twice(warehouse):
+    store = warehouse.table(tables.EQUIPMENT_SENSORS)
+    expired, kept = every_minute("2024-01-30", days=4), every_minute("2024-04-01", days=2)
+    store.append_rows(expired.union(kept))
+    store.append_rows(kept)
+    needed = expired.count() + 2 * kept.union(kept).count()
+    assert needed <= rows_read_by(lambda: run_upkeep(warehouse, CUTOFF)) < 1.01 * needed
+    assert_rows(store.read(), kept.union(kept))
+    assert len(store.scan().inputFiles()) == 1
+
+
+def test_a_restart_does_not_merge_the_months_again_that_it_has_just_written(warehouse, settings):
+    settings({"spark.sql.files.maxRecordsPerFile": "1000"})
+    store, kept = warehouse.table(tables.EQUIPMENT_SENSORS), every_minute("2024-04-01", days=2)
+    store.append_rows(kept)
+    next(upkeep_steps(warehouse, CUTOFF))
+    assert rows_read_by(lambda: run_upkeep(warehouse, CUTOFF)) < 1.01 * kept.count()
+    assert_rows(store.read(), kept)
+
+
+@pytest.mark.parametrize("march_days", [(), (14,), (15,), (14, 15)], ids=str)
+def test_odd_readings_count_on_their_side_of_a_cutoff_within_a_month(warehouse, march_days):
+    store, summaries = warehouse.table(tables.EQUIPMENT_SENSORS), warehouse.table(tables.MACHINE_DAY_SUMMARIES)
+    assert list(upkeep_steps(warehouse, CUTOFF)) == []
+    dates = ["0224-03-01", "2024-02-29", *(f"2024-03-{number}" for number in march_days), "2024-04-01"]
+    store.append_rows(frame([(at(date), None, None, NAN, None) for date in dates] * 2, schemas.EQUIPMENT_SENSORS))
+    run_upkeep(warehouse, CUTOFF)
+
+    kept = [date for date in dates if date >= CUTOFF]
+    assert_rows(summaries.read(), [(on(date), None, 2, 0, None, 0, 0) for date in dates if date < CUTOFF])
+    assert_rows(store.read().select("timestamp"), [(at(date),) for date in kept] * 2)
+    assert store.partitions() == {f"month_start={date[:7]}-01" for date in kept}
+    assert list(upkeep_steps(warehouse, CUTOFF)) == []
