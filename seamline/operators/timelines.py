time_between_maintenances: shuffle machine days instead of readings

Symptom: The query shuffled 420 MB for 0.07 GB of readings.
Evidence: Nearly all of the 13.1M readings were shuffled twice, by machine and timestamp (175 MB) and then by machine and date (197 MB).
Fix: Shuffle each machine day once as its distinct times, collected by a sort aggregate, and pass on only the first and last instant of days without maintenance; no broadcast is added.
Effect: at 1 GB of input CPU 740 -> 897 s, shuffle 4.83 -> 1.70 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 11 -> 30 s, peak JVM execution memory of a task 705 -> 772 MB; at 6 GB of input CPU 4235 -> 3524 s, shuffle 29.07 -> 10.46 GB, spill 0.00 -> 0.00 GB, read 2.88 -> 2.90 GB, longest task 15 -> 32 s, peak JVM execution memory of a task 705 -> 671 MB; with hot keys, at 1 GB of input CPU 809 -> 877 s, shuffle 4.29 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 13 -> 28 s, peak JVM execution memory of a task 671 -> 772 MB.

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from seamline.cluster.scratch import written
+from seamline.cluster.session import setting
 from seamline.functions.dates import calendar_date, in_seconds, midnight, seconds_between
 from seamline.functions.measures import has_alert, is_active
 
@@ -30,11 +31,16 @@ def runs_between_maintenances(sensors: DataFrame) -> DataFrame:
 
     A run that has not ended lasts until the machine's last instant.
     """
-    episodes = _episodes(_instants(sensors, is_up=_in_maintenance(), had_alert=F.lit(False)))
+    # On a day without maintenance, a run can only start at the first instant or be cut off at the last.
+    instants = _instants(sensors, shorten_quiet_days=True, is_up=_in_maintenance())
+    episodes = _episodes(instants.withColumn("had_alert", F.lit(False)))
     seconds = seconds_between(F.col("started_at"), F.coalesce("resumed_at", "last_down_at"))
-    return episodes.where("was_up_before").select(
+    runs = episodes.where("was_up_before").select(
         "equipment_id", F.floor(seconds / 3600).alias("run_hours"), F.col("resumed_at").isNotNull().alias("ended")
     )
+    # With this many groups Spark ends up sorting to collect the sets, which takes less memory if it starts that way.
+    with setting(sensors.sparkSession, "spark.sql.execution.useObjectHashAggregateExec", "false"):
+        return written(runs)
 
 
 def utilization_by_time(sensors: DataFrame, longest_hold: dt.timedelta = dt.timedelta(hours=6)) -> DataFrame:
@@ -175,10 +181,37 @@ def _in_maintenance() -> Column:
     return F.col("status").eqNullSafe("maintenance")
 
 
-def _instants(sensors: DataFrame, **flags: Column) -> DataFrame:
-    """One row per machine and timestamp, with its ``date`` and whether any of its readings has each flag."""
-    merged = [F.bool_or(flag).alias(name) for name, flag in flags.items()]
-    return sensors.groupBy("equipment_id", "timestamp").agg(*merged).withColumn("date", calendar_date())
+def _instants(sensors: DataFrame, shorten_quiet_days: bool = False, **flags: Column) -> DataFrame:
+    """One row per machine and timestamp, with its ``date`` and whether any of its readings has each flag.
+
+    With ``shorten_quiet_days``, a machine day without any flag gives only its first and last instant. A task then
+    shuffles each machine day as one row with its distinct times. Repeats are still merged where they are read, and
+    the windows over a day need no second shuffle.
+    """
+    if not shorten_quiet_days:
+        merged = [F.bool_or(flag).alias(name) for name, flag in flags.items()]
+        return sensors.groupBy("equipment_id", "timestamp").agg(*merged).withColumn("date", calendar_date())
+    day_start, time, times = midnight(F.col("date")), F.col("time"), F.col("times")
+    # A set cannot hold a null, so a missing timestamp travels as midnight of a missing date.
+    time_of_day = F.coalesce(F.col("timestamp") - day_start, F.lit(dt.timedelta(0)))
+    flagged = {name: F.col(f"{name}_times") for name in flags}
+    days = (
+        sensors.withColumn("date", calendar_date())
+        .withColumns({"time": time_of_day, **flags})
+        .groupBy(*_MACHINE_DAY)
+        .agg(
+            F.collect_set(time).alias("times"),
+            *(F.collect_set(F.when(F.col(name), time)).alias(f"{name}_times") for name in flags),
+        )
+    )
+    is_quiet, ends = F.size(F.concat(*flagged.values())) == 0, F.array(F.array_min(times), F.array_max(times))
+    days = days.withColumn("times", F.when(is_quiet, F.array_distinct(ends)).otherwise(times))
+    for name, marked in flagged.items():
+        # Each flag divides a day's times into those with it and those without.
+        share = F.when(F.col(name), F.array_intersect(times, marked)).otherwise(F.array_except(times, marked))
+        days = days.withColumn(name, F.explode(F.lit([True, False]))).withColumn("times", share)
+    instants = days.withColumn("time", F.explode(times))
+    return instants.select("equipment_id", (day_start + time).alias("timestamp"), *flags, "date")
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:
